@@ -173,9 +173,9 @@ EXPORT_MODEL = ScoreModel(
 )
 
 # The score of the validation reports: carts and checkouts alone, uncapped.
-SLIM_MODEL = ScoreModel(
-    weights={"add_to_cart": 8, "checkout_initiation": 15}, purchase_measure="total_transactions"
-)
+SLIM_MODEL = ScoreModel(weights={"add_to_cart": 8, "checkout_initiation": 15}, purchase_measure="total_transactions")
+
+MODELS = {"full": FULL_MODEL, "export": EXPORT_MODEL, "slim": SLIM_MODEL}
 
 
 @dataclass(frozen=True)

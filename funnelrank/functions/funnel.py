@@ -24,6 +24,8 @@ SHOPPING_STEPS = (VIEW, CART, CHECKOUT)
 STEPS = (*SHOPPING_STEPS, PURCHASE)
 OTHER_ACTION = "0"
 
+EVENT_COUNTERS = ("event_count", *(step.counter for step in STEPS))
+
 
 def hit_actions() -> Column:
     """The action codes of a session's hits. Naming the leaf keeps the other hit fields out of the scan."""
@@ -61,15 +63,10 @@ def event_action() -> Column:
 
 
 def event_counters() -> list[Column]:
-    """Aggregates that count a group's events in all and per funnel step."""
+    """The aggregates behind ``EVENT_COUNTERS``: a group's events in all and per funnel step."""
     return [F.count("*").alias("event_count"), *[F.count_if(is_event(s)).alias(s.counter) for s in STEPS]]
 
 
-def added_event_counters() -> list[Column]:
-    """Aggregates that add up the results of ``event_counters``."""
-    return [F.sum(name).alias(name) for name in ("event_count", *(step.counter for step in STEPS))]
-
-
 def event_param(key: str, kind: str) -> Column:
     """The ``string_value`` or ``int_value`` of an event's first parameter called ``key``."""
     position = F.array_position("event_params.key", key).cast("int")

@@ -25,6 +25,11 @@ def total(value: Column | str) -> Column:
     return F.zeroifnull(F.sum(value))
 
 
+def sums(*columns: str) -> list[Column]:
+    """The sum of each column, under the column's own name."""
+    return [F.expr(f"sum(`{column}`) AS `{column}`") for column in columns]
+
+
 def percent(part: Column, whole: Column) -> Column:
     """``part`` as an unrounded percentage of ``whole``; null when the whole is 0."""
     return F.try_divide(part * 100, whole)

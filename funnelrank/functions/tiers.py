@@ -12,9 +12,9 @@ DECILES = 10
 def tile_at(position: Column, size: Column, tiles: int = DECILES) -> Column:
     """The ``ntile`` of the row at a zero-based ``position``: tiles differ by at most one row, larger first."""
     small, spare = int_div(size, tiles), size % tiles
-    in_large_tile = position < spare * (small + 1)
-    later_tile = int_div(position - spare, F.nullifzero(small))
-    return F.when(in_large_tile, int_div(position, small + 1)).otherwise(later_tile) + 1
+    if_all_were_large = int_div(position, small + 1)
+    if_past_the_large = int_div(position - spare, F.nullifzero(small))
+    return F.greatest(if_all_were_large, if_past_the_large) + 1
 
 
 def rows_up_to_decile(size: Column, decile: int) -> Column:
@@ -30,7 +30,8 @@ def tier_size(size: Column, tier: str) -> Column:
 
 def tier_of(decile: Column) -> Column:
     """The tier label of a score decile."""
-    return F.coalesce(*[F.when(decile >= first, tier) for tier, (first, _) in TIER_DECILES.items()])
+    tiers = [tier for tier, (first, last) in reversed(TIER_DECILES.items()) for _ in range(first, last + 1)]
+    return F.get(F.lit(tiers), (decile - 1).cast("int"))
 
 
 def tier_rank(tier: Column) -> Column:

@@ -10,7 +10,7 @@ from funnelrank.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_mi
 from funnelrank.operators.joins import aggregate_as_of, join_lookup
 from funnelrank.operators.ledger import CONVERSION_KEY
 from funnelrank.operators.ranking import exact_quantile, with_positions
-from funnelrank.operators.sessions import flatten_sessions
+from funnelrank.operators.sessions import SESSION_KEY, flatten_sessions
 from funnelrank.sources.schemas import VISITOR
 
 
@@ -89,9 +89,12 @@ def first_and_last_touch(sessions: DataFrame) -> DataFrame:
     rows = known.withColumn("medium", or_not_set(F.col("medium")))
     start = F.col("visitstarttime")
     earliest_first = F.struct("session_date", start.isNull(), start, "medium")
-    first_touch = rows.groupBy(VISITOR).agg(F.min(earliest_first)["medium"].alias("first_medium"))
-    purchases = rows.where(F.col("transactions") > 0).groupBy(VISITOR, F.col("medium").alias("converting_medium"))
-    bought = purchases.agg(F.sum("transactions").alias("orders"), F.sum("revenue_micros").alias("micros"))
+    purchases = rows.where(F.col("totals.transactions") > 0)
+    of_buyers = join_lookup(rows, purchases.select(VISITOR).distinct(), [VISITOR], "left_semi", spread_by=SESSION_KEY)
+    first_touch = of_buyers.groupBy(VISITOR).agg(F.min(earliest_first)["medium"].alias("first_medium"))
+    bought = purchases.groupBy(VISITOR, F.col("medium").alias("converting_medium")).agg(
+        F.sum("transactions").alias("orders"), F.sum("revenue_micros").alias("micros")
+    )
     pairs = bought.join(first_touch, VISITOR).groupBy("first_medium", "converting_medium")
     return pairs.agg(
         F.count("*").alias("buyers"), F.sum("orders").alias("conversions"), F.sum("micros").alias("revenue_micros")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelrank.config import INTENT_LEVELS, TIER_1, TIERS, RunSchedule
-from funnelrank.functions.numbers import percent
+from funnelrank.functions.numbers import percent, sums
 from funnelrank.functions.times import within
 from funnelrank.operators.frames import calendar, labels
 from funnelrank.sources.schemas import VISITOR
@@ -42,8 +42,7 @@ def summarize_runs(history: DataFrame) -> DataFrame:
 
 def pyramid(levels: DataFrame) -> DataFrame:
     """Visitors, their share and their ``PYRAMID_MEASURES`` on each of the six intent levels."""
-    sums = [F.sum(name).alias(name) for name in PYRAMID_MEASURES]
-    counts = levels.groupBy("intent_level").agg(F.count("*").alias("visitors"), *sums)
+    counts = levels.groupBy("intent_level").agg(F.count("*").alias("visitors"), *sums(*PYRAMID_MEASURES))
     complete = labels(levels.sparkSession, "intent_level", INTENT_LEVELS).join(counts, "intent_level", "left")
     share = percent(F.col("visitors"), levels.agg(F.count("*")).scalar())
     return complete.fillna(0).select("intent_level", "visitors", share.alias("share_pct"), *PYRAMID_MEASURES)

@@ -8,11 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelrank.operators.joins import join_lookup
-from funnelrank.session import materialize
+from funnelrank.session import materialize, materialize_and_measure
 
 # The contraction step travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,9 +30,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """
     passes: list[DataFrame] = []
     while True:
-        size = Observation()
-        edges = materialize(edges.toDF("node", "root").observe(size, F.count("*").alias("edges")))
-        slices = math.ceil(size.get["edges"] / edges_per_task)
+        edges, edge_count = materialize_and_measure(edges.toDF("node", "root"), F.lit(1))
+        slices = math.ceil(edge_count / edges_per_task)
         favoured_end = F.least(*[F.xxhash64(end, F.lit(len(passes))) for end in edges.columns])
         dealt = edges.repartitionByRange(max(slices, 1), favoured_end, *edges.columns)
         local_roots = dealt.mapInArrow(_contract, edges.schema)

@@ -20,9 +20,10 @@ from pyspark.sql.types import ArrayType
 from funnelrank.config import DeliveryPolicy
 from funnelrank.functions.numbers import int_div, total
 from funnelrank.operators.conversions import INVALID, SKIPPED, UNKNOWN_TIER, status_counts
-from funnelrank.operators.ledger import FAILED, UPLOADED
+from funnelrank.operators.joins import join_lookup
+from funnelrank.operators.ledger import FAILED, UPLOAD, UPLOADED
 from funnelrank.operators.ranking import with_positions
-from funnelrank.sources.schemas import LONG, STRING, TIMESTAMP, struct
+from funnelrank.sources.schemas import LONG, STRING, TIMESTAMP, UPLOAD_LOG, struct
 from funnelrank.sources.upload_csv import CONVERSION_COLUMNS
 
 # The retry loop travels with its tasks, so executors need not have this package installed.
@@ -144,3 +145,15 @@ def account_for_batches(screened: DataFrame, receipts: DataFrame) -> DataFrame:
         F.col("input").alias("input_rows"),
         *[F.zeroifnull(F.when(~aborted, F.col(name))).alias(name) for name in counts],
     )
+
+
+def receipts_as_upload_log(receipts: DataFrame, leads: DataFrame) -> DataFrame:
+    """Receipts as rows of the upload log, which the ledger, the replay and the upload monitors read."""
+    accounts = leads.groupBy("batch_id").agg(F.min("account_id").alias("account_id"))
+    requests = join_lookup(receipts, accounts, ["batch_id"], "inner", spread_by=["request"])
+    logged = {
+        "upload_id": F.col("batch_id"),
+        "run_mode": F.lit(UPLOAD),
+        "conversion_time": F.col("conversion_time").cast(TIMESTAMP),
+    }
+    return requests.select("*", F.inline("conversions")).withColumns(logged).select(UPLOAD_LOG.names)

@@ -1,5 +1,7 @@
 """How features, scores and tiers move from one calendar month to the next."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,19 +18,19 @@ ABSENT = "ABSENT"
 _CUT_OFFS = {tier: f"tier_{number}_cut_off" for number, tier in enumerate(TIERS, start=1)}
 
 
-def monthly_calibration(ranked: DataFrame) -> DataFrame:
-    """Each month's score bounds and the lowest score of each of its tiers."""
+def calibration(ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The score bounds of each group of ranked leads, and the lowest score of each of its tiers."""
     score = F.col("exact_score")
-    return ranked.groupBy(MONTH).agg(
+    return ranked.groupBy(*by).agg(
         F.min(score).alias("lowest"),
         F.max(score).alias("highest"),
         *[F.min(F.when(F.col("activation_tier") == tier, score)).alias(name) for tier, name in _CUT_OFFS.items()],
     )
 
 
-def apply_previous_calibration(ranked: DataFrame, calibration: DataFrame) -> DataFrame:
+def apply_previous_calibration(ranked: DataFrame, monthly: DataFrame) -> DataFrame:
     """Score and tier each month's leads by the month before, so that the scale stays put while traffic moves."""
-    next_month = calibration.withColumn(MONTH, F.add_months(MONTH, 1))
+    next_month = monthly.withColumn(MONTH, F.add_months(MONTH, 1))
     score = F.col("exact_score")
     scaled = propensity(score, F.col("lowest"), F.col("highest"))
     reached = [F.when(score >= F.col(name), tier) for tier, name in _CUT_OFFS.items()]

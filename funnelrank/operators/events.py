@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelrank.functions.funnel import (
+    EVENT_COUNTERS,
     PURCHASE,
     SHOPPING_STEPS,
     STEPS,
-    added_event_counters,
     event_action,
     event_click_id,
     event_counters,
@@ -16,7 +16,7 @@ from funnelrank.functions.funnel import (
     is_event,
     product_count,
 )
-from funnelrank.functions.numbers import floor_div, int_div, total
+from funnelrank.functions.numbers import floor_div, int_div, sums, total
 from funnelrank.functions.times import MICROS_PER_SECOND, epoch_micros, epoch_seconds, hour_start
 from funnelrank.operators.features import merge_visits, roll_up
 from funnelrank.sources.schemas import EVENTS, VISITOR
@@ -77,19 +77,21 @@ def nest_sessions(events: DataFrame) -> DataFrame:
         event_action().alias("action"),
         event_param("page_location", "string_value").alias("page"),
         F.col("event_items").cast("array<struct<productsku:string>>").alias("product"),
-        "device_category",
-        *[event_param(key, "string_value").alias(field) for field, key in _TRAFFIC_PARAMS.items()],
     )
-    hits = _attributable(distinct_events(events)).withColumn("hit", hit)
+
+    def earliest(name: str) -> Column:
+        return F.min(F.when(F.col(name).isNotNull(), F.struct("event_timestamp", name)))[name]
+
+    traffic = {field: event_param(key, "string_value") for field, key in _TRAFFIC_PARAMS.items()}
+    hits = _attributable(distinct_events(events)).withColumns({"hit": hit, **traffic})
     sessions = hits.groupBy(*VISIT_KEY).agg(
         *_session_totals(),
+        F.struct(earliest("device_category").alias("devicecategory")).alias("device"),
+        F.struct(*[earliest(field).alias(field) for field in traffic]).alias("trafficsource"),
         F.max("received_at").alias("exported_at"),
         F.sort_array(F.collect_list("hit")).alias("timeline"),
     )
 
-    def first_known(field: str) -> Column:
-        return F.get(F.array_compact(f"timeline.{field}"), 0)
-
     def as_hit(event: Column, index: Column) -> Column:
         return F.struct(
             (index + 1).cast("long").alias("hitnumber"),
@@ -113,8 +115,8 @@ def nest_sessions(events: DataFrame) -> DataFrame:
         "session_date",
         "account_id",
         totals.alias("totals"),
-        F.struct(first_known("device_category").alias("devicecategory")).alias("device"),
-        F.struct(*[first_known(field).alias(field) for field in _TRAFFIC_PARAMS]).alias("trafficsource"),
+        "device",
+        "trafficsource",
         F.transform("timeline", as_hit).alias("hits"),
         "exported_at",
     )
@@ -165,7 +167,7 @@ def stitch_sessions(pieces: DataFrame, timeout_seconds: int) -> DataFrame:
     sessions = numbered.groupBy(*BROWSER, "session").agg(
         F.min("first_event_at").alias("first_event_at"),
         F.max("last_event_at").alias("last_event_at"),
-        *added_event_counters(),
+        *sums(*EVENT_COUNTERS),
     )
     return sessions.drop("session")
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelrank.functions.numbers import sums
 from funnelrank.operators.sessions import FUNNEL_FEATURES, explode_products, flatten_sessions, with_funnel_counts
 from funnelrank.sources.schemas import VISITOR
 
@@ -43,8 +44,7 @@ def visit_totals(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def merge_visits(visits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add up partial totals of the same visit, such as those of separate deliveries."""
     return visits.groupBy(*by, VISITOR, "visitid").agg(
-        *[F.sum(name).alias(name) for name in (*VISIT_TOTALS, *FUNNEL_FEATURES)],
-        F.max("visitstarttime").alias("visitstarttime"),
+        *sums(*VISIT_TOTALS, *FUNNEL_FEATURES), F.max("visitstarttime").alias("visitstarttime")
     )
 
 
@@ -88,7 +88,7 @@ def roll_up(visits: DataFrame, products: DataFrame | None, by: Sequence[str] = (
         F.sum("pageviews").alias("total_pageviews"),
         F.sum("time_on_site_sec").alias("total_time_on_site_sec"),
         F.sum("transactions").alias("total_transactions"),
-        *[F.sum(name).alias(name) for name in FUNNEL_FEATURES],
+        *sums(*FUNNEL_FEATURES),
         *breadth,
         (F.sum("bounced") / F.sum("session_rows")).alias("bounce_rate"),
         F.max("visitstarttime").alias("last_visit_unixts"),
@@ -98,7 +98,8 @@ def roll_up(visits: DataFrame, products: DataFrame | None, by: Sequence[str] = (
 
 def visitor_engagement(sessions: DataFrame) -> DataFrame:
     """Visits, pageviews, seconds and purchases per visitor, from the session totals without reading hits."""
-    return flatten_sessions(sessions).groupBy(VISITOR).agg(
+    rows = flatten_sessions(sessions)
+    return rows.groupBy(VISITOR).agg(
         F.count_distinct("visitid").alias("session_count"),
         F.sum("pageviews").alias("total_pageviews"),
         F.sum("time_on_site_sec").alias("total_time_on_site_sec"),
@@ -113,7 +114,7 @@ def visitor_funnel(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     rows = with_funnel_counts(flatten_sessions(sessions)).where(F.col("hit_count") > 0)
     return rows.groupBy(*by, VISITOR).agg(
-        *[F.sum(name).alias(name) for name in FUNNEL_FEATURES],
+        *sums(*FUNNEL_FEATURES),
         (F.sum(F.col("transactions") * F.col("hit_count")) != 0).alias("has_bought"),
     )
 

@@ -8,6 +8,7 @@ from funnelrank.functions.times import SECONDS_PER_DAY, epoch_seconds, is_upload
 from funnelrank.operators.components import connected_components
 from funnelrank.operators.features import visitor_features
 from funnelrank.operators.joins import aggregate_as_of, join_lookup
+from funnelrank.operators.sessions import SESSION_KEY
 from funnelrank.sources.schemas import VISITOR
 
 
@@ -82,7 +83,7 @@ def cluster_visitors(contacts: DataFrame) -> DataFrame:
 def person_features(sessions: DataFrame, clusters: DataFrame) -> DataFrame:
     """Visitor features with each cluster taken as one visitor, and the number of ``visitor_ids`` behind each."""
     persons = clusters.select(VISITOR, "cluster_id")
-    clustered = join_lookup(sessions, persons, [VISITOR], spread_by=["visitid", "visitstarttime"])
+    clustered = join_lookup(sessions, persons, [VISITOR], spread_by=SESSION_KEY)
     members = clustered.where(F.col("cluster_id").isNotNull()).groupBy("cluster_id")
     merged = members.agg(F.count_distinct(VISITOR).alias("visitor_ids")).withColumnRenamed("cluster_id", VISITOR)
     features = visitor_features(clustered.withColumn(VISITOR, F.coalesce("cluster_id", VISITOR)))

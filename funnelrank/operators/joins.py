@@ -1,16 +1,20 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from funnelrank.functions.numbers import floor_div
-from funnelrank.session import materialize
+from funnelrank.session import materialize, materialize_and_measure
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
-HOT_KEY_SHARE = 0.001
+
+# Any key beyond the most frequent hundred has under 1% of the rows, which adaptive execution splits by itself.
+MAX_SALTED_KEYS = 100
+PIECES_PER_TASK = 8
 
 
 def join_lookup(
@@ -28,9 +32,8 @@ def join_lookup(
     not move. Beyond that both sides are shuffled, with the facts of frequent keys salted by a hash of
     ``spread_by`` (all columns by default). ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    size = Observation()
-    lookup = materialize(lookup.observe(size, F.sum(_row_bytes(lookup.schema)).alias("bytes")))
-    if (size.get["bytes"] or 0) <= broadcast_limit:
+    lookup, size = materialize_and_measure(lookup, _row_bytes(lookup.schema))
+    if size <= broadcast_limit:
         return facts.join(F.broadcast(lookup), list(on), how)
     return _salted_join(facts, lookup, on, how, spread_by or facts.columns)
 
@@ -45,16 +48,22 @@ def _row_bytes(schema: StructType) -> Column:
 def _salted_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str]
 ) -> DataFrame:
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*[F.col(name).cast(facts.schema[name].dataType) for name in on])
-    # One pass without a shuffle; it finds every frequent key and returns at most 1 / HOT_KEY_SHARE of them.
-    frequent = facts.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
-    copies = F.when(key_hash.isin(frequent), salts).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), copies))
-    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    salts = _salts_per_key(facts, on)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(replicated, [*on, "_salt"], how).drop("_salt")
 
 
+def _salts_per_key(facts: DataFrame, on: Sequence[str]) -> Column:
+    """Into how many pieces to cut a key so that each fills a fraction of a task; 1 for all but frequent keys."""
+    pieces = PIECES_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.xxhash64(*[F.col(name).cast(facts.schema[name].dataType) for name in on])
+    sketch = F.call_function("approx_top_k", key, F.lit(MAX_SALTED_KEYS))
+    frequent, rows = facts.agg(sketch, F.count("*")).first()
+    salts = {value: math.ceil(pieces * count / rows) for value, count in frequent}
+    return F.coalesce(*[F.when(key == value, count) for value, count in salts.items() if count > 1], F.lit(1))
+
+
 def aggregate_as_of(
     probes: DataFrame,
     facts: DataFrame,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelrank.config import TIER_1
-from funnelrank.functions.numbers import MICROS_PER_UNIT, total
+from funnelrank.functions.numbers import MICROS_PER_UNIT, sums, total
 from funnelrank.functions.text import is_present, normalized_keyword
 from funnelrank.functions.times import month_start
 from funnelrank.sources.schemas import VISITOR
@@ -50,12 +50,12 @@ def _named_keywords(costs: DataFrame) -> DataFrame:
 def convergence(costs: DataFrame) -> DataFrame:
     """When in each month a keyword reaches the two conversion marks, and what it cost before the first."""
     key = ["account_id", "month_start", "keyword"]
-    sums = [F.sum(name).alias(name) for name in ("conversions", "cost_micros")]
+    totals = sums("conversions", "cost_micros")
     month_so_far = Window.partitionBy(key).orderBy("report_date")
     days = (
         _named_keywords(costs)
         .groupBy(*key, "report_date")
-        .agg(*sums)
+        .agg(*totals)
         .withColumn("running", F.sum("conversions").over(month_so_far))
         # The platform may retract conversions, but a mark that was once reached stays reached.
         .withColumn("peak", F.max("running").over(month_so_far))
@@ -65,7 +65,7 @@ def convergence(costs: DataFrame) -> DataFrame:
         for mark in (MIN_CONVERSIONS, AMPLE_CONVERSIONS)
     ]
     blind_cost = total(F.when(F.col("peak") < MIN_CONVERSIONS, F.col("cost_micros")))
-    return days.groupBy(key).agg(*sums, *reached, blind_cost.alias("blind_cost_micros"))
+    return days.groupBy(key).agg(*totals, *reached, blind_cost.alias("blind_cost_micros"))
 
 
 def cost_per_click_change(costs: DataFrame, launch: date) -> DataFrame:
@@ -80,7 +80,7 @@ def cost_per_click_change(costs: DataFrame, launch: date) -> DataFrame:
     keywords = (
         months.agg(*[value.alias(name) for name, value in measures.items()])
         .groupBy("account_id", "keyword")
-        .agg(F.max("conversions_before").alias("best_month"), *[F.sum(name).alias(name) for name in measures])
+        .agg(F.max("conversions_before").alias("best_month"), *sums(*measures))
         .where((F.col("ad_clicks_before") > 0) & (F.col("ad_clicks_after") > 0))
     )
 

@@ -5,7 +5,7 @@ behaviour. A trait's *lift* says how much more common it is among the seeds than
 Bayes, and a candidate is as similar as their traits are typical of the seeds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,46 +27,40 @@ BEHAVIOUR_FEATURES = tuple(signal.feature for signal in SIGNALS.values())
 PRIOR_VISITORS = 20
 
 
-def _trait(family: str, name: str, value: Column) -> Column:
-    return F.struct(F.lit(family).alias("family"), F.concat(F.lit(f"{name}="), value.cast("string")).alias("trait"))
+def _traits(rows: DataFrame, family: str, values: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per non-null value. A trait travels as a 64-bit hash, which keeps the shuffles narrow."""
+    hashes = [F.when(value.isNotNull(), F.xxhash64(F.lit(name), value)) for name, value in values.items()]
+    family_number = F.lit(FAMILIES.index(family)).alias("family")
+    traits = rows.select(VISITOR, *keep, family_number, F.explode(F.array(*hashes)).alias("trait"))
+    return traits.where(F.col("trait").isNotNull())
 
 
-def visitor_traits(sessions: DataFrame, features: DataFrame) -> DataFrame:
-    """The distinct ``family`` and ``trait`` pairs of each visitor. Behaviour is banded by powers of two."""
+def member_traits(sessions: DataFrame, members: DataFrame) -> DataFrame:
+    """The distinct traits of every member, with their ``is_seed``. Behaviour is banded by powers of two."""
     products = explode_products(sessions, [VISITOR]).where(is_present(F.col("productsku")))
-    channels = [_trait("channel", name, F.col(name)) for name in CHANNEL_COLUMNS]
-    bands = [_trait("behaviour", f"{name}_band", F.ceil(F.log2(signal_value(name) + 1))) for name in SIGNALS]
-    traits = (
-        products.select(VISITOR, F.inline(F.array(_trait("product", "product", F.col("productsku")))))
-        .union(flatten_sessions(sessions).select(VISITOR, F.inline(F.array(*channels))))
-        .distinct()
-        .union(features.select(VISITOR, F.inline(F.array(*bands))))
-    )
-    return traits.where(F.col("trait").isNotNull())
+    by_product = _traits(products, "product", {"product": F.col("productsku")})
+    by_channel = _traits(flatten_sessions(sessions), "channel", {name: F.col(name) for name in CHANNEL_COLUMNS})
+    observed = by_product.union(by_channel).distinct()
+    bands = {name: F.ceil(F.log2(signal_value(name) + 1)) for name in SIGNALS}
+    labelled = join_lookup(observed, members.select(VISITOR, "is_seed"), [VISITOR], "inner")
+    return labelled.unionByName(_traits(members, "behaviour", bands, keep=["is_seed"]))
 
 
-def similarity_to_seeds(traits: DataFrame, members: DataFrame) -> DataFrame:
-    """Each candidate's mean trait lift per family, their sum as ``similarity``, and the most telling trait.
-
-    ``members`` has one row per seed and per candidate, told apart by ``is_seed``.
-    """
-    seeds, candidates = members.agg(F.count_if("is_seed"), F.count_if(~F.col("is_seed"))).first()
-    labelled = materialize(join_lookup(traits, members.select(VISITOR, "is_seed"), [VISITOR], "inner"))
+def similarity_to_seeds(traits: DataFrame, seeds: int, candidates: int) -> DataFrame:
+    """Each candidate's mean trait lift per family, and their sum as ``similarity``."""
+    traits = materialize(traits)
     prior = PRIOR_VISITORS / max(seeds + candidates, 1)
     among_seeds = F.count_if("is_seed") / max(seeds, 1) + prior
     among_candidates = F.count_if(~F.col("is_seed")) / max(candidates, 1) + prior
-    # Lifts are kept as decimals so that their sums, and with them the ranking, do not depend on row order.
-    lifts = labelled.groupBy("trait").agg(F.ln(among_seeds / among_candidates).cast("decimal(8,6)").alias("lift"))
-
-    def affinity(family: str) -> Column:
-        lift = F.when(F.col("family") == family, F.col("lift"))
-        return F.zeroifnull(F.try_divide(F.sum(lift).cast("double"), F.count(lift))).alias(f"{family}_affinity")
-
-    weighed = join_lookup(labelled.where(~F.col("is_seed")), lifts, ["trait"], "inner")
-    visitors = weighed.groupBy(VISITOR).agg(
-        *map(affinity, FAMILIES), F.max(F.struct("lift", "trait"))["trait"].alias("top_trait")
-    )
-    return visitors.withColumn("similarity", sum(F.col(f"{family}_affinity") for family in FAMILIES))
+    # Lifts are whole millionths so that their sums, and with them the ranking, do not depend on row order.
+    lifts = traits.groupBy("trait").agg((F.ln(among_seeds / among_candidates) * 1e6).cast("long").alias("lift"))
+    affinities = {
+        f"{family}_affinity": F.zeroifnull(F.avg(F.when(F.col("family") == number, F.col("lift")))) / 1e6
+        for number, family in enumerate(FAMILIES)
+    }
+    weighed = join_lookup(traits.where(~F.col("is_seed")), lifts, ["trait"], "inner")
+    visitors = weighed.groupBy(VISITOR).agg(*[value.alias(name) for name, value in affinities.items()])
+    return visitors.select(VISITOR, sum(map(F.col, affinities)).alias("similarity"), *affinities)
 
 
 def expand_audience(
@@ -79,15 +73,9 @@ def expand_audience(
     level = F.col("intent_level")
     addressable = levels.where(is_present(F.col(VISITOR)) & level.isin(seed_level, *candidate_levels))
     members = addressable.withColumn("is_seed", level == seed_level)
-    similar = similarity_to_seeds(visitor_traits(sessions, members), members)
+    seeds, candidates = members.agg(F.count_if("is_seed"), F.count_if(~F.col("is_seed"))).first()
+    similar = similarity_to_seeds(member_traits(sessions, members), seeds, candidates)
     ranked = with_positions(similar.withColumn("distance", -F.col("similarity")), "distance", [VISITOR])
-    chosen = ranked.where(F.col("position") < members.agg(F.count_if("is_seed") * growth).scalar())
-    return chosen.join(members, VISITOR).select(
-        VISITOR,
-        "intent_level",
-        F.lit(seed_level).alias("seed_tier"),
-        (F.col("position") + 1).alias("similarity_rank"),
-        "similarity",
-        *[f"{family}_affinity" for family in FAMILIES],
-        "top_trait",
-    )
+    chosen = ranked.where(F.col("position") < seeds * growth).join(members, VISITOR)
+    rank = (F.col("position") + 1).alias("similarity_rank")
+    return chosen.select(*similar.columns, rank, "intent_level", F.lit(seed_level).alias("seed_tier"))

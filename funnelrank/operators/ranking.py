@@ -7,10 +7,20 @@ from pyspark.sql import functions as F
 
 from funnelrank.functions.tiers import DECILES, tile_at
 from funnelrank.operators.joins import join_lookup
-from funnelrank.session import materialize
+from funnelrank.session import materialize_and_measure
 from funnelrank.sources.schemas import VISITOR
 
 
+def sort_into_slices(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """Sort rows across tasks and count them. Adds each row's ``_slice`` and a ``_serial`` that rises with ``order``.
+
+    The result is checkpointed, because range boundaries are sampled and would move if the plan ran again.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = ordered.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    return materialize_and_measure(numbered, F.lit(1))
+
+
 def with_positions(rows: DataFrame, value: str, tiebreak: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each ``by`` group from 0, ascending by ``value`` and ``tiebreak``, nulls first.
 
@@ -18,21 +28,11 @@ def with_positions(rows: DataFrame, value: str, tiebreak: Sequence[str], by: Seq
 
     A window would send a whole group to one task. Here one range shuffle on group, value and tiebreak cuts the
     rows into even slices, however large a group or a tie is. Each slice numbers its own rows, and a small table
-    of slice sizes turns those numbers into positions. The slices are checkpointed first, because range
-    boundaries are sampled and would move if the plan ran again.
+    of slice sizes turns those numbers into positions.
     """
-    order = [*by, value, *tiebreak]
-    sliced = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select(
-            "*",
-            # Struct keys match null fields, and the constant makes a key even when ``by`` is empty.
-            F.struct(F.lit(0), *by).alias("_group"),
-            F.spark_partition_id().alias("_slice"),
-            F.monotonically_increasing_id().alias("_serial"),
-        )
-    )
+    ordered, _ = sort_into_slices(rows, [*by, value, *tiebreak])
+    # A struct key matches null fields. Its first field is always true and makes a key even when ``by`` is empty.
+    sliced = ordered.withColumn("_group", F.struct(F.col("_slice") >= 0, *by))
     slices = sliced.groupBy("_group", "_slice").agg(
         F.count("*").alias("size"),
         F.min("_serial").alias("first_serial"),

@@ -5,18 +5,19 @@ visitor's features change only when one of their days enters or leaves the windo
 the stretches of runs between two such changes, and rows are multiplied out to runs only after the last shuffle.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from funnelrank.config import FULL_MODEL, RunSchedule, ScoreModel
-from funnelrank.functions.numbers import int_div
+from funnelrank.functions.numbers import int_div, sums
 from funnelrank.functions.tiers import DECILES, tile_at
 from funnelrank.functions.times import within
 from funnelrank.operators.features import VISIT_TOTALS, is_identified_visit, viewed_products, visit_totals
 from funnelrank.operators.joins import join_lookup
-from funnelrank.operators.ranking import with_positions
+from funnelrank.operators.ranking import sort_into_slices
 from funnelrank.operators.scoring import published_scores, select_leads
 from funnelrank.operators.sessions import FUNNEL_FEATURES
 from funnelrank.sources.schemas import DATE, DOUBLE, LONG, STRING, VISITOR, struct
@@ -47,9 +48,7 @@ def lead_spans(
     return select_leads(feature_spans(visit_totals(needed, daily), viewed_products(needed, daily), schedule, by), model)
 
 
-def feature_spans(
-    visits: DataFrame, products: DataFrame, schedule: RunSchedule, by: Sequence[str] = ()
-) -> DataFrame:
+def feature_spans(visits: DataFrame, products: DataFrame, schedule: RunSchedule, by: Sequence[str] = ()) -> DataFrame:
     """Visitor features that hold from ``first_run`` to ``last_run``, which count days since 1970.
 
     ``visits`` and ``products`` are the visit totals and viewed products per ``session_date``.
@@ -59,9 +58,8 @@ def feature_spans(
     changes = (
         _visit_changes(visits, schedule, by)
         .unionByName(_product_changes(products, schedule, by), allowMissingColumns=True)
-        .where(F.col("run") <= last_run)
         .groupBy(*by, VISITOR, "run")
-        .agg(*[F.sum(name).alias(name) for name in counters], F.max("visitstarttime").alias("visitstarttime"))
+        .agg(*sums(*counters), F.max("visitstarttime").alias("visitstarttime"))
     )
     timeline = Window.partitionBy(*by, VISITOR).orderBy("run")
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -81,62 +79,58 @@ def feature_spans(
     )
 
 
-def _entering_and_leaving(days: DataFrame, schedule: RunSchedule) -> DataFrame:
-    """Each row twice: with ``sign`` 1 at the first ``run`` that sees its day, with -1 at the first that does not."""
-    entry = F.unix_date("session_date") + schedule.lag_days
-    doubled = days.withColumn("sign", F.explode(F.lit([1, -1])))
-    return doubled.withColumn("run", F.when(F.col("sign") > 0, entry).otherwise(entry + schedule.window_days))
-
+def _entering_and_leaving(days: DataFrame, item: Sequence[str], schedule: RunSchedule) -> tuple[DataFrame, WindowSpec]:
+    """Each day of an item twice, and the window that runs through the changes of one item up to the current one.
 
-def _alongside(name: str) -> Column:
-    """What else is in the window at a change: earlier days when a day enters, later days when it leaves."""
-    return F.when(F.col("sign") > 0, F.col(f"earlier_{name}")).otherwise(F.col(f"later_{name}"))
+    ``sign`` is 1 at the first ``run`` whose window holds the day, and -1 at the first that no longer does.
+    """
+    entry = F.unix_date("session_date") + schedule.lag_days
+    changes = (
+        days.repartition(*item)
+        .withColumn("sign", F.explode(F.lit([1, -1])))
+        .withColumn("run", F.when(F.col("sign") > 0, entry).otherwise(entry + schedule.window_days))
+        .where(F.col("run") <= F.unix_date(F.lit(schedule.runs.end)))
+    )
+    in_order = Window.partitionBy(*item).orderBy("run", "sign")
+    return changes, in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _visit_changes(visits: DataFrame, schedule: RunSchedule, by: Sequence[str]) -> DataFrame:
     """How each day of a visit changes the features, given the other days of that visit in the window.
 
-    A visit adds ``rows * hits`` to a funnel feature, so one day of it changes the feature by the difference
-    between that product with the day and without it.
+    A visit adds ``rows * hits`` to a funnel feature, so a change is that product after it less the one before.
     """
-    same_visit = Window.partitionBy(*by, VISITOR, "visitid").orderBy(F.unix_date("session_date"))
-    reach = schedule.window_days - 1
-    frames = {"earlier": same_visit.rangeBetween(-reach, 0), "later": same_visit.rangeBetween(0, reach)}
-    including_day = {
-        f"{side}_{name}": F.sum(name).over(frame)
-        for side, frame in frames.items()
-        for name in ("session_rows", *FUNNEL_FEATURES)
-    }
-    sign, rows = F.col("sign"), _alongside("session_rows")
-    other_rows = rows - F.col("session_rows")
+    changes, so_far = _entering_and_leaving(visits, [*by, VISITOR, "visitid"], schedule)
+    sign = F.col("sign")
+    step = {name: sign * F.col(name) for name in (*VISIT_TOTALS, *FUNNEL_FEATURES)}
+    inside = {f"{name}_inside": F.sum(step[name]).over(so_far) for name in ("session_rows", *FUNNEL_FEATURES)}
+    rows = F.col("session_rows_inside")
+    rows_before, identified = rows - step["session_rows"], is_identified_visit()
 
     def funnel_change(name: str) -> Column:
-        hits = _alongside(name)
-        return F.when(is_identified_visit(), rows * hits - other_rows * (hits - F.col(name))).otherwise(0)
+        hits = F.col(f"{name}_inside")
+        return F.when(identified, rows * hits - rows_before * (hits - step[name])).otherwise(0).alias(name)
 
-    return _entering_and_leaving(visits.withColumns(including_day), schedule).select(
+    comes_or_goes = F.col("visitid").isNotNull() & (F.least(rows, rows_before) == 0)
+    return changes.withColumns(inside).select(
         *by,
         VISITOR,
         "run",
-        *[(sign * F.col(name)).alias(name) for name in VISIT_TOTALS],
-        *[(sign * funnel_change(name)).alias(name) for name in FUNNEL_FEATURES],
-        F.when(F.col("visitid").isNotNull() & (other_rows == 0), sign).otherwise(0).alias("session_count"),
+        *[step[name].alias(name) for name in VISIT_TOTALS],
+        *map(funnel_change, FUNNEL_FEATURES),
+        F.when(comes_or_goes, sign).otherwise(0).alias("session_count"),
         F.when(sign > 0, F.col("visitstarttime")).alias("visitstarttime"),
     )
 
 
 def _product_changes(products: DataFrame, schedule: RunSchedule, by: Sequence[str]) -> DataFrame:
-    """Product breadth moves only when no other sighting of the product is in the window."""
-    same_product = Window.partitionBy(*by, VISITOR, "productsku").orderBy("session_date")
-    gaps = {
-        "earlier_gap": F.datediff("session_date", F.lag("session_date").over(same_product)),
-        "later_gap": F.datediff(F.lead("session_date").over(same_product), "session_date"),
-    }
-    gap = _alongside("gap")
+    """Product breadth moves only when a product's first sighting enters the window or its last one leaves."""
+    changes, so_far = _entering_and_leaving(products, [*by, VISITOR, "productsku"], schedule)
+    sign, sightings = F.col("sign"), F.col("sightings")
     return (
-        _entering_and_leaving(products.withColumns(gaps), schedule)
-        .where(gap.isNull() | (gap >= schedule.window_days))
-        .select(*by, VISITOR, "run", F.col("sign").alias("unique_products_viewed"))
+        changes.withColumn("sightings", F.sum(sign).over(so_far))
+        .where(F.least(sightings, sightings - sign) == 0)
+        .select(*by, VISITOR, "run", sign.alias("unique_products_viewed"))
     )
 
 
@@ -153,28 +147,30 @@ def run_sizes(spans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def rank_runs(spans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Turn lead spans into the score history.
 
-    The spans are sorted once. Every run sees its leads in that same order, so nine positions per run, where its
-    deciles begin, are enough to give each row its decile without sorting the rows of any run.
+    The spans are sorted once. Every run sees its leads in that same order, so the ten places in it where a run's
+    deciles begin are enough to give each row its decile, without sorting the rows of any run.
     """
     narrow = spans.select(*by, VISITOR, "first_run", "last_run", "exact_score", "last_visit_unixts")
-    ordered = with_positions(narrow, "exact_score", [VISITOR], by).drop("lowest", "highest")
-    rows = _per_run(ordered.withColumn("block", int_div(F.col("position"), F.ceil(F.sqrt("group_size")))))
-    run = [*by, "run"]
-    reached = [F.when(F.col("position") >= F.col(f"start_{d}"), d) for d in range(DECILES, 1, -1)]
+    ordered, span_count = sort_into_slices(narrow, [*by, "exact_score", VISITOR])
+    rows, run = _per_run(ordered), [*by, "run"]
+    starts = _decile_starts(rows, run, block_size=math.isqrt(span_count) + 1)
+    serial = F.col("_serial")
+    decile = F.coalesce(*[F.when(serial >= F.get("starts", d - 1), d) for d in range(DECILES, 0, -1)])
     return (
-        join_lookup(rows, _decile_starts(rows, run), run, "inner", spread_by=["position"])
-        .withColumn("score_decile", F.coalesce(*reached, F.lit(1)).cast("long"))
+        join_lookup(rows, starts, run, "inner", spread_by=["_serial"])
+        .withColumn("score_decile", decile.cast("long"))
         .withColumns({"as_of": F.date_from_unix_date("run"), **published_scores()})
         .select(*by, *HISTORY.names)
     )
 
 
-def _decile_starts(rows: DataFrame, run: Sequence[str]) -> DataFrame:
-    """Per run, its score bounds and the position at which each decile begins.
+def _decile_starts(rows: DataFrame, run: Sequence[str], block_size: int) -> DataFrame:
+    """Per run, its score bounds and, as ``starts``, the serial number at which each decile begins.
 
-    Counting a run's leads per block of positions shows the few blocks in which a decile begins, and only their
-    rows are numbered. With blocks of the square root of all spans, both windows stay that small.
+    Counting a run's leads per block of serial numbers shows the few blocks in which a decile begins, and only
+    their rows are numbered. With blocks of the square root of all spans, both windows stay that small.
     """
+    rows = rows.withColumn("block", int_div(F.col("_serial"), block_size))
     whole_run = Window.partitionBy(*run)
     blocks = (
         rows.groupBy(*run, "block")
@@ -189,15 +185,17 @@ def _decile_starts(rows: DataFrame, run: Sequence[str]) -> DataFrame:
             F.max("high").over(whole_run).alias("highest"),
         )
     )
-    below, size = F.col("below"), F.col("run_size")
-    opens_decile = (below == 0) | (tile_at(below - 1, size) < tile_at(below + F.col("leads") - 1, size))
-    in_block = Window.partitionBy(*run, "block").orderBy("position")
-    starts = [
-        F.min(F.when(F.col("decile") == d, F.col("position"))).alias(f"start_{d}") for d in range(2, DECILES + 1)
-    ]
+
+    def opens_decile(first: Column, last: Column) -> Column:
+        return (first == 0) | (tile_at(first - 1, F.col("run_size")) < tile_at(last, F.col("run_size")))
+
+    below, position = F.col("below"), F.col("position")
+    edge_blocks = blocks.where(opens_decile(below, below + F.col("leads") - 1))
+    in_block = Window.partitionBy(*run, "block").orderBy("_serial")
     return (
-        join_lookup(rows, blocks.where(opens_decile), [*run, "block"], "inner", spread_by=["position"])
-        .withColumn("decile", tile_at(below + F.row_number().over(in_block) - 1, size))
+        join_lookup(rows, edge_blocks, [*run, "block"], "inner", spread_by=["_serial"])
+        .withColumn("position", below + F.row_number().over(in_block) - 1)
+        .where(opens_decile(position, position))
         .groupBy(*run, "lowest", "highest")
-        .agg(*starts)
+        .agg(F.sort_array(F.collect_list("_serial")).alias("starts"))
     )

@@ -12,17 +12,16 @@ from funnelrank.operators.events import ad_clicks
 from funnelrank.operators.identity import best_identifiers, cluster_visitors, hashed_contacts
 from funnelrank.operators.scoring import model_features, select_audience
 from funnelrank.operators.sync import crm_entries, newest_scores
-from funnelrank.plans.activation.rules import top_tier_leads
 from funnelrank.sources.incremental import KeyedTable
 from funnelrank.sources.outputs import OutputFolder
 from funnelrank.sources.schemas import VISITOR
-from funnelrank.sources.tables import read_table, scan_sessions
+from funnelrank.sources.tables import read_table, scan_sessions, scan_top_tier
 
 
 def resolve_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identify each top-tier lead's visit by its latest real ad click, or else by a hashed address."""
     usable = is_present(F.col(VISITOR)) & is_upload_time(F.col("last_visit_unixts"))
-    visits = top_tier_leads(spark, data_dir).where(usable).select(VISITOR, "last_visit_unixts").distinct()
+    visits = scan_top_tier(spark, data_dir).where(usable).select(VISITOR, "last_visit_unixts").distinct()
     clicks = ad_clicks(read_table(spark, data_dir, "tag_events"))
     return best_identifiers(visits, clicks, read_table(spark, data_dir, "crm_contacts"))
 

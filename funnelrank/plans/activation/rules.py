@@ -3,28 +3,13 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from funnelrank.config import (
-    DEFAULT_ROUTES,
-    DEFAULT_WINDOW,
-    FULL_MODEL,
-    LOOKBACK_DAYS,
-    TIER_1,
-    DateRange,
-    Route,
-    ScoreModel,
-)
+
+from funnelrank.config import DEFAULT_ROUTES, DEFAULT_WINDOW, FULL_MODEL, LOOKBACK_DAYS, DateRange, Route, ScoreModel
 from funnelrank.operators.activation import FRESH_HOURS, route_leads, with_eligibility, without_recent_buyers
 from funnelrank.operators.scoring import score_sessions
 from funnelrank.sources.outputs import OutputFolder
 from funnelrank.sources.schemas import VISITOR
-from funnelrank.sources.tables import read_table, scan_sessions
-
-
-def top_tier_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the scored table that are in the top tier."""
-    return read_table(spark, data_dir, "scored_leads").where(F.col("activation_tier") == TIER_1)
+from funnelrank.sources.tables import read_table, scan_sessions, scan_top_tier
 
 
 def conversion_eligibility(
@@ -35,7 +20,7 @@ def conversion_eligibility(
     ``lookback_days`` applies to the accounts that set none of their own.
     """
     accounts = read_table(spark, data_dir, "ad_accounts")
-    judged = with_eligibility(top_tier_leads(spark, data_dir), accounts, lookback_days, fresh_hours)
+    judged = with_eligibility(scan_top_tier(spark, data_dir), accounts, lookback_days, fresh_hours)
     verdict = ("lookback_days", "age_seconds", "time_status", "eligible")
     return judged.select("batch_id", VISITOR, "last_visit_unixts", *verdict)
 
@@ -43,7 +28,7 @@ def conversion_eligibility(
 def suppress_native_converters(spark: SparkSession, data_dir: str, *, window_days: int = 30) -> DataFrame:
     """Drop the top-tier leads whose purchase the ad platform has already tracked, so nobody counts twice."""
     columns = ("batch_id", "run_at", VISITOR, "propensity_score", "last_visit_unixts")
-    leads = top_tier_leads(spark, data_dir).select(*columns)
+    leads = scan_top_tier(spark, data_dir).select(*columns)
     return without_recent_buyers(leads, read_table(spark, data_dir, "native_conversions"), window_days)
 
 

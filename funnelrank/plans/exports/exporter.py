@@ -22,6 +22,7 @@ from funnelrank.operators.delivery import (
     Sender,
     account_for_batches,
     pack_requests,
+    receipts_as_upload_log,
     screen_batches,
     send_requests,
 )
@@ -78,7 +79,7 @@ def conversion_csv_dry_run(
     screened = parsed.withColumn("problem", F.coalesce("problem", F.when(~tiers_known, UNKNOWN_TIER)))
     conversions, _ = concurrently(
         spark,
-        lambda: export_leads(materialize(leads_in_files(screened, EXPORTABLE_LEAD)), settings, out),
+        lambda: export_leads(leads_in_files(screened, EXPORTABLE_LEAD), settings, out),
         lambda: out.save_report("aborted_files", unreadable_files(screened)),
     )
     return conversions
@@ -102,7 +103,7 @@ def upload_batches(
     classified = classify_leads(leads, settings.minimum_tier)
     screened = materialize(screen_batches(classified))
     live = join_lookup(classified, screened.where("aborted").select("batch_id"), ["batch_id"], "left_anti")
-    receipts = BatchLog(out.spark, out.path("receipts"), RECEIPTS)
+    receipts = _receipts(out)
 
     def send_pending() -> None:
         requests = pack_requests(to_conversions(accepted(live), settings, keep=["batch_id"]), policy)
@@ -113,6 +114,24 @@ def upload_batches(
     return account_for_batches(screened, receipts.read())
 
 
+def _receipts(out: OutputFolder) -> BatchLog:
+    return BatchLog(out.spark, out.path("receipts"), RECEIPTS)
+
+
+def log_upload_receipts(spark: SparkSession, data_dir: str, *, output: str) -> DataFrame:
+    """Turn the receipts that uploads left in ``output`` into an upload log there, for the ledger and monitors."""
+    out = OutputFolder(spark, output)
+    log = receipts_as_upload_log(_receipts(out).read(), read_table(spark, data_dir, "scored_leads"))
+    return out.save("upload_log.parquet", log)
+
+
+def lead_batch_accounting(
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = ExportSettings()
+) -> DataFrame:
+    """Count how many leads of each batch an export would transform, skip and fail, and flag those it would abort."""
+    return screen_batches(classify_leads(read_table(spark, data_dir, "scored_leads"), settings.minimum_tier))
+
+
 def lead_dead_letters(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Validate scored leads of every tier, and store each bad row whole with its first reason for rejection."""
     rejected = validate_leads(read_table(spark, data_dir, "scored_leads")).where(F.col("reject_reason").isNotNull())

@@ -59,7 +59,7 @@ def write_feed(classified: DataFrame, cells: Sequence[Column], out: OutputFolder
 
 def export_leads(leads: DataFrame, settings: ExportSettings, out: OutputFolder) -> DataFrame:
     """Write the feed of one batch of scored leads, and return its conversions as read back from the files."""
-    classified = classify_leads(require_known_tiers(leads), settings.minimum_tier)
+    classified = materialize(classify_leads(require_known_tiers(leads), settings.minimum_tier))
     cells = conversion_cells(settings.conversion_name, settings.currency, settings.multiplier)
     counts = write_feed(classified, cells, out)
     if logger.isEnabledFor(logging.INFO):
@@ -115,7 +115,7 @@ def account_conversion_feeds(
     usable = settings.where(F.col("refusal").isNull()).drop("refusal")
     leads = join_lookup(account_scores(spark, data_dir, window=window, model=model), usable, ["account_id"], "inner")
     cells = conversion_cells(F.col("conversion_action"), F.col("conversion_currency"), F.col("value_multiplier"))
-    counts = write_feed(classify_leads(leads, F.col("minimum_tier")), cells, out, ["account_id"])
+    counts = write_feed(materialize(classify_leads(leads, F.col("minimum_tier"))), cells, out, ["account_id"])
     for account in usable.join(counts.where(F.col(TRANSFORMED) > 0), "account_id", "left_anti").toLocalIterator():
         write_header_only(out, f"{CONVERSIONS}/account_id={account['account_id']}")
     return read_upload_csv(out, CONVERSIONS, by=struct(account_id=LONG))

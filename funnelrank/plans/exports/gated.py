@@ -55,14 +55,15 @@ def gated_activation_run(
     scores = stage(SCORE_TABLE, lambda name: out.save(name, score_table(features)))
     deciles = stage(VALIDATION_REPORT, lambda name: out.save(name, holdout_deciles(sessions, split)))
 
+    def export(_: str) -> DataFrame:
+        return export_leads(select_audience(features, EXPORT_MODEL, settings.minimum_tier), settings, out)
+
     gate = lift_gate(spark.read.parquet(deciles), min_lift=min_lift).first()
     exported = rejected = 0
     if gate["pause"]:
         logger.warning("the holdout lift is below %s; nothing is exported", min_lift)
     else:
-        counts = stage(
-            COUNTS, lambda _: export_leads(select_audience(features, EXPORT_MODEL, settings.minimum_tier), settings, out)
-        )
+        counts = stage(COUNTS, export)
         exported, rejected = spark.read.json(counts, f"{TRANSFORMED} long, {INVALID} long").first()
 
     holdout_counts = ("top_users", "top_converters", "bottom_users", "bottom_converters")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelrank.config import DEFAULT_WINDOW, DateRange
 from funnelrank.operators import sessions as session_views
 from funnelrank.operators.events import nest_sessions, session_outlines, unattributable_events
+from funnelrank.operators.features import visit_totals
 from funnelrank.operators.quality import daily_volume
 from funnelrank.session import concurrently
 from funnelrank.sources.lead_files import leads_in_files, parse_lead_files, scan_lead_files, unreadable_files
@@ -35,6 +36,16 @@ def session_facts(spark: SparkSession, data_dir: str, *, window: DateRange | Non
     return session_views.session_facts(scan_sessions(spark, data_dir, window))
 
 
+def session_hit_rows(spark: SparkSession, data_dir: str, *, window: DateRange | None = None) -> DataFrame:
+    """List every hit with its action code and its place in the session, to trace a score back to its clicks."""
+    return session_views.explode_hits(scan_sessions(spark, data_dir, window)).drop("product")
+
+
+def visit_funnels(spark: SparkSession, data_dir: str, *, window: DateRange | None = None) -> DataFrame:
+    """Add up the session rows of each visit, which shows the visits that were exported more than once."""
+    return visit_totals(scan_sessions(spark, data_dir, window))
+
+
 def funnel_product_rows(spark: SparkSession, data_dir: str, *, window: DateRange | None = None) -> DataFrame:
     """List every product that was viewed, carted or taken to checkout, with its place in the session."""
     return session_views.explode_products(scan_sessions(spark, data_dir, window))

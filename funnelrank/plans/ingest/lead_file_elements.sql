@@ -1,7 +1,7 @@
 -- The elements of every file that is a JSON array, each as a map from field name to that field's last value.
 WITH elements AS (
     SELECT file_name, generate_subscripts(items, 1) AS element_number, unnest(items) AS element
-    FROM (SELECT file_name, json_extract(CASE WHEN json_valid(content) THEN content END, '$[*]') AS items FROM lead_files)
+    FROM (SELECT file_name, json_extract(if(json_valid(content), content, NULL), '$[*]') AS items FROM lead_files)
 ),
 fields AS (
     SELECT file_name, element_number, field.key AS name, arg_max({value: field.value}, field.id).value AS value

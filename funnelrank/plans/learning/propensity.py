@@ -1,5 +1,6 @@
 """Learned scores, trained on one holdout split and tried on a later one that never shapes them."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -18,6 +19,8 @@ from funnelrank.sources.outputs import OutputFolder
 from funnelrank.sources.schemas import VISITOR
 from funnelrank.sources.tables import scan_sessions
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_TEST_SPLIT = HoldoutSplit.at(date(2017, 5, 21))
 
 
@@ -46,8 +49,10 @@ def logistic_propensity(
     The model is stored as a readable JSON line of its weights, and both populations are scored from that copy.
     """
     examples, everyone = _populations(scan_sessions(spark, data_dir), train, test)
-    fitted = fit_logistic(examples.withColumn("trained_on", F.lit(str(train.scoring.start))), "trained_on", penalty=penalty)
+    named = examples.withColumn("trained_on", F.col("month_start").cast("string"))
+    fitted = fit_logistic(named, "trained_on", penalty=penalty)
     saved = OutputFolder(spark, output).save_report("logistic_model", fitted).first()
+    logger.info("learned weights: %s", saved)
     chance = F.lit(0.0) if saved is None else probability(saved)
     return everyone.select("month_start", VISITOR, chance.alias("probability"), "bought")
 

@@ -1,6 +1,7 @@
 -- Rows and arrival times for every account and day.
 WITH expected AS (
-    SELECT account_id, unnest(generate_series(DATE '2017-03-01', DATE '2017-05-31', INTERVAL 1 DAY))::DATE AS session_date
+    SELECT
+        account_id, unnest(generate_series(DATE '2017-03-01', DATE '2017-05-31', INTERVAL 1 DAY))::DATE AS session_date
     FROM (SELECT account_id FROM ad_accounts UNION SELECT account_id FROM web_sessions)
 )
 SELECT

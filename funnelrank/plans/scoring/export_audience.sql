@@ -1,15 +1,10 @@
--- The top tier under the export score, which leaves out the fourth signal, product breadth.
-WITH segmented AS (${window_sessions}),
-rescored AS (
-    SELECT * REPLACE (list_reduce(points[1:3] || points[5:7], lambda a, b: a + b) AS exact_score)
-    FROM (${segment_features})
-),
-leads AS (SELECT * FROM rescored WHERE total_transactions = 0 AND exact_score > 0)
+-- The top tier of the default window under the export score.
+WITH segmented AS (${window_sessions})
 SELECT
     fullvisitorid, propensity_score,
     CASE WHEN last_visit_unixts BETWEEN -62135596800 AND 253402300799
         THEN make_timestamp(last_visit_unixts * 1000000)
     END AS last_visit_timestamp,
     activation_tier
-FROM (${segment_ranks})
+FROM (${export_scores})
 WHERE activation_tier = 'TIER_1_HIGH_INTENT'

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelrank.config import DEFAULT_SCHEDULE, FULL_MODEL, DateRange, RunSchedule, ScoreModel
 from funnelrank.functions.times import month_start, within
-from funnelrank.operators.drift import MONTH, apply_previous_calibration, monthly_calibration
+from funnelrank.operators.drift import MONTH, apply_previous_calibration, calibration
 from funnelrank.operators.rolling import HISTORY, score_history
 from funnelrank.operators.scoring import score_sessions
 from funnelrank.operators.sync import DELETE, SAME, score_changes
@@ -31,7 +31,8 @@ def rolling_scores(
 ) -> DataFrame:
     """Backfill the daily scoring runs, each over its own trailing window, into a history kept by run date."""
     table = OutputFolder(spark, output).path(HISTORY_TABLE)
-    replace_days(score_history(scan_sessions(spark, data_dir), schedule, model), table, "as_of", schedule.runs.days())
+    history = score_history(scan_sessions(spark, data_dir), schedule, model)
+    replace_days(history.hint("rebalance", "as_of"), table, "as_of", schedule.runs.days())
     return read_days(spark, table, HISTORY, "as_of", schedule.runs)
 
 
@@ -76,5 +77,5 @@ def frozen_bounds_scores(
 ) -> DataFrame:
     """Store each month's score bounds and tier cut-offs, and apply them unchanged to the next month's leads."""
     ranked = score_sessions(scan_sessions(spark, data_dir).select("*", month_start()), model, [MONTH])
-    calibration = OutputFolder(spark, output).save("calibration", monthly_calibration(ranked))
-    return apply_previous_calibration(ranked, calibration)
+    monthly = OutputFolder(spark, output).save("calibration", calibration(ranked, [MONTH]))
+    return apply_previous_calibration(ranked, monthly)

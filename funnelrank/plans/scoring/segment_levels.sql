@@ -1,6 +1,4 @@
 -- The features and intent level of every visitor in each segment of `segmented`.
-SELECT
-    f.*,
-    CASE WHEN f.completed_purchases > 0 THEN 'CONVERTED' ELSE coalesce(s.activation_tier, 'UNSCORED') END AS intent_level
+SELECT f.*, if(f.completed_purchases > 0, 'CONVERTED', coalesce(s.activation_tier, 'UNSCORED')) AS intent_level
 FROM (${segment_features}) AS f
 LEFT JOIN (${segment_scores}) AS s ON f.segment = s.segment AND f.fullvisitorid IS NOT DISTINCT FROM s.fullvisitorid

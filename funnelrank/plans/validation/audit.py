@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelrank.config import DEFAULT_WINDOW, FULL_MODEL, DateRange, ScoreModel
+from funnelrank.config import DEFAULT_WINDOW, EXPORT_MODEL, FULL_MODEL, DateRange, ScoreModel
 from funnelrank.functions.times import within
 from funnelrank.operators.diagnostics import cap_effects, contributions, feature_quantiles, tier_agreement
+from funnelrank.operators.drift import calibration
 from funnelrank.operators.features import visitor_features
+from funnelrank.operators.scoring import score_sessions
 from funnelrank.operators.segments import season_model, with_vertical
 from funnelrank.sources.schemas import VISITOR
 from funnelrank.sources.tables import read_table, scan_sessions
@@ -47,3 +49,23 @@ def seasonal_weight_comparison(
     later = sessions.where(F.col("session_date") > window.end)
     pairs = tier_agreement(visitor_features(sessions.where(within(window))), later, model, seasonal)
     return pairs.withColumnsRenamed({"current_tier": "default_tier", "candidate_tier": f"{season}_tier"})
+
+
+def export_score_agreement(spark: SparkSession, data_dir: str, *, window: DateRange = DEFAULT_WINDOW) -> DataFrame:
+    """Cross the tiers of the score table with those of the export score, and count later buyers in each.
+
+    The upload audience is not simply the table's top tier: its score ignores products and it tells buyers by
+    their transactions. This shows how far apart the two are.
+    """
+    sessions = scan_sessions(spark, data_dir)
+    later = sessions.where(F.col("session_date") > window.end)
+    pairs = tier_agreement(visitor_features(sessions.where(within(window))), later, FULL_MODEL, EXPORT_MODEL)
+    return pairs.withColumnsRenamed({"current_tier": "table_tier", "candidate_tier": "export_tier"})
+
+
+def account_score_bounds(
+    spark: SparkSession, data_dir: str, *, window: DateRange = DEFAULT_WINDOW, model: ScoreModel = FULL_MODEL
+) -> DataFrame:
+    """Report each account's raw-score bounds and tier cut-offs under one common model, to compare their traffic."""
+    ranked = score_sessions(scan_sessions(spark, data_dir, window), model, ["account_id"])
+    return calibration(ranked, ["account_id"])

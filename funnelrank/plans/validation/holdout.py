@@ -1,5 +1,6 @@
 """Sanity checks of the ranking, and tests of it against later purchases."""
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,7 @@ from pyspark.sql import functions as F
 from funnelrank.config import (
     DEFAULT_SPLIT,
     DEFAULT_WINDOW,
-    EXPORT_MODEL,
-    FULL_MODEL,
+    MODELS,
     SLIM_MODEL,
     DateRange,
     HoldoutSplit,
@@ -82,7 +82,12 @@ def weekly_holdout_backtest(
     return backtest(sessions, cuts.days(step=7), scoring_days, holdout_days, model, min_lift)
 
 
-def model_holdout_comparison(spark: SparkSession, data_dir: str, *, split: HoldoutSplit = DEFAULT_SPLIT) -> DataFrame:
+def model_holdout_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    split: HoldoutSplit = DEFAULT_SPLIT,
+    models: Mapping[str, ScoreModel] = MODELS,
+) -> DataFrame:
     """Compare the full, export and slim scores on one holdout population, by top-tier buyers and AUC."""
-    population = holdout_population(scan_sessions(spark, data_dir), split)
-    return compare_models(population, {"full": FULL_MODEL, "export": EXPORT_MODEL, "slim": SLIM_MODEL})
+    return compare_models(holdout_population(scan_sessions(spark, data_dir), split), models)

@@ -1,6 +1,7 @@
 """Starting a Spark session, and the few services that jobs need from it."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -8,7 +9,9 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from funnelrank.config import require
 
@@ -21,10 +24,14 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+    # One scoring job generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column expression nearly doubles the calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTING_LOCK = threading.RLock()
+
 
 def build_session(
     app_name: str = "funnelrank", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -61,6 +68,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+    """``materialize``, and the sum of ``measure`` over the rows, taken in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.sum(measure).alias("total")))
+    return stored, observation.get["total"] or 0
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    return spark.range(1).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
@@ -70,10 +89,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one SQL setting for the duration of a block."""
-    previous = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, previous)
+    """Change one SQL setting for a block. Concurrent blocks take turns, or one would undo the other's change."""
+    with _SETTING_LOCK:
+        previous = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, previous)

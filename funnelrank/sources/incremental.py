@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from funnelrank.session import no_rows
 from funnelrank.sources import files
 from funnelrank.sources.outputs import is_complete, replacing_writer
 
@@ -48,7 +49,8 @@ class BatchLog:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those numbered below ``before``."""
-        return self.spark.read.schema(self.schema).parquet(*self._live_folders(before).values())
+        folders = self._live_folders(before).values()
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(self.spark, self.schema)
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store ``rows`` as a batch, unless that batch is already complete, and return it as stored."""

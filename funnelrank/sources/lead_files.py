@@ -32,18 +32,25 @@ def read_lead_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_lead_lines(spark: SparkSession, path: str, schema: StructType = LEAD) -> DataFrame:
-    """Read leads from JSON Lines, which unlike one large array splits across tasks. A broken line fails."""
+    """Read leads from JSON Lines, which unlike one large array splits across tasks.
+
+    A line that is malformed or repeats a field fails the read.
+    """
     lines = spark.read.text(path).where(F.trim("value") != "")
     elements = lines.select(F.parse_json("value").alias("element"))
     return elements.select([lead_field(F.col("element"), field) for field in schema])
 
 
 def parse_lead_files(lead_files: DataFrame) -> DataFrame:
-    """Parse each file once, into its ``elements`` or else the ``problem`` that makes it unreadable.
+    """Parse each file once, into its ``elements`` or else the ``problem`` that makes it unreadable."""
+    # With this setting the last of a repeated field counts. Spark reads it while it builds the plan.
+    with session_setting(lead_files.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return materialize(_parsed(lead_files))
 
-    The parser stops after the first JSON value. To notice text behind it, the content is parsed as the first
-    item of a pair whose second item is a marker that no file can foresee.
-    """
+
+def _parsed(lead_files: DataFrame) -> DataFrame:
+    # The parser stops after the first JSON value. To notice text behind it, the content is parsed as the first
+    # item of a pair whose second item is a marker that no file can foresee.
     marker = uuid.uuid4().hex
     content, pair = F.col("content"), F.col("pair")
     paired = lead_files.select(
@@ -57,9 +64,7 @@ def parse_lead_files(lead_files: DataFrame) -> DataFrame:
         F.coalesce("no_content", F.when(~well_formed, "malformed_json")).alias("problem"),
         F.when(well_formed, F.try_variant_get(pair, "$[0]", "array<variant>")).alias("elements"),
     )
-    problem = F.coalesce("problem", F.when(F.col("elements").isNull(), "not_an_array"))
-    with session_setting(lead_files.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
-        return materialize(unpacked.withColumn("problem", problem))
+    return unpacked.withColumn("problem", F.coalesce("problem", F.when(F.col("elements").isNull(), "not_an_array")))
 
 
 def unreadable_files(parsed: DataFrame) -> DataFrame:

@@ -18,8 +18,9 @@ logger = logging.getLogger(__name__)
 
 
 def replacing_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces an earlier result and, whatever the cluster's default, marks its success."""
-    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    """A writer that replaces an earlier result whole and marks its success, whatever the cluster's defaults."""
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    return rows.write.mode("overwrite").options(**options)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

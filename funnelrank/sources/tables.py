@@ -1,9 +1,10 @@
 """Readers for the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from funnelrank.config import DateRange
+from funnelrank.config import TIER_1, DateRange
 from funnelrank.functions.times import within
 from funnelrank.sources.schemas import TABLES, check_schema
 
@@ -31,3 +32,8 @@ def scan_sessions(spark: SparkSession, data_dir: str, days: DateRange | None = N
     """Read the session export, or only its shards in ``days``."""
     sessions = read_table(spark, data_dir, "web_sessions")
     return sessions if days is None else sessions.where(within(days))
+
+
+def scan_top_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the rows of the scored table that are in the top tier."""
+    return read_table(spark, data_dir, "scored_leads").where(F.col("activation_tier") == TIER_1)

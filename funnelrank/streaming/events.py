@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelrank.config import LOOKBACK_DAYS, require
-from funnelrank.functions.funnel import added_event_counters
+from funnelrank.functions.funnel import EVENT_COUNTERS
+from funnelrank.functions.numbers import sums
 from funnelrank.functions.times import SECONDS_PER_DAY, epoch_seconds
 from funnelrank.operators.attribution import match_clicks
 from funnelrank.operators.events import (
@@ -38,7 +39,7 @@ def keep_hourly_funnel(events: DataFrame, out: OutputFolder, every: str | None =
     table = KeyedTable(out.spark, out.path("hourly_funnel"), hourly_funnel(slim).schema, ["account_id", "hour_start"])
 
     def add_up(hours: DataFrame) -> DataFrame:
-        return hours.groupBy(table.key).agg(*added_event_counters(), F.sum("revenue_micros").alias("revenue_micros"))
+        return hours.groupBy(table.key).agg(*sums(*EVENT_COUNTERS, "revenue_micros"))
 
     def handle(rows: DataFrame, batch: int) -> None:
         if span := time_span(rows):

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from funnelrank.session import no_rows
 from funnelrank.sources import files
 from funnelrank.sources.incremental import BatchLog
 from funnelrank.sources.outputs import OutputFolder
@@ -24,7 +25,13 @@ def run_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], out: OutputFolder, every: str | None = None
 ) -> None:
     """Pass each new micro-batch and its number to ``handle``, resuming from the checkpoint in ``out``."""
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", out.path("checkpoint"))
+
+    def handle_adaptively(rows: DataFrame, batch: int) -> None:
+        # A batch comes bound to the stream's private session. The union moves it to the caller's, with its
+        # adaptive execution and its cache of generated code.
+        handle(no_rows(out.spark, rows.schema).union(rows), batch)
+
+    writer = stream.writeStream.foreachBatch(handle_adaptively).option("checkpointLocation", out.path("checkpoint"))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
 

@@ -77,7 +77,7 @@ def keep_score_history(
         due = replace(schedule, runs=DateRange(stale[0], stale[-1]))
         visits, products = merge_activity(activity.read().where(within(due.session_dates)), daily)
         rescored = rank_runs(select_leads(feature_spans(visits, products, due), model))
-        replace_days(rescored.where(F.col("as_of").isin(stale)), history, "as_of", stale)
+        replace_days(rescored.where(F.col("as_of").isin(stale)).hint("rebalance", "as_of"), history, "as_of", stale)
 
     run_batches(sessions, handle, out, every)
     return read_days(out.spark, history, HISTORY, "as_of", schedule.runs)

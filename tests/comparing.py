@@ -1,9 +1,15 @@
-"""Holding a Spark result to a plain-SQL statement."""
+"""Looking at results, and holding them to plain-SQL statements."""
 
+import io
+import json
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from funnelrank.sources.schemas import TABLES
@@ -28,6 +34,24 @@ def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def query(data_dir: Path | str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement over the tables in ``data_dir``."""
+    with connect(data_dir) as database:
+        return database.sql(statement).fetchall()
+
+
+def read_report(folder: str) -> list[dict]:
+    """The lines of a stored JSON report."""
+    return [json.loads(line) for path in Path(folder).glob("*.json") for line in path.read_text("utf-8").splitlines()]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan of a DataFrame."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.9g}" for value in row if isinstance(value, float)]
@@ -55,3 +79,16 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: Path | str)
         rows = result.collect()
         assert_same_rows(rows, expected.fetchall())
     return len(rows)
+
+
+def run_selected_cases(request: pytest.FixtureRequest, check: Callable) -> Iterator[Callable]:
+    """The body of a fixture that starts ``check`` for the parameters of every selected test that uses it.
+
+    Small jobs spend most of their time being planned, so several run side by side. The fixture's value is a
+    function that waits for one case and returns its result or raises its failure.
+    """
+    cases = [test.callspec.params for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    started = {frozenset(case.items()): pool.submit(check, **case) for case in cases}
+    yield lambda **case: started[frozenset(case.items())].result()
+    pool.shutdown(cancel_futures=True)
