@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from funnelrank.config import TIER_DECILES, TIERS
+from funnelrank.functions.constants import constant
 from funnelrank.functions.numbers import int_div
 
 DECILES = 10
@@ -31,12 +32,12 @@ def tier_size(size: Column, tier: str) -> Column:
 def tier_of(decile: Column) -> Column:
     """The tier label of a score decile."""
     tiers = [tier for tier, (first, last) in reversed(TIER_DECILES.items()) for _ in range(first, last + 1)]
-    return F.get(F.lit(tiers), (decile - 1).cast("int"))
+    return F.get(constant(tiers, "array<string>"), (decile - 1).cast("int"))
 
 
 def tier_rank(tier: Column) -> Column:
     """4 for the best tier down to 1 for the lowest; null for anything that is not a tier label."""
-    return F.nullifzero(F.array_position(F.lit(list(reversed(TIERS))), tier))
+    return F.nullifzero(F.array_position(constant(TIERS[::-1], "array<string>"), tier))
 
 
 def is_known_tier(tier: Column) -> Column:

@@ -30,8 +30,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """
     passes: list[DataFrame] = []
     while True:
-        edges, edge_count = materialize_and_measure(edges.toDF("node", "root"), F.lit(1))
-        slices = math.ceil(edge_count / edges_per_task)
+        edges, measured = materialize_and_measure(edges.toDF("node", "root"), count=F.count("*"))
+        slices = math.ceil(measured["count"] / edges_per_task)
         favoured_end = F.least(*[F.xxhash64(end, F.lit(len(passes))) for end in edges.columns])
         dealt = edges.repartitionByRange(max(slices, 1), favoured_end, *edges.columns)
         local_roots = dealt.mapInArrow(_contract, edges.schema)

@@ -4,7 +4,7 @@ Sessions are first reduced to one row per visit and one per viewed product, and
 shuffle thus spreads a crawler over its visits and products, and the second moves one partial row of it per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ from funnelrank.sources.schemas import VISITOR
 
 VISIT_TOTALS = ("session_rows", "pageviews", "time_on_site_sec", "transactions", "bounced")
 
+# The features in a form that can be kept current by adding changes to it.
+COUNTERS = (*VISIT_TOTALS, *FUNNEL_FEATURES, "session_count", "unique_products_viewed")
+
 FEATURE_COLUMNS = (
     "session_count",
     "total_pageviews",
@@ -66,7 +69,7 @@ def merge_activity(activity: DataFrame, by: Sequence[str] = ()) -> tuple[DataFra
     return merge_visits(activity.where(~is_product), by), products
 
 
-def is_identified_visit() -> Column:
+def _is_identified_visit() -> Column:
     """Whether a visit has both ids. Only then do its funnel hits count."""
     return F.col(VISITOR).isNotNull() & F.col("visitid").isNotNull()
 
@@ -77,7 +80,7 @@ def roll_up(visits: DataFrame, products: DataFrame | None, by: Sequence[str] = (
     A visit's funnel is credited to every session row that carries its id, so a visit with two rows, like one
     that passes midnight, counts each of its hits twice.
     """
-    credit = F.when(is_identified_visit(), F.col("session_rows")).otherwise(0)
+    credit = F.when(_is_identified_visit(), F.col("session_rows")).otherwise(0)
     activity = visits.withColumns({name: F.col(name) * credit for name in FUNNEL_FEATURES})
     breadth = []
     if products is not None:
@@ -96,6 +99,46 @@ def roll_up(visits: DataFrame, products: DataFrame | None, by: Sequence[str] = (
     )
 
 
+def visit_change(step: Mapping[str, Column], after: Mapping[str, Column]) -> list[Column]:
+    """How the ``COUNTERS`` of a visitor move when the totals of one of their visits move by ``step`` to ``after``.
+
+    A visit adds ``rows * hits`` to a funnel feature, so that feature moves by the new product less the old one.
+    Only the row count and the funnel features of ``after`` are used.
+    """
+    rows, identified = after["session_rows"], _is_identified_visit()
+    rows_before = rows - step["session_rows"]
+    moved = {name: rows * after[name] - rows_before * (after[name] - step[name]) for name in FUNNEL_FEATURES}
+    presence = (rows > 0).cast("long") - (rows_before > 0).cast("long")
+    return [
+        *[step[name].alias(name) for name in VISIT_TOTALS],
+        *[F.when(identified, change).otherwise(0).alias(name) for name, change in moved.items()],
+        F.when(F.col("visitid").isNotNull(), presence).otherwise(0).alias("session_count"),
+    ]
+
+
+def features_from_counters(counters: DataFrame) -> DataFrame:
+    """Add the features that are not among a visitor's ``COUNTERS`` under the same name."""
+    totals = {f"total_{name}": F.col(name) for name in ("pageviews", "time_on_site_sec", "transactions")}
+    return counters.withColumns({**totals, "bounce_rate": F.try_divide("bounced", "session_rows")})
+
+
+def counter_gains(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What each row of ``new`` activity adds to its visitor's ``COUNTERS``, given all ``earlier`` activity."""
+    item, measures = F.struct(VISITOR, "visitid", "productsku").alias("item"), ("session_rows", *FUNNEL_FEATURES)
+    recurring = earlier.select(item, *measures).join(new.select(item), "item", "left_semi")
+    known = recurring.groupBy("item").agg(F.struct(*sums(*measures)).alias("known"))
+    step = {name: F.zeroifnull(name) for name in (*VISIT_TOTALS, *FUNNEL_FEATURES)}
+    after = {name: step[name] + F.zeroifnull(f"known.{name}") for name in measures}
+    is_new_product = F.col("productsku").isNotNull() & F.col("known").isNull()
+    compared = new.select("*", item).join(known, "item", "left")
+    return compared.select(
+        VISITOR,
+        *visit_change(step, after),
+        is_new_product.cast("long").alias("unique_products_viewed"),
+        F.col("visitstarttime").alias("last_visit_unixts"),
+    )
+
+
 def visitor_engagement(sessions: DataFrame) -> DataFrame:
     """Visits, pageviews, seconds and purchases per visitor, from the session totals without reading hits."""
     rows = flatten_sessions(sessions)

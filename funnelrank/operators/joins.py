@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from funnelrank.functions.numbers import floor_div
+from funnelrank.functions.numbers import floor_div, total
 from funnelrank.session import materialize, materialize_and_measure
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
@@ -32,8 +32,8 @@ def join_lookup(
     not move. Beyond that both sides are shuffled, with the facts of frequent keys salted by a hash of
     ``spread_by`` (all columns by default). ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    lookup, size = materialize_and_measure(lookup, _row_bytes(lookup.schema))
-    if size <= broadcast_limit:
+    lookup, measured = materialize_and_measure(lookup, size=total(_row_bytes(lookup.schema)))
+    if measured["size"] <= broadcast_limit:
         return facts.join(F.broadcast(lookup), list(on), how)
     return _salted_join(facts, lookup, on, how, spread_by or facts.columns)
 

@@ -1,6 +1,5 @@
 """Ridge logistic regression on the score's signals, for many groups at once."""
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -9,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from funnelrank.config import FULL_MODEL, SIGNALS, ScoreModel, require
+from funnelrank.functions.constants import constant
 from funnelrank.functions.score import capped_value
 from funnelrank.session import materialize
 
@@ -32,10 +32,10 @@ def signal_profiles(examples: DataFrame, model: ScoreModel = FULL_MODEL, by: Seq
     return materialize(examples.groupBy(*by, *signals).agg(*counts))
 
 
-def vector_table(vectors: Mapping[str, Sequence[float]]) -> Column:
-    """A constant map of named vectors. As a single literal, it lets every pass reuse the same generated code."""
-    text = json.dumps({name: list(map(float, vector)) for name, vector in vectors.items()})
-    return F.from_json(F.lit(text), "map<string,array<double>>")
+def _per_group(vectors: Mapping[str, np.ndarray], group: str) -> Column:
+    """The vector of each row's group; null for a group that has none."""
+    by_name = constant({name: vector.tolist() for name, vector in vectors.items()}, "map<string,array<double>>")
+    return by_name[F.col(group)]
 
 
 def probability(coefficients: Row, model: ScoreModel = FULL_MODEL) -> Column:
@@ -76,7 +76,7 @@ def fit_logistic(
     else:
         raise ArithmeticError(f"the logistic fit did not converge in {MAX_PASSES} passes")
 
-    fitted = vector_table({name: search.trial for name, search in searches.items()})[F.col(group)]
+    fitted = _per_group({name: search.trial for name, search in searches.items()}, group)
     return totals.select("*", *[fitted[index].alias(name) for index, name in enumerate(COEFFICIENT_COLUMNS)])
 
 
@@ -124,7 +124,7 @@ class _Derivatives:
         ]
 
     def at(self, trials: Mapping[str, np.ndarray], profiles: DataFrame, group: str) -> dict[str, tuple]:
-        active = profiles.withColumn("trial", vector_table(trials)[F.col(group)]).where(F.col("trial").isNotNull())
+        active = profiles.withColumn("trial", _per_group(trials, group)).where(F.col("trial").isNotNull())
         terms = active.withColumn("log_odds", self._log_odds).withColumns(self._terms)
         sums = terms.groupBy(group).agg(*self._sums).collect()
         return {row[group]: self._penalized(row, trials[row[group]]) for row in sums}

@@ -1,59 +1,67 @@
 """Exact positions, deciles, percentile ranks and quantiles without sorting a group in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelrank.functions.constants import constant
 from funnelrank.functions.tiers import DECILES, tile_at
 from funnelrank.operators.joins import join_lookup
 from funnelrank.session import materialize_and_measure
 from funnelrank.sources.schemas import VISITOR
 
+# More bins than any shuffle has partitions, so that a histogram of slice numbers never merges two and is exact.
+_SLICE_BINS = 2**24
 
-def sort_into_slices(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
-    """Sort rows across tasks and count them. Adds each row's ``_slice`` and a ``_serial`` that rises with ``order``.
+# ``monotonically_increasing_id`` counts the rows of each partition in its lower 33 bits.
+_ROW_BITS = 33
 
-    The result is checkpointed, because range boundaries are sampled and would move if the plan ran again.
+
+def number_rows(rows: DataFrame, order: Sequence[str], **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Add ``position``, each row's place from 0 in ascending ``order``, and take ``aggregates`` on the way.
+
+    A window would send all rows to one task. Here one range shuffle cuts them into even slices, each slice numbers
+    its own rows, and the sizes of the slices, one number per task, say where each one starts. The slices are
+    checkpointed, because range boundaries are sampled and would move if the plan ran again.
     """
+    serial = F.col("_serial")
+    slice_number, place_in_slice = F.shiftright(serial, _ROW_BITS).cast("int"), serial % 2**_ROW_BITS
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = ordered.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    return materialize_and_measure(numbered, F.lit(1))
+    sliced, measured = materialize_and_measure(
+        ordered.withColumn("_serial", F.monotonically_increasing_id()),
+        slice_sizes=F.histogram_numeric(slice_number, F.lit(_SLICE_BINS)),
+        **aggregates,
+    )
+    sizes = dict(measured.pop("slice_sizes") or [])
+    starts = accumulate((int(sizes.get(number, 0)) for number in range(max(sizes, default=0))), initial=0)
+    position = F.get(constant(list(starts), "array<long>"), slice_number) + place_in_slice
+    return sliced.select(*rows.columns, position.alias("position")), measured
 
 
 def with_positions(rows: DataFrame, value: str, tiebreak: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each ``by`` group from 0, ascending by ``value`` and ``tiebreak``, nulls first.
 
-    Adds ``position``, ``group_size``, and the ``lowest`` and ``highest`` value of the group.
-
-    A window would send a whole group to one task. Here one range shuffle on group, value and tiebreak cuts the
-    rows into even slices, however large a group or a tie is. Each slice numbers its own rows, and a small table
-    of slice sizes turns those numbers into positions.
+    Adds ``position``, ``group_size``, and the ``lowest`` and ``highest`` value of the group. Group, value and
+    tiebreak are sorted as one key, so tasks stay even however large a group or a tie is.
     """
-    ordered, _ = sort_into_slices(rows, [*by, value, *tiebreak])
-    # A struct key matches null fields. Its first field is always true and makes a key even when ``by`` is empty.
-    sliced = ordered.withColumn("_group", F.struct(F.col("_slice") >= 0, *by))
-    slices = sliced.groupBy("_group", "_slice").agg(
-        F.count("*").alias("size"),
-        F.min("_serial").alias("first_serial"),
-        F.min(value).alias("low"),
-        F.max(value).alias("high"),
-    )
-    group = Window.partitionBy("_group")
-    rows_before = F.sum("size").over(group.orderBy("_slice")) - F.col("size")
-    offsets = slices.select(
-        "_group",
-        "_slice",
-        (rows_before - F.col("first_serial")).alias("_offset"),
-        F.sum("size").over(group).alias("group_size"),
-        F.min("low").over(group).alias("lowest"),
-        F.max("high").over(group).alias("highest"),
-    )
-    return (
-        join_lookup(sliced, offsets, ["_group", "_slice"], "inner", spread_by=["_serial"])
-        .withColumn("position", F.col("_serial") + F.col("_offset"))
-        .drop("_group", "_slice", "_serial", "_offset")
+    order = [*by, value, *tiebreak]
+    summary = {"group_size": F.count("*"), "lowest": F.min(value), "highest": F.max(value)}
+    if not by:
+        numbered, measured = number_rows(rows, order, **summary)
+        kinds = dict.fromkeys(summary, rows.schema[value].dataType) | {"group_size": "long"}
+        return numbered.withColumns({name: F.lit(measured[name]).cast(kind) for name, kind in kinds.items()})
+
+    numbered, _ = number_rows(rows, order)
+    # Unlike the columns themselves, a struct of them matches where they are null.
+    keyed = numbered.withColumn("_group", F.struct(*by))
+    groups = keyed.groupBy("_group").agg(
+        F.min("position").alias("_start"), *[aggregate.alias(name) for name, aggregate in summary.items()]
     )
+    joined = join_lookup(keyed, groups, ["_group"], "inner", spread_by=["position"])
+    return joined.select(*rows.columns, (F.col("position") - F.col("_start")).alias("position"), *summary)
 
 
 def assign_deciles(

@@ -15,9 +15,16 @@ from funnelrank.config import FULL_MODEL, RunSchedule, ScoreModel
 from funnelrank.functions.numbers import int_div, sums
 from funnelrank.functions.tiers import DECILES, tile_at
 from funnelrank.functions.times import within
-from funnelrank.operators.features import VISIT_TOTALS, is_identified_visit, viewed_products, visit_totals
+from funnelrank.operators.features import (
+    COUNTERS,
+    VISIT_TOTALS,
+    features_from_counters,
+    viewed_products,
+    visit_change,
+    visit_totals,
+)
 from funnelrank.operators.joins import join_lookup
-from funnelrank.operators.ranking import sort_into_slices
+from funnelrank.operators.ranking import number_rows
 from funnelrank.operators.scoring import published_scores, select_leads
 from funnelrank.operators.sessions import FUNNEL_FEATURES
 from funnelrank.sources.schemas import DATE, DOUBLE, LONG, STRING, VISITOR, struct
@@ -54,12 +61,11 @@ def feature_spans(visits: DataFrame, products: DataFrame, schedule: RunSchedule,
     ``visits`` and ``products`` are the visit totals and viewed products per ``session_date``.
     """
     first_run, last_run = F.unix_date(F.lit(schedule.runs.start)), F.unix_date(F.lit(schedule.runs.end))
-    counters = (*VISIT_TOTALS, *FUNNEL_FEATURES, "session_count", "unique_products_viewed")
     changes = (
         _visit_changes(visits, schedule, by)
         .unionByName(_product_changes(products, schedule, by), allowMissingColumns=True)
         .groupBy(*by, VISITOR, "run")
-        .agg(*sums(*counters), F.max("visitstarttime").alias("visitstarttime"))
+        .agg(*sums(*COUNTERS), F.max("visitstarttime").alias("visitstarttime"))
     )
     timeline = Window.partitionBy(*by, VISITOR).orderBy("run")
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -69,14 +75,10 @@ def feature_spans(visits: DataFrame, products: DataFrame, schedule: RunSchedule,
         VISITOR,
         F.greatest("run", first_run).alias("first_run"),
         F.coalesce(F.lead("run").over(timeline) - 1, last_run).alias("last_run"),
-        *[F.sum(name).over(so_far).alias(name) for name in counters],
+        *[F.sum(name).over(so_far).alias(name) for name in COUNTERS],
         F.max("visitstarttime").over(still_inside).alias("last_visit_unixts"),
     )
-    return (
-        spans.where((F.col("session_rows") > 0) & (F.col("first_run") <= F.col("last_run")))
-        .withColumn("bounce_rate", F.try_divide("bounced", "session_rows"))
-        .withColumnsRenamed({name: f"total_{name}" for name in ("pageviews", "time_on_site_sec", "transactions")})
-    )
+    return features_from_counters(spans.where((F.col("session_rows") > 0) & (F.col("first_run") <= F.col("last_run"))))
 
 
 def _entering_and_leaving(days: DataFrame, item: Sequence[str], schedule: RunSchedule) -> tuple[DataFrame, WindowSpec]:
@@ -91,36 +93,20 @@ def _entering_and_leaving(days: DataFrame, item: Sequence[str], schedule: RunSch
         .withColumn("run", F.when(F.col("sign") > 0, entry).otherwise(entry + schedule.window_days))
         .where(F.col("run") <= F.unix_date(F.lit(schedule.runs.end)))
     )
-    in_order = Window.partitionBy(*item).orderBy("run", "sign")
+    # Leading with a hash lets the sort tell items apart by one number instead of comparing their ids.
+    in_order = Window.partitionBy(F.xxhash64(*item), *item).orderBy("run", "sign")
     return changes, in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _visit_changes(visits: DataFrame, schedule: RunSchedule, by: Sequence[str]) -> DataFrame:
-    """How each day of a visit changes the features, given the other days of that visit in the window.
-
-    A visit adds ``rows * hits`` to a funnel feature, so a change is that product after it less the one before.
-    """
+    """How each day of a visit changes the counters, given the other days of that visit in the window."""
     changes, so_far = _entering_and_leaving(visits, [*by, VISITOR, "visitid"], schedule)
-    sign = F.col("sign")
+    sign, measures = F.col("sign"), ("session_rows", *FUNNEL_FEATURES)
     step = {name: sign * F.col(name) for name in (*VISIT_TOTALS, *FUNNEL_FEATURES)}
-    inside = {f"{name}_inside": F.sum(step[name]).over(so_far) for name in ("session_rows", *FUNNEL_FEATURES)}
-    rows = F.col("session_rows_inside")
-    rows_before, identified = rows - step["session_rows"], is_identified_visit()
-
-    def funnel_change(name: str) -> Column:
-        hits = F.col(f"{name}_inside")
-        return F.when(identified, rows * hits - rows_before * (hits - step[name])).otherwise(0).alias(name)
-
-    comes_or_goes = F.col("visitid").isNotNull() & (F.least(rows, rows_before) == 0)
-    return changes.withColumns(inside).select(
-        *by,
-        VISITOR,
-        "run",
-        *[step[name].alias(name) for name in VISIT_TOTALS],
-        *map(funnel_change, FUNNEL_FEATURES),
-        F.when(comes_or_goes, sign).otherwise(0).alias("session_count"),
-        F.when(sign > 0, F.col("visitstarttime")).alias("visitstarttime"),
-    )
+    running = changes.withColumns({f"{name}_inside": F.sum(step[name]).over(so_far) for name in measures})
+    moved = visit_change(step, after={name: F.col(f"{name}_inside") for name in measures})
+    start = F.when(sign > 0, F.col("visitstarttime")).alias("visitstarttime")
+    return running.select(*by, VISITOR, "run", *moved, start)
 
 
 def _product_changes(products: DataFrame, schedule: RunSchedule, by: Sequence[str]) -> DataFrame:
@@ -151,13 +137,12 @@ def rank_runs(spans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     deciles begin are enough to give each row its decile, without sorting the rows of any run.
     """
     narrow = spans.select(*by, VISITOR, "first_run", "last_run", "exact_score", "last_visit_unixts")
-    ordered, span_count = sort_into_slices(narrow, [*by, "exact_score", VISITOR])
+    ordered, measured = number_rows(narrow, [*by, "exact_score", VISITOR], count=F.count("*"))
     rows, run = _per_run(ordered), [*by, "run"]
-    starts = _decile_starts(rows, run, block_size=math.isqrt(span_count) + 1)
-    serial = F.col("_serial")
-    decile = F.coalesce(*[F.when(serial >= F.get("starts", d - 1), d) for d in range(DECILES, 0, -1)])
+    starts = _decile_starts(rows, run, block_size=math.isqrt(measured["count"]) + 1)
+    decile = F.coalesce(*[F.when(F.col("position") >= F.get("starts", d - 1), d) for d in range(DECILES, 0, -1)])
     return (
-        join_lookup(rows, starts, run, "inner", spread_by=["_serial"])
+        join_lookup(rows, starts, run, "inner", spread_by=["position"])
         .withColumn("score_decile", decile.cast("long"))
         .withColumns({"as_of": F.date_from_unix_date("run"), **published_scores()})
         .select(*by, *HISTORY.names)
@@ -165,12 +150,12 @@ def rank_runs(spans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _decile_starts(rows: DataFrame, run: Sequence[str], block_size: int) -> DataFrame:
-    """Per run, its score bounds and, as ``starts``, the serial number at which each decile begins.
+    """Per run, its score bounds and, as ``starts``, the position at which each decile begins.
 
-    Counting a run's leads per block of serial numbers shows the few blocks in which a decile begins, and only
+    Counting a run's leads per block of positions shows the few blocks in which a decile begins, and only
     their rows are numbered. With blocks of the square root of all spans, both windows stay that small.
     """
-    rows = rows.withColumn("block", int_div(F.col("_serial"), block_size))
+    rows = rows.withColumn("block", int_div(F.col("position"), block_size))
     whole_run = Window.partitionBy(*run)
     blocks = (
         rows.groupBy(*run, "block")
@@ -189,13 +174,13 @@ def _decile_starts(rows: DataFrame, run: Sequence[str], block_size: int) -> Data
     def opens_decile(first: Column, last: Column) -> Column:
         return (first == 0) | (tile_at(first - 1, F.col("run_size")) < tile_at(last, F.col("run_size")))
 
-    below, position = F.col("below"), F.col("position")
+    below, place = F.col("below"), F.col("place_in_run")
     edge_blocks = blocks.where(opens_decile(below, below + F.col("leads") - 1))
-    in_block = Window.partitionBy(*run, "block").orderBy("_serial")
+    in_block = Window.partitionBy(*run, "block").orderBy("position")
     return (
-        join_lookup(rows, edge_blocks, [*run, "block"], "inner", spread_by=["_serial"])
-        .withColumn("position", below + F.row_number().over(in_block) - 1)
-        .where(opens_decile(position, position))
+        join_lookup(rows, edge_blocks, [*run, "block"], "inner", spread_by=["position"])
+        .withColumn("place_in_run", below + F.row_number().over(in_block) - 1)
+        .where(opens_decile(place, place))
         .groupBy(*run, "lowest", "highest")
-        .agg(F.sort_array(F.collect_list("_serial")).alias("starts"))
+        .agg(F.sort_array(F.collect_list("position")).alias("starts"))
     )

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelrank.config import FULL_MODEL, SIGNALS, TIER_1, ScoreModel, require
+from funnelrank.functions.constants import constant
 from funnelrank.functions.score import capped_value
 from funnelrank.functions.tiers import tier_size
-from funnelrank.operators.logistic import signal_profiles, vector_table
+from funnelrank.operators.logistic import signal_profiles
 from funnelrank.operators.ranking import with_positions
 from funnelrank.session import materialize
 from funnelrank.sources.schemas import VISITOR
@@ -128,7 +129,7 @@ class _Catches:
 
 def _scored(signals: DataFrame, candidates: list[Weights]) -> DataFrame:
     """Every row once per candidate, with the candidate's index, the row's score under it, and that score's bin."""
-    table = vector_table({str(index): weights for index, weights in enumerate(candidates)})
-    weighed = signals.select("*", F.posexplode(F.map_values(table)).alias("candidate", "weights"))
+    table = constant(candidates, "array<array<double>>")
+    weighed = signals.select("*", F.posexplode(table).alias("candidate", "weights"))
     score = reduce(operator.add, [F.col(name) * F.col("weights")[index] for index, name in enumerate(SIGNALS)])
     return weighed.withColumns({"score": score, "bin": F.floor(score * BINS_PER_POINT)}).drop("weights")

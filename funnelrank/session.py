@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -47,13 +48,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        root = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if root is None:
-            single_machine = context.master == "local" or context.master.startswith("local[")
-            require(single_machine, f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-            root = tempfile.mkdtemp(prefix="funnelrank-")
-        context.setCheckpointDir(root)
+    configured, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if configured is None and current is None:
+        single_machine = context.master == "local" or context.master.startswith("local[")
+        require(single_machine, f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="funnelrank-"))
+    elif configured is not None and (current is None or urlparse(configured).path not in current):
+        context.setCheckpointDir(configured)
     return context.getCheckpointDir()
 
 
@@ -68,11 +69,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-    """``materialize``, and the sum of ``measure`` over the rows, taken in the same pass."""
+def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, and the named aggregates over all rows, taken in the same pass.
+
+    They are taken in the job's last stage, where Spark counts each partition once however often it is retried.
+    """
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.sum(measure).alias("total")))
-    return stored, observation.get["total"] or 0
+    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
+    return stored, observation.get
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

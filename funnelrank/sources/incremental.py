@@ -10,11 +10,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from funnelrank.session import no_rows
 from funnelrank.sources import files
 from funnelrank.sources.outputs import is_complete, replacing_writer
+from funnelrank.sources.schemas import BOOLEAN, LONG, struct
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -88,7 +89,7 @@ class KeyedTable:
         snapshot_every: int = BATCHES_PER_SNAPSHOT,
     ):
         self.key, self.columns = list(key), schema.names
-        stored = StructType([*schema, StructField("_batch", LongType()), StructField("_live", BooleanType())])
+        stored = StructType([*schema, *struct(_batch=LONG, _live=BOOLEAN)])
         self._log = BatchLog(spark, path, stored, self._current, snapshot_every)
 
     def next_batch(self) -> int:

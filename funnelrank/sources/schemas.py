@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -17,7 +18,8 @@ from pyspark.sql.types import (
 
 VISITOR = "fullvisitorid"
 
-STRING, LONG, DOUBLE, DATE, TIMESTAMP = StringType(), LongType(), DoubleType(), DateType(), TimestampNTZType()
+STRING, LONG, DOUBLE, BOOLEAN = StringType(), LongType(), DoubleType(), BooleanType()
+DATE, TIMESTAMP = DateType(), TimestampNTZType()
 
 # Stored types that the Parquet reader turns into a declared type without loss.
 _READABLE_AS = {LONG: IntegralType, DOUBLE: FloatType, TIMESTAMP: TimestampType}

@@ -10,46 +10,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelrank.config import FULL_MODEL, DateRange, RunSchedule, ScoreModel
+from funnelrank.functions.numbers import sums
 from funnelrank.functions.score import raw_score
 from funnelrank.functions.times import within
-from funnelrank.operators.features import merge_activity, partial_activity, roll_up
-from funnelrank.operators.joins import join_lookup
+from funnelrank.operators.features import (
+    COUNTERS,
+    VISIT_TOTALS,
+    counter_gains,
+    features_from_counters,
+    merge_activity,
+    partial_activity,
+)
 from funnelrank.operators.rolling import HISTORY, feature_spans, rank_runs
 from funnelrank.operators.scoring import select_leads
+from funnelrank.operators.sessions import FUNNEL_FEATURES
 from funnelrank.sources.incremental import BatchLog, KeyedTable
 from funnelrank.sources.outputs import OutputFolder, read_days, replace_days
-from funnelrank.sources.schemas import VISITOR
+from funnelrank.sources.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, VISITOR, struct
 from funnelrank.streaming.runner import run_batches
 
+_ACTIVITY_FIELDS = {
+    VISITOR: STRING,
+    "productsku": STRING,
+    **dict.fromkeys(("visitid", "visitstarttime", *VISIT_TOTALS, *FUNNEL_FEATURES), LONG),
+}
+_ACTIVITY, _DAILY_ACTIVITY = struct(**_ACTIVITY_FIELDS), struct(session_date=DATE, **_ACTIVITY_FIELDS)
+_VISITOR_SCORES = struct(
+    fullvisitorid=STRING, raw_score=DOUBLE, converted=BOOLEAN, last_visit_unixts=LONG, **dict.fromkeys(COUNTERS, LONG)
+)
+
 
 def keep_visitor_scores(
     sessions: DataFrame, out: OutputFolder, model: ScoreModel = FULL_MODEL, every: str | None = None
 ) -> DataFrame:
     """Keep every known visitor's lifetime raw score and buyer flag in a stored table, and return that table.
 
-    A batch rescores only the visitors it holds.
+    A batch looks up only the visits and products it holds and adds the difference to its visitors' counters, so a
+    crawler's history is never added up again.
     """
     out.pin_settings(model)
     known = sessions.where(F.col(VISITOR).isNotNull())
-    activity = BatchLog(out.spark, out.path("activity"), partial_activity(known).schema)
-
-    def scores(rows: DataFrame) -> DataFrame:
-        return roll_up(*merge_activity(rows)).select(
-            VISITOR,
-            "session_rows",
-            raw_score(model).alias("raw_score"),
-            (F.col(model.purchase_measure) > 0).alias("converted"),
-            "last_visit_unixts",
-        )
+    activity = BatchLog(out.spark, out.path("activity"), _ACTIVITY)
+    table = KeyedTable(out.spark, out.path("visitor_scores"), _VISITOR_SCORES, [VISITOR])
 
-    table = KeyedTable(out.spark, out.path("visitor_scores"), scores(activity.read()).schema, [VISITOR])
+    def rescore(parts: DataFrame) -> DataFrame:
+        counters = parts.groupBy(VISITOR).agg(*sums(*COUNTERS), F.max("last_visit_unixts").alias("last_visit_unixts"))
+        scores = {"raw_score": raw_score(model), "converted": F.col(model.purchase_measure) > 0}
+        return features_from_counters(counters).withColumns(scores)
 
     def handle(rows: DataFrame, batch: int) -> None:
-        touched = activity.append(partial_activity(rows), batch).select(VISITOR).distinct()
-        table.apply(scores(join_lookup(activity.read(), touched, [VISITOR], "left_semi")), batch=batch)
+        new = activity.append(partial_activity(rows), batch)
+        gains = counter_gains(new, activity.read(before=batch))
+        stored = table.read(lambda log: log.join(new.select(VISITOR).distinct(), VISITOR, "left_semi"))
+        table.apply(rescore(gains.union(stored.select(gains.columns))), batch=batch)
 
     run_batches(known, handle, out, every)
-    return table.read()
+    return table.read().select(VISITOR, "session_rows", "raw_score", "converted", "last_visit_unixts")
 
 
 def keep_score_history(
@@ -66,7 +82,7 @@ def keep_score_history(
     """
     out.pin_settings(schedule.window_days, schedule.lag_days, model)
     daily, history = ["session_date"], out.path("score_history")
-    activity = BatchLog(out.spark, out.path("activity"), partial_activity(sessions, daily).schema)
+    activity = BatchLog(out.spark, out.path("activity"), _DAILY_ACTIVITY)
 
     def handle(rows: DataFrame, batch: int) -> None:
         stored = activity.append(partial_activity(rows, daily), batch)

@@ -12,7 +12,7 @@ from funnelrank.operators.ranking import (
     area_under_curve,
     assign_deciles,
     exact_quantile,
-    sort_into_slices,
+    number_rows,
     with_percentile_ranks,
 )
 from tests.comparing import assert_same_rows
@@ -37,10 +37,10 @@ def ranked(rows):
 
 
 def test_a_dominant_tie_is_spread_over_all_slices(rows):
-    sliced, count = sort_into_slices(rows, ["shop", "score", "fullvisitorid"])
-    sizes = Counter(row["_slice"] for row in sliced.collect())
-    assert count == sum(sizes.values()) == rows.count()
-    assert len(sizes) == 8 and max(sizes.values()) < count / 5
+    numbered, measured = number_rows(rows, ["shop", "score", "fullvisitorid"], count=F.count("*"))
+    sizes = Counter(row[0] for row in numbered.select(F.spark_partition_id()).collect())
+    assert measured["count"] == sum(sizes.values()) == rows.count()
+    assert len(sizes) == 8 and max(sizes.values()) < measured["count"] / 5
 
 
 @pytest.mark.parametrize("by", [[], ["shop"]])
