@@ -139,6 +139,11 @@ class ScoreModel:
             f"unknown purchase measure {self.purchase_measure!r}",
         )
 
+    @property
+    def uses_products(self) -> bool:
+        """Whether the score needs the product lists, the bulkiest part of a session."""
+        return "unique_products_viewed" in self.weights
+
     def without_caps(self, *names: str) -> "ScoreModel":
         """The same model with the named signals uncapped."""
         return replace(self, caps={name: cap for name, cap in self.caps.items() if name not in names})
@@ -198,18 +203,21 @@ class ExportSettings:
 class DeliveryPolicy:
     """How conversions are handed to a sender: rows per request, retries, and the first (doubling) wait.
 
-    ``senders`` limits how many tasks send at the same time; by default it is the cluster's parallelism.
+    Receipts are stored after about every ``requests_per_wave`` requests. ``senders`` limits how many tasks send at
+    the same time; by default it is the cluster's parallelism.
     """
 
     request_rows: int = 2000
     max_retries: int = 3
     base_backoff_ms: int = 500
+    requests_per_wave: int = 50_000
     senders: int | None = None
 
     def __post_init__(self) -> None:
         require(self.request_rows >= 1, "request_rows must be at least 1")
         require(self.max_retries >= 0, "max_retries must not be negative")
         require(self.base_backoff_ms >= 0, "base_backoff_ms must not be negative")
+        require(self.requests_per_wave >= 1, "requests_per_wave must be at least 1")
         require(self.senders is None or self.senders >= 1, "senders must be at least 1")
 
 

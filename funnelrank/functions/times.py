@@ -40,10 +40,10 @@ def within(days: DateRange, day: Column | str = "session_date") -> Column:
     return (F.col(day) if isinstance(day, str) else day).between(days.start, days.end)
 
 
-def periods_between(column: str, cuts: Sequence[datetime]) -> list[Column]:
-    """Conditions that split all time at ``cuts``: before the first, from each to the next, and from the last on."""
-    moment, edges = F.col(column), [utc_literal(cut) for cut in sorted(cuts)]
-    starts = [F.lit(True), *[moment >= edge for edge in edges]]
+def periods_between(column: str, cuts: Sequence[datetime], since: datetime | None = None) -> list[Column]:
+    """Conditions that split all time, or the time from ``since`` on, at each of the ``cuts``."""
+    moment, edges = F.col(column), [utc_literal(cut) for cut in sorted(cuts) if since is None or cut > since]
+    starts = [F.lit(True) if since is None else moment >= utc_literal(since), *[moment >= edge for edge in edges]]
     ends = [*[moment < edge for edge in edges], F.lit(True)]
     return [start & end for start, end in zip(starts, ends)]
 

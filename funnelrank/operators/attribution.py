@@ -70,7 +70,7 @@ def match_clicks(clicks: DataFrame, conversions: DataFrame, lookback_days: int =
     """Each conversion with every sighting of its click id in the lookback before it.
 
     Joining on the day as well as the id spreads a busy id over its days, and keeps a conversion from meeting
-    sightings that are far too old or still to come.
+    sightings that are far too old or still to come. Adaptive execution splits a day that is still too large.
     """
     clicked, converted = epoch_micros(F.col("clicked_at")), epoch_micros(F.col("conversion_time"))
     last_day = floor_div(converted, MICROS_PER_DAY)

@@ -17,10 +17,10 @@ from funnelrank.session import materialize
 class TreeSettings:
     """The size of the ensemble. Buyers are rare, so trees are shallow and each leaf must hold a share of the data."""
 
-    trees: int = 10
-    depth: int = 3
-    learning_rate: float = 0.2
-    min_leaf_share: float = 0.05
+    trees: int = 8
+    depth: int = 2
+    learning_rate: float = 0.1
+    min_leaf_share: float = 0.1
     seed: int = 17
 
     def __post_init__(self) -> None:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from funnelrank.config import FULL_MODEL, TIER_1, TIER_2, ScoreModel, UpliftScenario
 from funnelrank.functions.numbers import MICROS_PER_UNIT, int_div, percent, total
 from funnelrank.functions.tiers import tier_size
-from funnelrank.operators.ranking import exact_quantile, with_positions
+from funnelrank.operators.ranking import exact_quantile, tell_copies_apart, with_positions
 from funnelrank.operators.scoring import is_lead
-from funnelrank.operators.sessions import SESSION_KEY, flatten_sessions
+from funnelrank.operators.sessions import with_totals
 
 MONTHS_PER_YEAR = 12
 
@@ -54,7 +54,7 @@ def project_uplift(
     order_value = F.try_divide(F.sum("revenue_micros") / MICROS_PER_UNIT, orders)
     audience = scored.groupBy("account_id").agg(_visitors_in(TIER_1, model).alias("tier_1_visitors"))
     cases = (
-        flatten_sessions(sessions)
+        with_totals(sessions)
         .groupBy("account_id")
         .agg(orders.alias("conversions"), order_value.alias("order_value_usd"))
         .join(audience, "account_id")
@@ -82,9 +82,9 @@ def project_uplift(
 def median_order_values(sessions: DataFrame) -> DataFrame:
     """Each account's exact ``median_order_usd`` over its sessions with transactions."""
     value = F.col("revenue_micros") / MICROS_PER_UNIT / F.col("transactions")
-    orders = flatten_sessions(sessions.where(F.col("totals.transactions") > 0))
-    values = orders.select("account_id", value.alias("order_usd"), F.xxhash64(*SESSION_KEY).alias("session"))
-    ranked = with_positions(values, "order_usd", ["session"], ["account_id"])
+    orders = with_totals(sessions.where(F.col("totals.transactions") > 0))
+    values = tell_copies_apart(orders.select("account_id", value.alias("order_usd")))
+    ranked = with_positions(values, "order_usd", ["copy"], ["account_id"])
     return ranked.groupBy("account_id").agg(exact_quantile("order_usd", 0.5).alias("median_order_usd"))
 
 

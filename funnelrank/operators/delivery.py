@@ -4,6 +4,7 @@ Spark may run a task twice, so delivery is at least once. That is safe because t
 click id, conversion name and time.
 """
 
+import math
 import sys
 import time
 from collections.abc import Callable, Iterator
@@ -22,7 +23,8 @@ from funnelrank.functions.numbers import int_div, total
 from funnelrank.operators.conversions import INVALID, SKIPPED, UNKNOWN_TIER, status_counts
 from funnelrank.operators.joins import join_lookup
 from funnelrank.operators.ledger import FAILED, UPLOAD, UPLOADED
-from funnelrank.operators.ranking import with_positions
+from funnelrank.operators.ranking import tell_copies_apart, with_positions
+from funnelrank.session import materialize_and_measure
 from funnelrank.sources.schemas import LONG, STRING, TIMESTAMP, UPLOAD_LOG, struct
 from funnelrank.sources.upload_csv import CONVERSION_COLUMNS
 
@@ -62,14 +64,17 @@ Sender = Callable[[Request], None]
 def pack_requests(conversions: DataFrame, policy: DeliveryPolicy) -> DataFrame:
     """Cut each batch into requests of bounded size. The same batch always gives the same requests."""
     first, *others = CONVERSION_COLUMNS
-    numbered = with_positions(conversions, first, others, ["batch_id"])
-    senders = policy.senders or conversions.sparkSession.sparkContext.defaultParallelism
-    return (
-        numbered.withColumn("request", int_div(F.col("position"), policy.request_rows))
-        .repartition(senders, *REQUEST_KEY)
-        .groupBy(REQUEST_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct(*CONVERSION_COLUMNS))).alias("conversions"))
-    )
+    numbered = with_positions(tell_copies_apart(conversions), first, [*others, "copy"], ["batch_id"])
+    requests = numbered.groupBy("batch_id", int_div(F.col("position"), policy.request_rows).alias("request"))
+    return requests.agg(F.sort_array(F.collect_list(F.struct(*CONVERSION_COLUMNS))).alias("conversions"))
+
+
+def pending_waves(requests: DataFrame, receipts: DataFrame, policy: DeliveryPolicy) -> list[DataFrame]:
+    """The requests without a receipt of success, in waves. Storing receipts after each limits what a stop repeats."""
+    unsent = requests.join(receipts.where(F.col("status") == UPLOADED), REQUEST_KEY, "left_anti")
+    pending, measured = materialize_and_measure(unsent, requests=F.count("*"))
+    waves = math.ceil(measured["requests"] / policy.requests_per_wave)
+    return [pending.where(F.pmod(F.xxhash64(*REQUEST_KEY), waves) == wave) for wave in range(waves)]
 
 
 def send_requests(
@@ -87,7 +92,8 @@ def send_requests(
             ]
             yield pa.RecordBatch.from_pylist(receipts, receipt_schema)
 
-    return requests.mapInArrow(send_all, RECEIPTS)
+    senders = policy.senders or requests.sparkSession.sparkContext.defaultParallelism
+    return requests.repartition(senders, *REQUEST_KEY).mapInArrow(send_all, RECEIPTS)
 
 
 def _deliver(request: Request, sender: Sender, waits_ms: list[int], sleep: Callable[[float], None]) -> dict:

@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelrank.functions.numbers import sums
-from funnelrank.operators.sessions import FUNNEL_FEATURES, explode_products, flatten_sessions, with_funnel_counts
+from funnelrank.operators.sessions import (
+    FUNNEL_FEATURES,
+    explode_products,
+    flatten_sessions,
+    with_funnel_counts,
+    with_totals,
+)
 from funnelrank.sources.schemas import VISITOR
 
 VISIT_TOTALS = ("session_rows", "pageviews", "time_on_site_sec", "transactions", "bounced")
@@ -40,7 +46,7 @@ def visitor_features(sessions: DataFrame, by: Sequence[str] = (), *, products: b
 
 def visit_totals(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per visitor and visit id, with the sums over the session rows that share them."""
-    rows = with_funnel_counts(flatten_sessions(sessions))
+    rows = with_funnel_counts(with_totals(sessions))
     return merge_visits(rows.withColumn("session_rows", F.lit(1)), by)
 
 
@@ -141,7 +147,7 @@ def counter_gains(new: DataFrame, earlier: DataFrame) -> DataFrame:
 
 def visitor_engagement(sessions: DataFrame) -> DataFrame:
     """Visits, pageviews, seconds and purchases per visitor, from the session totals without reading hits."""
-    rows = flatten_sessions(sessions)
+    rows = with_totals(sessions)
     return rows.groupBy(VISITOR).agg(
         F.count_distinct("visitid").alias("session_count"),
         F.sum("pageviews").alias("total_pageviews"),
@@ -155,7 +161,7 @@ def visitor_funnel(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     ``has_bought`` tells whether the transactions of the sessions behind those hits add up to anything.
     """
-    rows = with_funnel_counts(flatten_sessions(sessions)).where(F.col("hit_count") > 0)
+    rows = with_funnel_counts(with_totals(sessions)).where(F.col("hit_count") > 0)
     return rows.groupBy(*by, VISITOR).agg(
         *sums(*FUNNEL_FEATURES),
         (F.sum(F.col("transactions") * F.col("hit_count")) != 0).alias("has_bought"),

@@ -30,7 +30,8 @@ def join_lookup(
 
     The lookup is computed once and measured. Up to ``broadcast_limit`` bytes it is broadcast, and the facts do
     not move. Beyond that both sides are shuffled, with the facts of frequent keys salted by a hash of
-    ``spread_by`` (all columns by default). ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``spread_by`` (all columns by default); exact copies, which hash alike, are left to adaptive execution's skew
+    split. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     lookup, measured = materialize_and_measure(lookup, size=total(_row_bytes(lookup.schema)))
     if measured["size"] <= broadcast_limit:

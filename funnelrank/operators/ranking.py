@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from funnelrank.functions.constants import constant
 from funnelrank.functions.tiers import DECILES, tile_at
 from funnelrank.operators.joins import join_lookup
-from funnelrank.session import materialize_and_measure
+from funnelrank.session import materialize, materialize_and_measure
 from funnelrank.sources.schemas import VISITOR
 
 # More bins than any shuffle has partitions, so that a histogram of slice numbers never merges two and is exact.
@@ -64,6 +64,11 @@ def with_positions(rows: DataFrame, value: str, tiebreak: Sequence[str], by: Seq
     return joined.select(*rows.columns, (F.col("position") - F.col("_start")).alias("position"), *summary)
 
 
+def tell_copies_apart(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, a number unique to each row. As a tiebreak it lets even identical rows go to different slices."""
+    return materialize(rows.withColumn("copy", F.monotonically_increasing_id()))
+
+
 def assign_deciles(
     rows: DataFrame, score: str, by: Sequence[str] = (), tiebreak: str = VISITOR, tiles: int = DECILES
 ) -> DataFrame:

@@ -5,7 +5,6 @@ visitor's features change only when one of their days enters or leaves the windo
 the stretches of runs between two such changes, and rows are multiplied out to runs only after the last shuffle.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -24,7 +23,7 @@ from funnelrank.operators.features import (
     visit_totals,
 )
 from funnelrank.operators.joins import join_lookup
-from funnelrank.operators.ranking import number_rows
+from funnelrank.operators.ranking import with_positions
 from funnelrank.operators.scoring import published_scores, select_leads
 from funnelrank.operators.sessions import FUNNEL_FEATURES
 from funnelrank.sources.schemas import DATE, DOUBLE, LONG, STRING, VISITOR, struct
@@ -137,25 +136,24 @@ def rank_runs(spans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     deciles begin are enough to give each row its decile, without sorting the rows of any run.
     """
     narrow = spans.select(*by, VISITOR, "first_run", "last_run", "exact_score", "last_visit_unixts")
-    ordered, measured = number_rows(narrow, [*by, "exact_score", VISITOR], count=F.count("*"))
+    ordered = with_positions(narrow, "exact_score", [VISITOR], by).drop("lowest", "highest")
     rows, run = _per_run(ordered), [*by, "run"]
-    starts = _decile_starts(rows, run, block_size=math.isqrt(measured["count"]) + 1)
     decile = F.coalesce(*[F.when(F.col("position") >= F.get("starts", d - 1), d) for d in range(DECILES, 0, -1)])
     return (
-        join_lookup(rows, starts, run, "inner", spread_by=["position"])
+        join_lookup(rows, _decile_starts(rows, run), run, "inner", spread_by=["position"])
         .withColumn("score_decile", decile.cast("long"))
         .withColumns({"as_of": F.date_from_unix_date("run"), **published_scores()})
         .select(*by, *HISTORY.names)
     )
 
 
-def _decile_starts(rows: DataFrame, run: Sequence[str], block_size: int) -> DataFrame:
+def _decile_starts(rows: DataFrame, run: Sequence[str]) -> DataFrame:
     """Per run, its score bounds and, as ``starts``, the position at which each decile begins.
 
     Counting a run's leads per block of positions shows the few blocks in which a decile begins, and only
-    their rows are numbered. With blocks of the square root of all spans, both windows stay that small.
+    their rows are numbered. With blocks of the square root of the span count, both windows stay that small.
     """
-    rows = rows.withColumn("block", int_div(F.col("position"), block_size))
+    rows = rows.withColumn("block", int_div(F.col("position"), F.ceil(F.sqrt("group_size"))))
     whole_run = Window.partitionBy(*run)
     blocks = (
         rows.groupBy(*run, "block")

@@ -22,7 +22,7 @@ from funnelrank.sources.schemas import LEAD_COLUMNS, VISITOR
 
 def model_features(sessions: DataFrame, model: ScoreModel, by: Sequence[str] = ()) -> DataFrame:
     """Visitor features, without product breadth if ``model`` has no use for it."""
-    return visitor_features(sessions, by, products="unique_products_viewed" in model.weights)
+    return visitor_features(sessions, by, products=model.uses_products)
 
 
 def is_lead(model: ScoreModel) -> Column:

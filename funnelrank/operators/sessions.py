@@ -13,13 +13,20 @@ SESSION_KEY = (VISITOR, "visitid", "session_date")
 FUNNEL_FEATURES = tuple(step.feature for step in STEPS)
 
 
-def flatten_sessions(sessions: DataFrame) -> DataFrame:
-    """Add the fields of the session structs as plain columns. A missing total becomes 0."""
+def scoring_columns(sessions: DataFrame, *, products: bool = True) -> DataFrame:
+    """Sessions cut down to the fields that features are built from, with or without the product lists.
+
+    Spark prunes nested fields by itself, but not across an explode of whole rows or into a stream's micro-batch.
+    """
+    hit_fields = ["ecommerceaction", "product"] if products else ["ecommerceaction"]
+    hits = F.arrays_zip(*[F.col(f"hits.{field}").alias(field) for field in hit_fields])
+    return sessions.select(*SESSION_KEY, "visitstarttime", "totals", hits.alias("hits"))
+
+
+def with_totals(sessions: DataFrame) -> DataFrame:
+    """Add the session totals as plain columns. A missing one becomes 0."""
     return sessions.selectExpr(
         "*",
-        "device.devicecategory AS device_category",
-        "trafficsource.source AS source",
-        "trafficsource.medium AS medium",
         "coalesce(totals.pageviews, 0) AS pageviews",
         "coalesce(totals.timeonsite, 0) AS time_on_site_sec",
         "coalesce(totals.transactions, 0) AS transactions",
@@ -28,6 +35,12 @@ def flatten_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
+def flatten_sessions(sessions: DataFrame) -> DataFrame:
+    """Add the session totals, the ``device_category``, the ``source`` and the ``medium`` as plain columns."""
+    channel = ("device.devicecategory AS device_category", "trafficsource.source", "trafficsource.medium")
+    return with_totals(sessions).selectExpr("*", *channel)
+
+
 def with_funnel_counts(sessions: DataFrame) -> DataFrame:
     """Add ``hit_count`` and the hits per funnel step of each row, counted inside its hit list."""
     actions = F.col("_actions")

@@ -16,7 +16,7 @@ from funnelrank.operators.frames import labels
 from funnelrank.operators.ranking import area_under_curve, assign_deciles
 from funnelrank.operators.scoring import model_features
 from funnelrank.operators.segments import score_variants
-from funnelrank.operators.sessions import FUNNEL_FEATURES
+from funnelrank.operators.sessions import FUNNEL_FEATURES, scoring_columns
 from funnelrank.sources.schemas import VISITOR
 
 # Uploads pause when the top decile converts at less than this multiple of the bottom decile.
@@ -115,7 +115,8 @@ def backtest(
     min_lift: float = MIN_LIFT,
 ) -> DataFrame:
     """The holdout test at every cut date, in one pass, with the correlation of decile and buying."""
-    around_cuts = sessions.withColumn("cut_date", F.explode(F.lit(list(cuts))))
+    narrow = scoring_columns(sessions, products=model.uses_products)
+    around_cuts = narrow.withColumn("cut_date", F.explode(F.lit(list(cuts))))
     offset = F.datediff("session_date", "cut_date")
     scoring = around_cuts.where(offset.between(-scoring_days, -1))
     holdout = around_cuts.where(offset.between(0, holdout_days - 1))

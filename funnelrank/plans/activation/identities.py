@@ -49,16 +49,17 @@ def crm_score_sync(
     spark: SparkSession,
     data_dir: str,
     *,
+    since: datetime | None = None,
     load_cuts: tuple[datetime, ...] = (datetime(2017, 5, 1),),
     output: str | None = None,
 ) -> DataFrame:
     """Upsert each CRM record's newest score and tier into a stored table, for nurture campaigns.
 
-    Leads are merged in loads, cut by ``run_at`` at ``load_cuts``. An older score never overwrites a newer one, so
-    loads may come again or out of order.
+    All leads, or those run from ``since`` on, are merged in loads that end at ``load_cuts``. An older score never
+    overwrites a newer one, so loads may come again or out of order.
     """
     leads, contacts = (read_table(spark, data_dir, name) for name in ("scored_leads", "crm_contacts"))
-    loads = [crm_entries(leads.where(period), contacts) for period in periods_between("run_at", load_cuts)]
+    loads = [crm_entries(leads.where(period), contacts) for period in periods_between("run_at", load_cuts, since)]
     table = KeyedTable(spark, OutputFolder(spark, output).path("crm_scores"), loads[0].schema, ["record_id"])
     for entries in loads:
         table.merge(entries, lambda rows: newest_scores(rows, "record_id", VISITOR))

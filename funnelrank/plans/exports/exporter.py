@@ -18,16 +18,16 @@ from funnelrank.operators.conversions import (
 )
 from funnelrank.operators.delivery import (
     RECEIPTS,
-    REQUEST_KEY,
     Sender,
     account_for_batches,
     pack_requests,
+    pending_waves,
     receipts_as_upload_log,
     screen_batches,
     send_requests,
 )
 from funnelrank.operators.joins import join_lookup
-from funnelrank.operators.ledger import DRY_RUN, UPLOAD, UPLOADED
+from funnelrank.operators.ledger import DRY_RUN, UPLOAD
 from funnelrank.plans.exports.feeds import DEAD_LETTERS, export_leads
 from funnelrank.session import concurrently, materialize
 from funnelrank.sources.incremental import BatchLog
@@ -39,8 +39,8 @@ from funnelrank.sources.lead_files import (
     unreadable_files,
 )
 from funnelrank.sources.outputs import OutputFolder
-from funnelrank.sources.schemas import DOUBLE, LEAD, VISITOR, struct
-from funnelrank.sources.tables import read_table
+from funnelrank.sources.schemas import DOUBLE, LEAD, SCORED_LEADS, VISITOR, struct
+from funnelrank.sources.tables import read_catalog_table, read_table
 
 # For export any JSON number will do as the visit time; its fraction is dropped when the time is formatted.
 EXPORTABLE_LEAD = struct(**{field.name: field.dataType for field in LEAD} | {"last_visit_unixts": DOUBLE})
@@ -52,16 +52,20 @@ def export_conversions(
     *,
     mode: str = DRY_RUN,
     sender: Sender | None = None,
+    table: str | None = None,
     settings: ExportSettings = ExportSettings(),
     policy: DeliveryPolicy = DeliveryPolicy(),
     output: str | None = None,
 ) -> DataFrame:
-    """Run the exporter. It sends nothing unless ``mode`` is ``upload`` and a ``sender`` is given."""
+    """Run the exporter. It sends nothing unless ``mode`` is ``upload`` and a ``sender`` is given.
+
+    An upload takes its leads from the catalog ``table`` if one is named, and otherwise from ``scored_leads``.
+    """
     require(mode in (DRY_RUN, UPLOAD), f"mode must be {DRY_RUN!r} or {UPLOAD!r}")
     if mode == DRY_RUN:
         return conversion_csv_dry_run(spark, data_dir, settings=settings, output=output)
     require(sender is not None, "an upload needs a sender")
-    leads = read_table(spark, data_dir, "scored_leads")
+    leads = read_catalog_table(spark, table, SCORED_LEADS) if table else read_table(spark, data_dir, "scored_leads")
     return upload_batches(leads, sender, OutputFolder(spark, output), settings, policy)
 
 
@@ -107,8 +111,8 @@ def upload_batches(
 
     def send_pending() -> None:
         requests = pack_requests(to_conversions(accepted(live), settings, keep=["batch_id"]), policy)
-        pending = requests.join(receipts.read().where(F.col("status") == UPLOADED), REQUEST_KEY, "left_anti")
-        receipts.append(send_requests(pending, sender, policy, sleep), receipts.next_batch())
+        for wave in pending_waves(requests, receipts.read(), policy):
+            receipts.append(send_requests(wave, sender, policy, sleep), receipts.next_batch())
 
     concurrently(out.spark, send_pending, lambda: out.save(DEAD_LETTERS, dead_letters(live)))
     return account_for_batches(screened, receipts.read())

@@ -26,16 +26,17 @@ def delivery_ledger_merge(
     spark: SparkSession,
     data_dir: str,
     *,
+    since: datetime | None = None,
     load_cuts: tuple[datetime, ...] = (datetime(2017, 5, 1),),
     output: str | None = None,
 ) -> DataFrame:
     """Upsert the upload log into a stored ledger with one row per conversion, and return the ledger.
 
-    The log is merged in loads, cut by ``sent_at`` at ``load_cuts``. Each load is atomic, and merging one twice or
-    out of order changes nothing, so a stopped run is simply started again.
+    The whole log, or what was sent from ``since`` on, is merged in loads that end at ``load_cuts``. Each load is
+    atomic, and merging one twice or out of order changes nothing, so a stopped run is simply started again.
     """
     uploads = read_table(spark, data_dir, "upload_log")
-    loads = [ledger_entries(uploads.where(period)) for period in periods_between("sent_at", load_cuts)]
+    loads = [ledger_entries(uploads.where(period)) for period in periods_between("sent_at", load_cuts, since)]
     ledger = KeyedTable(spark, OutputFolder(spark, output).path("ledger"), loads[0].schema, CONVERSION_KEY)
     for entries in loads:
         ledger.merge(entries, combine_ledger_entries)

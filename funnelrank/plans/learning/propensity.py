@@ -11,7 +11,7 @@ from funnelrank.config import DEFAULT_SPLIT, FULL_MODEL, HoldoutSplit, require
 from funnelrank.functions.score import raw_score
 from funnelrank.functions.tiers import tier_of
 from funnelrank.operators.boosting import TreeSettings, fit_trees, with_tree_score
-from funnelrank.operators.logistic import DEFAULT_PENALTY, fit_logistic, probability
+from funnelrank.operators.logistic import fit_logistic, probability
 from funnelrank.operators.ranking import assign_deciles
 from funnelrank.operators.validation import holdout_population, ranking_quality
 from funnelrank.session import concurrently, materialize
@@ -23,6 +23,9 @@ logger = logging.getLogger(__name__)
 
 DEFAULT_TEST_SPLIT = HoldoutSplit.at(date(2017, 5, 21))
 
+# With a few dozen buyers a weaker penalty fits their quirks, and the next month ranks worse than by hand.
+PREDICTION_PENALTY = 0.01
+
 
 def _populations(sessions: DataFrame, train: HoldoutSplit, test: HoldoutSplit) -> tuple[DataFrame, DataFrame]:
     """The training population, and both populations with their first day as ``month_start``."""
@@ -41,7 +44,7 @@ def logistic_propensity(
     *,
     train: HoldoutSplit = DEFAULT_SPLIT,
     test: HoldoutSplit = DEFAULT_TEST_SPLIT,
-    penalty: float = DEFAULT_PENALTY,
+    penalty: float = PREDICTION_PENALTY,
     output: str | None = None,
 ) -> DataFrame:
     """Learn purchase probabilities by logistic regression on the score's signals.

@@ -36,10 +36,14 @@ def replace_days(rows: DataFrame, path: str, column: str, days: Collection[date]
     seen = Observation()
     observed = rows.observe(seen, F.collect_set(F.col(column)).alias("days"))
     replacing_writer(observed).option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
-    for day in set(days) - set(seen.get["days"]):
-        partition = f"{path}/{column}={day}"
-        if files.exists(rows.sparkSession, partition):
-            replacing_writer(rows.drop(column).limit(0)).parquet(partition)
+    for day in (set(days) - set(seen.get["days"])) & stored_days(rows.sparkSession, path, column):
+        replacing_writer(rows.drop(column).limit(0)).parquet(f"{path}/{column}={day}")
+
+
+def stored_days(spark: SparkSession, path: str, column: str) -> set[date]:
+    """The days for which a table kept by date has a folder."""
+    folders = (name.partition("=") for name in files.list_names(spark, path))
+    return {date.fromisoformat(day) for name, _, day in folders if name == column}
 
 
 def read_days(spark: SparkSession, path: str, schema: StructType, column: str, days: DateRange) -> DataFrame:

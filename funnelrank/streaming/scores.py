@@ -5,6 +5,7 @@ and multiply each other's hits, so finished features could not simply be added u
 """
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +24,9 @@ from funnelrank.operators.features import (
 )
 from funnelrank.operators.rolling import HISTORY, feature_spans, rank_runs
 from funnelrank.operators.scoring import select_leads
-from funnelrank.operators.sessions import FUNNEL_FEATURES
+from funnelrank.operators.sessions import FUNNEL_FEATURES, scoring_columns
 from funnelrank.sources.incremental import BatchLog, KeyedTable
-from funnelrank.sources.outputs import OutputFolder, read_days, replace_days
+from funnelrank.sources.outputs import OutputFolder, read_days, replace_days, stored_days
 from funnelrank.sources.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, VISITOR, struct
 from funnelrank.streaming.runner import run_batches
 
@@ -49,7 +50,7 @@ def keep_visitor_scores(
     crawler's history is never added up again.
     """
     out.pin_settings(model)
-    known = sessions.where(F.col(VISITOR).isNotNull())
+    known = scoring_columns(sessions).where(F.col(VISITOR).isNotNull())
     activity = BatchLog(out.spark, out.path("activity"), _ACTIVITY)
     table = KeyedTable(out.spark, out.path("visitor_scores"), _VISITOR_SCORES, [VISITOR])
 
@@ -78,16 +79,16 @@ def keep_score_history(
     """Keep the history of daily scoring runs in a table by run date, and return that history.
 
     One new row can move a run's bounds and everybody's decile, so a batch rescores each run whose window it
-    touches as a whole. All other runs are left as they are.
+    touches as a whole. Runs that have joined the schedule since their rows arrived are scored first. All other
+    runs are left as they are.
     """
     out.pin_settings(schedule.window_days, schedule.lag_days, model)
     daily, history = ["session_date"], out.path("score_history")
     activity = BatchLog(out.spark, out.path("activity"), _DAILY_ACTIVITY)
 
-    def handle(rows: DataFrame, batch: int) -> None:
-        stored = activity.append(partial_activity(rows, daily), batch)
-        days = [day for (day,) in stored.where(within(schedule.session_dates)).select(daily).distinct().collect()]
-        stale = [run for run in schedule.runs.days() if any(day in schedule.window(run) for day in days)]
+    def rescore(runs: list[date], touching: DataFrame) -> None:
+        days = [day for (day,) in touching.where(within(schedule.session_dates)).select(daily).distinct().collect()]
+        stale = [run for run in runs if any(day in schedule.window(run) for day in days)]
         if not stale:
             return
         due = replace(schedule, runs=DateRange(stale[0], stale[-1]))
@@ -95,5 +96,11 @@ def keep_score_history(
         rescored = rank_runs(select_leads(feature_spans(visits, products, due), model))
         replace_days(rescored.where(F.col("as_of").isin(stale)).hint("rebalance", "as_of"), history, "as_of", stale)
 
-    run_batches(sessions, handle, out, every)
+    def handle(rows: DataFrame, batch: int) -> None:
+        rescore(schedule.runs.days(), touching=activity.append(partial_activity(rows, daily), batch))
+
+    unscored = sorted(set(schedule.runs.days()) - stored_days(out.spark, history, "as_of"))
+    if unscored:
+        rescore(unscored, touching=activity.read())
+    run_batches(scoring_columns(sessions), handle, out, every)
     return read_days(out.spark, history, HISTORY, "as_of", schedule.runs)

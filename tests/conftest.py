@@ -16,7 +16,10 @@ from tests.builders import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session in a zone with daylight saving time, so that any reliance on the zone shows."""
+    """A local session in a zone with daylight saving time, so that any reliance on the zone shows.
+
+    As on a cluster, a failed task is tried again.
+    """
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
@@ -27,7 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
     }
-    session = build_session("funnelrank-tests", "local[*]", settings)
+    session = build_session("funnelrank-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

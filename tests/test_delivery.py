@@ -60,12 +60,13 @@ def test_every_row_of_every_batch_is_accounted_for(spark, tmp_path, out):
 
 def test_a_large_batch_goes_out_in_bounded_requests_even_if_its_rows_are_equal(many_slices, tmp_path, out):
     rows = [lead("same")] * 40 + [lead(str(number)) for number in range(55)]
-    leads, policy = frame(many_slices, "scored_leads", rows), DeliveryPolicy(request_rows=10)
+    leads, policy = frame(many_slices, "scored_leads", rows), DeliveryPolicy(request_rows=10, requests_per_wave=4)
     summary = upload_batches(leads, receiver(tmp_path / "sent", {}), out, policy=policy)
     requests = [clicks for _, clicks in recorded(tmp_path / "sent")]
     assert sorted(map(len, requests)) == [5] + [10] * 9
     assert sorted(sum(requests, [])) == sorted(f"LEAD_SCORE_{row['fullvisitorid']}" for row in rows)
     assert summary.first().uploaded == 95
+    assert len(list(Path(out.path("receipts")).iterdir())) == 3
 
 
 def test_a_restart_sends_only_what_failed_and_the_log_shows_both_runs(spark, tmp_path, out):

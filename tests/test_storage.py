@@ -1,6 +1,6 @@
 """Schema checks, shard loads and the tables that are merged into."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from funnelrank.config import DateRange, RunSchedule
-from funnelrank.operators.events import event_features
+from funnelrank.operators.events import event_features, nest_sessions, session_outlines
 from funnelrank.operators.features import visitor_features
 from funnelrank.plain_sql import load_statement
 from funnelrank.plans.activation.identities import crm_score_sync
@@ -20,7 +20,7 @@ from funnelrank.plans.scoring.snapshot import lead_score_table
 from funnelrank.sources.incremental import KeyedTable
 from funnelrank.sources.schemas import LONG, SCORED_LEADS, STRING, SchemaError, struct
 from funnelrank.sources.tables import read_catalog_table, read_table, scan_sessions
-from tests.builders import arrow_table, frame, hit, lead, session
+from tests.builders import NOON, arrow_table, event, frame, hit, lead, session
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 FIRST, SECOND = date(2017, 4, 1), date(2017, 4, 2)
@@ -86,6 +86,20 @@ def test_sessions_built_from_events_score_like_the_events_themselves(spark, awkw
     assert reasons["missing_visitor"] == events.where("user_pseudo_id IS NULL").count() and reasons["missing_session"]
 
 
+def test_a_built_session_has_numbered_hits_and_its_first_known_source(spark):
+    cart = event("a", "add_to_cart", NOON + timedelta(milliseconds=1500), session_id=5, medium="email", term="boots")
+    events = [cart | {"event_items": [{"item_id": "x"}]}, event("a", session_id=5, medium="cpc", page_location="/home")]
+    (built,) = nest_sessions(frame(spark, "tag_events", events)).collect()
+    assert built.trafficsource == (None, "cpc", "boots", None) and built.totals == (1, 1, 0, 0, 0)
+    assert built.hits == [(1, 0, ("/home",), ("0",), None), (2, 1500, (None,), ("3",), [("x",)])]
+
+
+def test_an_oversized_session_is_stored_in_parts_and_outlined_whole(many_slices, awkward_data):
+    sessions = nest_sessions(read_table(many_slices, awkward_data, "tag_events"), max_hits=4)
+    assert sessions.agg(F.max(F.size("hits")), F.bool_or(F.col("totals").isNull())).first() == (4, True)
+    assert_matches_sql(session_outlines(sessions), load_statement("events_to_sessions"), awkward_data)
+
+
 def test_a_keyed_table_survives_replays_stops_and_snapshots(spark, tmp_path):
     schema = struct(key=STRING, value=LONG)
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2)
@@ -108,8 +122,8 @@ def test_a_keyed_table_survives_replays_stops_and_snapshots(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", [delivery_ledger_merge, crm_score_sync])
-def test_merging_again_in_other_loads_changes_nothing(spark, awkward_data, out, job):
-    job(spark, awkward_data, load_cuts=(), output=out.root)
+def test_loads_may_come_out_of_order_and_twice(spark, awkward_data, out, job):
+    job(spark, awkward_data, since=datetime(2017, 5, 1, 4), output=out.root)
     again = job(spark, awkward_data, load_cuts=(datetime(2017, 4, 1), datetime(2017, 4, 18)), output=out.root)
     assert_matches_sql(again, load_statement(job.__name__), awkward_data)
 

@@ -125,6 +125,18 @@ def test_a_late_purchase_rescores_only_the_runs_that_see_it(feed, out):
     assert files_of_second() == untouched
 
 
+def test_a_run_that_joins_the_schedule_is_scored_from_rows_that_came_earlier(spark, tmp_path, out):
+    data = deliver(tmp_path / "inbox", web_sessions=[session("a", day=date(2017, 4, 1))])
+
+    def run_days(last_run: int):
+        schedule = RunSchedule(DateRange(date(2017, 4, 1), date(2017, 4, last_run)))
+        rows = jobs.daily_score_refresh(spark, data, output=out.root, schedule=schedule).collect()
+        return [row.as_of.day for row in rows]
+
+    assert run_days(last_run=2) == []
+    assert run_days(last_run=3) == [3]
+
+
 def test_a_stream_checks_its_schema_before_it_starts(spark, tmp_path, out):
     spark.range(1).write.parquet(str(tmp_path / "tag_events.parquet"))
     with pytest.raises(SchemaError, match="event_name is missing"):
