@@ -38,7 +38,9 @@ def fit_trees(examples: DataFrame, settings: TreeSettings) -> GBTClassificationM
     Identical examples become one weighted row, and both classes get the same total weight.
     """
     label = F.col("bought").cast("double").alias("label")
-    profiles = materialize(examples.groupBy(_inputs().alias("inputs"), label).count())
+    counted = examples.groupBy(_inputs().alias("inputs"), label).count()
+    # The trainer samples rows to find its split points; a fixed order makes the same data give the same model.
+    profiles = materialize(counted.sortWithinPartitions("inputs", "label"))
     visitors, buyers = profiles.agg(total("count"), total(F.col("count") * F.col("label"))).first()
     if buyers in (0, visitors):
         return None

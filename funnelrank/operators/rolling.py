@@ -2,7 +2,7 @@
 
 Scoring each run by itself would shuffle every session once per window that holds it, 30 times by default. But a
 visitor's features change only when one of their days enters or leaves the window. So the work is done on *spans*,
-the stretches of runs between two such changes, and rows are multiplied out to runs only after the last shuffle.
+the stretches of runs between two such changes, and rows are multiplied out to runs only once they are ranked.
 """
 
 from collections.abc import Sequence
@@ -14,18 +14,11 @@ from funnelrank.config import FULL_MODEL, RunSchedule, ScoreModel
 from funnelrank.functions.numbers import int_div, sums
 from funnelrank.functions.tiers import DECILES, tile_at
 from funnelrank.functions.times import within
-from funnelrank.operators.features import (
-    COUNTERS,
-    VISIT_TOTALS,
-    features_from_counters,
-    viewed_products,
-    visit_change,
-    visit_totals,
-)
+from funnelrank.operators.activity import COUNTERS, VISIT_MEASURES, VISIT_STATE, features_from_counters, visit_change
+from funnelrank.operators.features import viewed_products, visit_totals
 from funnelrank.operators.joins import join_lookup
 from funnelrank.operators.ranking import with_positions
 from funnelrank.operators.scoring import published_scores, select_leads
-from funnelrank.operators.sessions import FUNNEL_FEATURES
 from funnelrank.sources.schemas import DATE, DOUBLE, LONG, STRING, VISITOR, struct
 
 HISTORY = struct(
@@ -100,10 +93,10 @@ def _entering_and_leaving(days: DataFrame, item: Sequence[str], schedule: RunSch
 def _visit_changes(visits: DataFrame, schedule: RunSchedule, by: Sequence[str]) -> DataFrame:
     """How each day of a visit changes the counters, given the other days of that visit in the window."""
     changes, so_far = _entering_and_leaving(visits, [*by, VISITOR, "visitid"], schedule)
-    sign, measures = F.col("sign"), ("session_rows", *FUNNEL_FEATURES)
-    step = {name: sign * F.col(name) for name in (*VISIT_TOTALS, *FUNNEL_FEATURES)}
-    running = changes.withColumns({f"{name}_inside": F.sum(step[name]).over(so_far) for name in measures})
-    moved = visit_change(step, after={name: F.col(f"{name}_inside") for name in measures})
+    sign = F.col("sign")
+    step = {name: sign * F.col(name) for name in VISIT_MEASURES}
+    running = changes.withColumns({f"{name}_inside": F.sum(step[name]).over(so_far) for name in VISIT_STATE})
+    moved = visit_change(step, after={name: F.col(f"{name}_inside") for name in VISIT_STATE})
     start = F.when(sign > 0, F.col("visitstarttime")).alias("visitstarttime")
     return running.select(*by, VISITOR, "run", *moved, start)
 

@@ -60,7 +60,7 @@ def crm_score_sync(
     """
     leads, contacts = (read_table(spark, data_dir, name) for name in ("scored_leads", "crm_contacts"))
     loads = [crm_entries(leads.where(period), contacts) for period in periods_between("run_at", load_cuts, since)]
-    table = KeyedTable(spark, OutputFolder(spark, output).path("crm_scores"), loads[0].schema, ["record_id"])
+    table = KeyedTable(OutputFolder(spark, output).child("crm_scores"), loads[0].schema, ["record_id"])
     for entries in loads:
         table.merge(entries, lambda rows: newest_scores(rows, "record_id", VISITOR))
     synced = ("propensity_score", "activation_tier", "scored_at", "first_tier_1_at")

@@ -119,7 +119,7 @@ def upload_batches(
 
 
 def _receipts(out: OutputFolder) -> BatchLog:
-    return BatchLog(out.spark, out.path("receipts"), RECEIPTS)
+    return BatchLog(out.child("receipts"), RECEIPTS)
 
 
 def log_upload_receipts(spark: SparkSession, data_dir: str, *, output: str) -> DataFrame:

@@ -37,7 +37,7 @@ def delivery_ledger_merge(
     """
     uploads = read_table(spark, data_dir, "upload_log")
     loads = [ledger_entries(uploads.where(period)) for period in periods_between("sent_at", load_cuts, since)]
-    ledger = KeyedTable(spark, OutputFolder(spark, output).path("ledger"), loads[0].schema, CONVERSION_KEY)
+    ledger = KeyedTable(OutputFolder(spark, output).child("ledger"), loads[0].schema, CONVERSION_KEY)
     for entries in loads:
         ledger.merge(entries, combine_ledger_entries)
     return ledger.read()

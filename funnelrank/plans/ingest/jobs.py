@@ -9,7 +9,7 @@ from funnelrank.operators.features import visit_totals
 from funnelrank.operators.quality import daily_volume
 from funnelrank.session import concurrently
 from funnelrank.sources.lead_files import leads_in_files, parse_lead_files, scan_lead_files, unreadable_files
-from funnelrank.sources.outputs import OutputFolder, read_days
+from funnelrank.sources.outputs import DatedTable, OutputFolder
 from funnelrank.sources.schemas import SESSIONS
 from funnelrank.sources.shards import load_shards
 from funnelrank.sources.tables import read_table, scan_sessions
@@ -26,9 +26,9 @@ def load_session_shards(
     ``data_dir`` holds one shard per day, named with a ``YYYYMMDD`` suffix. A shard replaces its day and no other,
     so late and repeated deliveries are simply loaded again.
     """
-    table = OutputFolder(spark, output).path(SESSION_TABLE)
-    load_shards(spark, data_dir, table, window)
-    return daily_volume(read_days(spark, table, SESSIONS, "session_date", window))
+    table = DatedTable(OutputFolder(spark, output).child(SESSION_TABLE), SESSIONS, "session_date")
+    load_shards(data_dir, table, window)
+    return daily_volume(table.read(window))
 
 
 def session_facts(spark: SparkSession, data_dir: str, *, window: DateRange | None = None) -> DataFrame:

@@ -30,12 +30,12 @@ PREDICTION_PENALTY = 0.01
 def _populations(sessions: DataFrame, train: HoldoutSplit, test: HoldoutSplit) -> tuple[DataFrame, DataFrame]:
     """The training population, and both populations with their first day as ``month_start``."""
     require(train.holdout.end < test.scoring.start, "the test split must start after the training split ends")
-    first, second = (
-        holdout_population(sessions, split).withColumn("month_start", F.lit(split.scoring.start))
-        for split in (train, test)
-    )
-    both = materialize(first.union(second))
-    return both.where(F.col("month_start") == train.scoring.start), both
+
+    def population(split: HoldoutSplit) -> DataFrame:
+        return materialize(holdout_population(sessions, split).withColumn("month_start", F.lit(split.scoring.start)))
+
+    examples, later = concurrently(sessions.sparkSession, lambda: population(train), lambda: population(test))
+    return examples, examples.union(later)
 
 
 def logistic_propensity(

@@ -5,7 +5,10 @@ cut_offs AS (
     SELECT account_id, first(raw_score ORDER BY as_of, raw_score) AS cut_off FROM history WHERE is_top GROUP BY ALL
 ),
 limits AS (
-    SELECT account_id, nullif(tier_1_min_share_pct, 'NaN') AS low, nullif(tier_1_max_share_pct, 'NaN') AS high
+    SELECT
+        account_id,
+        if(isnan(tier_1_min_share_pct), NULL, tier_1_min_share_pct) AS low,
+        if(isnan(tier_1_max_share_pct), NULL, tier_1_max_share_pct) AS high
     FROM ad_accounts
 )
 SELECT

@@ -13,7 +13,7 @@ from funnelrank.operators.scoring import score_sessions
 from funnelrank.operators.sync import DELETE, SAME, score_changes
 from funnelrank.session import concurrently
 from funnelrank.sources.incremental import KeyedTable
-from funnelrank.sources.outputs import OutputFolder, read_days, replace_days
+from funnelrank.sources.outputs import DatedTable, OutputFolder
 from funnelrank.sources.schemas import DOUBLE, STRING, VISITOR, struct
 from funnelrank.sources.tables import scan_sessions
 
@@ -30,15 +30,15 @@ def rolling_scores(
     output: str | None = None,
 ) -> DataFrame:
     """Backfill the daily scoring runs, each over its own trailing window, into a history kept by run date."""
-    table = OutputFolder(spark, output).path(HISTORY_TABLE)
+    table = DatedTable(OutputFolder(spark, output).child(HISTORY_TABLE), HISTORY, "as_of")
     history = score_history(scan_sessions(spark, data_dir), schedule, model)
-    replace_days(history.hint("rebalance", "as_of"), table, "as_of", schedule.runs.days())
-    return read_days(spark, table, HISTORY, "as_of", schedule.runs)
+    table.replace(history.hint("rebalance", "as_of"), schedule.runs.days())
+    return table.read(schedule.runs)
 
 
 def current_scores_table(out: OutputFolder) -> KeyedTable:
     """The stored table of each visitor's current score and tier."""
-    return KeyedTable(out.spark, out.path("current_scores"), CURRENT_SCORES, [VISITOR])
+    return KeyedTable(out.child("current_scores"), CURRENT_SCORES, [VISITOR])
 
 
 def current_scores_upsert(

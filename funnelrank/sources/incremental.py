@@ -1,116 +1,108 @@
 """Parquet tables that grow by numbered batches, for merges and streams.
 
 Every batch is a folder of its own that counts only once Spark has marked it complete. A job that stops midway
-therefore leaves the table as it was, and a batch that is replayed under its number is not applied again.
-Nothing is ever rewritten in place or deleted.
+therefore leaves the table as it was, and a batch that is replayed under its number is not applied again. A complete
+folder is never changed. Each table has one writer at a time.
 """
 
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelrank.session import no_rows
 from funnelrank.sources import files
-from funnelrank.sources.outputs import is_complete, replacing_writer
+from funnelrank.sources.outputs import OutputFolder
 from funnelrank.sources.schemas import BOOLEAN, LONG, struct
 
 Transform = Callable[[DataFrame], DataFrame]
 
-BATCHES_PER_SNAPSHOT = 32
+CHANGES_PER_SNAPSHOT = 32
 
-
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
+_FOLDER_NAME = re.compile(r"(?P<kind>batch|snapshot)-(?P<number>\d+)")
 
 
 class BatchLog:
-    """An append-only table.
-
-    Every ``snapshot_every`` batches the whole log passes through ``compact`` into one snapshot folder, from
-    which readers start. Folders numbered below the newest snapshot are no longer read.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        compact: Transform = _unchanged,
-        snapshot_every: int = BATCHES_PER_SNAPSHOT,
-    ):
-        self.spark, self.path, self.schema = spark, path, schema
-        self._compact, self._snapshot_every = compact, snapshot_every
+    """An append-only table in ``folder``."""
+
+    def __init__(self, folder: OutputFolder, schema: StructType):
+        self._folder, self._schema = folder, schema
+
+    def batches(self, before: int | None = None) -> dict[int, str]:
+        """The paths of the complete batches by number, from the newest back to the last snapshot."""
+        names = files.list_names(self._folder.spark, self._folder.root)
+        numbered = {int(match["number"]): match for match in map(_FOLDER_NAME.fullmatch, names) if match}
+        found = {}
+        for number, match in sorted(numbered.items(), reverse=True):
+            # Batches are written one after another, so only the newest can be incomplete.
+            if (before is None or number < before) and (found or self._folder.holds(match[0])):
+                found[number] = self._folder.path(match[0])
+                if match["kind"] == "snapshot":
+                    break
+        return found
 
     def next_batch(self) -> int:
         """The number that follows the last complete batch."""
-        return max(self._live_folders(), default=-1) + 1
+        return max(self.batches(), default=-1) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those numbered below ``before``."""
-        folders = self._live_folders(before).values()
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(self.spark, self.schema)
-
-    def append(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store ``rows`` as a batch, unless that batch is already complete, and return it as stored."""
-        folder = f"{self.path}/batch-{batch}"
-        if not is_complete(self.spark, folder):
-            if len(self._live_folders(batch)) >= self._snapshot_every:
-                snapshot = self._compact(self.read(before=batch))
-                replacing_writer(snapshot).parquet(f"{self.path}/snapshot-{batch - 1}")
-            replacing_writer(rows.select(self.schema.names)).parquet(folder)
-        return self.spark.read.schema(self.schema).parquet(folder)
-
-    def _live_folders(self, before: int | None = None) -> dict[int, str]:
-        """The newest complete snapshot and the complete batches after it, by number."""
-        names = files.list_names(self.spark, self.path)
-        matches = filter(None, (re.fullmatch(r"(batch|snapshot)-(\d+)", name) for name in names))
-        live = {}
-        for number, kind in sorted(((int(match[2]), match[1]) for match in matches), reverse=True):
-            folder = f"{self.path}/{kind}-{number}"
-            if (before is None or number < before) and is_complete(self.spark, folder):
-                live[number] = folder
-                if kind == "snapshot":
-                    break
-        return live
+        return self._read(*self.batches(before).values())
+
+    def append(self, rows: DataFrame, batch: int, *, snapshot: bool = False) -> DataFrame:
+        """Store ``rows`` as a batch, unless that batch is already complete, and return it as stored.
+
+        A ``snapshot`` stands for all earlier batches too, which are then no longer read.
+        """
+        if stored := self.batches().get(batch):
+            return self._read(stored)
+        return self._folder.save(f"{'snapshot' if snapshot else 'batch'}-{batch}", rows.select(self._schema.names))
+
+    def _read(self, *paths: str) -> DataFrame:
+        spark = self._folder.spark
+        return spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(spark, self._schema)
 
 
 class KeyedTable:
-    """A table with one row per key, stored as a log of changes so that a merge writes only what it changes."""
+    """A table in ``folder`` with one row per key.
+
+    It is stored as a log of changes, so that a merge writes only what it changes. After ``snapshot_every`` changes
+    the whole table is written once, which bounds the versions of a row that a reader has to look through.
+    """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        key: Sequence[str],
-        snapshot_every: int = BATCHES_PER_SNAPSHOT,
+        self, folder: OutputFolder, schema: StructType, key: Sequence[str], snapshot_every: int = CHANGES_PER_SNAPSHOT
     ):
-        self.key, self.columns = list(key), schema.names
-        stored = StructType([*schema, *struct(_batch=LONG, _live=BOOLEAN)])
-        self._log = BatchLog(spark, path, stored, self._current, snapshot_every)
+        self.key, self._columns, self._snapshot_every = list(key), schema.names, snapshot_every
+        self._log = BatchLog(folder, StructType([*schema, *struct(_batch=LONG, _live=BOOLEAN)]))
 
     def next_batch(self) -> int:
         """The number of the next change; 0 for a table that has never been written."""
         return self._log.next_batch()
 
-    def read(self, narrow: Transform = _unchanged) -> DataFrame:
+    def read(self, narrow: Transform | None = None) -> DataFrame:
         """The current rows.
 
-        ``narrow`` filters the log before it is shuffled. Whenever it keeps a version of a row it must also
-        keep the later ones, as any filter on the key does.
+        ``narrow`` filters the log before it is shuffled. Whenever it keeps a version of a row it must also keep
+        the later ones, as any filter on the key does.
         """
-        return self._current(narrow(self._log.read())).select(self.columns)
+        log = self._log.read()
+        return self._current(narrow(log) if narrow else log).select(self._columns)
 
     def apply(self, upserts: DataFrame, deletes: DataFrame | None = None, batch: int | None = None) -> None:
         """Insert or replace ``upserts`` and remove ``deletes`` in one atomic step. An upsert beats a delete."""
         batch = self.next_batch() if batch is None else batch
-        changes = upserts.select(*self.columns, F.lit(True).alias("_live"))
-        if deletes is not None:
-            changes = changes.union(deletes.select(*self.columns, F.lit(False)))
-        self._log.append(changes.withColumn("_batch", F.lit(batch).cast("long")), batch)
+
+        def logged(rows: DataFrame, live: bool) -> DataFrame:
+            return rows.select(*self._columns, F.lit(batch).cast(LONG).alias("_batch"), F.lit(live).alias("_live"))
+
+        changes = logged(upserts, True) if deletes is None else logged(upserts, True).union(logged(deletes, False))
+        if len(self._log.batches()) < self._snapshot_every:
+            self._log.append(changes, batch)
+        else:
+            self._log.append(self._current(self._log.read().union(changes)), batch, snapshot=True)
 
     def merge(self, rows: DataFrame, combine: Transform, batch: int | None = None) -> None:
         """Upsert ``rows``, one per non-null key; ``combine`` folds a new and a stored row into one."""

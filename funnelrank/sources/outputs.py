@@ -1,5 +1,6 @@
 """Where jobs store their results."""
 
+import copy
 import hashlib
 import logging
 from collections.abc import Collection, Sequence
@@ -11,11 +12,13 @@ from pyspark.sql.types import StructType
 
 from funnelrank.config import DateRange, require
 from funnelrank.functions.times import within
-from funnelrank.session import new_folder
+from funnelrank.session import new_folder, no_rows
 from funnelrank.sources import files
 
 logger = logging.getLogger(__name__)
 
+OUTPUT_MARKER = "_FUNNELRANK_OUTPUT"
+
 
 def replacing_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces an earlier result whole and marks its success, whatever the cluster's defaults."""
@@ -23,57 +26,35 @@ def replacing_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").options(**options)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a write to ``path`` has finished. Spark leaves its marker only after the last data file."""
-    return files.exists(spark, f"{path}/_SUCCESS")
-
-
-def replace_days(rows: DataFrame, path: str, column: str, days: Collection[date]) -> None:
-    """Make ``rows`` the content of the given ``days`` of a table kept by date, and leave other days alone.
-
-    Dynamic overwrite only touches partitions that receive rows, so a day that has none left is emptied here.
-    """
-    seen = Observation()
-    observed = rows.observe(seen, F.collect_set(F.col(column)).alias("days"))
-    replacing_writer(observed).option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
-    for day in (set(days) - set(seen.get["days"])) & stored_days(rows.sparkSession, path, column):
-        replacing_writer(rows.drop(column).limit(0)).parquet(f"{path}/{column}={day}")
-
-
-def stored_days(spark: SparkSession, path: str, column: str) -> set[date]:
-    """The days for which a table kept by date has a folder."""
-    folders = (name.partition("=") for name in files.list_names(spark, path))
-    return {date.fromisoformat(day) for name, _, day in folders if name == column}
-
-
-def read_days(spark: SparkSession, path: str, schema: StructType, column: str, days: DateRange) -> DataFrame:
-    """Read some days of a table kept by date, with its columns in declared order. An unwritten table is empty."""
-    paths = [path] if files.exists(spark, path) else []
-    return spark.read.schema(schema).parquet(*paths).where(within(days, column)).select(schema.names)
-
-
 class OutputFolder:
-    """The folder of one job, holding each of its results in a sub-folder with a fixed name.
+    """The folder of one or more jobs, holding each result in a sub-folder with a fixed name.
 
-    A rerun replaces those sub-folders and touches nothing else. Without a ``root``, the job gets a new folder
-    under ``spark.checkpoint.dir``.
+    A rerun replaces those sub-folders. So that this can never hit anyone else's data, ``root`` must be new, empty,
+    or marked as an output folder by an earlier job. Without a ``root``, a new folder under ``spark.checkpoint.dir``
+    is used.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else new_folder(spark, "output")
+        present = files.list_names(spark, self.root)
+        if OUTPUT_MARKER not in present:
+            require(not present, f"{self.root} holds files that no job of this library wrote; use a new folder")
+            files.write_text(spark, self.path(OUTPUT_MARKER), "")
 
     def path(self, name: str) -> str:
         """Where the result ``name`` is stored."""
         return f"{self.root}/{name}"
 
     def child(self, name: str) -> "OutputFolder":
-        """A sub-folder for the results of one day or stage."""
-        return OutputFolder(self.spark, self.path(name))
+        """A sub-folder for the results of one day, or the batches of one table."""
+        inner = copy.copy(self)
+        inner.root = self.path(name)
+        return inner
 
     def holds(self, name: str) -> bool:
-        """Whether the result ``name`` has been written completely."""
-        return is_complete(self.spark, self.path(name))
+        """Whether the result ``name`` is complete. Spark leaves its marker only after the last data file."""
+        return files.exists(self.spark, self.path(f"{name}/_SUCCESS"))
 
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a Parquet table and return it as stored."""
@@ -100,3 +81,34 @@ class OutputFolder:
         logger.info("wrote %s", path)
         stored = self.spark.read.load(path, format=file_format, schema=rows.schema)
         return stored.select(rows.columns) if partition_by else stored
+
+
+class DatedTable:
+    """A Parquet table in ``folder`` that is partitioned by the date ``column`` and replaced day by day."""
+
+    def __init__(self, folder: OutputFolder, schema: StructType, column: str):
+        self.spark, self._path, self._schema, self._column = folder.spark, folder.root, schema, column
+
+    def days(self) -> set[date]:
+        """The days that have been written."""
+        folders = (name.partition("=") for name in files.list_names(self.spark, self._path))
+        return {date.fromisoformat(day) for column, _, day in folders if column == self._column}
+
+    def read(self, days: DateRange) -> DataFrame:
+        """The rows of some days, with their columns in declared order."""
+        if not files.exists(self.spark, self._path):
+            return no_rows(self.spark, self._schema)
+        stored = self.spark.read.schema(self._schema).parquet(self._path)
+        return stored.where(within(days, self._column)).select(self._schema.names)
+
+    def replace(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Make ``rows`` the content of the given ``days``, and leave all other days alone.
+
+        Dynamic overwrite only touches partitions that receive rows, so a day that has none left is emptied here.
+        """
+        existing, written = self.days().intersection(days), Observation()
+        writer = replacing_writer(rows.observe(written, F.collect_set(self._column).alias("days")))
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(self._column).parquet(self._path)
+        for day in existing.difference(written.get["days"]):
+            replacing_writer(rows.drop(self._column).limit(0)).parquet(f"{self._path}/{self._column}={day}")
+        logger.info("replaced %d days of %s", len(days), self._path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from funnelrank.config import DateRange
 from funnelrank.session import concurrently
 from funnelrank.sources import files
-from funnelrank.sources.outputs import replace_days
+from funnelrank.sources.outputs import DatedTable
 from funnelrank.sources.schemas import SESSIONS, check_schema
 
 SHARD_NAME = re.compile(r"(?![._]).*?(\d{8})(\.parquet)?")
@@ -23,15 +23,16 @@ def find_shards(spark: SparkSession, inbox: str, days: DateRange) -> dict[str, d
     return {f"{inbox}/{match[0]}": wanted[match[1]] for match in matches if match[1] in wanted}
 
 
-def load_shards(spark: SparkSession, inbox: str, table: str, days: DateRange) -> list[date]:
-    """Replace the delivered days of ``table`` by their shards and return those days.
+def load_shards(inbox: str, table: DatedTable, days: DateRange) -> None:
+    """Replace the delivered days of ``table`` by their shards.
 
     Shards outside ``days`` are never opened. Every other one has its schema checked before anything is
     written, and a row dated outside the delivered days fails the load, as it would replace a foreign day.
     """
+    spark = table.spark
     shards = find_shards(spark, inbox, days)
     if not shards:
-        return []
+        return
     concurrently(spark, *[partial(_check_shard, spark, path) for path in shards])
 
     delivered = sorted(set(shards.values()))
@@ -39,8 +40,7 @@ def load_shards(spark: SparkSession, inbox: str, table: str, days: DateRange) ->
     stray = F.raise_error(F.format_string("a shard holds a row of the undelivered day %s", day.cast("string")))
     rows = spark.read.schema(SESSIONS).parquet(*shards)
     checked = rows.withColumn("session_date", F.when(day.isin(delivered), day).otherwise(stray))
-    replace_days(checked, table, "session_date", delivered)
-    return delivered
+    table.replace(checked, delivered)
 
 
 def _check_shard(spark: SparkSession, path: str) -> None:

@@ -36,7 +36,7 @@ def keep_hourly_funnel(events: DataFrame, out: OutputFolder, every: str | None =
     second = epoch_seconds(F.col("event_timestamp")).alias("second")
     slim = events.select(fingerprint, second, "account_id", "event_timestamp", "event_name", "revenue_micros")
     seen = SeenRows(out, "seen_events", slim.schema, ["fingerprint"])
-    table = KeyedTable(out.spark, out.path("hourly_funnel"), hourly_funnel(slim).schema, ["account_id", "hour_start"])
+    table = KeyedTable(out.child("hourly_funnel"), hourly_funnel(slim).schema, ["account_id", "hour_start"])
 
     def add_up(hours: DataFrame) -> DataFrame:
         return hours.groupBy(table.key).agg(*sums(*EVENT_COUNTERS, "revenue_micros"))
@@ -69,7 +69,7 @@ def keep_sessions(
         return sessions.withColumn("last_second", epoch_seconds(F.col("last_event_at")))
 
     schema = with_last_second(activity_bursts(slim, timeout)).schema
-    table = KeyedTable(out.spark, out.path("sessions"), schema, [*BROWSER, "first_event_at"])
+    table = KeyedTable(out.child("sessions"), schema, [*BROWSER, "first_event_at"])
 
     def handle(rows: DataFrame, batch: int) -> None:
         if not (span := time_span(rows)):
@@ -109,7 +109,7 @@ def keep_click_matches(
     )
     seen_clicks = SeenRows(out, "seen_clicks", clicks.schema, ["gclid", "user_pseudo_id", "clicked_at"])
     seen_orders = SeenRows(out, "seen_conversions", orders.schema, ["conversion_id"])
-    matches = BatchLog(out.spark, out.path("matches"), match_clicks(clicks, orders).schema)
+    matches = BatchLog(out.child("matches"), match_clicks(clicks, orders).schema)
 
     def handle(rows: DataFrame, batch: int) -> None:
         if not (span := time_span(rows)):

@@ -27,7 +27,7 @@ def keep_conversion_feed(
     out.pin_settings(settings)
     classified = classify_leads(leads, settings.minimum_tier)
     emitted = SeenRows(out, "emitted", _EMITTED, [VISITOR, "second"])
-    rejected = BatchLog(out.spark, out.path("dead_letters"), dead_letters(classified).schema)
+    rejected = BatchLog(out.child("dead_letters"), dead_letters(classified).schema)
     feed = out.child("conversions")
 
     def emit(rows: DataFrame, batch: int) -> None:

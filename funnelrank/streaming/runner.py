@@ -50,7 +50,7 @@ class SeenRows:
     """
 
     def __init__(self, out: OutputFolder, name: str, schema: StructType, key: Sequence[str]):
-        self._log, self._key = BatchLog(out.spark, out.path(name), schema), key
+        self._log, self._key = BatchLog(out.child(name), schema), key
 
     def earlier(self, batch: int, first_second: int, last_second: int) -> DataFrame:
         """The rows of a time span that were admitted before ``batch``."""

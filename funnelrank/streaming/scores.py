@@ -1,22 +1,19 @@
-"""Streams that keep scores current as session files arrive.
-
-Both store each batch as partial visit totals and viewed products. Rows of one visit may come in different batches
-and multiply each other's hits, so finished features could not simply be added up.
-"""
+"""Streams that keep scores current as session files arrive. Both store each batch as partial activity."""
 
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from funnelrank.config import FULL_MODEL, DateRange, RunSchedule, ScoreModel
 from funnelrank.functions.numbers import sums
 from funnelrank.functions.score import raw_score
 from funnelrank.functions.times import within
-from funnelrank.operators.features import (
+from funnelrank.operators.activity import (
+    ACTIVITY,
     COUNTERS,
-    VISIT_TOTALS,
     counter_gains,
     features_from_counters,
     merge_activity,
@@ -24,18 +21,13 @@ from funnelrank.operators.features import (
 )
 from funnelrank.operators.rolling import HISTORY, feature_spans, rank_runs
 from funnelrank.operators.scoring import select_leads
-from funnelrank.operators.sessions import FUNNEL_FEATURES, scoring_columns
+from funnelrank.operators.sessions import scoring_columns
 from funnelrank.sources.incremental import BatchLog, KeyedTable
-from funnelrank.sources.outputs import OutputFolder, read_days, replace_days, stored_days
+from funnelrank.sources.outputs import DatedTable, OutputFolder
 from funnelrank.sources.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, VISITOR, struct
 from funnelrank.streaming.runner import run_batches
 
-_ACTIVITY_FIELDS = {
-    VISITOR: STRING,
-    "productsku": STRING,
-    **dict.fromkeys(("visitid", "visitstarttime", *VISIT_TOTALS, *FUNNEL_FEATURES), LONG),
-}
-_ACTIVITY, _DAILY_ACTIVITY = struct(**_ACTIVITY_FIELDS), struct(session_date=DATE, **_ACTIVITY_FIELDS)
+_DAILY_ACTIVITY = StructType([*struct(session_date=DATE), *ACTIVITY])
 _VISITOR_SCORES = struct(
     fullvisitorid=STRING, raw_score=DOUBLE, converted=BOOLEAN, last_visit_unixts=LONG, **dict.fromkeys(COUNTERS, LONG)
 )
@@ -51,8 +43,8 @@ def keep_visitor_scores(
     """
     out.pin_settings(model)
     known = scoring_columns(sessions).where(F.col(VISITOR).isNotNull())
-    activity = BatchLog(out.spark, out.path("activity"), _ACTIVITY)
-    table = KeyedTable(out.spark, out.path("visitor_scores"), _VISITOR_SCORES, [VISITOR])
+    activity = BatchLog(out.child("activity"), ACTIVITY)
+    table = KeyedTable(out.child("visitor_scores"), _VISITOR_SCORES, [VISITOR])
 
     def rescore(parts: DataFrame) -> DataFrame:
         counters = parts.groupBy(VISITOR).agg(*sums(*COUNTERS), F.max("last_visit_unixts").alias("last_visit_unixts"))
@@ -83,8 +75,8 @@ def keep_score_history(
     runs are left as they are.
     """
     out.pin_settings(schedule.window_days, schedule.lag_days, model)
-    daily, history = ["session_date"], out.path("score_history")
-    activity = BatchLog(out.spark, out.path("activity"), _DAILY_ACTIVITY)
+    daily, history = ["session_date"], DatedTable(out.child("score_history"), HISTORY, "as_of")
+    activity = BatchLog(out.child("activity"), _DAILY_ACTIVITY)
 
     def rescore(runs: list[date], touching: DataFrame) -> None:
         days = [day for (day,) in touching.where(within(schedule.session_dates)).select(daily).distinct().collect()]
@@ -94,13 +86,13 @@ def keep_score_history(
         due = replace(schedule, runs=DateRange(stale[0], stale[-1]))
         visits, products = merge_activity(activity.read().where(within(due.session_dates)), daily)
         rescored = rank_runs(select_leads(feature_spans(visits, products, due), model))
-        replace_days(rescored.where(F.col("as_of").isin(stale)).hint("rebalance", "as_of"), history, "as_of", stale)
+        history.replace(rescored.where(F.col("as_of").isin(stale)).hint("rebalance", "as_of"), stale)
 
     def handle(rows: DataFrame, batch: int) -> None:
         rescore(schedule.runs.days(), touching=activity.append(partial_activity(rows, daily), batch))
 
-    unscored = sorted(set(schedule.runs.days()) - stored_days(out.spark, history, "as_of"))
+    unscored = sorted(set(schedule.runs.days()) - history.days())
     if unscored:
         rescore(unscored, touching=activity.read())
     run_batches(scoring_columns(sessions), handle, out, every)
-    return read_days(out.spark, history, HISTORY, "as_of", schedule.runs)
+    return history.read(schedule.runs)

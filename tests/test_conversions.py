@@ -93,7 +93,7 @@ def test_a_feed_without_rows_is_the_header_alone(spark, out):
 def test_an_unknown_tier_stops_a_single_batch_before_anything_is_written(spark, out):
     with pytest.raises(SparkRuntimeException, match="unknown activation tier: TIER_9"):
         export_leads(frame(spark, "scored_leads", [lead(), lead(tier="TIER_9")]), ExportSettings(), out)
-    assert not Path(out.root).exists()
+    assert not list(Path(out.root).rglob("part-*"))
 
 
 def test_a_rerun_replaces_the_days_files(spark, awkward_data, out):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from funnelrank.config import DateRange, RunSchedule
+from funnelrank.config import DateRange, RunSchedule, SettingsError
 from funnelrank.operators.events import event_features, nest_sessions, session_outlines
 from funnelrank.operators.features import visitor_features
 from funnelrank.plain_sql import load_statement
@@ -20,7 +20,7 @@ from funnelrank.plans.scoring.snapshot import lead_score_table
 from funnelrank.sources.incremental import KeyedTable
 from funnelrank.sources.schemas import LONG, SCORED_LEADS, STRING, SchemaError, struct
 from funnelrank.sources.tables import read_catalog_table, read_table, scan_sessions
-from tests.builders import NOON, arrow_table, event, frame, hit, lead, session
+from tests.builders import NOON, arrow_table, event, frame, hit, lead, session, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 FIRST, SECOND = date(2017, 4, 1), date(2017, 4, 2)
@@ -44,6 +44,13 @@ def test_other_spelling_narrower_integers_and_extra_columns_are_accepted(spark,
     assert read_catalog_table(spark, "exported_leads", SCORED_LEADS).collect() == leads.collect()
 
 
+def test_a_folder_with_other_peoples_files_is_refused_as_output(spark, tmp_path):
+    data = write_tables(tmp_path, tag_events=[event("a", session_id=1)], web_sessions=[session("precious")])
+    with pytest.raises(SettingsError, match="no job of this library wrote"):
+        events_to_sessions(spark, data, output=data)
+    assert scan_sessions(spark, data).first().fullvisitorid == "precious"
+
+
 def shards(inbox: Path, by_day: dict[date, list[dict]]) -> str:
     inbox.mkdir()
     for day, rows in by_day.items():
@@ -100,9 +107,9 @@ def test_an_oversized_session_is_stored_in_parts_and_outlined_whole(many_slices,
     assert_matches_sql(session_outlines(sessions), load_statement("events_to_sessions"), awkward_data)
 
 
-def test_a_keyed_table_survives_replays_stops_and_snapshots(spark, tmp_path):
+def test_a_keyed_table_survives_replays_stops_and_snapshots(spark, out):
     schema = struct(key=STRING, value=LONG)
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2)
+    table = KeyedTable(out, schema, ["key"], snapshot_every=2)
 
     def rows(*pairs):
         return spark.createDataFrame(pairs, schema)
@@ -111,14 +118,14 @@ def test_a_keyed_table_survives_replays_stops_and_snapshots(spark, tmp_path):
     table.apply(rows(("a", 2), (None, 2)), deletes=rows(("a", 1), ("b", 1)))
     table.apply(rows(("a", 99)), batch=1)
     # Stands for a write that stopped before it was marked complete.
-    (tmp_path / "batch-2").mkdir()
-    (tmp_path / "batch-2" / "part-0.parquet").write_text("half")
+    Path(out.path("snapshot-2")).mkdir()
+    Path(out.path("snapshot-2/part-0.parquet")).write_text("half")
     assert dict(table.read().collect()) == {"a": 2, None: 2}
 
-    for _ in range(3):
+    for _ in range(4):
         table.merge(rows(("a", 10), ("c", 1)), lambda both: both.groupBy("key").agg(F.sum("value").alias("value")))
-    assert dict(table.read().collect()) == {"a": 32, "c": 3, None: 2}
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot-3", "batch-4"}
+    assert dict(table.read().collect()) == {"a": 42, "c": 4, None: 2}
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot-4", "batch-5"}
 
 
 @pytest.mark.parametrize("job", [delivery_ledger_merge, crm_score_sync])
