@@ -7,7 +7,7 @@ import json
 import logging
 import pkgutil
 import sys
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date, datetime
 from pathlib import Path
 from types import NoneType, UnionType
@@ -102,6 +102,18 @@ def _given_settings(arguments: argparse.Namespace) -> dict[str, Any]:
     return given
 
 
+def _assignments(value: Any, *path: str) -> Iterator[str]:
+    """Nested settings written out as the ``--set`` arguments that would give them."""
+    if dataclasses.is_dataclass(value):
+        value = vars(value)
+    if isinstance(value, Mapping):
+        for name, item in value.items():
+            yield from _assignments(item, *path, name)
+    else:
+        items = value if isinstance(value, tuple) else ["null" if value is None else value]
+        yield f"{'.'.join(path)}={','.join(map(str, items))}"
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data", required=True, metavar="DIR", help="folder of the input tables")
@@ -116,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        defaults = "".join(f"\n  {setting} = {value!r}" for setting, value in _defaults(job).items())
+        defaults = "".join(f"\n  {assignment}" for assignment in _assignments(_defaults(job)))
         commands.add_parser(
             name,
             parents=[common],

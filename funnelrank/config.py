@@ -259,6 +259,21 @@ class UpliftScenario:
         require(0 <= self.cpa_cut <= 1, "cpa_cut must be a share from 0 to 1")
 
 
+@dataclass(frozen=True)
+class StreamPace:
+    """How a stream takes its files.
+
+    By default it processes all that have arrived as one batch and returns. ``max_files`` cuts a backlog into smaller
+    batches, and an interval such as ``"1 minute"`` for ``every`` keeps the stream running.
+    """
+
+    every: str | None = None
+    max_files: int | None = None
+
+    def __post_init__(self) -> None:
+        require(self.max_files is None or self.max_files >= 1, "max_files must be at least 1")
+
+
 # The periods that jobs cover when the caller names none.
 DEFAULT_WINDOW = DateRange(date(2017, 4, 1), date(2017, 4, 30))
 DEFAULT_SPLIT = HoldoutSplit.at(date(2017, 4, 21))

@@ -50,7 +50,7 @@ def time_status(age: Column, lookback_days: Column | int, fresh_hours: int = FRE
 def with_eligibility(
     leads: DataFrame, accounts: DataFrame, lookback_days: int = LOOKBACK_DAYS, fresh_hours: int = FRESH_HOURS
 ) -> DataFrame:
-    """Judge each lead's last visit at its ``run_at`` by its account's lookback. Staleness only flags."""
+    """Check each lead's last visit at its ``run_at`` by its account's lookback. Staleness only flags."""
     return (
         join_lookup(leads, accounts.select("account_id", "lookback_days"), ["account_id"])
         .fillna(lookback_days, ["lookback_days"])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from funnelrank.functions.numbers import sums
 from funnelrank.operators.features import VISIT_TOTALS, is_identified_visit, merge_visits, viewed_products, visit_totals
+from funnelrank.operators.joins import join_matching_nulls
 from funnelrank.operators.sessions import FUNNEL_FEATURES
 from funnelrank.sources.schemas import LONG, STRING, VISITOR, struct
 
@@ -57,14 +58,13 @@ def visit_change(step: Mapping[str, Column], after: Mapping[str, Column]) -> lis
 
 def counter_gains(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """What each row of ``new`` activity adds to its visitor's counters, given all ``earlier`` activity."""
-    item = F.struct(VISITOR, "visitid", "productsku").alias("item")
-    recurring = earlier.select(item, *VISIT_STATE).join(new.select(item), "item", "left_semi")
-    known = recurring.groupBy("item").agg(F.struct(*sums(*VISIT_STATE)).alias("known"))
+    item = (VISITOR, "visitid", "productsku")
+    recurring = join_matching_nulls(earlier, new, item, "left_semi")
+    known = recurring.groupBy(*item).agg(F.struct(*sums(*VISIT_STATE)).alias("known"))
     step = {name: F.zeroifnull(name) for name in VISIT_MEASURES}
     after = {name: step[name] + F.zeroifnull(f"known.{name}") for name in VISIT_STATE}
     is_new_product = F.col("productsku").isNotNull() & F.col("known").isNull()
-    compared = new.select("*", item).join(known, "item", "left")
-    return compared.select(
+    return join_matching_nulls(new, known, item, "left").select(
         VISITOR,
         *visit_change(step, after),
         is_new_product.cast("long").alias("unique_products_viewed"),

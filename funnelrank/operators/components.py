@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from funnelrank.operators.joins import join_lookup
 from funnelrank.session import materialize, materialize_and_measure
 
-# The contraction step travels with its tasks, so executors need not have this package installed.
+# The labelling step travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EDGES_PER_TASK = 200_000
@@ -23,7 +23,7 @@ EDGES_PER_TASK = 200_000
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For every ``node`` of the two-column ``edges``, the smallest node of its component as ``root``.
 
-    Each pass deals the edges into slices of bounded size and contracts what is connected within a slice. A node
+    Each pass deals the edges into slices of bounded size and merges what is connected within a slice. A node
     that several slices saw links their roots, and those links are the smaller graph of the next pass. An edge is
     placed by a randomly favoured end, so neighbouring edges meet and chains shrink geometrically, while range
     partitioning splits the edges of a hub over as many slices as they fill.
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         slices = math.ceil(measured["count"] / edges_per_task)
         favoured_end = F.least(*[F.xxhash64(end, F.lit(len(passes))) for end in edges.columns])
         dealt = edges.repartitionByRange(max(slices, 1), favoured_end, *edges.columns)
-        local_roots = dealt.mapInArrow(_contract, edges.schema)
+        local_roots = dealt.mapInArrow(_label_slice, edges.schema)
         if slices <= 1:
             break
         # A node has at most one row per slice here, which bounds the window.
@@ -49,7 +49,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return materialize(roots)
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _label_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Label each node of one slice with the smallest node it reaches there, by hooking and path halving."""
     if not (received := list(batches)):
         return

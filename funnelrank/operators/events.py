@@ -1,40 +1,18 @@
-"""The flat event export: repeats, ad clicks, and the two ways to cut it into visits."""
+"""The flat event export: repeats, ad clicks, hourly counts, and visits cut by inactivity."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelrank.functions.funnel import (
-    EVENT_COUNTERS,
-    PURCHASE,
-    SHOPPING_STEPS,
-    STEPS,
-    event_action,
-    event_click_id,
-    event_counters,
-    event_param,
-    hit_actions,
-    is_event,
-    product_count,
-)
-from funnelrank.functions.numbers import floor_div, int_div, sums, total
+from funnelrank.functions.funnel import EVENT_COUNTERS, PURCHASE, event_click_id, event_counters, is_event
+from funnelrank.functions.numbers import floor_div, sums, total
 from funnelrank.functions.times import MICROS_PER_SECOND, epoch_micros, epoch_seconds, hour_start
-from funnelrank.operators.features import merge_visits, roll_up
-from funnelrank.operators.joins import join_lookup
-from funnelrank.operators.ranking import tell_copies_apart, with_positions
-from funnelrank.session import materialize_and_measure
-from funnelrank.sources.schemas import EVENTS, SESSIONS, VISITOR
+from funnelrank.sources.schemas import EVENTS
 
 # Events have no id. Two rows are the same event if they differ in nothing but their arrival time.
 EVENT_IDENTITY = tuple(name for name in EVENTS.names if name != "received_at")
 
-VISIT_KEY = ("account_id", VISITOR, "visitid")
 BROWSER = ("account_id", "user_pseudo_id")
 
-MAX_HITS_PER_ROW = 20_000
-
-# The fields of a session's traffic source, and the event parameters they are taken from.
-_TRAFFIC_PARAMS = {"source": "source", "medium": "medium", "keyword": "term", "gclid": "gclid"}
-
 
 def distinct_events(events: DataFrame) -> DataFrame:
     """Each event once, with its first arrival."""
@@ -47,130 +25,6 @@ def ad_clicks(events: DataFrame) -> DataFrame:
     return events.select(event_click_id().alias("gclid"), "user_pseudo_id", clicked_at).dropna(subset=["gclid"])
 
 
-def _visit_id() -> Column:
-    return event_param("session_id", "int_value")
-
-
-def unattributable_events(events: DataFrame) -> DataFrame:
-    """The events that belong to no session, with the ``reason``."""
-    reason = F.when(F.col("user_pseudo_id").isNull(), "missing_visitor").when(_visit_id().isNull(), "missing_session")
-    return events.withColumn("reason", reason).where(F.col("reason").isNotNull())
-
-
-def _attributable(events: DataFrame) -> DataFrame:
-    keyed = events.withColumns({VISITOR: F.col("user_pseudo_id"), "visitid": _visit_id()})
-    return keyed.where(F.col(VISITOR).isNotNull() & F.col("visitid").isNotNull())
-
-
-def _session_totals() -> list[Column]:
-    first, last = F.min("event_timestamp"), F.max("event_timestamp")
-    return [
-        epoch_seconds(first).alias("visitstarttime"),
-        F.to_date(first).alias("session_date"),
-        F.count_if(F.col("event_name") == "page_view").alias("pageviews"),
-        int_div(epoch_micros(last) - epoch_micros(first), MICROS_PER_SECOND).alias("time_on_site_sec"),
-        F.count_if(is_event(PURCHASE)).alias("transactions"),
-        (F.count_if(F.col("event_name") != "session_start") <= 1).cast("long").alias("bounced"),
-        total(F.when(is_event(PURCHASE), F.col("revenue_micros"))).alias("revenue_micros"),
-    ]
-
-
-def nest_sessions(events: DataFrame, max_hits: int = MAX_HITS_PER_ROW) -> DataFrame:
-    """Group events by their session id into rows of the session export's schema, one hit per event.
-
-    A session with more than ``max_hits`` hits, which only a bot produces, is never gathered in one task. It goes on
-    in further rows with the same ids and no totals, much like a visit that passes midnight in the export.
-    """
-    sizes = _attributable(events).groupBy(*VISIT_KEY).count()
-    oversized, measured = materialize_and_measure(sizes.where(F.col("count") > max_hits), sessions=F.count("*"))
-    hits, whole = _hits(events), [*_session_fields(), _timeline(), F.lit(0).alias("hits_before")]
-    if not measured["sessions"]:
-        return _session_rows(hits.groupBy(*VISIT_KEY).agg(*whole))
-
-    flagged = tell_copies_apart(join_lookup(hits, oversized, VISIT_KEY))
-    numbered = with_positions(flagged.where(F.col("count").isNotNull()), "hit", ["copy"], VISIT_KEY)
-    hits_before = (F.col("position") - F.col("position") % max_hits).alias("hits_before")
-    parts = numbered.groupBy(*VISIT_KEY, hits_before).agg(_timeline())
-    in_parts = join_lookup(parts, numbered.groupBy(*VISIT_KEY).agg(*_session_fields()), VISIT_KEY, "inner")
-    return _session_rows(flagged.where(F.col("count").isNull()).groupBy(*VISIT_KEY).agg(*whole).unionByName(in_parts))
-
-
-def _hits(events: DataFrame) -> DataFrame:
-    """Each distinct event as a ``hit`` that sorts by time and action, with what it tells about its session."""
-    hit = F.struct(
-        epoch_micros(F.col("event_timestamp")).alias("micros"),
-        event_action().alias("action"),
-        event_param("page_location", "string_value").alias("page"),
-        F.col("event_items").cast("array<struct<productsku:string>>").alias("product"),
-    )
-    traffic = {field: event_param(key, "string_value") for field, key in _TRAFFIC_PARAMS.items()}
-    described = _attributable(distinct_events(events)).withColumns({"hit": hit, **traffic})
-    return described.drop("event_params", "event_items")
-
-
-def _timeline() -> Column:
-    return F.sort_array(F.collect_list("hit")).alias("timeline")
-
-
-def _session_fields() -> list[Column]:
-    def earliest(name: str) -> Column:
-        return F.min(F.when(F.col(name).isNotNull(), F.struct("event_timestamp", name)))[name]
-
-    return [
-        *_session_totals(),
-        F.min("hit.micros").alias("start_micros"),
-        F.struct(earliest("device_category").alias("devicecategory")).alias("device"),
-        F.struct(*[earliest(field).alias(field) for field in _TRAFFIC_PARAMS]).alias("trafficsource"),
-        F.max("received_at").alias("exported_at"),
-    ]
-
-
-def _session_rows(sessions: DataFrame) -> DataFrame:
-    def as_hit(event: Column, index: Column) -> Column:
-        return F.struct(
-            (F.col("hits_before") + index + 1).cast("long").alias("hitnumber"),
-            int_div(event["micros"] - F.col("start_micros"), 1000).alias("time"),
-            F.struct(event["page"].alias("pagepath")).alias("page"),
-            F.struct(event["action"].alias("action_type")).alias("ecommerceaction"),
-            event["product"].alias("product"),
-        )
-
-    totals = F.struct(
-        "pageviews",
-        F.col("time_on_site_sec").alias("timeonsite"),
-        "transactions",
-        F.col("bounced").alias("bounces"),
-        F.col("revenue_micros").alias("transactionrevenue"),
-    )
-    nested = {"totals": F.when(F.col("hits_before") == 0, totals), "hits": F.transform("timeline", as_hit)}
-    return sessions.withColumns(nested).select(SESSIONS.names)
-
-
-def session_outlines(sessions: DataFrame) -> DataFrame:
-    """A flat line per session of ``nest_sessions``: its totals, its actions in order, and its number of products."""
-    path, continues = F.array_join(hit_actions(), ""), F.col("totals").isNull()
-    parts = F.sort_array(F.collect_list(F.struct(F.get("hits.hitnumber", 0), path.alias("path"))))
-    later_rows = sessions.where(continues).groupBy(*VISIT_KEY)
-    rests = later_rows.agg(F.array_join(parts["path"], "").alias("path"), F.sum(product_count()).alias("products"))
-    return join_lookup(sessions.where(~continues), rests, VISIT_KEY, spread_by=VISIT_KEY).select(
-        *VISIT_KEY,
-        "visitstarttime",
-        "session_date",
-        *[f"totals.{name}" for name in ("pageviews", "timeonsite", "transactions", "transactionrevenue", "bounces")],
-        F.concat_ws("", path, "path").alias("action_path"),
-        (product_count() + F.zeroifnull("products")).alias("product_count"),
-    )
-
-
-def event_features(events: DataFrame) -> DataFrame:
-    """The visitor features of ``nest_sessions(events)``, by aggregation alone: no hit list is ever built."""
-    funnel = [F.count_if(is_event(step)).alias(step.feature) for step in STEPS]
-    sessions = _attributable(distinct_events(events)).groupBy(*VISIT_KEY).agg(*_session_totals(), *funnel)
-    shopping = _attributable(events.where(F.col("event_name").isin([step.event for step in SHOPPING_STEPS])))
-    products = shopping.select(VISITOR, F.explode("event_items.item_id").alias("productsku")).dropna().distinct()
-    return roll_up(merge_visits(sessions.withColumn("session_rows", F.lit(1))), products)
-
-
 def activity_bursts(events: DataFrame, timeout_seconds: int) -> DataFrame:
     """Sum up each browser's events per clock slot as long as the timeout; no slot can hold a session break."""
     slot = floor_div(epoch_seconds(F.col("event_timestamp")), timeout_seconds).alias("slot")

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that Spark does not offer as such: for very uneven keys, for null keys, and as of a time."""
 
 import math
 from collections.abc import Callable, Mapping, Sequence
@@ -65,6 +65,16 @@ def _salts_per_key(facts: DataFrame, on: Sequence[str]) -> Column:
     return F.coalesce(*[F.when(key == value, count) for value, count in salts.items() if count > 1], F.lit(1))
 
 
+def join_matching_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """An equi-join in which null equals null. The keys come first in the result, once, as in ``DataFrame.join``."""
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        # The struct does the matching. The hash ahead of it lets the join sort by a number, which is much faster.
+        return rows.select(F.xxhash64(*on).alias("_hash"), F.struct(*on).alias("_key"), "*").drop(*on)
+
+    return keyed(left).join(keyed(right), ["_hash", "_key"], how).select("_key.*", "*").drop("_hash", "_key")
+
+
 def aggregate_as_of(
     probes: DataFrame,
     facts: DataFrame,

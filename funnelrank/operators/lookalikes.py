@@ -23,7 +23,7 @@ FAMILIES = ("product", "channel", "behaviour")
 CHANNEL_COLUMNS = ("account_id", "source", "medium", "device_category")
 BEHAVIOUR_FEATURES = tuple(signal.feature for signal in SIGNALS.values())
 
-# Every trait is judged as if this many more visitors, of the usual mix, had it. That keeps rare traits modest.
+# Every trait is weighed as if this many more visitors, of the usual mix, had it. That keeps rare traits modest.
 PRIOR_VISITORS = 20
 
 

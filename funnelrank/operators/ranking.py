@@ -35,8 +35,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], **aggregates: Column) ->
         slice_sizes=F.histogram_numeric(slice_number, F.lit(_SLICE_BINS)),
         **aggregates,
     )
-    sizes = dict(measured.pop("slice_sizes") or [])
-    starts = accumulate((int(sizes.get(number, 0)) for number in range(max(sizes, default=0))), initial=0)
+    sizes = {int(number): int(size) for number, size in measured.pop("slice_sizes") or []}
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
     position = F.get(constant(list(starts), "array<long>"), slice_number) + place_in_slice
     return sliced.select(*rows.columns, position.alias("position")), measured
 

@@ -78,9 +78,7 @@ def best_first(scored: DataFrame) -> DataFrame:
     return scored.orderBy(F.desc("propensity_score"), VISITOR)
 
 
-def select_audience(
-    features: DataFrame, model: ScoreModel = EXPORT_MODEL, lowest_tier: str = TIER_1
-) -> DataFrame:
+def select_audience(features: DataFrame, model: ScoreModel = EXPORT_MODEL, lowest_tier: str = TIER_1) -> DataFrame:
     """The leads in ``lowest_tier`` or better, with their last visit as an epoch second and as a timestamp."""
     ranked = rank_leads(select_leads(features, model), keep=["last_visit_unixts"])
     return ranked.where(F.col("score_decile") >= TIER_DECILES[lowest_tier][0]).select(

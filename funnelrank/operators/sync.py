@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from funnelrank.config import TIER_1
 from funnelrank.functions.text import is_present
 from funnelrank.functions.tiers import is_known_tier, tier_rank
-from funnelrank.operators.joins import join_lookup
+from funnelrank.operators.joins import join_lookup, join_matching_nulls
 from funnelrank.sources.schemas import VISITOR
 
 SAME, DELETE = "same", "delete"
@@ -16,12 +16,8 @@ def score_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Every visitor of two runs with a ``change_type``: insert, delete, retier, rescore or same."""
 
     def side(run: DataFrame, name: str) -> DataFrame:
-        # A struct key lets the null visitor match itself.
-        return run.select(
-            F.struct(VISITOR).alias("visitor"),
-            F.col("propensity_score").alias(f"{name}_score"),
-            F.col("activation_tier").alias(f"{name}_tier"),
-        )
+        score, tier = F.col("propensity_score"), F.col("activation_tier")
+        return run.select(VISITOR, score.alias(f"{name}_score"), tier.alias(f"{name}_tier"))
 
     change = (
         F.when(F.col("old_tier").isNull(), "insert")
@@ -30,8 +26,8 @@ def score_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(~F.col("old_score").eqNullSafe(F.col("new_score")), "rescore")
         .otherwise(SAME)
     )
-    both = side(old, "old").join(side(new, "new"), "visitor", "full")
-    return both.select("visitor.*", change.alias("change_type"), "old_score", "old_tier", "new_score", "new_tier")
+    both = join_matching_nulls(side(old, "old"), side(new, "new"), [VISITOR], "full")
+    return both.select(VISITOR, change.alias("change_type"), "old_score", "old_tier", "new_score", "new_tier")
 
 
 def newest_scores(entries: DataFrame, *key: str) -> DataFrame:

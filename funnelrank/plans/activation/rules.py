@@ -20,9 +20,9 @@ def conversion_eligibility(
     ``lookback_days`` applies to the accounts that set none of their own.
     """
     accounts = read_table(spark, data_dir, "ad_accounts")
-    judged = with_eligibility(scan_top_tier(spark, data_dir), accounts, lookback_days, fresh_hours)
+    checked = with_eligibility(scan_top_tier(spark, data_dir), accounts, lookback_days, fresh_hours)
     verdict = ("lookback_days", "age_seconds", "time_status", "eligible")
-    return judged.select("batch_id", VISITOR, "last_visit_unixts", *verdict)
+    return checked.select("batch_id", VISITOR, "last_visit_unixts", *verdict)
 
 
 def suppress_native_converters(spark: SparkSession, data_dir: str, *, window_days: int = 30) -> DataFrame:

@@ -103,8 +103,8 @@ def account_conversion_feeds(
 ) -> DataFrame:
     """Score and export all accounts in one run, each with its own weights and export settings.
 
-    Every account gets a folder of upload files and a line of counts. One whose settings are unusable gets neither
-    and is listed in ``refused_accounts``; the others go ahead.
+    Every account gets a folder of upload files and, if it has leads, a line of counts. One whose settings are
+    unusable gets neither and is listed in ``refused_accounts``; the others go ahead.
     """
     out = OutputFolder(spark, output)
     listed = read_table(spark, data_dir, "ad_accounts")

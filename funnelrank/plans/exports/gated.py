@@ -1,14 +1,12 @@
 """The whole activation in order, with the holdout test as the gate before any export."""
 
 import logging
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from funnelrank.config import DEFAULT_SPLIT, DEFAULT_WINDOW, EXPORT_MODEL, DateRange, ExportSettings, HoldoutSplit
 from funnelrank.functions.times import within
-from funnelrank.operators.conversions import INVALID, TRANSFORMED
 from funnelrank.operators.features import visitor_features
 from funnelrank.operators.kpis import session_kpis
 from funnelrank.operators.scoring import score_table, select_audience
@@ -17,6 +15,7 @@ from funnelrank.plans.exports.feeds import COUNTS, export_leads
 from funnelrank.plans.reporting.traffic import BASELINE_REPORT
 from funnelrank.plans.scoring.snapshot import SCORE_TABLE
 from funnelrank.sources.outputs import OutputFolder
+from funnelrank.sources.schemas import LONG, struct
 from funnelrank.sources.tables import scan_sessions
 
 logger = logging.getLogger(__name__)
@@ -43,35 +42,38 @@ def gated_activation_run(
     out.pin_settings(data_dir, window, split, settings, min_lift)
     in_window = sessions.where(within(window))
 
-    def stage(result: str, run: Callable[[str], DataFrame]) -> str:
-        if out.holds(result):
-            logger.info("%s is already finished", result)
-        else:
-            run(result)
-        return out.path(result)
+    def is_due(result: str) -> bool:
+        finished = out.holds(result)
+        logger.info("%s: %s", result, "already finished" if finished else "running")
+        return not finished
 
-    baseline = stage(BASELINE_REPORT, lambda name: out.save_report(name, session_kpis(in_window)))
-    features = spark.read.parquet(stage(FEATURE_TABLE, lambda name: out.save(name, visitor_features(in_window))))
-    scores = stage(SCORE_TABLE, lambda name: out.save(name, score_table(features)))
-    deciles = stage(VALIDATION_REPORT, lambda name: out.save(name, holdout_deciles(sessions, split)))
+    if is_due(BASELINE_REPORT):
+        out.save_report(BASELINE_REPORT, session_kpis(in_window))
+    if is_due(FEATURE_TABLE):
+        out.save(FEATURE_TABLE, visitor_features(in_window))
+    features = out.load(FEATURE_TABLE)
+    if is_due(SCORE_TABLE):
+        out.save(SCORE_TABLE, score_table(features))
+    if is_due(VALIDATION_REPORT):
+        out.save(VALIDATION_REPORT, holdout_deciles(sessions, split))
 
-    def export(_: str) -> DataFrame:
-        return export_leads(select_audience(features, EXPORT_MODEL, settings.minimum_tier), settings, out)
-
-    gate = lift_gate(spark.read.parquet(deciles), min_lift=min_lift).first()
-    exported = rejected = 0
+    gate = lift_gate(out.load(VALIDATION_REPORT), min_lift=min_lift).first()
     if gate["pause"]:
         logger.warning("the holdout lift is below %s; nothing is exported", min_lift)
-    else:
-        counts = stage(COUNTS, export)
-        exported, rejected = spark.read.json(counts, f"{TRANSFORMED} long, {INVALID} long").first()
+    elif is_due(COUNTS):
+        export_leads(select_audience(features, EXPORT_MODEL, settings.minimum_tier), settings, out)
+    return _summary(out, gate)
+
 
+def _summary(out: OutputFolder, gate: Row) -> DataFrame:
+    passed = not gate["pause"]
+    exported, rejected = out.load_report(COUNTS, struct(transformed=LONG, failed=LONG)).first() if passed else (0, 0)
     holdout_counts = ("top_users", "top_converters", "bottom_users", "bottom_converters")
-    return spark.read.json(baseline, "total_sessions long, total_conversions long").select(
+    return out.load_report(BASELINE_REPORT, struct(total_sessions=LONG, total_conversions=LONG)).select(
         "*",
-        spark.read.parquet(scores).agg(F.count("*")).scalar().alias("scored_visitors"),
-        *[F.lit(gate[name]).cast("long").alias(name) for name in holdout_counts],
-        F.lit(not gate["pause"]).alias("gate_passed"),
-        F.lit(exported).cast("long").alias("exported_rows"),
-        F.lit(rejected).cast("long").alias("rejected_rows"),
+        out.load(SCORE_TABLE).agg(F.count("*")).scalar().alias("scored_visitors"),
+        *[F.lit(gate[name]).cast(LONG).alias(name) for name in holdout_counts],
+        F.lit(passed).alias("gate_passed"),
+        F.lit(exported).cast(LONG).alias("exported_rows"),
+        F.lit(rejected).cast(LONG).alias("rejected_rows"),
     )

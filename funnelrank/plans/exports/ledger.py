@@ -43,9 +43,7 @@ def delivery_ledger_merge(
     return ledger.read()
 
 
-def dedupe_conversions(
-    spark: SparkSession, data_dir: str, *, settings: ExportSettings = ExportSettings()
-) -> DataFrame:
+def dedupe_conversions(spark: SparkSession, data_dir: str, *, settings: ExportSettings = ExportSettings()) -> DataFrame:
     """Reduce the scored leads to one conversion per click, name and time, less those already delivered."""
     candidates = accepted(classify_leads(read_table(spark, data_dir, "scored_leads"), settings.minimum_tier))
     return new_conversions(candidates, read_table(spark, data_dir, "upload_log"), settings)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelrank.config import DEFAULT_WINDOW, DateRange
 from funnelrank.operators import sessions as session_views
-from funnelrank.operators.events import nest_sessions, session_outlines, unattributable_events
+from funnelrank.operators.event_sessions import nest_sessions, session_outlines, unattributable_events
 from funnelrank.operators.features import visit_totals
 from funnelrank.operators.quality import daily_volume
 from funnelrank.session import concurrently

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelrank.config import DEFAULT_WINDOW, EXPORT_MODEL, FULL_MODEL, DateRange, ScoreModel
 from funnelrank.operators import features
-from funnelrank.operators.events import event_features, unattributable_events
+from funnelrank.operators.event_sessions import event_features, unattributable_events
 from funnelrank.operators.identity import linked_visitors, person_features
 from funnelrank.operators.ranking import with_percentile_ranks
 from funnelrank.operators.scoring import (

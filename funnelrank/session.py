@@ -21,9 +21,6 @@ MAX_CONCURRENT_ACTIONS = 8
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One scoring job generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",

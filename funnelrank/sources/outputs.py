@@ -64,6 +64,14 @@ class OutputFolder:
         """Store a report for people as JSON lines and return it as stored."""
         return self._store(name, rows, "json", ())
 
+    def load(self, name: str) -> DataFrame:
+        """A table that was stored earlier."""
+        return self.spark.read.parquet(self.path(name))
+
+    def load_report(self, name: str, schema: StructType) -> DataFrame:
+        """Some columns of a report that was stored earlier."""
+        return self.spark.read.json(self.path(name), schema)
+
     def pin_settings(self, *settings: object) -> None:
         """Record the settings of a resumable job, and refuse to resume it with different ones."""
         text = "\n".join(map(repr, settings))

@@ -5,6 +5,5 @@ The streams therefore keep their state in Parquet tables beside their checkpoint
 part of it that its own rows can touch, and stores its results under its batch number, which makes a replay after
 a stop harmless.
 
-Every job processes what has arrived and returns, to be started by a scheduler; given ``every`` (such as
-``"1 minute"``) it keeps running instead.
+Every job processes what has arrived and returns, to be started by a scheduler, unless its ``pace`` keeps it running.
 """

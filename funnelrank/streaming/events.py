@@ -19,7 +19,7 @@ from funnelrank.operators.events import (
 from funnelrank.session import concurrently
 from funnelrank.sources.incremental import BatchLog, KeyedTable
 from funnelrank.sources.outputs import OutputFolder
-from funnelrank.streaming.runner import SeenRows, run_batches, time_span
+from funnelrank.streaming.runner import SeenRows, run_batches, with_time_span
 
 SESSION_TIMEOUT_MINUTES = 30
 
@@ -42,8 +42,9 @@ def keep_hourly_funnel(events: DataFrame, out: OutputFolder, every: str | None =
         return hours.groupBy(table.key).agg(*sums(*EVENT_COUNTERS, "revenue_micros"))
 
     def handle(rows: DataFrame, batch: int) -> None:
-        if span := time_span(rows):
-            table.merge(hourly_funnel(seen.admit(rows.distinct(), batch, span)), add_up, batch)
+        arrived, span = with_time_span(rows.distinct())
+        if span:
+            table.merge(hourly_funnel(seen.admit(arrived, batch, span)), add_up, batch)
 
     run_batches(slim, handle, out, every)
     return table.read()
@@ -72,9 +73,10 @@ def keep_sessions(
     table = KeyedTable(out.child("sessions"), schema, [*BROWSER, "first_event_at"])
 
     def handle(rows: DataFrame, batch: int) -> None:
-        if not (span := time_span(rows)):
+        arrived, span = with_time_span(rows.distinct())
+        if not span:
             return
-        new = seen.admit(rows.distinct(), batch, span)
+        new = seen.admit(arrived, batch, span)
         # A session only ever grows, so this filter never hides a newer version of a row that it keeps.
         recent = F.col("last_second") >= span[0] - timeout
         browsers = new.select(*BROWSER).distinct()
@@ -112,14 +114,15 @@ def keep_click_matches(
     matches = BatchLog(out.child("matches"), match_clicks(clicks, orders).schema)
 
     def handle(rows: DataFrame, batch: int) -> None:
-        if not (span := time_span(rows)):
+        arrived, span = with_time_span(rows.distinct())
+        if not span:
             return
         first, last = span
         is_click = F.col("conversion_id").isNull()
         new_clicks, new_orders = concurrently(
             out.spark,
-            lambda: seen_clicks.admit(rows.where(is_click).select(clicks.columns).distinct(), batch, span),
-            lambda: seen_orders.admit(rows.where(~is_click).select(orders.columns).distinct(), batch, span),
+            lambda: seen_clicks.admit(arrived.where(is_click), batch, span),
+            lambda: seen_orders.admit(arrived.where(~is_click), batch, span),
         )
         all_orders = new_orders.union(seen_orders.earlier(batch, first, last + reach))
         old_clicks = seen_clicks.earlier(batch, first - reach, last)

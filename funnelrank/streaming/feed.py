@@ -11,7 +11,7 @@ from funnelrank.sources.incremental import BatchLog
 from funnelrank.sources.outputs import OutputFolder
 from funnelrank.sources.schemas import DOUBLE, LONG, STRING, VISITOR, struct
 from funnelrank.sources.upload_csv import read_upload_csv, write_upload_csv
-from funnelrank.streaming.runner import SeenRows, run_batches, time_span
+from funnelrank.streaming.runner import SeenRows, run_batches, with_time_span
 
 _EMITTED = struct(fullvisitorid=STRING, second=LONG, propensity_score=DOUBLE)
 
@@ -21,7 +21,7 @@ def keep_conversion_feed(
 ) -> DataFrame:
     """Write each batch's new conversions as a folder of upload files, and return everything written so far.
 
-    A conversion is written once, by the first batch that holds it and at its highest score there. Leads are judged
+    A conversion is written once, by the first batch that holds it and at its highest score there. Leads are checked
     one by one, so an unknown tier is a dead letter like any other invalid row and does not stop the stream.
     """
     out.pin_settings(settings)
@@ -31,12 +31,11 @@ def keep_conversion_feed(
     feed = out.child("conversions")
 
     def emit(rows: DataFrame, batch: int) -> None:
-        candidates, folder = accepted(rows).withColumnRenamed("last_visit_unixts", "second"), f"batch-{batch}"
-        if feed.holds(folder) or not (span := time_span(candidates)):
-            return
-        best = candidates.groupBy(VISITOR, "second").agg(F.max("propensity_score").alias("propensity_score"))
-        new = emitted.admit(best, batch, span).withColumnRenamed("second", "last_visit_unixts")
-        write_upload_csv(to_conversions(new, settings), feed, folder)
+        candidates = accepted(rows).groupBy(VISITOR, F.col("last_visit_unixts").alias("second"))
+        best, span = with_time_span(candidates.agg(F.max("propensity_score").alias("propensity_score")))
+        if span and not feed.holds(f"batch-{batch}"):
+            new = emitted.admit(best, batch, span).withColumnRenamed("second", "last_visit_unixts")
+            write_upload_csv(to_conversions(new, settings), feed, f"batch-{batch}")
 
     def handle(rows: DataFrame, batch: int) -> None:
         concurrently(out.spark, lambda: emit(rows, batch), lambda: rejected.append(dead_letters(rows), batch))

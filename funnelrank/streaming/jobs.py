@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelrank.config import DEFAULT_SCHEDULE, FULL_MODEL, LOOKBACK_DAYS, ExportSettings, RunSchedule, ScoreModel
+from funnelrank.config import (
+    DEFAULT_SCHEDULE,
+    FULL_MODEL,
+    LOOKBACK_DAYS,
+    ExportSettings,
+    RunSchedule,
+    ScoreModel,
+    StreamPace,
+)
 from funnelrank.operators.audiences import summarize_runs
 from funnelrank.sources.outputs import OutputFolder
 from funnelrank.streaming.events import SESSION_TIMEOUT_MINUTES, keep_click_matches, keep_hourly_funnel, keep_sessions
@@ -18,23 +26,27 @@ def daily_score_refresh(
     output: str,
     schedule: RunSchedule = DEFAULT_SCHEDULE,
     model: ScoreModel = FULL_MODEL,
-    every: str | None = None,
+    pace: StreamPace = StreamPace(),
 ) -> DataFrame:
     """Rescore the daily runs that newly arrived sessions touch, and sum up every stored run by tier."""
-    sessions = read_stream(spark, data_dir, "web_sessions")
-    return summarize_runs(keep_score_history(sessions, OutputFolder(spark, output), schedule, model, every))
+    sessions = read_stream(spark, data_dir, "web_sessions", pace.max_files)
+    return summarize_runs(keep_score_history(sessions, OutputFolder(spark, output), schedule, model, pace.every))
 
 
 def stream_visitor_scores(
-    spark: SparkSession, data_dir: str, *, output: str, model: ScoreModel = FULL_MODEL, every: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str, model: ScoreModel = FULL_MODEL, pace: StreamPace = StreamPace()
 ) -> DataFrame:
     """Keep each visitor's raw score and buyer flag up to date as sessions arrive."""
-    return keep_visitor_scores(read_stream(spark, data_dir, "web_sessions"), OutputFolder(spark, output), model, every)
+    sessions = read_stream(spark, data_dir, "web_sessions", pace.max_files)
+    return keep_visitor_scores(sessions, OutputFolder(spark, output), model, pace.every)
 
 
-def stream_hourly_funnel(spark: SparkSession, data_dir: str, *, output: str, every: str | None = None) -> DataFrame:
+def stream_hourly_funnel(
+    spark: SparkSession, data_dir: str, *, output: str, pace: StreamPace = StreamPace()
+) -> DataFrame:
     """Count funnel actions and revenue per account and hour as events arrive."""
-    return keep_hourly_funnel(read_stream(spark, data_dir, "tag_events"), OutputFolder(spark, output), every)
+    events = read_stream(spark, data_dir, "tag_events", pace.max_files)
+    return keep_hourly_funnel(events, OutputFolder(spark, output), pace.every)
 
 
 def stream_sessionize_events(
@@ -43,19 +55,25 @@ def stream_sessionize_events(
     *,
     output: str,
     timeout_minutes: int = SESSION_TIMEOUT_MINUTES,
-    every: str | None = None,
+    pace: StreamPace = StreamPace(),
 ) -> DataFrame:
     """Cut arriving events into visits by inactivity, without waiting for the daily export."""
-    events = read_stream(spark, data_dir, "tag_events")
-    return keep_sessions(events, OutputFolder(spark, output), timeout_minutes, every)
+    events = read_stream(spark, data_dir, "tag_events", pace.max_files)
+    return keep_sessions(events, OutputFolder(spark, output), timeout_minutes, pace.every)
 
 
 def stream_click_conversions(
-    spark: SparkSession, data_dir: str, *, output: str, lookback_days: int = LOOKBACK_DAYS, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str,
+    lookback_days: int = LOOKBACK_DAYS,
+    pace: StreamPace = StreamPace(),
 ) -> DataFrame:
     """Match arriving conversions to the ad clicks behind them, to learn early who has bought."""
-    events, native = (read_stream(spark, data_dir, name) for name in ("tag_events", "native_conversions"))
-    return keep_click_matches(events, native, OutputFolder(spark, output), lookback_days, every)
+    events = read_stream(spark, data_dir, "tag_events", pace.max_files)
+    native = read_stream(spark, data_dir, "native_conversions", pace.max_files)
+    return keep_click_matches(events, native, OutputFolder(spark, output), lookback_days, pace.every)
 
 
 def stream_conversion_feed(
@@ -64,8 +82,8 @@ def stream_conversion_feed(
     *,
     output: str,
     settings: ExportSettings = ExportSettings(),
-    every: str | None = None,
+    pace: StreamPace = StreamPace(),
 ) -> DataFrame:
     """Turn arriving scored leads into upload files, writing each conversion exactly once."""
-    leads = read_stream(spark, data_dir, "scored_leads")
-    return keep_conversion_feed(leads, OutputFolder(spark, output), settings, every)
+    leads = read_stream(spark, data_dir, "scored_leads", pace.max_files)
+    return keep_conversion_feed(leads, OutputFolder(spark, output), settings, pace.every)

@@ -2,23 +2,25 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from funnelrank.session import no_rows
+from funnelrank.operators.joins import join_matching_nulls
+from funnelrank.session import materialize_and_measure, no_rows
 from funnelrank.sources import files
 from funnelrank.sources.incremental import BatchLog
 from funnelrank.sources.outputs import OutputFolder
 from funnelrank.sources.schemas import TABLES, check_schema
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Follow the Parquet files that arrive anywhere below ``<data_dir>/<name>.parquet/``, in the declared schema."""
     inbox = f"{data_dir}/{name}.parquet"
     if files.list_names(spark, inbox):
         check_schema(spark.read.parquet(inbox, recursiveFileLookup=True).schema, TABLES[name], inbox)
-    return spark.readStream.schema(TABLES[name]).parquet(inbox, recursiveFileLookup=True)
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {}
+    return spark.readStream.schema(TABLES[name]).options(**limit).parquet(inbox, recursiveFileLookup=True)
 
 
 def run_batches(
@@ -36,10 +38,10 @@ def run_batches(
     writer.trigger(**trigger).start().awaitTermination()
 
 
-def time_span(rows: DataFrame) -> tuple[int, int] | None:
-    """The first and last epoch ``second`` of ``rows``; None if there are none."""
-    first, last = rows.agg(F.min("second"), F.max("second")).first()
-    return None if first is None else (first, last)
+def with_time_span(rows: DataFrame) -> tuple[DataFrame, tuple[int, int] | None]:
+    """``rows``, computed once, and their first and last epoch ``second``; None if there are no rows."""
+    stored, span = materialize_and_measure(rows, first=F.min("second"), last=F.max("second"))
+    return stored, None if span["first"] is None else (span["first"], span["last"])
 
 
 class SeenRows:
@@ -58,9 +60,4 @@ class SeenRows:
 
     def admit(self, rows: DataFrame, batch: int, span: tuple[int, int]) -> DataFrame:
         """Store and return those of ``rows``, which have distinct keys, that no earlier batch held."""
-        known = self.earlier(batch, *span).select(self._identity())
-        new = rows.select("*", self._identity()).join(known, "_identity", "left_anti")
-        return self._log.append(new, batch)
-
-    def _identity(self) -> Column:
-        return F.struct(*self._key).alias("_identity")
+        return self._log.append(join_matching_nulls(rows, self.earlier(batch, *span), self._key, "left_anti"), batch)

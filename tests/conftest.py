@@ -53,7 +53,7 @@ def sample_data() -> str:
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    """The sample shops with enough buyers to judge a learned model by."""
+    """The sample shops with enough buyers to measure a learned model by."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

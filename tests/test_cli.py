@@ -3,6 +3,7 @@
 import json
 import math
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -67,7 +68,18 @@ def test_unknown_names_and_unfit_values_are_refused(given):
         cli.job_settings(JOBS["top_scored_leads"], given)
 
 
-def test_the_help_lists_every_job(capsys):
+def help_text(capsys, *arguments):
     with pytest.raises(SystemExit):
-        cli.main(["--help"])
-    assert set(JOBS) <= set(capsys.readouterr().out.split())
+        cli.main([*arguments, "--help"])
+    return capsys.readouterr().out
+
+
+def test_the_help_lists_every_job_and_each_jobs_settings(capsys):
+    assert set(JOBS) <= set(help_text(capsys).split())
+    settings = {"window.end=2017-04-30", "scenario.capture_permille=3,10,50", "model.caps.add_to_cart=10"}
+    assert settings <= set(help_text(capsys, "uplift_projection").split())
+
+
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [job for job in JOBS if f"`{job}`" not in readme] == []

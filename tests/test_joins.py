@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelrank.operators.components import connected_components
-from funnelrank.operators.joins import aggregate_as_of, join_lookup
+from funnelrank.operators.joins import aggregate_as_of, join_lookup, join_matching_nulls
 from tests.comparing import assert_same_rows, plan_of
 
 
@@ -37,6 +37,13 @@ def test_salting_spreads_the_hot_key(facts, lookup):
     assert max(tasks.values()) < 4000 / 4
 
 
+def test_null_keys_match_only_in_the_same_column(spark):
+    left = spark.createDataFrame([("x", None, 1), (None, None, 2)], "a string, b string, left long")
+    right = spark.createDataFrame([(None, "x", 3), (None, None, 4)], "a string, b string, right long")
+    joined = join_matching_nulls(left, right, ["a", "b"], "full")
+    assert_same_rows(joined.collect(), [("x", None, 1, None), (None, "x", None, 3), (None, None, 2, 4)])
+
+
 @pytest.mark.parametrize("block_width", [1, 7, 1000])
 def test_as_of_aggregates_equal_scanning_all_facts(spark, block_width):
     draw = random.Random(5)

@@ -18,7 +18,7 @@ from funnelrank.plans.learning.weights import vertical_weight_fit, weight_retuni
 from funnelrank.plans.reporting.bidding import incremental_revenue_attribution
 from tests.awkward import awkward_tables
 from tests.builders import frame, hit, purchase, session, upload, write_tables
-from tests.comparing import query, read_report
+from tests.comparing import assert_same_rows, query, read_report
 
 APRIL, MAY = date(2017, 4, 1), date(2017, 5, 1)
 DEFAULT_WEIGHTS = list(FULL_MODEL.weights.values())
@@ -81,6 +81,28 @@ def test_trees_rank_held_out_buyers_as_well_as_the_hand_score(spark, large_data,
         assert auc(scores, bought) >= by_hand - 0.05
 
 
+@pytest.mark.parametrize("job", [logistic_propensity, boosted_tree_propensity])
+def test_a_model_learns_what_the_hand_score_misses_and_never_looks_at_the_test_month(spark, tmp_path, job):
+    draw = random.Random(8)
+    odd = awkward_tables()["web_sessions"]
+
+    def month(first_day):
+        """Visitors who buy if they linger, whatever they put in the cart."""
+        for number in range(300):
+            seconds = draw.randrange(1200)
+            yield session(f"v{number}", 1, [hit("3")] * draw.randrange(6), first_day, timeonsite=seconds)
+            if seconds > 900:
+                yield session(f"v{number}", 2, day=first_day + timedelta(24), transactions=1)
+
+    april, may = list(month(APRIL)), list(month(MAY))
+    rows = job(spark, write_tables(tmp_path / "both", web_sessions=odd + april + may)).collect()
+    held_out = [row for row in month_of(rows, MAY) if row.fullvisitorid.startswith("v")]
+    assert auc(np.array([row[2] for row in held_out]), np.array([row.bought for row in held_out])) > 0.9
+
+    without_may = job(spark, write_tables(tmp_path / "april", web_sessions=odd + april)).collect()
+    assert_same_rows(month_of(without_may, APRIL), month_of(rows, APRIL))
+
+
 @pytest.mark.parametrize("job", [logistic_propensity, boosted_tree_propensity])
 def test_a_model_without_training_buyers_is_constant_whatever_happens_later(spark, tmp_path, job):
     sessions = [session("a"), session("b", 1, [hit("3")], MAY), session("c", day=MAY)]

@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from funnelrank.config import DateRange, RunSchedule, SettingsError
-from funnelrank.operators.events import event_features, nest_sessions, session_outlines
+from funnelrank.operators.event_sessions import event_features, nest_sessions, session_outlines
 from funnelrank.operators.features import visitor_features
 from funnelrank.plain_sql import load_statement
 from funnelrank.plans.activation.identities import crm_score_sync

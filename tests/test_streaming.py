@@ -1,13 +1,15 @@
 """Streams give the batch result, however their input is cut and wherever they stop."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from funnelrank.config import FULL_MODEL, DateRange, RunSchedule
+from funnelrank.config import FULL_MODEL, DateRange, RunSchedule, StreamPace
 from funnelrank.functions.score import raw_score
 from funnelrank.operators.events import distinct_events, hourly_funnel
 from funnelrank.operators.features import visitor_features
@@ -137,6 +139,21 @@ def test_a_run_that_joins_the_schedule_is_scored_from_rows_that_came_earlier(spa
     assert run_days(last_run=3) == [3]
 
 
+def test_a_running_stream_takes_its_files_one_batch_at_a_time(spark, tmp_path, out):
+    data = deliver(tmp_path / "inbox", tag_events=[event("a")])
+    deliver(tmp_path / "inbox", tag_events=[event("a"), event("b")])
+    pace = StreamPace(every="100 milliseconds", max_files=1)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_hourly_funnel, spark, data, output=out.root, pace=pace)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        for stream in spark.streams.active:
+            stream.processAllAvailable()
+            stream.stop()
+    assert [row.event_count for row in running.result().collect()] == [2]
+    assert out.holds("hourly_funnel/batch-1")
+
+
 def test_a_stream_checks_its_schema_before_it_starts(spark, tmp_path, out):
     spark.range(1).write.parquet(str(tmp_path / "tag_events.parquet"))
     with pytest.raises(SchemaError, match="event_name is missing"):
