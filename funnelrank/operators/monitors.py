@@ -1,10 +1,12 @@
 """Rules that flag a drifting audience or a failing upload. Each returns rows; sending alerts is up to the caller."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelrank.config import FULL_MODEL, TIER_1, TIER_3, DateRange, ScoreModel
-from funnelrank.functions.numbers import percent
+from funnelrank.functions.numbers import percent, sums
 from funnelrank.functions.score import raw_score
 from funnelrank.functions.tiers import tier_size
 from funnelrank.functions.times import MICROS_PER_HOUR, epoch_micros, within
@@ -91,10 +93,10 @@ def browser_tier_shrinkage(
     )
 
 
-def upload_failures(uploads: DataFrame, max_pct: float = MAX_FAILED_ROWS) -> DataFrame:
+def upload_failures(uploads: DataFrame, max_pct: float = MAX_FAILED_ROWS, by: Sequence[str] = ()) -> DataFrame:
     """Flag the live uploads in which too many rows failed."""
     status, live = F.col("status"), uploads.where(is_live_run())
-    counts = live.groupBy("upload_id").agg(
+    counts = live.groupBy(*by, "upload_id").agg(
         F.count("*").alias("sent_rows"),
         F.count_if(status == UPLOADED).alias("uploaded"),
         F.count_if(status == FAILED).alias("failed"),
@@ -123,3 +125,17 @@ def upload_latency(uploads: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     everyone = accounts.select("account_id").union(uploads.select("account_id")).distinct()
     return everyone.join(health, "account_id", "left").fillna(0, ["delivered", "within_24h"])
+
+
+def health_summary(coverage: DataFrame, gates: DataFrame, uploads: DataFrame) -> DataFrame:
+    """One line per account of ``coverage``: gaps in its export, its holdout gate, and how its uploads fared."""
+    gaps = coverage.groupBy("account_id").agg(F.count_if("missing").alias("missing_days"), *sums("late_rows"))
+    checked = upload_failures(uploads, by=["account_id"]).groupBy("account_id")
+    alerts = checked.agg(F.count("*").alias("live_uploads"), F.count_if("alert").alias("failing_uploads"))
+    successes = uploads.where(is_delivery()).groupBy("account_id").agg(F.max("sent_at").alias("last_success_at"))
+    return (
+        gaps.join(gates.select("account_id", "lift", "pause"), "account_id", "left")
+        .join(alerts, "account_id", "left")
+        .join(successes, "account_id", "left")
+        .fillna(0, ["live_uploads", "failing_uploads"])
+    )

@@ -1,12 +1,16 @@
 """Monitors of what was sent to the ad platform."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from funnelrank.config import LOOKBACK_DAYS
+from funnelrank.config import DEFAULT_SPLIT, DEFAULT_WINDOW, LOOKBACK_DAYS, DateRange, HoldoutSplit
+from funnelrank.functions.times import within
 from funnelrank.operators.attribution import double_counted
 from funnelrank.operators.ledger import delivered_conversions
-from funnelrank.operators.monitors import MAX_FAILED_ROWS, upload_failures, upload_latency
-from funnelrank.sources.tables import read_table
+from funnelrank.operators.monitors import MAX_FAILED_ROWS, health_summary, upload_failures, upload_latency
+from funnelrank.operators.quality import shard_coverage
+from funnelrank.operators.validation import holdout_deciles, lift_gate
+from funnelrank.sources.tables import read_table, scan_sessions
 
 
 def delivery_failure_alerts(spark: SparkSession, data_dir: str, *, max_pct: float = MAX_FAILED_ROWS) -> DataFrame:
@@ -23,3 +27,14 @@ def attribution_leakage(spark: SparkSession, data_dir: str, *, lookback_days: in
     """Find the uploaded leads who went on to buy natively within the lookback, and so were counted twice."""
     delivered = delivered_conversions(read_table(spark, data_dir, "upload_log"))
     return double_counted(delivered, read_table(spark, data_dir, "native_conversions"), lookback_days)
+
+
+def account_health(
+    spark: SparkSession, data_dir: str, *, window: DateRange = DEFAULT_WINDOW, split: HoldoutSplit = DEFAULT_SPLIT
+) -> DataFrame:
+    """Sum up each account's window for whoever is on call: missing shards, holdout lift and failing uploads."""
+    sessions = scan_sessions(spark, data_dir)
+    uploads = read_table(spark, data_dir, "upload_log").where(within(window, F.to_date("sent_at")))
+    coverage = shard_coverage(sessions, read_table(spark, data_dir, "ad_accounts"), window)
+    gates = lift_gate(holdout_deciles(sessions, split, by=["account_id"]), ["account_id"])
+    return health_summary(coverage, gates, uploads)
