@@ -1,7 +1,7 @@
 """Scored visitors handed over as JSON.
 
-Spark's JSON reader coerces values, so that an id sent as a number would pass with its leading zeros lost. Files
-are therefore parsed into variants, and each declared field is taken only if it has the right JSON type.
+Spark's JSON reader coerces values, so that an id sent as a number would pass with its leading zeros lost. Each
+element is therefore parsed into a variant, and each declared field is taken only if it has the right JSON type.
 """
 
 import uuid
@@ -18,6 +18,9 @@ from funnelrank.sources.tables import read_table
 # The variant types that may fill each declared type. Integer literals beyond 64 bits parse as decimals.
 _ACCEPTED = {STRING: ("STRING",), LONG: ("BIGINT",), DOUBLE: ("BIGINT", "DECIMAL", "DOUBLE")}
 
+_PAIR = "array<array<variant>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def scan_lead_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-over files: those in ``<data_dir>/lead_files/`` if that folder exists, else the table of them."""
@@ -43,7 +46,7 @@ def read_lead_lines(spark: SparkSession, path: str, schema: StructType = LEAD) -
 
 def parse_lead_files(lead_files: DataFrame) -> DataFrame:
     """Parse each file once, into its ``elements`` or else the ``problem`` that makes it unreadable."""
-    # With this setting the last of a repeated field counts. Spark reads it while it builds the plan.
+    # With this setting the last of a repeated field counts. It must hold from planning to the last task.
     with session_setting(lead_files.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
         return materialize(_parsed(lead_files))
 
@@ -53,18 +56,18 @@ def _parsed(lead_files: DataFrame) -> DataFrame:
     # item of a pair whose second item is a marker that no file can foresee.
     marker = uuid.uuid4().hex
     content, pair = F.col("content"), F.col("pair")
+    outset = F.when(content.isNull(), "missing").when(~content.rlike(r"\S"), "blank")
     paired = lead_files.select(
         "file_name",
-        F.when(content.isNull(), "missing").when(~content.rlike(r"\S"), "blank").alias("no_content"),
-        F.try_parse_json(F.concat(F.lit("["), content, F.lit(f',"{marker}"]'))).alias("pair"),
+        outset.when(~content.rlike(r"\A\s*\["), "not_an_array").alias("problem"),
+        F.from_json(F.concat(F.lit("["), content, F.lit(f',["{marker}"]]')), _PAIR, _STRICT_JSON).alias("pair"),
     )
-    well_formed = F.try_variant_get(pair, "$[1]", "string").eqNullSafe(marker)
-    unpacked = paired.select(
+    well_formed = F.get(F.get(pair, 1), 0).try_cast("string").eqNullSafe(marker)
+    return paired.select(
         "file_name",
-        F.coalesce("no_content", F.when(~well_formed, "malformed_json")).alias("problem"),
-        F.when(well_formed, F.try_variant_get(pair, "$[0]", "array<variant>")).alias("elements"),
+        F.coalesce("problem", F.when(~well_formed, "malformed_json")).alias("problem"),
+        F.when(well_formed, F.get(pair, 0)).alias("elements"),
     )
-    return unpacked.withColumn("problem", F.coalesce("problem", F.when(F.col("elements").isNull(), "not_an_array")))
 
 
 def unreadable_files(parsed: DataFrame) -> DataFrame:

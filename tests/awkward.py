@@ -12,6 +12,8 @@ from funnelrank.config import SIGNALS, TIER_1, TIERS
 from tests.builders import epoch, hit, purchase, upload
 
 CRAWLER = "crawler"
+
+# The last two sort one way by code point and the other way in UTF-16.
 ODD_IDS = [None, "", " ", "a,b", 'say "hi"', "line\nfeed", "cr\rlf\r\n", "back\\slash", "é", "￮", "😀"]
 VISITORS = ODD_IDS + [f"{number:04d}" for number in range(110)]
 ACCOUNTS = [1, 1, 1, 2, 2, 3, 4, 5, 9]
@@ -209,7 +211,7 @@ class _Draw(random.Random):
             status=self.one("uploaded", "uploaded", "failed", None, "Uploaded"),
             attempts=self.randrange(1, 5),
         )
-        return self.mostly(row, row | {"conversion_name": "Other, \"name\""})
+        return self.mostly(row, row | {"conversion_name": 'Other, "name"'})
 
     def cost(self, number: int) -> dict:
         campaign, day = self.randrange(6), self.choice(DAYS)
