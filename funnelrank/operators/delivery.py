@@ -37,6 +37,7 @@ RECEIPTS = struct(
     batch_id=LONG,
     request=LONG,
     conversions=ArrayType(struct(**dict.fromkeys(CONVERSION_COLUMNS, STRING))),
+    digest=LONG,
     row_count=LONG,
     status=STRING,
     attempts=LONG,
@@ -66,12 +67,16 @@ def pack_requests(conversions: DataFrame, policy: DeliveryPolicy) -> DataFrame:
     first, *others = CONVERSION_COLUMNS
     numbered = with_positions(tell_copies_apart(conversions), first, [*others, "copy"], ["batch_id"])
     requests = numbered.groupBy("batch_id", int_div(F.col("position"), policy.request_rows).alias("request"))
-    return requests.agg(F.sort_array(F.collect_list(F.struct(*CONVERSION_COLUMNS))).alias("conversions"))
+    packed = requests.agg(F.sort_array(F.collect_list(F.struct(*CONVERSION_COLUMNS))).alias("conversions"))
+    return packed.withColumn("digest", F.xxhash64("conversions"))
 
 
 def pending_waves(requests: DataFrame, receipts: DataFrame, policy: DeliveryPolicy) -> list[DataFrame]:
-    """The requests without a receipt of success, in waves. Storing receipts after each limits what a stop repeats."""
-    unsent = requests.join(receipts.where(F.col("status") == UPLOADED), REQUEST_KEY, "left_anti")
+    """The requests without a receipt of success, in waves. Storing receipts after each limits what a stop repeats.
+
+    A receipt covers only the very rows it was given for, so rows that join a batch later are not overlooked.
+    """
+    unsent = requests.join(receipts.where(F.col("status") == UPLOADED), [*REQUEST_KEY, "digest"], "left_anti")
     pending, measured = materialize_and_measure(unsent, requests=F.count("*"))
     waves = math.ceil(measured["requests"] / policy.requests_per_wave)
     return [pending.where(F.pmod(F.xxhash64(*REQUEST_KEY), waves) == wave) for wave in range(waves)]
@@ -131,9 +136,9 @@ def screen_batches(classified: DataFrame) -> DataFrame:
 
 
 def account_for_batches(screened: DataFrame, receipts: DataFrame) -> DataFrame:
-    """What became of every row of every batch. Of a request's receipts a success counts, else the latest."""
+    """What became of every row of every batch. Of a request's receipts the latest counts."""
     succeeded = F.col("status") == UPLOADED
-    outcome = F.struct(succeeded.alias("succeeded"), "sent_at", "row_count", "attempts", "backoff_ms")
+    outcome = F.struct("sent_at", succeeded.alias("succeeded"), "row_count", "attempts", "backoff_ms")
     requests = receipts.groupBy(REQUEST_KEY).agg(F.max(outcome).alias("outcome")).select("batch_id", "outcome.*")
     sent = requests.groupBy("batch_id").agg(
         total(F.when(F.col("succeeded"), F.col("row_count"))).alias("uploaded"),
@@ -156,7 +161,7 @@ def account_for_batches(screened: DataFrame, receipts: DataFrame) -> DataFrame:
 def receipts_as_upload_log(receipts: DataFrame, leads: DataFrame) -> DataFrame:
     """Receipts as rows of the upload log, which the ledger, the replay and the upload monitors read."""
     accounts = leads.groupBy("batch_id").agg(F.min("account_id").alias("account_id"))
-    requests = join_lookup(receipts, accounts, ["batch_id"], "inner", spread_by=["request"])
+    requests = join_lookup(receipts, accounts, ["batch_id"], spread_by=["request"])
     logged = {
         "upload_id": F.col("batch_id"),
         "run_mode": F.lit(UPLOAD),

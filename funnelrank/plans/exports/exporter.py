@@ -1,4 +1,4 @@
-"""Exporting leads that were scored elsewhere: a dry run from JSON files, or an upload from the scored table."""
+"""The exporter: checking scored leads, rehearsing their upload, and delivering them."""
 
 import time
 from collections.abc import Callable
@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelrank.config import DeliveryPolicy, ExportSettings, require
+from funnelrank.config import EXPORT_MODEL, DateRange, DeliveryPolicy, ExportSettings, require
 from funnelrank.functions.tiers import is_known_tier
 from funnelrank.operators.conversions import (
     UNKNOWN_TIER,
@@ -28,7 +28,7 @@ from funnelrank.operators.delivery import (
 )
 from funnelrank.operators.joins import join_lookup
 from funnelrank.operators.ledger import DRY_RUN, UPLOAD
-from funnelrank.plans.exports.feeds import DEAD_LETTERS, export_leads
+from funnelrank.plans.exports.feeds import DEAD_LETTERS, daily_conversion_export, export_leads, window_audience
 from funnelrank.session import concurrently, materialize
 from funnelrank.sources.incremental import BatchLog
 from funnelrank.sources.lead_files import (
@@ -52,6 +52,7 @@ def export_conversions(
     *,
     mode: str = DRY_RUN,
     sender: Sender | None = None,
+    window: DateRange | None = None,
     table: str | None = None,
     settings: ExportSettings = ExportSettings(),
     policy: DeliveryPolicy = DeliveryPolicy(),
@@ -59,13 +60,24 @@ def export_conversions(
 ) -> DataFrame:
     """Run the exporter. It sends nothing unless ``mode`` is ``upload`` and a ``sender`` is given.
 
-    An upload takes its leads from the catalog ``table`` if one is named, and otherwise from ``scored_leads``.
+    Given a ``window``, the leads are scored from its sessions and form one batch, numbered by its last day.
+    Otherwise a dry run reads the lead files, and an upload the catalog ``table`` or else ``scored_leads``.
     """
     require(mode in (DRY_RUN, UPLOAD), f"mode must be {DRY_RUN!r} or {UPLOAD!r}")
+    require(table is None or (mode == UPLOAD and window is None), "a table is read only by an upload without a window")
     if mode == DRY_RUN:
+        if window:
+            return daily_conversion_export(spark, data_dir, window=window, settings=settings, output=output)
         return conversion_csv_dry_run(spark, data_dir, settings=settings, output=output)
-    require(sender is not None, "an upload needs a sender")
-    leads = read_catalog_table(spark, table, SCORED_LEADS) if table else read_table(spark, data_dir, "scored_leads")
+
+    require(sender is not None and output is not None, "an upload needs a sender, and an output for its receipts")
+    if window:
+        audience = window_audience(spark, data_dir, window, EXPORT_MODEL, settings)
+        leads = materialize(audience.withColumn("batch_id", F.lit(f"{window.end:%Y%m%d}").cast("long")))
+    elif table:
+        leads = read_catalog_table(spark, table, SCORED_LEADS)
+    else:
+        leads = read_table(spark, data_dir, "scored_leads")
     return upload_batches(leads, sender, OutputFolder(spark, output), settings, policy)
 
 
@@ -100,8 +112,7 @@ def upload_batches(
     """Deliver the valid leads of every batch through ``sender``, and account for each batch from the receipts.
 
     A batch with an unknown tier is aborted, and one that the platform keeps refusing fails; neither stops another.
-    Run again with the same ``out``, only the requests without a receipt of success are sent. A batch must not
-    change once it has been handed over.
+    Run again with the same ``out``, only the requests without a receipt of success are sent.
     """
     out.pin_settings(settings, policy.request_rows)
     classified = classify_leads(leads, settings.minimum_tier)

@@ -67,7 +67,7 @@ def export_leads(leads: DataFrame, settings: ExportSettings, out: OutputFolder)
     return read_upload_csv(out, CONVERSIONS)
 
 
-def upload_audience(
+def window_audience(
     spark: SparkSession, data_dir: str, window: DateRange, model: ScoreModel, settings: ExportSettings
 ) -> DataFrame:
     """The leads of a window that reach the minimum tier of ``settings``."""
@@ -89,7 +89,7 @@ def daily_conversion_export(
     The files, dead letters and counts go to a folder named for the window's last day, which a rerun replaces.
     """
     out = OutputFolder(spark, output).child(str(window.end))
-    return export_leads(upload_audience(spark, data_dir, window, model, settings), settings, out)
+    return export_leads(window_audience(spark, data_dir, window, model, settings), settings, out)
 
 
 def account_conversion_feeds(
@@ -139,7 +139,7 @@ def production_conversion_feed(
     events, native, uploads = (
         read_table(spark, data_dir, name) for name in ("tag_events", "native_conversions", "upload_log")
     )
-    audience = upload_audience(spark, data_dir, window, model, settings)
+    audience = window_audience(spark, data_dir, window, model, settings)
     purchases = native.where(within(window, F.to_date("conversion_time")))
     decided = materialize(
         decide_outcomes(audience, ad_clicks(events), purchases, uploads, run_at, settings, lookback_days)

@@ -48,7 +48,7 @@ class SeenRows:
     """The distinct rows of a stream so far, by ``key``, however far apart their repeats arrive.
 
     Rows carry the epoch ``second`` at which they happened. A repeat has the same one, so a batch is compared only
-    with the stored rows of its own time span, and Parquet statistics skip the rest.
+    with the stored rows of its own time span, and as rows are stored in time order, Parquet skips the rest.
     """
 
     def __init__(self, out: OutputFolder, name: str, schema: StructType, key: Sequence[str]):
@@ -60,4 +60,5 @@ class SeenRows:
 
     def admit(self, rows: DataFrame, batch: int, span: tuple[int, int]) -> DataFrame:
         """Store and return those of ``rows``, which have distinct keys, that no earlier batch held."""
-        return self._log.append(join_matching_nulls(rows, self.earlier(batch, *span), self._key, "left_anti"), batch)
+        new = join_matching_nulls(rows, self.earlier(batch, *span), self._key, "left_anti")
+        return self._log.append(new.sortWithinPartitions("second"), batch)

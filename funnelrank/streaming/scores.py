@@ -89,7 +89,9 @@ def keep_score_history(
         history.replace(rescored.where(F.col("as_of").isin(stale)).hint("rebalance", "as_of"), stale)
 
     def handle(rows: DataFrame, batch: int) -> None:
-        rescore(schedule.runs.days(), touching=activity.append(partial_activity(rows, daily), batch))
+        # Stored in date order, so that Parquet statistics skip the days outside a later batch's windows.
+        arrived = activity.append(partial_activity(rows, daily).sortWithinPartitions(daily), batch)
+        rescore(schedule.runs.days(), touching=arrived)
 
     unscored = sorted(set(schedule.runs.days()) - history.days())
     if unscored:

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from funnelrank.config import TIER_2, DeliveryPolicy, ExportSettings, SettingsError
+from funnelrank.config import DEFAULT_WINDOW, TIER_2, DeliveryPolicy, ExportSettings, SettingsError
 from funnelrank.plans.exports.exporter import export_conversions, log_upload_receipts, upload_batches
 from funnelrank.plans.exports.ledger import failed_upload_replay
 from tests.builders import frame, lead, write_tables
@@ -86,6 +86,22 @@ def test_a_restart_sends_only_what_failed_and_the_log_shows_both_runs(spark, tmp
         run("third", {}, settings=ExportSettings(multiplier=2))
 
 
+def test_a_row_that_joins_a_delivered_batch_is_sent(spark, tmp_path, out):
+    for log, visitors in (("first", "ac"), ("second", "abc")):
+        frame(spark, "scored_leads", [lead(visitor) for visitor in visitors]).createOrReplaceTempView("handed_over")
+        settings = {"sender": receiver(tmp_path / log, {}), "policy": DeliveryPolicy(request_rows=1)}
+        summary = export_conversions(spark, "", mode="upload", table="handed_over", output=out.root, **settings)
+    assert sorted(recorded(tmp_path / "second")) == [[1, ["LEAD_SCORE_b"]], [1, ["LEAD_SCORE_c"]]]
+    assert summary.first().uploaded == 3
+
+
+def test_an_upload_from_sessions_sends_what_its_dry_run_wrote(spark, awkward_data, tmp_path, out):
+    rehearsed = export_conversions(spark, awkward_data, window=DEFAULT_WINDOW).collect()
+    sender = receiver(tmp_path / "sent", {})
+    export_conversions(spark, awkward_data, window=DEFAULT_WINDOW, mode="upload", sender=sender, output=out.root)
+    assert recorded(tmp_path / "sent") == [[20170430, sorted(row.click_id for row in rehearsed)]]
+
+
 def test_nothing_is_sent_unless_an_upload_is_asked_for(spark, awkward_data, tmp_path):
     assert export_conversions(spark, awkward_data, sender=receiver(tmp_path / "sent", {})).count() > 0
     assert not (tmp_path / "sent").exists()
