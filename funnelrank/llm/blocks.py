@@ -24,6 +24,7 @@ def byte_class(members: Iterable[int]) -> bytes:
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NON_SPACE = byte_class(set(range(256)).difference(WHITE_SPACE))
+UTF8_CONTINUATION = byte_class(range(0x80, 0xC0))
 
 
 class Spans(NamedTuple):
@@ -93,6 +94,26 @@ class TextBlock:
         return mix(hashes)
 
 
+def window_hashes(hashes: np.ndarray, firsts: np.ndarray, widths: np.ndarray | int) -> np.ndarray:
+    """A hash of each run of ``widths`` consecutive words from ``firsts``, given the hashes of the words."""
+    combined = np.zeros(len(firsts), np.uint64)
+    for place in range(np.max(widths, initial=0)):
+        combined = np.where(place < widths, mix(combined + hashes.take(firsts + place, mode="clip")), combined)
+    return combined
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, size: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Recut rows that are sorted by ``key`` into batches of whole groups, whose ``size`` sums to about ``limit``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        firsts = np.flatnonzero(starts_run(rows[key].to_numpy()))
+        cuts = firsts[starts_run(offsets_of(rows[size].to_numpy())[firsts] // limit)].tolist()
+        yield from (rows[first:end] for first, end in zip(cuts, cuts[1:]))
+        held = [rows[first:] for first in cuts[-1:]]
+    yield from held
+
+
 def split_blocks(texts: pa.Array, *others: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple]:
     """Cut a batch into blocks of about ``block_bytes``, each followed by its part of the ``others``."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from funnelrank.config import require
 from funnelrank.functions.numbers import total
 from funnelrank.llm.arrays import list_array, merge_spans, offsets_of, owners_of
-from funnelrank.llm.blocks import TextBlock, byte_class, per_text
+from funnelrank.llm.blocks import UTF8_CONTINUATION, TextBlock, byte_class, per_text
 from funnelrank.llm.frames import KEY, add_fields, join_results, lower_ascii, row_key, settle, settle_and_measure
 
 WINDOW_WORDS = 10
@@ -29,7 +29,6 @@ AUTOMATON_PATTERN_BYTES = 4 * 2**20
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.
 _WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD_BYTES = byte_class([*(string.ascii_lowercase + string.digits).encode(), *range(0x80, 0x100)])
-_CONTINUATION_BYTES = byte_class(range(0x80, 0xC0))
 
 # Set between texts as a word of its own. No UTF-8 text holds this byte, so no pattern reaches across it.
 _FENCE = b"\xff "
@@ -125,7 +124,7 @@ def _scan_block(
         items[text].update(item_ids[number])
 
     first_word, end_word = merge_spans(end_word - word_counts[pattern], end_word)
-    text, continuations = text_of_word[first_word], np.flatnonzero(block.matches(_CONTINUATION_BYTES))
+    text, continuations = text_of_word[first_word], np.flatnonzero(block.matches(UTF8_CONTINUATION))
     origin, start, end = (
         position - np.searchsorted(continuations, position)
         for position in (block.offsets[text] + len(_FENCE), words.starts[first_word], words.ends[end_word - 1])

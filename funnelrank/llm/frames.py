@@ -3,7 +3,7 @@
 import pickle
 import string
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -26,14 +26,16 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def row_key() -> list[Column]:
+def row_key(id_columns: Sequence[str] = ("doc_id",)) -> list[Column]:
     """The ``KEY`` of a document, by which narrow results find their way back to it."""
-    return [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")]
+    return [F.xxhash64(*id_columns).alias("id_hash"), F.xxhash64("text").alias("text_hash")]
 
 
-def join_results(documents: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
+def join_results(
+    documents: DataFrame, results: DataFrame, how: str = "left", id_columns: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Join ``results``, one row per ``KEY``, to the documents, whose own columns are kept apart in ``document``."""
-    keyed = documents.select(F.struct("*").alias("document"), *row_key())
+    keyed = documents.select(F.struct("*").alias("document"), *row_key(id_columns))
     return join_lookup(keyed, results, KEY, how, spread_by=KEY)
 
 

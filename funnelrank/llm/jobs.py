@@ -5,15 +5,22 @@ The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as ``<na
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelrank.functions.numbers import floor_div
 from funnelrank.llm.blocks import text_bytes
+from funnelrank.llm.context_mixing import train_mixer
 from funnelrank.llm.decontamination import find_contamination
+from funnelrank.llm.frames import KEY
+from funnelrank.llm.minhash import MinHash, near_duplicate_groups
 from funnelrank.llm.packing import PackingSettings, pack_documents
+from funnelrank.llm.quality import assess_quality
+from funnelrank.llm.repeats import cut_repeats
 from funnelrank.llm.shuffle import shuffle_into_shards
+from funnelrank.llm.toxicity import score_toxicity, train_toxicity_model
 from funnelrank.llm.training_order import read_index, read_records, write_corpus
+from funnelrank.llm.unigram import unigram_scores
 from funnelrank.llm.urls import ALLOW, BLOCK, hosts_named, judge_urls, rule_table
 
 # Verdict, host and path of the rules that take precedence over the blocklist.
@@ -31,6 +38,47 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether ``doc_id`` falls into one of some folds, which any system can work out from its CRC-32. Null: no."""
+    return (F.crc32(text_bytes(F.col("doc_id").cast("string"))) % folds).eqNullSafe(fold)
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much lies in repeats of 400 bytes or more, and a digest of what remains."""
+    return cut_repeats(read_corpus_table(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def context_mixing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by context mixing and by a unigram baseline, both learned without a held-out tenth."""
+    documents, held_out = read_corpus_table(spark, data_dir), in_fold(0, 10)
+    training = documents.where(~held_out)
+    carry = ["doc_id", held_out.alias("held_out"), train_mixer(training).scores(spark).alias("mixed")]
+    return unigram_scores(documents, training, carry=carry).select("*", "mixed.*").drop("mixed", "bits")
+
+
+def deobfuscated_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a classifier that has not seen the labels of a held-out third."""
+    documents, held_out = read_corpus_table(spark, data_dir), in_fold(1, 3)
+    model = train_toxicity_model(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are chained by an 80% overlap of their word pairs, and keep the first of each."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir), MinHash(shingle_words=2)).drop(*KEY)
+
+
+def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and keep it if it passes the base rules and its language's perplexity band."""
+    return assess_quality(read_corpus_table(spark, data_dir)).drop(*KEY)
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, seed: int = 0) -> DataFrame:
     """Shuffle the documents into 16 shards of equal row counts, and list what the written shards hold.
 
@@ -70,16 +118,16 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None) -> DataFrame:
     """Pack the documents into windows of 256, 512 and 1024 tokens, and list every piece with a checksum of its ids."""
-    return list_pieces(pack_documents(read_corpus_table(spark, data_dir), tokenizer_file=tokenizer_file))
+    return list_pieces(pack_documents(read_corpus_table(spark, data_dir), tokenizer_file=tokenizer_file)).drop("ids")
 
 
 def list_pieces(sequences: DataFrame, id_bytes: int = PackingSettings.id_bytes) -> DataFrame:
-    """One row per piece of packed sequences, with the CRC-32 of its ids in place of the ids."""
+    """One row per piece of packed sequences, with its own ``ids`` and their CRC-32."""
     first_byte, size = ((F.col(name) * id_bytes).cast("int") for name in ("offset", "length"))
-    checksum = F.crc32(F.substring("ids", first_byte + 1, size)).alias("ids_crc32")
-    return sequences.select("*", F.inline("pieces")).select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "window", "step", "rank"
-    )
+    ids = F.substring("ids", first_byte + 1, size)
+    origin = ["doc_id", "start", "length", F.crc32(ids).alias("ids_crc32"), "doc_tokens"]
+    place = ["sequence_id", "offset", "window", "step", "rank"]
+    return sequences.select("*", F.inline("pieces")).select(*origin, *place, ids.alias("ids"))
 
 
 def training_order_index(
