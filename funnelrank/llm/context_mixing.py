@@ -1,19 +1,18 @@
 """A language model that predicts text bit by bit, by online logistic mixing of hashed contexts.
 
-* Every byte is a few yes-or-no decisions, its Huffman code, which are about half as many as its eight bits.
-* Each predictor looks at one context: the last few bytes, or the word so far. Spark counts, over all training texts,
-  how each decision went in each context, in a hash table of fixed size.
+* Bytes are spelled in four-bit digits, the most frequent in a single one, so a byte is about five binary decisions.
+* Each predictor looks at one context: the last few digits, or the word so far. Spark counts, over all training texts,
+  which digits followed each context, in a hash table of fixed size. That gives the odds of each of their bits.
 * A mixer adds up the predictors' log-odds with one of several sets of weights, chosen by a gate: how far into a word
-  the byte lies. An adaptive probability map then corrects the mixer wherever it has been over- or underconfident.
-* Mixer and map learn online as a text is read, from the decisions already scored, so the result is a true
-  probability. They start afresh for each text, which makes a score independent of how the corpus is partitioned.
+  the digit lies. An adaptive probability map then corrects the mixer wherever it has been over- or underconfident.
+* Mixer and map learn online as a text is read, from the bits already scored, so the result is a true probability.
+  They start afresh for each text, which makes a score independent of how the corpus is partitioned.
 """
 
-import heapq
 import math
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -23,113 +22,121 @@ from pyspark.sql import functions as F
 
 from funnelrank.config import require
 from funnelrank.functions.numbers import floor_div
-from funnelrank.llm.arrays import LOW_BYTES, PRIME_1, eight_bytes, offsets_of, owners_of, ranges, starts_run
+from funnelrank.llm.arrays import LOW_BYTES, PRIME_1, eight_bytes, ranges, starts_run
 from funnelrank.llm.blocks import WHITE_SPACE, TextBlock, byte_class, per_block, per_text, split_blocks, text_bytes
 from funnelrank.llm.frames import add_fields, share
 
+DIGIT_BITS, DIGITS = 4, 16
 GATES = 8
 PRIOR_COUNT = 0.4
 
 # Log-odds are stored in one byte each, in steps of this size.
 LOG_ODDS_STEP = 1 / 12
 
-# Weights are updated after each stretch of text. Stretches double from the first size to the last.
-FIRST_STRETCH_BYTES, LONGEST_STRETCH_BYTES = 32, 1024
+# Mixer and map are updated after each stretch of text. Stretches double from the first size to the last, in digits.
+FIRST_STRETCH, LONGEST_STRETCH = 32, 1024
 MIXER_RATE, MAP_RATE = 0.15, 0.05
 PRIOR_SQUARED_GRADIENT = 40.0
 
 # The probability map has a cell for every whole log-odds from minus this to plus this.
-MAP_RANGE = 6
-_MAP_CELLS = 2 * MAP_RANGE + 1
+MAP_RANGE = 12
 
 TABLE_SLICES = 64
 TASKS_PER_SUM = 1024
 
-_SCORE_BLOCK_BYTES, _READ_BLOCK_BYTES, _BLOCKS_PER_SORT = 2**18, 2**16, 64
+_MAP_CELLS = 2 * MAP_RANGE + 1
+_HISTORY = 8
+_BLOCK_BYTES = 2**17
 _COUNTS = "slice long, tasks long, counts binary"
 
 # Texts are in lower case, so a capital can stand for what precedes a text and for its end.
 _EDGE = b"E"
-_BETWEEN_WORDS = byte_class(WHITE_SPACE + _EDGE)
+_ALPHABET = sorted(set(range(256)).difference(string.ascii_uppercase.encode()).union(_EDGE))
+_NO_DIGIT = b"\xff"
 
 
-class ByteCode(NamedTuple):
-    """A prefix code: byte ``b`` is the ``lengths[b]`` ``bits`` from ``firsts[b]``, decided at these tree ``nodes``."""
+class DigitCode(NamedTuple):
+    """A prefix code: 13 bytes take one digit, 32 take two, and all others three.
 
-    firsts: np.ndarray
-    lengths: np.ndarray
-    nodes: np.ndarray
-    bits: np.ndarray
+    A digit is held in the low bits of a byte whose high bits say where in the code it stands. ``spellings`` has up to
+    three of these for each byte of text, and ``word_breaks`` is the class of those that complete white space.
+    """
+
+    spellings: np.ndarray
+    word_breaks: bytes
 
     @classmethod
-    def huffman(cls, counts: dict[int, int]) -> "ByteCode":
-        """The shortest code for bytes with these counts, in which bytes that were never seen have a word too."""
-        paths: list[list[tuple[int, int]]] = [[] for _ in range(256)]
-        heap = sorted((counts.get(byte, 0) + 1, [byte]) for byte in range(256))
-        for node in reversed(range(255)):
-            branches = heapq.heappop(heap), heapq.heappop(heap)
-            for bit, (_, members) in enumerate(branches):
-                for byte in members:
-                    paths[byte].insert(0, (node, bit))
-            heapq.heappush(heap, (branches[0][0] + branches[1][0], branches[0][1] + branches[1][1]))
-        lengths = np.array([len(path) for path in paths])
-        return cls(offsets_of(lengths)[:-1], lengths, *np.concatenate(paths).T.copy())
-
-    def spell(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For every decision of some bytes, the number of its byte and its index in ``nodes`` and ``bits``."""
-        lengths = self.lengths[symbols]
-        byte = owners_of(lengths)
-        return byte, (self.firsts[symbols] - offsets_of(lengths)[:-1])[byte] + np.arange(len(byte))
+    def of(cls, counts: dict[int, int]) -> "DigitCode":
+        """The code that is shortest for bytes with these counts."""
+        words = [[digit] for digit in range(13)]
+        words += [[13 + branch, DIGITS * (1 + branch) + digit] for branch, digit in np.ndindex(2, DIGITS)]
+        words += [[15, 3 * DIGITS + branch, DIGITS * (4 + branch) + digit] for branch, digit in np.ndindex(12, DIGITS)]
+        spelled = dict(zip(sorted(_ALPHABET, key=lambda byte: -counts.get(byte, 0)), words))
+        padded = b"".join(bytes(spelled.get(byte, [])).ljust(4, _NO_DIGIT) for byte in range(256))
+        return cls(np.frombuffer(padded, np.uint32), byte_class(spelled[byte][-1] for byte in WHITE_SPACE + _EDGE))
+
+    def spell(self, block: TextBlock) -> TextBlock:
+        """The digits of each lower-cased text and of its end, after ``_HISTORY`` digits that stand for its start."""
+
+        def digits_of(text: bytes) -> bytes:
+            return self.spellings.take(np.frombuffer(text, np.uint8)).tobytes().translate(None, _NO_DIGIT)
+
+        start = digits_of(_HISTORY * _EDGE)[-_HISTORY:]
+        return TextBlock.of([start + digits_of(text + _EDGE) for text in block.lower().texts()])
 
 
 @dataclass(frozen=True)
 class Predictors:
-    """One predictor for each of the ``orders``, in bytes, and one for the word, in ``2 ** table_bits`` cells."""
+    """One predictor for each of the ``orders``, in digits, and one for the word, in ``2 ** table_bits`` cells."""
 
     orders: tuple[int, ...] = (1, 3, 5)
     table_bits: int = 23
 
-    def read(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every byte of the texts and for their ends: the symbol, the gate, and each predictor's slot."""
-        framed = block.lower().framed(8 * _EDGE, _EDGE)
-        places, inside = np.arange(len(framed.data), dtype=np.int32), np.ones(len(framed.data), bool)
-        inside[framed.offsets[:-1, None] + np.arange(8)] = False
-        word_so_far = (places - np.maximum.accumulate(places * framed.matches(_BETWEEN_WORDS)))[:-1][inside[1:]]
-        history = eight_bytes(framed.raw, ">")[: len(places) - 8].astype(np.uint64)[inside[8:]]
+    def locate(self, spelled: TextBlock, code: DigitCode) -> tuple[np.ndarray, list[np.ndarray]]:
+        """For each digit from the ninth on, its gate and each predictor's cell: a hashed context, and the digit."""
+        size = len(spelled.data) - _HISTORY
+        history = eight_bytes(spelled.raw, ">")[:size].astype(np.uint64)
+        inside, unbroken, word_so_far = ~spelled.matches(code.word_breaks), True, np.zeros(size, np.uint8)
+        for back in range(1, _HISTORY + 1):
+            unbroken = unbroken & inside[_HISTORY - back : -back]
+            word_so_far += unbroken
 
-        masks = [*LOW_BYTES[list(self.orders)], LOW_BYTES.take(word_so_far, mode="clip")]
-        slots = np.empty((len(masks), len(history)), np.uint32)
-        for number, mask in enumerate(masks):
-            multiplier = np.uint64(pow(int(PRIME_1), number + 1, 2**64))
-            slots[number] = ((history & mask) + 1) * multiplier >> (64 - self.table_bits)
-        return framed.data[inside], np.minimum(word_so_far, GATES - 1).astype(np.uint8), slots
+        cells, digits = [], spelled.data[_HISTORY:] & (DIGITS - 1)
+        for number, mask in enumerate([*LOW_BYTES[list(self.orders)], LOW_BYTES.take(word_so_far)], start=1):
+            context = history | ~mask
+            context *= np.uint64(pow(int(PRIME_1), number, 2**64))
+            context >>= 64 - self.table_bits + DIGIT_BITS
+            cells.append(context.astype(np.uint32) << DIGIT_BITS | digits)
+        return np.minimum(word_so_far, GATES - 1), cells
 
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """A trained model. The cell of a decision is its context's slot, XOR its node in the code."""
+    """A trained model. Each cell of ``log_odds`` packs, for the four bits of its digit, how much its context favours
+    the value that the bit has. For the other value the log-odds are the negative, so the two chances add up to one.
+    """
 
     predictors: Predictors
-    code: ByteCode
+    code: DigitCode
     log_odds: np.ndarray
 
     def bits(self, block: TextBlock) -> np.ndarray:
         """How many bits it takes to encode each text and its end. All texts of the block advance side by side."""
-        symbols, gates, slots = self.predictors.read(block)
-        sizes, learner = block.sizes + 1, _OnlineLearner(len(block), len(slots))
-        starts, done, outcomes = offsets_of(sizes), 0, self.code.bits.astype(np.float32)
-        weight_sets = gates + GATES * owners_of(sizes)
+        spelled = self.code.spell(block)
+        gates, cells = self.predictors.locate(spelled, self.code)
+        predictions = [self.log_odds.take(cell) for cell in cells]
+        sizes, learner, done = spelled.sizes - _HISTORY, _OnlineLearner(len(block), len(cells)), 0
         while len(texts := np.flatnonzero(sizes > done)):
-            stretch = min(max(done, FIRST_STRETCH_BYTES), LONGEST_STRETCH_BYTES)
-            places = ranges(starts[texts] + done, np.minimum(sizes[texts] - done, stretch))
-            # Nothing is learned within a stretch, so its bytes can be taken in runs that share their weights.
-            places = places[np.argsort(gates[places], kind="stable")]
-            firsts = np.flatnonzero(starts_run(weight_sets[places]))
-            byte, decision = self.code.spell(symbols[places])
-            nodes = self.code.nodes.take(decision)
-            cells = (slot.take(places).astype(np.intp).take(byte) ^ nodes for slot in slots)
-            inputs = [self.log_odds.take(cell) * np.float32(LOG_ODDS_STEP) for cell in cells]
-            learner.read(inputs, outcomes.take(decision), weight_sets[places[firsts]], np.searchsorted(byte, firsts))
+            stretch = min(max(done, FIRST_STRETCH), LONGEST_STRETCH)
+            taken = np.minimum(sizes[texts] - done, stretch)
+            places = ranges(spelled.offsets[texts] + done, taken)
+            # Nothing is learned within a stretch, so its digits can be taken in runs that share their weights.
+            gate = gates.take(places)
+            order = np.argsort(gate, kind="stable")
+            places, sets = places.take(order), (np.repeat(GATES * texts, taken) + gate).take(order)
+            firsts = np.flatnonzero(starts_run(sets))
+            inputs = np.array([packed.take(places) for packed in predictions]).view(np.int8).astype(np.float32)
+            learner.read(inputs, sets[firsts], DIGIT_BITS * firsts)
             done += stretch
         return learner.nats.reshape(-1, GATES).sum(axis=1) / math.log(2)
 
@@ -141,8 +148,7 @@ class ContextMixer:
             bits = shared.value.bits(block)
             return -bits * math.log10(2), bits, bits / (block.sizes + 1)
 
-        fields = "score double, bits double, bits_per_byte double"
-        return per_text(measure, fields, "text", block_bytes=_SCORE_BLOCK_BYTES)
+        return per_text(measure, "score double, bits double, bits_per_byte double", "text", block_bytes=_BLOCK_BYTES)
 
 
 class _OnlineLearner:
@@ -152,46 +158,48 @@ class _OnlineLearner:
         # The word predictor, which comes last, starts with half of the weight, and the others share the rest.
         self.weights = np.full((predictors, texts * GATES), 0.5 / (predictors - 1), np.float32)
         self.weights[-1] = 0.5
-        self.corrections = np.zeros(texts * _MAP_CELLS, np.float32)
-        self.weight_squares = np.full(self.weights.shape, PRIOR_SQUARED_GRADIENT)
-        self.correction_squares = np.full(self.corrections.shape, PRIOR_SQUARED_GRADIENT)
+        self.corrections = np.zeros((texts, _MAP_CELLS), np.float32)
+        self.weight_squares = np.full_like(self.weights, PRIOR_SQUARED_GRADIENT)
+        self.correction_squares = np.full_like(self.corrections, PRIOR_SQUARED_GRADIENT)
         self.nats = np.zeros(texts * GATES)
 
-    def read(self, inputs: list[np.ndarray], outcomes: np.ndarray, sets: np.ndarray, firsts: np.ndarray) -> None:
-        """Score some decisions, and only then learn from them. Those from ``firsts[i]`` use weight set ``sets[i]``."""
-        sizes = np.diff(firsts, append=len(outcomes))
-        mixed = sum(np.repeat(weights[sets], sizes) * odds for weights, odds in zip(self.weights, inputs)).clip(-20, 20)
-        level = (mixed.clip(-MAP_RANGE, MAP_RANGE) + (MAP_RANGE + 0.5)).astype(np.int8)
-        cells = np.repeat(sets // GATES * _MAP_CELLS, sizes) + level
-        refined = mixed + self.corrections.take(cells)
-        self.nats[sets] += np.add.reduceat(np.log1p(np.exp(refined * (1 - 2 * outcomes))), firsts)
-
-        errors = outcomes - 1 / (1 + np.exp(-mixed))
-        gradients = np.array([np.add.reduceat(errors * odds, firsts) for odds in inputs])
+    def read(self, inputs: np.ndarray, sets: np.ndarray, firsts: np.ndarray) -> None:
+        """Score some bits, and only then learn from them. Those from ``firsts[i]`` on use weight set ``sets[i]``."""
+        sizes = np.append(firsts[1:], inputs.shape[1]) - firsts
+        weights = np.repeat(self.weights[:, sets] * LOG_ODDS_STEP, sizes, axis=1)
+        mixed = np.einsum("ij,ij->j", weights, inputs).clip(-MAP_RANGE, MAP_RANGE)
+        cells = np.repeat(sets // GATES * _MAP_CELLS + MAP_RANGE, sizes)
+        cells += np.rint(mixed).astype(np.int32)
+        inverse_chances = 1 + np.exp(-mixed - self.corrections.take(cells))
+        self.nats[sets] += np.add.reduceat(np.log(inverse_chances), firsts)
+
+        errors = 1 - 1 / inverse_chances
+        gradients = np.add.reduceat(np.multiply(inputs, errors, out=weights), firsts, axis=1) * LOG_ODDS_STEP
         self.weight_squares[:, sets] += gradients**2
         self.weights[:, sets] += MIXER_RATE * gradients / np.sqrt(self.weight_squares[:, sets])
-        gradients = np.bincount(cells, outcomes - 1 / (1 + np.exp(-refined)), len(self.corrections))
+        # What a correction adds to one value of a bit, it takes from the other, whose cell is the mirror image.
+        gradients = np.bincount(cells, errors, self.corrections.size).reshape(self.corrections.shape)
+        gradients = gradients - gradients[:, ::-1]
         self.correction_squares += gradients**2
         self.corrections += MAP_RATE * gradients / np.sqrt(self.correction_squares)
 
 
 def train_mixer(training: DataFrame, predictors: Predictors = Predictors()) -> ContextMixer:
-    """Count every decision of every text of ``training``. The model takes ``2 ** table_bits`` bytes at any scale.
+    """Count every digit of every text of ``training``. The model takes four bytes a cell, whatever the corpus.
 
     A null text is empty, and a repeated row counts as often as it occurs. Without any text, all odds are even.
     """
     require(bool(predictors.orders) and all(0 <= order <= 8 for order in predictors.orders), "orders are from 0 to 8")
-    require(14 <= predictors.table_bits <= 24, "table_bits must be from 14 to 24")
+    require(10 <= predictors.table_bits <= 28, "table_bits must be from 10 to 28")
 
     def count_bytes(block: TextBlock) -> tuple:
-        return np.arange(256), np.bincount(block.lower().framed(b"", _EDGE).data, minlength=256)
+        return np.arange(256), np.bincount(block.lower().data, minlength=256)
 
-    byte_counts = per_block(training, count_bytes, "byte long, seen long").groupBy("byte").sum("seen")
-    code = ByteCode.huffman(dict(byte_counts.collect()))
-    slice_bytes = 16 * 2**predictors.table_bits // TABLE_SLICES
+    code = DigitCode.of(dict(per_block(training, count_bytes, "byte long, n long").groupBy("byte").sum("n").collect()))
+    slice_cells = 2**predictors.table_bits // TABLE_SLICES
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = sum(_unpack(packed, slice_bytes) for batch in batches for packed in batch["counts"].to_pylist())
+        counts = sum(_unpack(packed, slice_cells) for batch in batches for packed in batch["counts"].to_pylist())
         yield pa.record_batch({"slice": [key[0].as_py()], "tasks": [0], "counts": [_pack(counts)]})
 
     parts = training.select(text_bytes()).mapInArrow(lambda batches: _count(batches, predictors, code), _COUNTS)
@@ -200,10 +208,9 @@ def train_mixer(training: DataFrame, predictors: Predictors = Predictors()) -> C
     for keys in (["slice", "tasks"], ["slice"]):
         parts = parts.groupBy(*keys).applyInArrow(add_up, _COUNTS)
 
-    log_odds = np.zeros((TABLE_SLICES, 2**predictors.table_bits // TABLE_SLICES), np.int8)
+    log_odds = np.zeros((TABLE_SLICES, slice_cells), np.uint32)
     for part in parts.collect():
-        zeros, ones = _unpack(part.counts, slice_bytes).reshape(-1, 2).T + PRIOR_COUNT
-        log_odds[part.slice] = np.round(np.log(ones / zeros) / LOG_ODDS_STEP).clip(-127, 127)
+        log_odds[part.slice] = _bit_odds(_unpack(part.counts, slice_cells))
     return ContextMixer(predictors, code, log_odds.ravel())
 
 
@@ -215,30 +222,38 @@ def score_documents(documents: DataFrame, model: ContextMixer) -> DataFrame:
     return add_fields(documents, model.scores(documents.sparkSession))
 
 
-def _count(batches: Iterator[pa.RecordBatch], predictors: Predictors, code: ByteCode) -> Iterator[pa.RecordBatch]:
-    """One task's table of how often each cell saw a 0 and a 1, in compressed slices."""
-    blocks = (block for batch in batches for (block,) in split_blocks(batch[0], block_bytes=_READ_BLOCK_BYTES))
-    events = (slots << 8 | symbols for symbols, _, slots in map(predictors.read, blocks))
+def _count(batches: Iterator[pa.RecordBatch], predictors: Predictors, code: DigitCode) -> Iterator[pa.RecordBatch]:
+    """One task's table of how often each cell was met, in compressed slices."""
+    blocks = (code.spell(block) for batch in batches for (block,) in split_blocks(batch[0], block_bytes=_BLOCK_BYTES))
     while True:
-        counts, counted_bytes = np.zeros(2 * 2**predictors.table_bits, np.uint32), 0
-        # The table is handed on long before a 32-bit count could overflow.
-        while counted_bytes < 2**29 and (gathered := list(islice(events, _BLOCKS_PER_SORT))):
-            counted_bytes += sum(part.shape[1] for part in gathered)
-            for of_predictor in zip(*gathered):
-                # Only the distinct pairs of a context and a byte are spelled out as decisions.
-                pairs, times = np.unique(np.concatenate(of_predictor), return_counts=True)
-                pair, decision = code.spell(pairs & 0xFF)
-                cells = (pairs >> 8)[pair] ^ code.nodes[decision]
-                np.add.at(counts, 2 * cells + code.bits[decision], times.astype(np.uint32)[pair])
-        if not counted_bytes:
+        counts, counted = np.zeros(2**predictors.table_bits, np.uint32), 0
+        for spelled in blocks:
+            between_texts = (spelled.offsets[1:-1, None] - np.arange(1, _HISTORY + 1)).ravel()
+            for cells in predictors.locate(spelled, code)[1]:
+                np.add.at(counts, np.delete(cells, between_texts), np.uint32(1))
+                counted += len(cells)
+            # The table is handed on before a 32-bit count could overflow.
+            if counted >= 2**31:
+                break
+        if not counted:
             return
         for number, part in enumerate(np.split(counts, TABLE_SLICES)):
             yield pa.record_batch({"slice": [number], "tasks": [0], "counts": [_pack(part)]})
 
 
+def _bit_odds(counts: np.ndarray) -> np.ndarray:
+    """For each cell and bit, the log-odds of the digits that agree up to that bit against those that part there."""
+    steps = np.empty((len(counts), DIGIT_BITS), np.int8)
+    for bit in range(DIGIT_BITS):
+        alike = DIGITS >> (bit + 1)
+        sides = np.log(counts.reshape(-1, 2, alike).sum(axis=2) + PRIOR_COUNT)
+        steps[:, bit] = np.repeat(np.rint((sides - sides[:, ::-1]) / LOG_ODDS_STEP).clip(-127, 127), alike)
+    return steps.view(np.uint32).ravel()
+
+
 def _pack(counts: np.ndarray) -> bytes:
     return pa.compress(counts.astype("<u8").tobytes(), "zstd", asbytes=True)
 
 
-def _unpack(packed: bytes, size: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed, size, "zstd"), "<u8")
+def _unpack(packed: bytes, cells: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, 8 * cells, "zstd"), "<u8")
