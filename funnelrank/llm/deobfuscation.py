@@ -184,7 +184,7 @@ def _channel(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
     symbols = _symbols(points)
     letter_like = (symbols != BREAK) & (symbols < DIGIT) | (symbols >= BEYOND_ASCII) | np.isfinite(costs[1])
-    echo = letter_like & (points == np.roll(points, 1))
+    echo = letter_like & (outputs[1] == np.roll(outputs[1], 1))
     costs[DROP, echo] = DOUBLING_COST
     costs[DROP, echo & (np.roll(echo, 1) | np.roll(echo, -1))] = STRETCH_COST
 
