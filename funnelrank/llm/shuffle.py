@@ -13,12 +13,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from funnelrank.config import require
 from funnelrank.functions.constants import constant
 from funnelrank.functions.numbers import floor_div, total
-from funnelrank.llm.arrays import xxhash64
+from funnelrank.llm.arrays import starts_run, xxhash64
 from funnelrank.llm.frames import KEY, add_fields, row_key, settle, settle_and_measure
 from funnelrank.operators.joins import join_lookup
 from funnelrank.session import new_folder
@@ -52,17 +51,19 @@ def shuffle_into_shards(
     require(shards >= 1, "shards must be positive")
     spark, scattered = documents.sparkSession, scatter(documents, bucket_bytes, seed)
 
-    def shuffle_bucket(records: pa.Table, placement: pa.Table) -> pa.Table:
-        bucket, start = placement["bucket"][0].as_py(), placement["start"][0].as_py()
-        # Records arrive in any order, so a retried task has to start from a fixed one.
-        order = np.argsort(records["draw"].to_numpy())[fisher_yates(len(records), seed, bucket)]
-        return pa.table({"document": records["document"].take(order), "position": start + np.arange(len(order))})
-
-    schema = StructType([scattered.rows.schema["document"]]).add("position", "long")
-    buckets = scattered.rows.groupBy("bucket").cogroup(bucket_starts(scattered.rows, "bucket").groupBy("bucket"))
-    placed = add_fields(
-        buckets.applyInArrow(shuffle_bucket, schema), _shard_and_slot(scattered.count, shards), keep="document.*"
-    )
+    @F.arrow_udf("long")
+    def shuffled_place(buckets: pa.Array, sizes: pa.Array, places: pa.Array) -> pa.Array:
+        firsts = np.flatnonzero(starts_run(buckets.to_numpy()))
+        runs = zip(firsts.tolist(), np.split(places.to_numpy(), firsts[1:]))
+        moved = [np.take(fisher_yates(sizes[at].as_py(), seed, buckets[at].as_py()), run) for at, run in runs]
+        return pa.array(np.concatenate(moved))
+
+    # Records arrive in any order, so a retried task has to start from a fixed one. Only their places go through
+    # Python; the records themselves are moved by the final sort, in memory that Spark manages.
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("draw")) - 1
+    buckets = scattered.rows.join(bucket_starts(scattered.rows, "bucket"), "bucket").withColumn("place", place)
+    shuffled = buckets.withColumn("position", F.col("start") + shuffled_place("bucket", "count", "place"))
+    placed = add_fields(shuffled, _shard_and_slot(scattered.count, shards), keep="document.*")
     path = path or new_folder(spark, "shards")
     placed.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard", compression="zstd")
     return spark.read.schema(placed.schema).parquet(path)
@@ -91,13 +92,13 @@ def scatter(documents: DataFrame, bucket_bytes: int, seed: int = 0) -> Scattered
 
 
 def bucket_starts(rows: DataFrame, bucket: str) -> DataFrame:
-    """For every value of the column ``bucket``, a number from 0, how many rows lie in lower ones, as ``start``."""
+    """For every value of the column ``bucket``, a number from 0, its ``count`` of rows and their ``start``."""
     sizes = settle(rows.groupBy(bucket).count().withColumn("stretch", floor_div(F.col(bucket), BUCKETS_PER_SUM)))
     totals = dict(sizes.groupBy("stretch").sum("count").collect())
     before = accumulate((totals.get(stretch, 0) for stretch in range(max(totals, default=0))), initial=0)
     within = F.sum("count").over(Window.partitionBy("stretch").orderBy(bucket)) - F.col("count")
     start = F.get(constant(list(before), "array<long>"), F.col("stretch").cast("int")) + within
-    return sizes.select(F.col(bucket).alias(bucket), start.alias("start"))
+    return sizes.select(bucket, "count", start.alias("start"))
 
 
 def fisher_yates(count: int, seed: int, bucket: int) -> list[int]:
