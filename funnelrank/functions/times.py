@@ -5,7 +5,7 @@ times that fall into a daylight-saving gap. These expressions use interval arith
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +40,12 @@ def within(days: DateRange, day: Column | str = "session_date") -> Column:
     return (F.col(day) if isinstance(day, str) else day).between(days.start, days.end)
 
 
+def during(days: DateRange, column: str) -> Column:
+    """Whether a timestamp lies on one of ``days``. Unlike a test of its date, this reaches the scan."""
+    first, last = datetime.combine(days.start, time.min), datetime.combine(days.end, time.max)
+    return F.col(column).between(utc_literal(first), utc_literal(last))
+
+
 def periods_between(column: str, cuts: Sequence[datetime], since: datetime | None = None) -> list[Column]:
     """Conditions that split all time, or the time from ``since`` on, at each of the ``cuts``."""
     moment, edges = F.col(column), [utc_literal(cut) for cut in sorted(cuts) if since is None or cut > since]
@@ -68,6 +74,11 @@ def epoch_seconds(moment: Column) -> Column:
     return floor_div(epoch_micros(moment), MICROS_PER_SECOND)
 
 
+def epoch_day(moment: Column) -> Column:
+    """Whole days since 1970, rounded down."""
+    return floor_div(epoch_micros(moment), MICROS_PER_DAY)
+
+
 def from_epoch_seconds(seconds: Column) -> Column:
     """The timestamp of an epoch second; null outside the years 1 to 9999."""
     in_range = seconds.between(FIRST_EPOCH_SECOND, LAST_EPOCH_SECOND)

@@ -26,6 +26,7 @@ VISIT_STATE = ("session_rows", *FUNNEL_FEATURES)
 ACTIVITY = struct(
     fullvisitorid=STRING, productsku=STRING, visitid=LONG, visitstarttime=LONG, **dict.fromkeys(VISIT_MEASURES, LONG)
 )
+ITEM = (VISITOR, "visitid", "productsku")
 
 
 def partial_activity(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -40,6 +41,12 @@ def merge_activity(activity: DataFrame, by: Sequence[str] = ()) -> tuple[DataFra
     return merge_visits(activity.where(~is_product), by), products
 
 
+def fold_activity(activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Several ``partial_activity`` results as one, with a single row for each visit and product."""
+    visits, products = merge_activity(activity, by)
+    return visits.unionByName(products, allowMissingColumns=True)
+
+
 def visit_change(step: Mapping[str, Column], after: Mapping[str, Column]) -> list[Column]:
     """How a visitor's counters move when a visit's measures move by ``step``, leaving it in the state ``after``.
 
@@ -58,13 +65,12 @@ def visit_change(step: Mapping[str, Column], after: Mapping[str, Column]) -> lis
 
 def counter_gains(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """What each row of ``new`` activity adds to its visitor's counters, given all ``earlier`` activity."""
-    item = (VISITOR, "visitid", "productsku")
-    recurring = join_matching_nulls(earlier, new, item, "left_semi")
-    known = recurring.groupBy(*item).agg(F.struct(*sums(*VISIT_STATE)).alias("known"))
+    recurring = join_matching_nulls(earlier, new, ITEM, "left_semi")
+    known = recurring.groupBy(*ITEM).agg(F.struct(*sums(*VISIT_STATE)).alias("known"))
     step = {name: F.zeroifnull(name) for name in VISIT_MEASURES}
     after = {name: step[name] + F.zeroifnull(f"known.{name}") for name in VISIT_STATE}
     is_new_product = F.col("productsku").isNotNull() & F.col("known").isNull()
-    return join_matching_nulls(new, known, item, "left").select(
+    return join_matching_nulls(new, known, ITEM, "left").select(
         VISITOR,
         *visit_change(step, after),
         is_new_product.cast("long").alias("unique_products_viewed"),

@@ -1,5 +1,7 @@
 """The flat event export: repeats, ad clicks, hourly counts, and visits cut by inactivity."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,10 +27,10 @@ def ad_clicks(events: DataFrame) -> DataFrame:
     return events.select(event_click_id().alias("gclid"), "user_pseudo_id", clicked_at).dropna(subset=["gclid"])
 
 
-def activity_bursts(events: DataFrame, timeout_seconds: int) -> DataFrame:
+def activity_bursts(events: DataFrame, timeout_seconds: int, by: Sequence[str] = BROWSER) -> DataFrame:
     """Sum up each browser's events per clock slot as long as the timeout; no slot can hold a session break."""
     slot = floor_div(epoch_seconds(F.col("event_timestamp")), timeout_seconds).alias("slot")
-    bursts = events.groupBy(*BROWSER, slot).agg(
+    bursts = events.groupBy(*by, slot).agg(
         F.min("event_timestamp").alias("first_event_at"),
         F.max("event_timestamp").alias("last_event_at"),
         *event_counters(),
@@ -36,17 +38,17 @@ def activity_bursts(events: DataFrame, timeout_seconds: int) -> DataFrame:
     return bursts.drop("slot")
 
 
-def stitch_sessions(pieces: DataFrame, timeout_seconds: int) -> DataFrame:
+def stitch_sessions(pieces: DataFrame, timeout_seconds: int, by: Sequence[str] = BROWSER) -> DataFrame:
     """Join bursts, or earlier sessions, that overlap or lie at most the timeout apart.
 
     However many events a browser sends, it has one burst per slot, so the clock bounds this window.
     """
-    in_order = Window.partitionBy(*BROWSER).orderBy("first_event_at")
+    in_order = Window.partitionBy(*by).orderBy("first_event_at")
     active_until = F.max("last_event_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     pause = epoch_micros(F.col("first_event_at")) - epoch_micros(active_until)
     marked = pieces.withColumn("is_break", pause > timeout_seconds * MICROS_PER_SECOND)
     numbered = marked.withColumn("session", F.count_if("is_break").over(in_order))
-    sessions = numbered.groupBy(*BROWSER, "session").agg(
+    sessions = numbered.groupBy(*by, "session").agg(
         F.min("first_event_at").alias("first_event_at"),
         F.max("last_event_at").alias("last_event_at"),
         *sums(*EVENT_COUNTERS),

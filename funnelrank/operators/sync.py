@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from funnelrank.config import TIER_1
 from funnelrank.functions.text import is_present
 from funnelrank.functions.tiers import is_known_tier, tier_rank
-from funnelrank.operators.joins import join_lookup, join_matching_nulls
+from funnelrank.operators.joins import join_matching_nulls
 from funnelrank.sources.schemas import VISITOR
 
 SAME, DELETE = "same", "delete"
@@ -30,23 +30,22 @@ def score_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.select(VISITOR, change.alias("change_type"), "old_score", "old_tier", "new_score", "new_tier")
 
 
-def newest_scores(entries: DataFrame, *key: str) -> DataFrame:
-    """Fold score entries to the newest per ``key``: by run, then batch, then score, then tier.
+def newest_scores(entries: DataFrame) -> DataFrame:
+    """Fold score entries to the newest per visitor: by run, then batch, then score, then tier.
 
     The fold takes only a maximum and a minimum, so entries may come in any order and more than once.
     """
     rank = tier_rank(F.col("activation_tier")).alias("rank")
-    folded = entries.groupBy(*key).agg(
+    folded = entries.groupBy(VISITOR).agg(
         F.max(F.struct("scored_at", "batch_id", "propensity_score", rank, "activation_tier")).alias("newest"),
         F.min("first_tier_1_at").alias("first_tier_1_at"),
     )
-    return folded.select(*key, "newest.*", "first_tier_1_at").drop("rank")
+    return folded.select(VISITOR, "newest.*", "first_tier_1_at").drop("rank")
 
 
-def crm_entries(leads: DataFrame, contacts: DataFrame) -> DataFrame:
-    """For each CRM record, the newest usable score of its visitor and when they first reached the top tier."""
+def score_entries(leads: DataFrame) -> DataFrame:
+    """For each visitor, their newest usable score and when they first reached the top tier."""
     tier = F.col("activation_tier")
     usable = is_known_tier(tier) & is_present(F.col(VISITOR)) & F.col("propensity_score").between(0, 100)
     times = {"scored_at": F.col("run_at"), "first_tier_1_at": F.when(tier == TIER_1, F.col("run_at"))}
-    visitors = newest_scores(leads.where(usable).withColumns(times), VISITOR)
-    return join_lookup(contacts.select("record_id", VISITOR), visitors, [VISITOR], "inner")
+    return newest_scores(leads.where(usable).withColumns(times))

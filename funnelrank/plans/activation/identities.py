@@ -10,8 +10,9 @@ from funnelrank.functions.text import is_present
 from funnelrank.functions.times import is_upload_time, periods_between
 from funnelrank.operators.events import ad_clicks
 from funnelrank.operators.identity import best_identifiers, cluster_visitors, hashed_contacts
+from funnelrank.operators.joins import join_lookup
 from funnelrank.operators.scoring import model_features, select_audience
-from funnelrank.operators.sync import crm_entries, newest_scores
+from funnelrank.operators.sync import newest_scores, score_entries
 from funnelrank.sources.incremental import KeyedTable
 from funnelrank.sources.outputs import OutputFolder
 from funnelrank.sources.schemas import VISITOR
@@ -56,12 +57,20 @@ def crm_score_sync(
     """Upsert each CRM record's newest score and tier into a stored table, for nurture campaigns.
 
     All leads, or those run from ``since`` on, are merged in loads that end at ``load_cuts``. An older score never
-    overwrites a newer one, so loads may come again or out of order.
+    overwrites a newer one, so loads may come again or out of order. Scores are kept per visitor, and the records
+    follow today's contacts: one that was reassigned gets its new visitor's score, and one that is gone is deleted.
     """
     leads, contacts = (read_table(spark, data_dir, name) for name in ("scored_leads", "crm_contacts"))
-    loads = [crm_entries(leads.where(period), contacts) for period in periods_between("run_at", load_cuts, since)]
-    table = KeyedTable(OutputFolder(spark, output).child("crm_scores"), loads[0].schema, ["record_id"])
+    out = OutputFolder(spark, output)
+    loads = [score_entries(leads.where(period)) for period in periods_between("run_at", load_cuts, since)]
+    visitors = KeyedTable(out.child("newest_scores"), loads[0].schema, [VISITOR])
     for entries in loads:
-        table.merge(entries, lambda rows: newest_scores(rows, "record_id", VISITOR))
-    synced = ("propensity_score", "activation_tier", "scored_at", "first_tier_1_at")
-    return table.read().select("record_id", VISITOR, *synced)
+        visitors.merge(entries, newest_scores)
+
+    synced = visitors.read().select(VISITOR, "propensity_score", "activation_tier", "scored_at", "first_tier_1_at")
+    scored = join_lookup(contacts.select("record_id", VISITOR), synced, [VISITOR], "inner")
+    wanted = scored.select("record_id", *synced.columns)
+    records = KeyedTable(out.child("crm_scores"), wanted.schema, ["record_id"])
+    stored = records.read()
+    records.apply(upserts=wanted.subtract(stored), deletes=stored.join(wanted, "record_id", "left_anti"))
+    return records.read()

@@ -3,9 +3,10 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelrank.config import ExportSettings
-from funnelrank.functions.times import periods_between
+from funnelrank.functions.times import epoch_day, periods_between
 from funnelrank.operators.conversions import accepted, classify_leads
 from funnelrank.operators.ledger import (
     CONVERSION_KEY,
@@ -33,11 +34,13 @@ def delivery_ledger_merge(
     """Upsert the upload log into a stored ledger with one row per conversion, and return the ledger.
 
     The whole log, or what was sent from ``since`` on, is merged in loads that end at ``load_cuts``. Each load is
-    atomic, and merging one twice or out of order changes nothing, so a stopped run is simply started again.
+    atomic, and merging one twice or out of order changes nothing, so a stopped run is simply started again. The
+    ledger is kept by conversion date, and a load reads and writes only its own dates.
     """
     uploads = read_table(spark, data_dir, "upload_log")
     loads = [ledger_entries(uploads.where(period)) for period in periods_between("sent_at", load_cuts, since)]
-    ledger = KeyedTable(OutputFolder(spark, output).child("ledger"), loads[0].schema, CONVERSION_KEY)
+    day = epoch_day(F.col("conversion_time"))
+    ledger = KeyedTable(OutputFolder(spark, output).child("ledger"), loads[0].schema, CONVERSION_KEY, day)
     for entries in loads:
         ledger.merge(entries, combine_ledger_entries)
     return ledger.read()

@@ -1,115 +1,185 @@
 """Parquet tables that grow by numbered batches, for merges and streams.
 
-Every batch is a folder of its own that counts only once Spark has marked it complete. A job that stops midway
-therefore leaves the table as it was, and a batch that is replayed under its number is not applied again. A complete
-folder is never changed. Each table has one writer at a time.
+Every batch is a folder of its own that counts only once it is marked complete. A job that stops midway therefore
+leaves the table as it was, and a batch that is replayed under its number is not applied again. A complete folder is
+never changed. Each table has one writer at a time.
 """
 
+import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from funnelrank.session import no_rows
+from funnelrank.session import materialize_and_measure, no_rows
 from funnelrank.sources import files
-from funnelrank.sources.outputs import OutputFolder
+from funnelrank.sources.outputs import OutputFolder, replacing_writer
 from funnelrank.sources.schemas import BOOLEAN, LONG, struct
 
 Transform = Callable[[DataFrame], DataFrame]
 
-CHANGES_PER_SNAPSHOT = 32
+MAX_PIECES_PER_PARTITION = 16
+KEY_BUCKETS = 16
 
-_FOLDER_NAME = re.compile(r"(?P<kind>batch|snapshot)-(?P<number>\d+)")
+
+def key_bucket(*key: str, buckets: int = KEY_BUCKETS) -> Column:
+    """The partition of a row that has no date to be filed under."""
+    return F.pmod(F.xxhash64(*key), F.lit(buckets))
+
+
+def complete_batches(folder: OutputFolder, prefix: str = "batch") -> list[int]:
+    """The numbers of the complete sub-folders ``<prefix>-<number>``, in order."""
+    matches = (re.fullmatch(rf"{prefix}-(\d+)", name) for name in files.list_names(folder.spark, folder.root))
+    numbers = sorted(int(match[1]) for match in matches if match)
+    # Batches are written one after another, so only the newest can be incomplete.
+    return numbers if not numbers or folder.holds(f"{prefix}-{numbers[-1]}") else numbers[:-1]
+
+
+def _read(folder: OutputFolder, schema: StructType, names: Sequence[str]) -> DataFrame:
+    if not names:
+        return no_rows(folder.spark, schema)
+    return folder.spark.read.schema(schema).parquet(*map(folder.path, names), recursiveFileLookup=True)
 
 
 class BatchLog:
-    """An append-only table in ``folder``."""
+    """An append-only table in ``folder``, for results. Appending never looks at earlier batches."""
 
     def __init__(self, folder: OutputFolder, schema: StructType):
         self._folder, self._schema = folder, schema
 
-    def batches(self, before: int | None = None) -> dict[int, str]:
-        """The paths of the complete batches by number, from the newest back to the last snapshot."""
-        names = files.list_names(self._folder.spark, self._folder.root)
-        numbered = {int(match["number"]): match for match in map(_FOLDER_NAME.fullmatch, names) if match}
-        found = {}
-        for number, match in sorted(numbered.items(), reverse=True):
-            # Batches are written one after another, so only the newest can be incomplete.
-            if (before is None or number < before) and (found or self._folder.holds(match[0])):
-                found[number] = self._folder.path(match[0])
-                if match["kind"] == "snapshot":
-                    break
-        return found
-
     def next_batch(self) -> int:
         """The number that follows the last complete batch."""
-        return max(self.batches(), default=-1) + 1
+        return max(complete_batches(self._folder), default=-1) + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all complete batches, or of those numbered below ``before``."""
-        return self._read(*self.batches(before).values())
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        return _read(self._folder, self._schema, [f"batch-{number}" for number in complete_batches(self._folder)])
 
-    def append(self, rows: DataFrame, batch: int, *, snapshot: bool = False) -> DataFrame:
-        """Store ``rows`` as a batch, unless that batch is already complete, and return it as stored.
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Store ``rows`` as a batch, unless that batch is already complete."""
+        if not self._folder.holds(f"batch-{batch}"):
+            self._folder.save(f"batch-{batch}", rows.select(self._schema.names))
 
-        A ``snapshot`` stands for all earlier batches too, which are then no longer read.
-        """
-        if stored := self.batches().get(batch):
-            return self._read(stored)
-        return self._folder.save(f"{'snapshot' if snapshot else 'batch'}-{batch}", rows.select(self._schema.names))
 
-    def _read(self, *paths: str) -> DataFrame:
-        spark = self._folder.spark
-        return spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(spark, self._schema)
+class PartitionedLog:
+    """An append-only table in ``folder`` of which a batch reads only the partitions that it touches.
+
+    ``partition`` gives a row's partition as an integer. Each batch adds a piece to its partitions, and first
+    compacts any that has ``max_pieces`` already, passing its rows through ``fold``. A small manifest per batch
+    lists the pieces of every partition. So the files that a batch opens do not grow in number with the history.
+    """
+
+    def __init__(
+        self,
+        folder: OutputFolder,
+        schema: StructType,
+        partition: Column,
+        *,
+        sort_by: Sequence[str] = (),
+        fold: Transform = lambda rows: rows,
+        max_pieces: int | None = None,
+    ):
+        self._folder, self._schema, self._partition = folder, schema, partition
+        self._sort_by, self._fold, self._max_pieces = sort_by, fold, max_pieces or MAX_PIECES_PER_PARTITION
+        self._batches = complete_batches(folder, "manifest")
+
+    def next_batch(self) -> int:
+        """The number that follows the last complete batch."""
+        return self._batches[-1] + 1 if self._batches else 0
+
+    def partitions(self) -> set[int]:
+        """The partitions that have rows."""
+        return set(self._pieces())
+
+    def locate(self, rows: DataFrame) -> tuple[DataFrame, set[int]]:
+        """``rows``, computed once, and the partitions that they belong to."""
+        stored, measured = materialize_and_measure(rows, partitions=F.collect_set(self._partition))
+        return stored, set(measured["partitions"])
+
+    def read(self, partitions: Collection[int] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of some or all partitions, as they are now or as they were ``before`` a batch."""
+        pieces = self._pieces(before)
+        wanted = pieces if partitions is None else pieces.keys() & partitions
+        names = [f"{piece}/part={number}" for number in sorted(wanted) for piece in pieces[number]]
+        return _read(self._folder, self._schema, names)
+
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store ``rows`` as a batch, unless that batch is already complete, and return it as stored."""
+        if batch >= self.next_batch():
+            pieces, touched = self._pieces(), self._write(rows, f"batch-{batch}")
+            if crowded := {number for number in touched if len(pieces.get(number, ())) >= self._max_pieces}:
+                self._write(self._fold(self.read(crowded)), f"compacted-{batch}")
+                pieces |= {number: [f"compacted-{batch}"] for number in crowded}
+            pieces |= {number: [*pieces.get(number, ()), f"batch-{batch}"] for number in touched}
+            for name, text in (("pieces.json", json.dumps(pieces)), ("_SUCCESS", "")):
+                files.write_text(self._folder.spark, self._folder.path(f"manifest-{batch}/{name}"), text)
+            self._batches.append(batch)
+        return _read(self._folder, self._schema, [f"batch-{batch}"])
+
+    def _pieces(self, before: int | None = None) -> dict[int, list[str]]:
+        last = next((batch for batch in reversed(self._batches) if before is None or batch < before), None)
+        if last is None:
+            return {}
+        manifest = json.loads(files.read_text(self._folder.spark, self._folder.path(f"manifest-{last}/pieces.json")))
+        return {int(number): pieces for number, pieces in manifest.items()}
+
+    def _write(self, rows: DataFrame, name: str) -> list[int]:
+        filed = rows.select(*self._schema.names, self._partition.alias("part")).hint("rebalance", "part")
+        path = self._folder.path(name)
+        replacing_writer(filed.sortWithinPartitions("part", *self._sort_by)).partitionBy("part").parquet(path)
+        folders = (entry.partition("=") for entry in files.list_names(self._folder.spark, path))
+        return [int(number) for column, _, number in folders if column == "part"]
 
 
 class KeyedTable:
-    """A table in ``folder`` with one row per key.
+    """A table in ``folder`` with one row per key, stored as a partitioned log of changes.
 
-    It is stored as a log of changes, so that a merge writes only what it changes. After ``snapshot_every`` changes
-    the whole table is written once, which bounds the versions of a row that a reader has to look through.
+    A merge reads only the partitions of its keys and writes only what it changes. ``partition`` must depend on the
+    key alone, and defaults to a hash of it.
     """
 
     def __init__(
-        self, folder: OutputFolder, schema: StructType, key: Sequence[str], snapshot_every: int = CHANGES_PER_SNAPSHOT
+        self,
+        folder: OutputFolder,
+        schema: StructType,
+        key: Sequence[str],
+        partition: Column | None = None,
+        max_pieces: int | None = None,
     ):
-        self.key, self._columns, self._snapshot_every = list(key), schema.names, snapshot_every
-        self._log = BatchLog(folder, StructType([*schema, *struct(_batch=LONG, _live=BOOLEAN)]))
+        self.key, self._columns = list(key), schema.names
+        logged = StructType([*schema, *struct(_batch=LONG, _live=BOOLEAN)])
+        partition = key_bucket(*key) if partition is None else partition
+        self._log = PartitionedLog(folder, logged, partition, sort_by=key, fold=self._newest, max_pieces=max_pieces)
 
     def next_batch(self) -> int:
         """The number of the next change; 0 for a table that has never been written."""
         return self._log.next_batch()
 
-    def read(self, narrow: Transform | None = None) -> DataFrame:
-        """The current rows.
-
-        ``narrow`` filters the log before it is shuffled. Whenever it keeps a version of a row it must also keep
-        the later ones, as any filter on the key does.
-        """
-        log = self._log.read()
-        return self._current(narrow(log) if narrow else log).select(self._columns)
+    def read(self, partitions: Collection[int] | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those of some ``partitions`` that agree with a row of ``matching`` key columns."""
+        log = self._log.read(partitions)
+        if matching is not None:
+            log = log.join(matching, matching.columns, "left_semi")
+        return self._newest(log).where("_live").select(self._columns)
 
-    def apply(self, upserts: DataFrame, deletes: DataFrame | None = None, batch: int | None = None) -> None:
-        """Insert or replace ``upserts`` and remove ``deletes`` in one atomic step. An upsert beats a delete."""
+    def apply(self, upserts: DataFrame, deletes: DataFrame | None = None, batch: int | None = None) -> DataFrame:
+        """Remove ``deletes`` and then insert or replace ``upserts``, in one atomic step. Returns the latter."""
         batch = self.next_batch() if batch is None else batch
 
         def logged(rows: DataFrame, live: bool) -> DataFrame:
             return rows.select(*self._columns, F.lit(batch).cast(LONG).alias("_batch"), F.lit(live).alias("_live"))
 
         changes = logged(upserts, True) if deletes is None else logged(upserts, True).union(logged(deletes, False))
-        if len(self._log.batches()) < self._snapshot_every:
-            self._log.append(changes, batch)
-        else:
-            self._log.append(self._current(self._log.read().union(changes)), batch, snapshot=True)
+        return self._log.append(changes, batch).where("_live").select(self._columns)
 
-    def merge(self, rows: DataFrame, combine: Transform, batch: int | None = None) -> None:
-        """Upsert ``rows``, one per non-null key; ``combine`` folds a new and a stored row into one."""
-        known = self.read(lambda log: log.join(rows, self.key, "left_semi"))
-        self.apply(combine(known.unionByName(rows)), batch=batch)
+    def merge(self, rows: DataFrame, combine: Transform, batch: int | None = None) -> DataFrame:
+        """Upsert ``rows``, one per non-null key, and return them as ``combine`` folded them with the stored ones."""
+        rows, partitions = self._log.locate(rows)
+        known = self.read(partitions, matching=rows.select(self.key))
+        return self.apply(combine(rows.unionByName(known, allowMissingColumns=True)), batch=batch)
 
-    def _current(self, log: DataFrame) -> DataFrame:
+    def _newest(self, log: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(self.key).orderBy(F.desc("_batch"), F.desc("_live"))
-        numbered = log.withColumn("_version", F.row_number().over(newest_first))
-        return numbered.where((F.col("_version") == 1) & F.col("_live")).drop("_version")
+        return log.withColumn("_version", F.row_number().over(newest_first)).where("_version = 1").drop("_version")

@@ -55,6 +55,11 @@ SESSIONS = struct(
     exported_at=TIMESTAMP,
 )
 
+# A session table that this library builds has one more column. It is null for a session that fits into one row. The
+# rows of a larger one each say how many of its hits lie in the rows before them, and only the first has the totals.
+HITS_BEFORE = "hits_before"
+BUILT_SESSIONS = StructType([*SESSIONS, StructField(HITS_BEFORE, LONG)])
+
 EVENTS = struct(
     user_pseudo_id=STRING,
     account_id=LONG,
@@ -130,6 +135,21 @@ KEYWORD_COSTS = struct(
     experiment_arm=STRING,
 )
 
+ROLLOUT_UPLOADS = struct(
+    upload_id=LONG, account_id=LONG, sent_at=TIMESTAMP, run_mode=STRING, uploaded_rows=LONG, failed_rows=LONG
+)
+
+ROLLOUT_KEYWORD_COSTS = struct(
+    campaign_id=LONG,
+    account_id=LONG,
+    report_date=DATE,
+    keyword=STRING,
+    ad_clicks=LONG,
+    cost_micros=LONG,
+    conversions=LONG,
+    revenue_micros=LONG,
+)
+
 ACCOUNTS = struct(
     account_id=LONG,
     account_slug=STRING,
@@ -165,6 +185,8 @@ TABLES = {
     "keyword_costs": KEYWORD_COSTS,
     "ad_accounts": ACCOUNTS,
     "score_settings": SCORE_SETTINGS,
+    "rollout_uploads": ROLLOUT_UPLOADS,
+    "rollout_keyword_costs": ROLLOUT_KEYWORD_COSTS,
 }
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from funnelrank.config import LOOKBACK_DAYS, require
 from funnelrank.functions.funnel import EVENT_COUNTERS
 from funnelrank.functions.numbers import sums
-from funnelrank.functions.times import SECONDS_PER_DAY, epoch_seconds
+from funnelrank.functions.times import epoch_day
 from funnelrank.operators.attribution import match_clicks
 from funnelrank.operators.events import (
     BROWSER,
@@ -19,7 +19,7 @@ from funnelrank.operators.events import (
 from funnelrank.session import concurrently
 from funnelrank.sources.incremental import BatchLog, KeyedTable
 from funnelrank.sources.outputs import OutputFolder
-from funnelrank.streaming.runner import SeenRows, run_batches, with_time_span
+from funnelrank.streaming.runner import SeenRows, run_batches
 
 SESSION_TIMEOUT_MINUTES = 30
 
@@ -33,18 +33,18 @@ def keep_hourly_funnel(events: DataFrame, out: OutputFolder, every: str | None =
     """
     # JSON keeps nulls, empty lists and field boundaries apart, which Spark's column hashes do not.
     fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*EVENT_IDENTITY), _FULL_PRECISION), 256)).alias("fingerprint")
-    second = epoch_seconds(F.col("event_timestamp")).alias("second")
-    slim = events.select(fingerprint, second, "account_id", "event_timestamp", "event_name", "revenue_micros")
-    seen = SeenRows(out, "seen_events", slim.schema, ["fingerprint"])
-    table = KeyedTable(out.child("hourly_funnel"), hourly_funnel(slim).schema, ["account_id", "hour_start"])
+    slim = events.select(fingerprint, "account_id", "event_timestamp", "event_name", "revenue_micros")
+    seen = SeenRows(out, "seen_events", slim.schema, ["fingerprint"], epoch_day(F.col("event_timestamp")))
+    schema, day = hourly_funnel(slim).schema, epoch_day(F.col("hour_start"))
+    table = KeyedTable(out.child("hourly_funnel"), schema, ["account_id", "hour_start"], day)
 
     def add_up(hours: DataFrame) -> DataFrame:
         return hours.groupBy(table.key).agg(*sums(*EVENT_COUNTERS, "revenue_micros"))
 
     def handle(rows: DataFrame, batch: int) -> None:
-        arrived, span = with_time_span(rows.distinct())
-        if span:
-            table.merge(hourly_funnel(seen.admit(arrived, batch, span)), add_up, batch)
+        new, days = seen.admit(rows.distinct(), batch)
+        if days:
+            table.merge(hourly_funnel(new), add_up, batch)
 
     run_batches(slim, handle, out, every)
     return table.read()
@@ -56,36 +56,29 @@ def keep_sessions(
     """Cut events into visits at pauses longer than the timeout, keep them in a stored table, and return it.
 
     A late event may extend a stored session or bridge two, so each batch stitches its events to the stored
-    sessions within reach and replaces those.
+    sessions of their browsers and days, and replaces those. A visit that passes midnight is stored as one stretch
+    per day, and the stretches are joined as the table is read; so even an endless visit costs a batch only its days.
     """
     require(timeout_minutes >= 1, "timeout_minutes must be at least 1")
     out.pin_settings(timeout_minutes)
     timeout = timeout_minutes * 60
     identity = [*BROWSER, "event_timestamp", "event_name"]
     known = events.where(F.col("user_pseudo_id").isNotNull())
-    slim = known.select(*identity, epoch_seconds(F.col("event_timestamp")).alias("second"))
-    seen = SeenRows(out, "seen_events", slim.schema, identity)
-
-    def with_last_second(sessions: DataFrame) -> DataFrame:
-        return sessions.withColumn("last_second", epoch_seconds(F.col("last_event_at")))
-
-    schema = with_last_second(activity_bursts(slim, timeout)).schema
-    table = KeyedTable(out.child("sessions"), schema, [*BROWSER, "first_event_at"])
+    slim = known.select(*identity, epoch_day(F.col("event_timestamp")).alias("day"))
+    seen = SeenRows(out, "seen_events", slim.schema, identity, F.col("day"))
+    browser_day = [*BROWSER, "day"]
+    schema = activity_bursts(slim, timeout, browser_day).schema
+    table = KeyedTable(out.child("sessions"), schema, [*browser_day, "first_event_at"], F.col("day"))
 
     def handle(rows: DataFrame, batch: int) -> None:
-        arrived, span = with_time_span(rows.distinct())
-        if not span:
-            return
-        new = seen.admit(arrived, batch, span)
-        # A session only ever grows, so this filter never hides a newer version of a row that it keeps.
-        recent = F.col("last_second") >= span[0] - timeout
-        browsers = new.select(*BROWSER).distinct()
-        in_reach = table.read(lambda log: log.where(recent).join(browsers, list(BROWSER), "left_semi"))
-        pieces = in_reach.drop("last_second").unionByName(activity_bursts(new, timeout))
-        table.apply(with_last_second(stitch_sessions(pieces, timeout)), deletes=in_reach, batch=batch)
+        new, days = seen.admit(rows.distinct(), batch)
+        if days:
+            in_reach = table.read(days, matching=new.select(browser_day).distinct())
+            pieces = in_reach.unionByName(activity_bursts(new, timeout, browser_day))
+            table.apply(stitch_sessions(pieces, timeout, browser_day), deletes=in_reach, batch=batch)
 
     run_batches(slim, handle, out, every)
-    return table.read().drop("last_second")
+    return stitch_sessions(table.read(), timeout)
 
 
 def keep_click_matches(
@@ -100,33 +93,22 @@ def keep_click_matches(
     Either side may arrive first. A match is written by the batch that brings the later of its two rows.
     """
     out.pin_settings(lookback_days)
-    reach = lookback_days * SECONDS_PER_DAY
-    clicks = ad_clicks(events).withColumn("second", epoch_seconds(F.col("clicked_at")))
-    orders = native.where(F.col("gclid").isNotNull()).select(
-        "conversion_id",
-        "gclid",
-        "conversion_time",
-        "value_micros",
-        epoch_seconds(F.col("conversion_time")).alias("second"),
-    )
-    seen_clicks = SeenRows(out, "seen_clicks", clicks.schema, ["gclid", "user_pseudo_id", "clicked_at"])
-    seen_orders = SeenRows(out, "seen_conversions", orders.schema, ["conversion_id"])
+    clicks = ad_clicks(events)
+    orders = native.select("conversion_id", "gclid", "conversion_time", "value_micros").dropna(subset=["gclid"])
+    seen_clicks = SeenRows(out, "seen_clicks", clicks.schema, clicks.columns, epoch_day(F.col("clicked_at")))
+    seen_orders = SeenRows(out, "seen_orders", orders.schema, ["conversion_id"], epoch_day(F.col("conversion_time")))
     matches = BatchLog(out.child("matches"), match_clicks(clicks, orders).schema)
 
     def handle(rows: DataFrame, batch: int) -> None:
-        arrived, span = with_time_span(rows.distinct())
-        if not span:
-            return
-        first, last = span
-        is_click = F.col("conversion_id").isNull()
-        new_clicks, new_orders = concurrently(
+        is_click, reach = F.col("conversion_id").isNull(), range(lookback_days + 1)
+        (new_clicks, click_days), (new_orders, order_days) = concurrently(
             out.spark,
-            lambda: seen_clicks.admit(arrived.where(is_click), batch, span),
-            lambda: seen_orders.admit(arrived.where(~is_click), batch, span),
+            lambda: seen_clicks.admit(rows.where(is_click).select(clicks.columns).distinct(), batch),
+            lambda: seen_orders.admit(rows.where(~is_click).select(orders.columns).distinct(), batch),
         )
-        all_orders = new_orders.union(seen_orders.earlier(batch, first, last + reach))
-        old_clicks = seen_clicks.earlier(batch, first - reach, last)
-        by_click = match_clicks(new_clicks, all_orders, lookback_days)
+        old_orders = seen_orders.earlier(batch, {day + later for day in click_days for later in reach})
+        old_clicks = seen_clicks.earlier(batch, {day - earlier for day in order_days for earlier in reach})
+        by_click = match_clicks(new_clicks, new_orders.union(old_orders), lookback_days)
         matches.append(by_click.union(match_clicks(old_clicks, new_orders, lookback_days)), batch)
 
     run_batches(clicks.unionByName(orders, allowMissingColumns=True), handle, out, every)

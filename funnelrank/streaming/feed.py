@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelrank.config import ExportSettings
+from funnelrank.functions.numbers import floor_div
+from funnelrank.functions.times import SECONDS_PER_DAY
 from funnelrank.operators.conversions import accepted, classify_leads, dead_letters, to_conversions
 from funnelrank.session import concurrently
-from funnelrank.sources import files
-from funnelrank.sources.incremental import BatchLog
+from funnelrank.sources.incremental import BatchLog, complete_batches
 from funnelrank.sources.outputs import OutputFolder
 from funnelrank.sources.schemas import DOUBLE, LONG, STRING, VISITOR, struct
 from funnelrank.sources.upload_csv import read_upload_csv, write_upload_csv
-from funnelrank.streaming.runner import SeenRows, run_batches, with_time_span
+from funnelrank.streaming.runner import SeenRows, run_batches
 
-_EMITTED = struct(fullvisitorid=STRING, second=LONG, propensity_score=DOUBLE)
+_EMITTED = struct(fullvisitorid=STRING, last_visit_unixts=LONG, propensity_score=DOUBLE)
 
 
 def keep_conversion_feed(
@@ -26,19 +27,19 @@ def keep_conversion_feed(
     """
     out.pin_settings(settings)
     classified = classify_leads(leads, settings.minimum_tier)
-    emitted = SeenRows(out, "emitted", _EMITTED, [VISITOR, "second"])
+    visit_day = floor_div(F.col("last_visit_unixts"), SECONDS_PER_DAY)
+    emitted = SeenRows(out, "emitted", _EMITTED, [VISITOR, "last_visit_unixts"], visit_day)
     rejected = BatchLog(out.child("dead_letters"), dead_letters(classified).schema)
     feed = out.child("conversions")
 
     def emit(rows: DataFrame, batch: int) -> None:
-        candidates = accepted(rows).groupBy(VISITOR, F.col("last_visit_unixts").alias("second"))
-        best, span = with_time_span(candidates.agg(F.max("propensity_score").alias("propensity_score")))
-        if span and not feed.holds(f"batch-{batch}"):
-            new = emitted.admit(best, batch, span).withColumnRenamed("second", "last_visit_unixts")
+        candidates = accepted(rows).groupBy(VISITOR, "last_visit_unixts")
+        new, days = emitted.admit(candidates.agg(F.max("propensity_score").alias("propensity_score")), batch)
+        if days and not feed.holds(f"batch-{batch}"):
             write_upload_csv(to_conversions(new, settings), feed, f"batch-{batch}")
 
     def handle(rows: DataFrame, batch: int) -> None:
         concurrently(out.spark, lambda: emit(rows, batch), lambda: rejected.append(dead_letters(rows), batch))
 
     run_batches(classified, handle, out, every)
-    return read_upload_csv(feed, *filter(feed.holds, files.list_names(out.spark, feed.root)))
+    return read_upload_csv(feed, *(f"batch-{batch}" for batch in complete_batches(feed)))

@@ -12,6 +12,7 @@ from funnelrank.config import (
     StreamPace,
 )
 from funnelrank.operators.audiences import summarize_runs
+from funnelrank.sources.incremental import KEY_BUCKETS
 from funnelrank.sources.outputs import OutputFolder
 from funnelrank.streaming.events import SESSION_TIMEOUT_MINUTES, keep_click_matches, keep_hourly_funnel, keep_sessions
 from funnelrank.streaming.feed import keep_conversion_feed
@@ -34,11 +35,17 @@ def daily_score_refresh(
 
 
 def stream_visitor_scores(
-    spark: SparkSession, data_dir: str, *, output: str, model: ScoreModel = FULL_MODEL, pace: StreamPace = StreamPace()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str,
+    model: ScoreModel = FULL_MODEL,
+    state_buckets: int = KEY_BUCKETS,
+    pace: StreamPace = StreamPace(),
 ) -> DataFrame:
     """Keep each visitor's raw score and buyer flag up to date as sessions arrive."""
     sessions = read_stream(spark, data_dir, "web_sessions", pace.max_files)
-    return keep_visitor_scores(sessions, OutputFolder(spark, output), model, pace.every)
+    return keep_visitor_scores(sessions, OutputFolder(spark, output), model, pace.every, state_buckets)
 
 
 def stream_hourly_funnel(

@@ -1,17 +1,16 @@
 """Reading arriving files, running micro-batches, and remembering which rows have been seen."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from funnelrank.operators.joins import join_matching_nulls
-from funnelrank.session import materialize_and_measure, no_rows
+from funnelrank.session import no_rows
 from funnelrank.sources import files
-from funnelrank.sources.incremental import BatchLog
+from funnelrank.sources.incremental import PartitionedLog
 from funnelrank.sources.outputs import OutputFolder
-from funnelrank.sources.schemas import TABLES, check_schema
+from funnelrank.sources.schemas import BUILT_SESSIONS, SESSIONS, TABLES, check_schema
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -20,7 +19,8 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int |
     if files.list_names(spark, inbox):
         check_schema(spark.read.parquet(inbox, recursiveFileLookup=True).schema, TABLES[name], inbox)
     limit = {"maxFilesPerTrigger": max_files} if max_files else {}
-    return spark.readStream.schema(TABLES[name]).options(**limit).parquet(inbox, recursiveFileLookup=True)
+    schema = BUILT_SESSIONS if TABLES[name] == SESSIONS else TABLES[name]
+    return spark.readStream.schema(schema).options(**limit).parquet(inbox, recursiveFileLookup=True)
 
 
 def run_batches(
@@ -38,27 +38,24 @@ def run_batches(
     writer.trigger(**trigger).start().awaitTermination()
 
 
-def with_time_span(rows: DataFrame) -> tuple[DataFrame, tuple[int, int] | None]:
-    """``rows``, computed once, and their first and last epoch ``second``; None if there are no rows."""
-    stored, span = materialize_and_measure(rows, first=F.min("second"), last=F.max("second"))
-    return stored, None if span["first"] is None else (span["first"], span["last"])
-
-
 class SeenRows:
     """The distinct rows of a stream so far, by ``key``, however far apart their repeats arrive.
 
-    Rows carry the epoch ``second`` at which they happened. A repeat has the same one, so a batch is compared only
-    with the stored rows of its own time span, and as rows are stored in time order, Parquet skips the rest.
+    Rows are filed under the epoch ``day`` on which they happened. A repeat has the same one, so a batch is compared
+    only with the stored rows of its own days, and one very late row adds one day, not all those in between.
     """
 
-    def __init__(self, out: OutputFolder, name: str, schema: StructType, key: Sequence[str]):
-        self._log, self._key = BatchLog(out.child(name), schema), key
+    def __init__(self, out: OutputFolder, name: str, schema: StructType, key: Sequence[str], day: Column):
+        self._log, self._key = PartitionedLog(out.child(name), schema, day), key
 
-    def earlier(self, batch: int, first_second: int, last_second: int) -> DataFrame:
-        """The rows of a time span that were admitted before ``batch``."""
-        return self._log.read(before=batch).where(F.col("second").between(first_second, last_second))
+    def earlier(self, batch: int, days: Collection[int]) -> DataFrame:
+        """The rows of some days that were admitted before ``batch``."""
+        return self._log.read(days, before=batch)
 
-    def admit(self, rows: DataFrame, batch: int, span: tuple[int, int]) -> DataFrame:
-        """Store and return those of ``rows``, which have distinct keys, that no earlier batch held."""
-        new = join_matching_nulls(rows, self.earlier(batch, *span), self._key, "left_anti")
-        return self._log.append(new.sortWithinPartitions("second"), batch)
+    def admit(self, rows: DataFrame, batch: int) -> tuple[DataFrame, set[int]]:
+        """Store and return those of ``rows``, which have distinct keys, that no earlier batch held, and their days."""
+        rows, days = self._log.locate(rows)
+        if not days:
+            return rows.limit(0), days
+        new = join_matching_nulls(rows, self.earlier(batch, days), self._key, "left_anti")
+        return self._log.append(new, batch), days

@@ -1,32 +1,38 @@
 """Streams that keep scores current as session files arrive. Both store each batch as partial activity."""
 
+from collections.abc import Iterator
 from dataclasses import replace
 from datetime import date
+from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from funnelrank.config import FULL_MODEL, DateRange, RunSchedule, ScoreModel
+from funnelrank.config import FULL_MODEL, DateRange, RunSchedule, ScoreModel, require
 from funnelrank.functions.numbers import sums
 from funnelrank.functions.score import raw_score
-from funnelrank.functions.times import within
 from funnelrank.operators.activity import (
     ACTIVITY,
     COUNTERS,
+    ITEM,
     counter_gains,
     features_from_counters,
+    fold_activity,
     merge_activity,
     partial_activity,
 )
 from funnelrank.operators.rolling import HISTORY, feature_spans, rank_runs
 from funnelrank.operators.scoring import select_leads
 from funnelrank.operators.sessions import scoring_columns
-from funnelrank.sources.incremental import BatchLog, KeyedTable
+from funnelrank.session import concurrently
+from funnelrank.sources.incremental import KEY_BUCKETS, KeyedTable, PartitionedLog, key_bucket
 from funnelrank.sources.outputs import DatedTable, OutputFolder
 from funnelrank.sources.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, VISITOR, struct
 from funnelrank.streaming.runner import run_batches
 
+_EPOCH = date(1970, 1, 1)
 _DAILY_ACTIVITY = StructType([*struct(session_date=DATE), *ACTIVITY])
 _VISITOR_SCORES = struct(
     fullvisitorid=STRING, raw_score=DOUBLE, converted=BOOLEAN, last_visit_unixts=LONG, **dict.fromkeys(COUNTERS, LONG)
@@ -34,28 +40,36 @@ _VISITOR_SCORES = struct(
 
 
 def keep_visitor_scores(
-    sessions: DataFrame, out: OutputFolder, model: ScoreModel = FULL_MODEL, every: str | None = None
+    sessions: DataFrame,
+    out: OutputFolder,
+    model: ScoreModel = FULL_MODEL,
+    every: str | None = None,
+    buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Keep every known visitor's lifetime raw score and buyer flag in a stored table, and return that table.
 
     A batch looks up only the visits and products it holds and adds the difference to its visitors' counters, so a
-    crawler's history is never added up again.
+    crawler's history is never added up again. The state is hashed into ``buckets``, of which a batch reads those it
+    touches, and is folded to one row per visit, product and visitor as it is compacted.
     """
-    out.pin_settings(model)
+    require(buckets >= 1, "buckets must be at least 1")
+    out.pin_settings(model, buckets)
     known = scoring_columns(sessions).where(F.col(VISITOR).isNotNull())
-    activity = BatchLog(out.child("activity"), ACTIVITY)
-    table = KeyedTable(out.child("visitor_scores"), _VISITOR_SCORES, [VISITOR])
+    by_item, by_visitor = key_bucket(*ITEM, buckets=buckets), key_bucket(VISITOR, buckets=buckets)
+    activity = PartitionedLog(out.child("activity"), ACTIVITY, by_item, sort_by=ITEM, fold=fold_activity)
+    table = KeyedTable(out.child("visitor_scores"), _VISITOR_SCORES, [VISITOR], by_visitor)
+
+    def add_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(VISITOR).agg(*sums(*COUNTERS), F.max("last_visit_unixts").alias("last_visit_unixts"))
 
     def rescore(parts: DataFrame) -> DataFrame:
-        counters = parts.groupBy(VISITOR).agg(*sums(*COUNTERS), F.max("last_visit_unixts").alias("last_visit_unixts"))
         scores = {"raw_score": raw_score(model), "converted": F.col(model.purchase_measure) > 0}
-        return features_from_counters(counters).withColumns(scores)
+        return features_from_counters(add_up(parts)).withColumns(scores)
 
     def handle(rows: DataFrame, batch: int) -> None:
-        new = activity.append(partial_activity(rows), batch)
-        gains = counter_gains(new, activity.read(before=batch))
-        stored = table.read(lambda log: log.join(new.select(VISITOR).distinct(), VISITOR, "left_semi"))
-        table.apply(rescore(gains.union(stored.select(gains.columns))), batch=batch)
+        new, touched = activity.locate(partial_activity(rows))
+        gains = add_up(counter_gains(new, activity.read(touched, before=batch)))
+        concurrently(out.spark, lambda: activity.append(new, batch), lambda: table.merge(gains, rescore, batch))
 
     run_batches(known, handle, out, every)
     return table.read().select(VISITOR, "session_rows", "raw_score", "converted", "last_visit_unixts")
@@ -76,25 +90,32 @@ def keep_score_history(
     """
     out.pin_settings(schedule.window_days, schedule.lag_days, model)
     daily, history = ["session_date"], DatedTable(out.child("score_history"), HISTORY, "as_of")
-    activity = BatchLog(out.child("activity"), _DAILY_ACTIVITY)
-
-    def rescore(runs: list[date], touching: DataFrame) -> None:
-        days = [day for (day,) in touching.where(within(schedule.session_dates)).select(daily).distinct().collect()]
-        stale = [run for run in runs if any(day in schedule.window(run) for day in days)]
-        if not stale:
-            return
-        due = replace(schedule, runs=DateRange(stale[0], stale[-1]))
-        visits, products = merge_activity(activity.read().where(within(due.session_dates)), daily)
-        rescored = rank_runs(select_leads(feature_spans(visits, products, due), model))
-        history.replace(rescored.where(F.col("as_of").isin(stale)).hint("rebalance", "as_of"), stale)
+    session_day, fold = F.unix_date("session_date"), partial(fold_activity, by=daily)
+    activity = PartitionedLog(out.child("activity"), _DAILY_ACTIVITY, session_day, fold=fold)
+
+    def rescore(runs: list[date], touched: set[int]) -> None:
+        for stretch in _stretches([run for run in runs if not touched.isdisjoint(_epoch_days(schedule.window(run)))]):
+            due = replace(schedule, runs=stretch)
+            visits, products = merge_activity(activity.read(_epoch_days(due.session_dates)), daily)
+            rescored = rank_runs(select_leads(feature_spans(visits, products, due), model))
+            history.replace(rescored.hint("rebalance", "as_of"), stretch.days())
 
     def handle(rows: DataFrame, batch: int) -> None:
-        # Stored in date order, so that Parquet statistics skip the days outside a later batch's windows.
-        arrived = activity.append(partial_activity(rows, daily).sortWithinPartitions(daily), batch)
-        rescore(schedule.runs.days(), touching=arrived)
+        arrived, touched = activity.locate(partial_activity(rows, daily))
+        activity.append(arrived, batch)
+        rescore(schedule.runs.days(), touched)
 
-    unscored = sorted(set(schedule.runs.days()) - history.days())
-    if unscored:
-        rescore(unscored, touching=activity.read())
+    rescore(sorted(set(schedule.runs.days()) - history.days()), activity.partitions())
     run_batches(scoring_columns(sessions), handle, out, every)
     return history.read(schedule.runs)
+
+
+def _epoch_days(days: DateRange) -> range:
+    return range((days.start - _EPOCH).days, (days.end - _EPOCH).days + 1)
+
+
+def _stretches(days: list[date]) -> Iterator[DateRange]:
+    """Sorted days as ranges without gaps."""
+    for _, members in groupby(enumerate(days), lambda member: member[1].toordinal() - member[0]):
+        stretch = [day for _, day in members]
+        yield DateRange(stretch[0], stretch[-1])

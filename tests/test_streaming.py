@@ -13,10 +13,11 @@ from funnelrank.config import FULL_MODEL, DateRange, RunSchedule, StreamPace
 from funnelrank.functions.score import raw_score
 from funnelrank.operators.events import distinct_events, hourly_funnel
 from funnelrank.operators.features import visitor_features
+from funnelrank.sources import incremental
 from funnelrank.sources.schemas import SchemaError
 from funnelrank.streaming import jobs
 from tests.awkward import awkward_tables
-from tests.builders import NOON, deliver, event, frame, hit, lead, purchase, session
+from tests.builders import NOON, deliver, epoch, event, frame, hit, lead, purchase, session
 from tests.comparing import assert_same_rows
 
 
@@ -151,10 +152,53 @@ def test_a_running_stream_takes_its_files_one_batch_at_a_time(spark, tmp_path, o
             stream.processAllAvailable()
             stream.stop()
     assert [row.event_count for row in running.result().collect()] == [2]
-    assert out.holds("hourly_funnel/batch-1")
+    assert out.holds("hourly_funnel/manifest-1")
 
 
 def test_a_stream_checks_its_schema_before_it_starts(spark, tmp_path, out):
     spark.range(1).write.parquet(str(tmp_path / "tag_events.parquet"))
     with pytest.raises(SchemaError, match="event_name is missing"):
         jobs.stream_hourly_funnel(spark, str(tmp_path), output=out.root)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.stream_hourly_funnel,
+        jobs.stream_sessionize_events,
+        jobs.stream_click_conversions,
+        jobs.stream_conversion_feed,
+        jobs.stream_visitor_scores,
+        jobs.daily_score_refresh,
+    ],
+)
+def test_a_batch_opens_few_files_however_long_the_history_and_however_late_a_row(spark, tmp_path, monkeypatch, job):
+    opened, read = [], incremental.PartitionedLog.read
+
+    def counting_read(log, partitions=None, before=None):
+        rows = read(log, partitions, before)
+        if partitions is not None:
+            opened.append(len(rows.inputFiles()))
+        return rows
+
+    def run(name: str, deliveries: list[list]):
+        for moments in deliveries:
+            data = deliver(
+                tmp_path / name,
+                tag_events=[event("a", at=at, gclid="x") for at in moments],
+                native_conversions=[purchase(epoch(at), at, gclid="x") for at in moments],
+                scored_leads=[lead("a", last_visit_unixts=epoch(at)) for at in moments],
+                web_sessions=[session("a", 1, [hit("3", "boots")], at.date()) for at in moments],
+            )
+        runs = {"schedule": RunSchedule(DateRange(date(2017, 4, 12), date(2017, 4, 12)))}
+        settings = runs if job is jobs.daily_score_refresh else {}
+        return job(spark, data, output=f"{data}-output", pace=StreamPace(max_files=1), **settings).count()
+
+    monkeypatch.setattr(incremental, "MAX_PIECES_PER_PARTITION", 2)
+    monkeypatch.setattr(incremental.PartitionedLog, "read", counting_read)
+    days = [range(0, 200, 20), [200], [200], [200], [200], [200, 0]]
+    deliveries = [[minutes(number, days=day) for day in delivered] for number, delivered in enumerate(days)]
+    rows = run("in-steps", deliveries)
+    # After the first, a delivery touches at most two partitions, each of at most two pieces.
+    assert 0 < max(opened) <= 2 * 2
+    assert rows == run("at-once", [sum(deliveries, [])]) > 0
