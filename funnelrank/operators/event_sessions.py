@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelrank.functions.funnel import (
+    CART,
+    CHECKOUT,
     PURCHASE,
     SHOPPING_STEPS,
     STEPS,
@@ -16,13 +18,13 @@ from funnelrank.functions.funnel import (
 from funnelrank.functions.numbers import int_div, total
 from funnelrank.functions.times import MICROS_PER_SECOND, epoch_micros, epoch_seconds
 from funnelrank.operators.events import distinct_events
-from funnelrank.operators.features import merge_visits, roll_up
+from funnelrank.operators.features import roll_up, visit_totals
 from funnelrank.operators.joins import join_lookup
 from funnelrank.operators.ranking import tell_copies_apart, with_positions
+from funnelrank.operators.sessions import HIT_COUNTS, VISIT_KEY, hits_before, opens_session, with_funnel_counts
 from funnelrank.session import materialize_and_measure
-from funnelrank.sources.schemas import SESSIONS, VISITOR
+from funnelrank.sources.schemas import BUILT_SESSIONS, HITS_BEFORE, VISITOR
 
-VISIT_KEY = ("account_id", VISITOR, "visitid")
 MAX_HITS_PER_ROW = 20_000
 
 # The fields of a session's traffic source, and the event parameters they are taken from.
@@ -61,18 +63,18 @@ def nest_sessions(events: DataFrame, max_hits: int = MAX_HITS_PER_ROW) -> DataFr
     """Group events by their session id into rows of the session export's schema, one hit per event.
 
     A session with more than ``max_hits`` hits, which only a bot produces, is never gathered in one task. It goes on
-    in further rows with the same ids and no totals, much like a visit that passes midnight in the export.
+    in further rows that are marked by ``hits_before``, and every reader counts its rows as one.
     """
     sizes = _attributable(events).groupBy(*VISIT_KEY).count()
     oversized, measured = materialize_and_measure(sizes.where(F.col("count") > max_hits), sessions=F.count("*"))
-    hits, whole = _hits(events), [*_session_fields(), _timeline(), F.lit(0).alias("hits_before")]
+    hits, whole = _hits(events), [*_session_fields(), _timeline(), F.lit(None).cast("long").alias(HITS_BEFORE)]
     if not measured["sessions"]:
         return _session_rows(hits.groupBy(*VISIT_KEY).agg(*whole))
 
     flagged = tell_copies_apart(join_lookup(hits, oversized, VISIT_KEY))
     numbered = with_positions(flagged.where(F.col("count").isNotNull()), "hit", ["copy"], VISIT_KEY)
-    hits_before = (F.col("position") - F.col("position") % max_hits).alias("hits_before")
-    parts = numbered.groupBy(*VISIT_KEY, hits_before).agg(_timeline())
+    part = (F.col("position") - F.col("position") % max_hits).alias(HITS_BEFORE)
+    parts = numbered.groupBy(*VISIT_KEY, part).agg(_timeline())
     in_parts = join_lookup(parts, numbered.groupBy(*VISIT_KEY).agg(*_session_fields()), VISIT_KEY, "inner")
     return _session_rows(flagged.where(F.col("count").isNull()).groupBy(*VISIT_KEY).agg(*whole).unionByName(in_parts))
 
@@ -110,27 +112,30 @@ def _session_fields() -> list[Column]:
 def _session_rows(sessions: DataFrame) -> DataFrame:
     def as_hit(event: Column, index: Column) -> Column:
         return F.struct(
-            (F.col("hits_before") + index + 1).cast("long").alias("hitnumber"),
+            (hits_before(sessions) + index + 1).cast("long").alias("hitnumber"),
             int_div(event["micros"] - F.col("start_micros"), 1000).alias("time"),
             F.struct(event["page"].alias("pagepath")).alias("page"),
             F.struct(event["action"].alias("action_type")).alias("ecommerceaction"),
             event["product"].alias("product"),
         )
 
-    totals = F.struct(
+    nested = {"totals": F.when(opens_session(sessions), _totals()), "hits": F.transform("timeline", as_hit)}
+    return sessions.withColumns(nested).select(BUILT_SESSIONS.names)
+
+
+def _totals() -> Column:
+    return F.struct(
         "pageviews",
         F.col("time_on_site_sec").alias("timeonsite"),
         "transactions",
         F.col("bounced").alias("bounces"),
         F.col("revenue_micros").alias("transactionrevenue"),
     )
-    nested = {"totals": F.when(F.col("hits_before") == 0, totals), "hits": F.transform("timeline", as_hit)}
-    return sessions.withColumns(nested).select(SESSIONS.names)
 
 
 def session_outlines(sessions: DataFrame) -> DataFrame:
     """A flat line per session of ``nest_sessions``: its totals, its actions in order, and its number of products."""
-    path, continues = F.array_join(hit_actions(), ""), F.col("totals").isNull()
+    path, continues = F.array_join(hit_actions(), ""), ~opens_session(sessions)
     parts = F.sort_array(F.collect_list(F.struct(F.get("hits.hitnumber", 0), path.alias("path"))))
     later_rows = sessions.where(continues).groupBy(*VISIT_KEY)
     rests = later_rows.agg(F.array_join(parts["path"], "").alias("path"), F.sum(product_count()).alias("products"))
@@ -144,10 +149,44 @@ def session_outlines(sessions: DataFrame) -> DataFrame:
     )
 
 
-def event_features(events: DataFrame) -> DataFrame:
-    """The visitor features of ``nest_sessions(events)``, by aggregation alone: no hit list is ever built."""
-    funnel = [F.count_if(is_event(step)).alias(step.feature) for step in STEPS]
-    sessions = _attributable(distinct_events(events)).groupBy(*VISIT_KEY).agg(*_session_totals(), *funnel)
+def session_days(events: DataFrame) -> DataFrame:
+    """Each session with the distinct ``days`` on which it has events."""
+    return _attributable(events).groupBy(*VISIT_KEY).agg(F.collect_set(F.to_date("event_timestamp")).alias("days"))
+
+
+def events_of(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The events that belong to one of some distinct sessions."""
+    keys = sessions.select(*VISIT_KEY)
+    chosen = join_lookup(_attributable(events), keys, VISIT_KEY, "left_semi", spread_by=["event_timestamp"])
+    return chosen.select(events.columns)
+
+
+def counted_sessions(events: DataFrame) -> DataFrame:
+    """The sessions of ``nest_sessions`` with the counts of their hits in place of the hits, by aggregation alone."""
+    counts = [F.count("*").alias("hit_count"), *[F.count_if(is_event(step)).alias(step.feature) for step in STEPS]]
+    sessions = _attributable(distinct_events(events)).groupBy(*VISIT_KEY).agg(*_session_totals(), *counts)
+    return sessions.select(*VISIT_KEY, "visitstarttime", "session_date", _totals().alias("totals"), *HIT_COUNTS)
+
+
+def event_products(events: DataFrame) -> DataFrame:
+    """The distinct products that each visitor viewed, carted or took to checkout in their sessions."""
     shopping = _attributable(events.where(F.col("event_name").isin([step.event for step in SHOPPING_STEPS])))
-    products = shopping.select(VISITOR, F.explode("event_items.item_id").alias("productsku")).dropna().distinct()
-    return roll_up(merge_visits(sessions.withColumn("session_rows", F.lit(1))), products)
+    return shopping.select(VISITOR, F.explode("event_items.item_id").alias("productsku")).dropna().distinct()
+
+
+def event_features(events: DataFrame) -> DataFrame:
+    """The visitor features of ``nest_sessions(events)``; no hit list is ever built."""
+    return roll_up(visit_totals(counted_sessions(events)), event_products(events))
+
+
+def built_volume(sessions: DataFrame) -> DataFrame:
+    """Control totals of built sessions per account and day."""
+    days = with_funnel_counts(sessions).groupBy("account_id", "session_date")
+    return days.agg(
+        F.count_if(opens_session(sessions)).alias("sessions"),
+        F.count_distinct(VISITOR).alias("visitors"),
+        F.sum("hit_count").alias("hit_count"),
+        *[F.sum(step.feature).alias(step.counter) for step in (CART, CHECKOUT)],
+        F.sum(product_count()).alias("product_count"),
+        *[total(f"totals.{name}").alias(name) for name in ("timeonsite", "bounces", "transactionrevenue")],
+    )

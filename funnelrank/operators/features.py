@@ -14,6 +14,7 @@ from funnelrank.operators.sessions import (
     FUNNEL_FEATURES,
     explode_products,
     flatten_sessions,
+    opens_session,
     with_funnel_counts,
     with_totals,
 )
@@ -44,13 +45,13 @@ def visitor_features(sessions: DataFrame, by: Sequence[str] = (), *, products: b
 def visit_totals(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per visitor and visit id, with the sums over the session rows that share them."""
     rows = with_funnel_counts(with_totals(sessions))
-    return merge_visits(rows.withColumn("session_rows", F.lit(1)), by)
+    return merge_visits(rows.withColumn("session_rows", opens_session(sessions).cast("int")), by)
 
 
-def merge_visits(visits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def merge_visits(visits: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
     """Add up partial totals of the same visit, such as those of separate deliveries."""
     return visits.groupBy(*by, VISITOR, "visitid").agg(
-        *sums(*VISIT_TOTALS, *FUNNEL_FEATURES), F.max("visitstarttime").alias("visitstarttime")
+        *sums(*VISIT_TOTALS, *FUNNEL_FEATURES), F.max("visitstarttime").alias("visitstarttime"), *also
     )
 
 

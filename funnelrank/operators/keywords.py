@@ -9,6 +9,7 @@ from funnelrank.config import TIER_1
 from funnelrank.functions.numbers import MICROS_PER_UNIT, sums, total
 from funnelrank.functions.text import is_present, normalized_keyword
 from funnelrank.functions.times import month_start
+from funnelrank.operators.sessions import opens_session
 from funnelrank.sources.schemas import VISITOR
 
 # Conversions per keyword and month from which a bidder starts to find, and reliably finds, a stable bid.
@@ -21,8 +22,8 @@ def signal_coverage(sessions: DataFrame, monthly_leads: DataFrame, threshold: in
 
     Each top-tier visitor is credited to the keyword of their latest paid visit in the month.
     """
-    keyword = F.col("trafficsource.keyword")
-    paid = sessions.where((F.col("trafficsource.medium") == "cpc") & is_present(F.trim(keyword))).select(
+    keyword, is_paid = F.col("trafficsource.keyword"), F.col("trafficsource.medium") == "cpc"
+    paid = sessions.where(opens_session(sessions) & is_paid & is_present(F.trim(keyword))).select(
         month_start(), normalized_keyword(keyword).alias("keyword"), VISITOR, "visitstarttime", "totals.transactions"
     )
     native = paid.groupBy("month_start", "keyword").agg(

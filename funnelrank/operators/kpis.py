@@ -9,7 +9,7 @@ from funnelrank.functions.funnel import CART, CHECKOUT, PURCHASE, STEPS, VIEW, h
 from funnelrank.functions.numbers import MICROS_PER_UNIT, percent, rounded_ratio
 from funnelrank.functions.text import is_present
 from funnelrank.functions.times import month_start
-from funnelrank.operators.sessions import explode_products, flatten_sessions
+from funnelrank.operators.sessions import explode_products, flatten_sessions, opens_session
 from funnelrank.sources.schemas import VISITOR
 
 CHANNEL = ("medium", "source", "device_category")
@@ -81,7 +81,7 @@ def rolling_reach(sessions: DataFrame, window_days: int) -> DataFrame:
     sketches = [F.hll_sketch_agg(name, SKETCH_PRECISION).alias(name) for name in counted]
     shards = sessions.withColumns(counted).groupBy("account_id", "session_date")
     trailing = Window.partitionBy("account_id").orderBy(F.unix_date("session_date")).rangeBetween(1 - window_days, 0)
-    return shards.agg(F.count("*").alias("session_rows"), *sketches).select(
+    return shards.agg(F.count_if(opens_session(sessions)).alias("session_rows"), *sketches).select(
         "account_id",
         "session_date",
         F.sum("session_rows").over(trailing).alias("session_rows"),

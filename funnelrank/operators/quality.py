@@ -1,20 +1,15 @@
 """Checks on the session export itself: missing and late shards, defective rows, and visitors who flood it."""
 
-from collections.abc import Iterator
-from itertools import islice
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelrank.config import DateRange
-from funnelrank.functions.funnel import PURCHASE, has_hit, hit_count, product_count
+from funnelrank.functions.funnel import PURCHASE, hit_count, product_count
 from funnelrank.functions.numbers import total
 from funnelrank.functions.text import is_present
 from funnelrank.functions.times import each_day, within
 from funnelrank.operators.joins import join_lookup
-from funnelrank.session import materialize
+from funnelrank.operators.sessions import HIT_COUNTS, join_parts, opens_session, with_funnel_counts
 from funnelrank.sources.schemas import VISITOR
 
 SHARD = ["account_id", "session_date"]
@@ -28,18 +23,18 @@ def is_late() -> Column:
 def daily_volume(sessions: DataFrame) -> DataFrame:
     """Control totals per day, to reconcile a load with its source."""
     return sessions.groupBy("session_date").agg(
-        F.count("*").alias("session_rows"),
+        F.count_if(opens_session(sessions)).alias("session_rows"),
         F.count_distinct(VISITOR).alias("visitors"),
         F.sum(hit_count()).alias("hit_count"),
         F.sum(product_count()).alias("product_count"),
         total("totals.transactionrevenue").alias("revenue_micros"),
-        F.count_if(is_late()).alias("late_rows"),
+        F.count_if(opens_session(sessions) & is_late()).alias("late_rows"),
     )
 
 
 def shard_coverage(sessions: DataFrame, accounts: DataFrame, days: DateRange) -> DataFrame:
     """For every account and day, whether its sessions are missing and how many came late."""
-    exported = sessions.where(within(days))
+    exported = sessions.where(within(days) & opens_session(sessions))
     shards = exported.groupBy(SHARD).agg(
         F.count("*").alias("session_rows"),
         F.min("exported_at").alias("first_exported_at"),
@@ -60,7 +55,8 @@ def shard_coverage(sessions: DataFrame, accounts: DataFrame, days: DateRange) ->
 
 def defect_counts(sessions: DataFrame) -> DataFrame:
     """Per account and day, the rows with each of the defects that bend scores."""
-    purchase_hit = has_hit(PURCHASE)
+    sessions = join_parts(with_funnel_counts(sessions), HIT_COUNTS)
+    purchase_hit = F.col(PURCHASE.feature) > 0
     purchase_total = F.zeroifnull("totals.transactions") > 0
     id_defects = {
         "missing_visitor": ~is_present(F.col(VISITOR)),
@@ -68,7 +64,7 @@ def defect_counts(sessions: DataFrame) -> DataFrame:
         "bad_start": F.zeroifnull("visitstarttime") <= 0,
     }
     hit_defects = {
-        "without_hits": hit_count() == 0,
+        "without_hits": F.col("hit_count") == 0,
         "hit_only_purchase": purchase_hit & ~purchase_total,
         "total_only_purchase": purchase_total & ~purchase_hit,
     }
@@ -82,32 +78,13 @@ def defect_counts(sessions: DataFrame) -> DataFrame:
     return audit.select(*SHARD, "session_rows", *id_defects, "shared_visit", *hit_defects)
 
 
-def heavy_visitors(sessions: DataFrame, share: float, error: float, batches_per_chunk: int = 64) -> DataFrame:
-    """The visitors with at least ``share`` of an account's hits, in one scan and without shuffling visitors.
-
-    Each task counts a chunk of rows at a time and forgets who has under ``error`` of an account's hits in it.
-    Over all chunks a visitor thus loses less than ``error`` of the account's hits, and is reported if the rest
-    reaches ``share - error``. Account totals are exact; they travel as rows without a visitor.
-    """
-
-    def notable_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, batches_per_chunk)):
-            rows = pa.Table.from_batches(chunk)
-            visitors = rows.group_by(["account_id", VISITOR], use_threads=False).aggregate([("hits", "sum")])
-            totals = rows.group_by("account_id", use_threads=False).aggregate([("hits", "sum")])
-            of_account = totals["hits_sum"].take(pc.index_in(visitors["account_id"], totals["account_id"]))
-            notable = pc.greater_equal(visitors["hits_sum"], pc.multiply(of_account, error))
-            kept = visitors.filter(pc.and_(notable, pc.is_valid(visitors[VISITOR])))
-            both = pa.concat_tables([kept, totals], promote_options="default")
-            yield from both.rename_columns(rows.column_names).to_batches()
-
+def heavy_visitors(sessions: DataFrame, share: float) -> DataFrame:
+    """The visitors with at least ``share`` of an account's hits. Each task hands on one row even for a crawler."""
     hits = sessions.select("account_id", VISITOR, hit_count().alias("hits")).where(F.col("hits") > 0)
-    counts = materialize(hits.mapInArrow(notable_counts, hits.schema))
-    is_total = F.col(VISITOR).isNull()
-    accounts = counts.where(is_total).groupBy("account_id").agg(F.sum("hits").alias("account_hits"))
-    estimates = counts.where(~is_total).groupBy("account_id", VISITOR).agg(F.sum("hits").alias("estimated_hits"))
+    visitors = hits.groupBy("account_id", VISITOR).agg(F.sum("hits").alias("estimated_hits"))
+    accounts = hits.groupBy("account_id").agg(F.sum("hits").alias("account_hits"))
     return (
-        join_lookup(estimates, accounts, ["account_id"], "inner")
-        .where(F.col("estimated_hits") >= F.col("account_hits") * (share - error))
+        join_lookup(visitors.where(F.col(VISITOR).isNotNull()), accounts, ["account_id"], "inner")
+        .where(F.col("estimated_hits") / F.col("account_hits") >= share)
         .select("account_id", VISITOR, "account_hits", "estimated_hits")
     )

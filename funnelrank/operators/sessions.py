@@ -1,16 +1,38 @@
-"""Row-by-row views of the nested session export. None of them shuffles."""
+"""Row-by-row views of the nested session export. Only sessions that are stored in parts are ever shuffled."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelrank.functions.funnel import SHOPPING_STEPS, STEPS, Step, hit_actions, occurrences
-from funnelrank.functions.numbers import MICROS_PER_UNIT
-from funnelrank.sources.schemas import VISITOR
+from funnelrank.functions.numbers import MICROS_PER_UNIT, sums
+from funnelrank.sources.schemas import HITS_BEFORE, VISITOR
 
 SESSION_KEY = (VISITOR, "visitid", "session_date")
+VISIT_KEY = ("account_id", VISITOR, "visitid")
 FUNNEL_FEATURES = tuple(step.feature for step in STEPS)
+HIT_COUNTS = ("hit_count", *FUNNEL_FEATURES)
+
+
+def hits_before(sessions: DataFrame) -> Column:
+    """How many hits of a row's session lie in earlier rows; 0 unless the session is stored in parts."""
+    return F.zeroifnull(HITS_BEFORE) if HITS_BEFORE in sessions.columns else F.lit(0).cast("long")
+
+
+def opens_session(sessions: DataFrame) -> Column:
+    """Whether a row counts as a session row, which the further parts of a large session do not."""
+    return hits_before(sessions) == 0
+
+
+def join_parts(rows: DataFrame, summed: Sequence[str]) -> DataFrame:
+    """One flat row per session row: the first part of a session that has several, with ``summed`` added up over all."""
+    if HITS_BEFORE not in rows.columns:
+        return rows
+    others = [name for name in rows.columns if name not in (*VISIT_KEY, *summed, "hits")]
+    first = [F.min_by(name, HITS_BEFORE).alias(name) for name in others]
+    joined = rows.where(F.col(HITS_BEFORE).isNotNull()).groupBy(*VISIT_KEY).agg(*sums(*summed), *first)
+    return rows.where(F.col(HITS_BEFORE).isNull()).drop("hits").unionByName(joined)
 
 
 def scoring_columns(sessions: DataFrame, *, products: bool = True) -> DataFrame:
@@ -20,7 +42,8 @@ def scoring_columns(sessions: DataFrame, *, products: bool = True) -> DataFrame:
     """
     hit_fields = ["ecommerceaction", "product"] if products else ["ecommerceaction"]
     hits = F.arrays_zip(*[F.col(f"hits.{field}").alias(field) for field in hit_fields])
-    return sessions.select(*SESSION_KEY, "visitstarttime", "totals", hits.alias("hits"))
+    part = hits_before(sessions).alias(HITS_BEFORE)
+    return sessions.select(*SESSION_KEY, "visitstarttime", "totals", hits.alias("hits"), part)
 
 
 def with_totals(sessions: DataFrame) -> DataFrame:
@@ -36,13 +59,15 @@ def with_totals(sessions: DataFrame) -> DataFrame:
 
 
 def flatten_sessions(sessions: DataFrame) -> DataFrame:
-    """Add the session totals, the ``device_category``, the ``source`` and the ``medium`` as plain columns."""
+    """Each session row once, with its totals, ``device_category``, ``source`` and ``medium``, and without hits."""
     channel = ("device.devicecategory AS device_category", "trafficsource.source", "trafficsource.medium")
-    return with_totals(sessions).selectExpr("*", *channel)
+    return with_totals(sessions.where(opens_session(sessions))).selectExpr("*", *channel).drop("hits")
 
 
 def with_funnel_counts(sessions: DataFrame) -> DataFrame:
-    """Add ``hit_count`` and the hits per funnel step of each row, counted inside its hit list."""
+    """Add ``hit_count`` and the hits per funnel step of each row, unless they have been counted already."""
+    if set(HIT_COUNTS) <= set(sessions.columns):
+        return sessions
     actions = F.col("_actions")
     counts = {step.feature: occurrences(actions, step.action) for step in STEPS}
     listed = sessions.withColumn("_actions", hit_actions())
@@ -51,7 +76,7 @@ def with_funnel_counts(sessions: DataFrame) -> DataFrame:
 
 def session_facts(sessions: DataFrame) -> DataFrame:
     """One flat row per session row, with its totals and funnel counts."""
-    return with_funnel_counts(flatten_sessions(sessions)).select(
+    return flatten_sessions(join_parts(with_funnel_counts(sessions), HIT_COUNTS)).select(
         *SESSION_KEY,
         "account_id",
         "device_category",
@@ -72,8 +97,8 @@ def explode_hits(sessions: DataFrame, keep: Sequence[str] = SESSION_KEY) -> Data
     hits = F.arrays_zip(
         F.col("hits.ecommerceaction.action_type").alias("action_type"), F.col("hits.product").alias("product")
     )
-    exploded = sessions.select(*keep, F.posexplode(hits).alias("index", "hit"))
-    return exploded.select(*keep, (F.col("index") + 1).cast("long").alias("hit_position"), "hit.*")
+    exploded = sessions.select(*keep, hits_before(sessions).alias("before"), F.posexplode(hits).alias("index", "hit"))
+    return exploded.select(*keep, (F.col("before") + F.col("index") + 1).alias("hit_position"), "hit.*")
 
 
 def explode_products(

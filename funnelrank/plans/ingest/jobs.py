@@ -1,18 +1,30 @@
 """Loading, flattening and nesting the raw inputs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from funnelrank.config import DEFAULT_WINDOW, DateRange
 from funnelrank.operators import sessions as session_views
-from funnelrank.operators.event_sessions import nest_sessions, session_outlines, unattributable_events
-from funnelrank.operators.features import visit_totals
+from funnelrank.operators.event_sessions import (
+    built_volume,
+    events_of,
+    nest_sessions,
+    session_days,
+    session_outlines,
+    unattributable_events,
+)
+from funnelrank.operators.features import merge_visits, visit_totals
+from funnelrank.operators.joins import join_lookup
 from funnelrank.operators.quality import daily_volume
-from funnelrank.session import concurrently
+from funnelrank.operators.sessions import VISIT_KEY
+from funnelrank.session import concurrently, materialize, materialize_and_measure
+from funnelrank.sources.incremental import KeyedTable
 from funnelrank.sources.lead_files import leads_in_files, parse_lead_files, scan_lead_files, unreadable_files
 from funnelrank.sources.outputs import DatedTable, OutputFolder
-from funnelrank.sources.schemas import SESSIONS
-from funnelrank.sources.shards import load_shards
-from funnelrank.sources.tables import read_table, scan_sessions
+from funnelrank.sources.schemas import BUILT_SESSIONS, EVENTS, HITS_BEFORE, SESSIONS
+from funnelrank.sources.shards import load_shards, read_shards
+from funnelrank.sources.tables import scan_events, scan_sessions
 
 # Session tables are stored under their input name, so a job's output folder can be the next job's data folder.
 SESSION_TABLE = "web_sessions.parquet"
@@ -31,6 +43,46 @@ def load_session_shards(
     return daily_volume(table.read(window))
 
 
+def load_event_shards(
+    spark: SparkSession, data_dir: str, *, window: DateRange = DEFAULT_WINDOW, output: str | None = None
+) -> DataFrame:
+    """Keep the session table current from the daily event shards of a date range, and return its control totals.
+
+    ``data_dir`` holds one shard per UTC date, named with a ``YYYYMMDD`` suffix, and a delivery replaces its shard. An
+    index remembers on which dates each session has had events. So a load rebuilds only the sessions that it touches,
+    from only their dates, and rewrites only the dates that they leave or join. The shards themselves are stored
+    last, which lets a stopped load be applied again.
+    """
+    arrived, delivered = read_shards(spark, data_dir, window, EVENTS, "event_date", F.to_date("event_timestamp"))
+    out, key = OutputFolder(spark, output), list(VISIT_KEY)
+
+    def dated(name: str, schema: StructType, column: str) -> DatedTable:
+        return DatedTable(out.child(name), schema, column)
+
+    def unite_days(entries: DataFrame) -> DataFrame:
+        return entries.groupBy(key).agg(F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"))
+
+    sessions = dated(SESSION_TABLE, BUILT_SESSIONS, "session_date")
+    events = dated("tag_events.parquet", arrived.schema, "event_date")
+    touched = materialize(session_days(arrived.union(events.read_days(delivered))))
+    index = KeyedTable(out.child("session_days"), touched.schema, key)
+    days = {day for (day,) in index.merge(touched, unite_days).select(F.explode("days")).distinct().collect()}
+
+    built = nest_sessions(events_of(arrived.union(events.read_days(days - delivered)), touched))
+    built, measured = materialize_and_measure(built, days=F.collect_set("session_date"))
+    left = join_lookup(sessions.read_days(days), touched.select(key), key, "left_semi", spread_by=[HITS_BEFORE])
+    changed = {*measured["days"], *(day for (day,) in left.select("session_date").distinct().collect())}
+    staying = join_lookup(sessions.read_days(changed), touched.select(key), key, "left_anti", spread_by=[HITS_BEFORE])
+    set_aside = unattributable_events(arrived)
+    concurrently(
+        spark,
+        lambda: sessions.replace(materialize(staying).unionByName(built).hint("rebalance", "session_date"), changed),
+        lambda: dated("set_aside", set_aside.schema, "event_date").replace(set_aside, delivered),
+    )
+    events.replace(arrived, delivered)
+    return built_volume(sessions.read_days(sessions.days()))
+
+
 def session_facts(spark: SparkSession, data_dir: str, *, window: DateRange | None = None) -> DataFrame:
     """Flatten the nested sessions into a plain fact table with funnel counts."""
     return session_views.session_facts(scan_sessions(spark, data_dir, window))
@@ -42,8 +94,13 @@ def session_hit_rows(spark: SparkSession, data_dir: str, *, window: DateRange |
 
 
 def visit_funnels(spark: SparkSession, data_dir: str, *, window: DateRange | None = None) -> DataFrame:
-    """Add up the session rows of each visit, which shows the visits that were exported more than once."""
-    return visit_totals(scan_sessions(spark, data_dir, window))
+    """Add up the session rows of each visit.
+
+    ``repeated_rows`` counts those beyond the first of a date, which tells a visit that was exported more than once
+    from one that merely passed midnight.
+    """
+    days = visit_totals(scan_sessions(spark, data_dir, window), ["session_date"])
+    return merge_visits(days, also=[F.sum(F.col("session_rows") - 1).alias("repeated_rows")])
 
 
 def funnel_product_rows(spark: SparkSession, data_dir: str, *, window: DateRange | None = None) -> DataFrame:
@@ -51,12 +108,15 @@ def funnel_product_rows(spark: SparkSession, data_dir: str, *, window: DateRange
     return session_views.explode_products(scan_sessions(spark, data_dir, window))
 
 
-def events_to_sessions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def events_to_sessions(
+    spark: SparkSession, data_dir: str, *, window: DateRange | None = None, output: str | None = None
+) -> DataFrame:
     """Build a nested session table from the flat event export, and return an outline of each session.
 
-    Stores the sessions by date, and in ``set_aside`` the events that lack a visitor or session id.
+    Stores the sessions by date, and in ``set_aside`` the events that lack a visitor or session id. This builds the
+    table anew, from all events or those in ``window``; ``load_event_shards`` keeps one current day by day.
     """
-    events, out = read_table(spark, data_dir, "tag_events"), OutputFolder(spark, output)
+    events, out = scan_events(spark, data_dir, window), OutputFolder(spark, output)
     sessions, _ = concurrently(
         spark,
         lambda: out.save(SESSION_TABLE, nest_sessions(events).hint("rebalance", "session_date"), ["session_date"]),

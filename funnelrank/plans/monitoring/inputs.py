@@ -22,8 +22,8 @@ def session_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hyperactive_visitors(
-    spark: SparkSession, data_dir: str, *, window: DateRange | None = None, share: float = 0.01, error: float = 0.001
+    spark: SparkSession, data_dir: str, *, window: DateRange | None = None, share: float = 0.01
 ) -> DataFrame:
-    """Find the bots and power users behind at least ``share`` of an account's hits, give or take ``error``."""
-    require(0 < error < share <= 1, "error must be above 0 and below share, which is at most 1")
-    return heavy_visitors(scan_sessions(spark, data_dir, window), share, error)
+    """Find the bots and power users behind at least ``share`` of an account's hits. The counts are exact."""
+    require(0 < share <= 1, "share must be above 0 and at most 1")
+    return heavy_visitors(scan_sessions(spark, data_dir, window), share)

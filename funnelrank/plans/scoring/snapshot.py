@@ -22,7 +22,7 @@ from funnelrank.operators.segments import account_overrides, score_by_segment
 from funnelrank.session import concurrently
 from funnelrank.sources.outputs import OutputFolder
 from funnelrank.sources.schemas import VISITOR
-from funnelrank.sources.tables import read_table, scan_sessions
+from funnelrank.sources.tables import read_table, scan_events, scan_sessions
 
 SCORE_TABLE = "lead_scores"
 SCORE_COLUMNS = ("raw_score", "propensity_score", "score_decile", "activation_tier")
@@ -125,10 +125,15 @@ def cross_device_scores(
 
 
 def event_export_scores(
-    spark: SparkSession, data_dir: str, *, model: ScoreModel = FULL_MODEL, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    window: DateRange | None = None,
+    model: ScoreModel = FULL_MODEL,
+    output: str | None = None,
 ) -> DataFrame:
     """Build the score table from the flat event export; events without visitor or session go to ``set_aside``."""
-    events, out = read_table(spark, data_dir, "tag_events"), OutputFolder(spark, output)
+    events, out = scan_events(spark, data_dir, window), OutputFolder(spark, output)
     scores, _ = concurrently(
         spark,
         lambda: out.save(SCORE_TABLE, score_table(event_features(events), model)),

@@ -109,6 +109,14 @@ class DatedTable:
         stored = self.spark.read.schema(self._schema).parquet(self._path)
         return stored.where(within(days, self._column)).select(self._schema.names)
 
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The rows of some single days. The folders of other days are not even listed."""
+        folders = [f"{self._path}/{self._column}={day}" for day in sorted(self.days().intersection(days))]
+        if not folders:
+            return no_rows(self.spark, self._schema)
+        stored = self.spark.read.schema(self._schema).option("basePath", self._path).parquet(*folders)
+        return stored.select(self._schema.names)
+
     def replace(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make ``rows`` the content of the given ``days``, and leave all other days alone.
 

@@ -1,14 +1,16 @@
-"""Loading the daily session shards into one table kept by date."""
+"""Reading daily shard files, and loading them into tables kept by date."""
 
 import re
-from datetime import date
+from contextlib import suppress
+from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from funnelrank.config import DateRange
-from funnelrank.session import concurrently
+from funnelrank.session import concurrently, no_rows
 from funnelrank.sources import files
 from funnelrank.sources.outputs import DatedTable
 from funnelrank.sources.schemas import SESSIONS, check_schema
@@ -18,30 +20,35 @@ SHARD_NAME = re.compile(r"(?![._]).*?(\d{8})(\.parquet)?")
 
 def find_shards(spark: SparkSession, inbox: str, days: DateRange) -> dict[str, date]:
     """The paths of the shards in ``inbox`` whose ``YYYYMMDD`` suffix lies in ``days``, with their dates."""
-    wanted = {f"{day:%Y%m%d}": day for day in days.days()}
-    matches = filter(None, map(SHARD_NAME.fullmatch, files.list_names(spark, inbox)))
-    return {f"{inbox}/{match[0]}": wanted[match[1]] for match in matches if match[1] in wanted}
+    shards = {}
+    for match in filter(None, map(SHARD_NAME.fullmatch, files.list_names(spark, inbox))):
+        with suppress(ValueError):
+            shards[f"{inbox}/{match[0]}"] = datetime.strptime(match[1], "%Y%m%d").date()
+    return {path: day for path, day in shards.items() if day in days}
 
 
-def load_shards(inbox: str, table: DatedTable, days: DateRange) -> None:
-    """Replace the delivered days of ``table`` by their shards.
+def read_shards(
+    spark: SparkSession, inbox: str, days: DateRange, schema: StructType, name: str, day: Column
+) -> tuple[DataFrame, set[date]]:
+    """The rows of the shards in ``days``, with their ``day`` as the column ``name``, and the delivered days.
 
-    Shards outside ``days`` are never opened. Every other one has its schema checked before anything is
-    written, and a row dated outside the delivered days fails the load, as it would replace a foreign day.
+    Shards outside ``days`` are never opened. Every other one has its schema checked at once, and a row dated outside
+    the delivered days fails the query that reads it, as it would replace a foreign day.
     """
-    spark = table.spark
     shards = find_shards(spark, inbox, days)
-    if not shards:
-        return
-    concurrently(spark, *[partial(_check_shard, spark, path) for path in shards])
-
-    delivered = sorted(set(shards.values()))
-    day = F.col("session_date")
+    concurrently(spark, *[partial(_check_shard, spark, path, schema) for path in shards])
+    delivered = set(shards.values())
     stray = F.raise_error(F.format_string("a shard holds a row of the undelivered day %s", day.cast("string")))
-    rows = spark.read.schema(SESSIONS).parquet(*shards)
-    checked = rows.withColumn("session_date", F.when(day.isin(delivered), day).otherwise(stray))
-    table.replace(checked, delivered)
+    rows = spark.read.schema(schema).parquet(*shards) if shards else no_rows(spark, schema)
+    return rows.withColumn(name, F.when(day.isin(sorted(delivered)), day).otherwise(stray)), delivered
+
+
+def load_shards(inbox: str, table: DatedTable, days: DateRange) -> None:
+    """Replace the delivered days of the session ``table`` by their shards."""
+    sessions, delivered = read_shards(table.spark, inbox, days, SESSIONS, "session_date", F.col("session_date"))
+    if delivered:
+        table.replace(sessions, delivered)
 
 
-def _check_shard(spark: SparkSession, path: str) -> None:
-    check_schema(spark.read.parquet(path).schema, SESSIONS, path)
+def _check_shard(spark: SparkSession, path: str, schema: StructType) -> None:
+    check_schema(spark.read.parquet(path).schema, schema, path)

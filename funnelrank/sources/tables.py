@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelrank.config import TIER_1, DateRange
-from funnelrank.functions.times import within
-from funnelrank.sources.schemas import TABLES, check_schema
+from funnelrank.functions.times import during, within
+from funnelrank.sources.schemas import BUILT_SESSIONS, HITS_BEFORE, SESSIONS, TABLES, check_schema
 
 
 def read_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """Read Parquet data in a declared schema, failing at once if it lacks part of it."""
     rows = spark.read.parquet(path)
+    if declared == SESSIONS and HITS_BEFORE in rows.columns:
+        declared = BUILT_SESSIONS
     check_schema(rows.schema, declared, path)
     return rows if rows.schema == declared else spark.read.schema(declared).parquet(path)
 
@@ -34,6 +36,12 @@ def scan_sessions(spark: SparkSession, data_dir: str, days: DateRange | None = N
     return sessions if days is None else sessions.where(within(days))
 
 
+def scan_events(spark: SparkSession, data_dir: str, days: DateRange | None = None) -> DataFrame:
+    """Read the event export, or only the events that happened on ``days``, whenever they were received."""
+    events = read_table(spark, data_dir, "tag_events")
+    return events if days is None else events.where(during(days, "event_timestamp"))
+
+
 def scan_top_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the rows of the scored table that are in the top tier."""
     return read_table(spark, data_dir, "scored_leads").where(F.col("activation_tier") == TIER_1)

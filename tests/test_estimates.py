@@ -97,8 +97,8 @@ def test_hyperactive_visitors_are_all_found_and_nearly_exactly_counted(spark, da
     assert not found
 
 
-def test_a_heavy_visitor_is_found_although_one_task_forgets_them(spark, tmp_path):
+def test_a_heavy_visitor_is_counted_in_full_although_rare_in_one_file(spark, tmp_path):
     crowd = [session(f"visitor{number}", hits=[hit("0")]) for number in range(98)]
     deliver(tmp_path, web_sessions=[*crowd, session("bot", hits=[hit("0")] * 2)])
     sessions = scan_sessions(spark, deliver(tmp_path, web_sessions=[session("bot", hits=[hit("0")] * 23)]))
-    assert heavy_visitors(sessions, share=0.2, error=0.05).collect() == [(1, "bot", 123, 23)]
+    assert heavy_visitors(sessions, share=0.2).collect() == [(1, "bot", 123, 25)]

@@ -8,19 +8,20 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from funnelrank.catalog import JOBS
 from funnelrank.config import DateRange, RunSchedule, SettingsError
 from funnelrank.operators.event_sessions import event_features, nest_sessions, session_outlines
 from funnelrank.operators.features import visitor_features
 from funnelrank.plain_sql import load_statement
 from funnelrank.plans.activation.identities import crm_score_sync
 from funnelrank.plans.exports.ledger import delivery_ledger_merge
-from funnelrank.plans.ingest.jobs import events_to_sessions, load_session_shards
+from funnelrank.plans.ingest.jobs import events_to_sessions, load_event_shards, load_session_shards
 from funnelrank.plans.scoring.history import current_scores_table, current_scores_upsert, rolling_scores
 from funnelrank.plans.scoring.snapshot import lead_score_table
 from funnelrank.sources.incremental import KeyedTable
 from funnelrank.sources.schemas import LONG, SCORED_LEADS, STRING, SchemaError, struct
 from funnelrank.sources.tables import read_catalog_table, read_table, scan_sessions
-from tests.builders import NOON, arrow_table, event, frame, hit, lead, session, write_tables
+from tests.builders import NOON, arrow_table, epoch, event, frame, hit, lead, session, upload, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 FIRST, SECOND = date(2017, 4, 1), date(2017, 4, 2)
@@ -107,9 +108,64 @@ def test_an_oversized_session_is_stored_in_parts_and_outlined_whole(many_slices,
     assert_matches_sql(session_outlines(sessions), load_statement("events_to_sessions"), awkward_data)
 
 
-def test_a_keyed_table_survives_replays_stops_and_snapshots(spark, out):
+@pytest.fixture(scope="module")
+def whole_and_in_parts(spark, awkward_data, tmp_path_factory):
+    events, folders = read_table(spark, awkward_data, "tag_events"), []
+    for max_hits in (10**6, 4):
+        folders.append(write_tables(tmp_path_factory.mktemp("built"), ad_accounts=[]))
+        nest_sessions(events, max_hits).write.parquet(f"{folders[-1]}/web_sessions.parquet")
+    return folders
+
+
+def test_sessions_in_parts_have_the_features_of_their_events(spark, awkward_data, whole_and_in_parts):
+    whole, in_parts = (scan_sessions(spark, folder) for folder in whole_and_in_parts)
+    assert in_parts.count() > whole.count()
+    expected = event_features(read_table(spark, awkward_data, "tag_events"))
+    assert_same_rows(visitor_features(in_parts).collect(), expected.collect())
+
+
+@pytest.mark.parametrize(
+    "job",
+    """baseline_kpis channel_kpis traffic_kpis session_facts session_hit_rows funnel_product_rows visit_funnels
+    session_quality_audit partition_coverage extended_visitor_features approx_rolling_reach keyword_coverage
+    holdout_validation rolling_scores stream_visitor_scores""".split(),
+)
+def test_storing_a_session_in_parts_changes_no_result(spark, whole_and_in_parts, job):
+    def result(folder: str):
+        settings = {"output": f"{folder}/output"} if job.startswith("stream") else {}
+        return JOBS[job](spark, folder, **settings).collect()
+
+    assert_same_rows(*map(result, whole_and_in_parts))
+
+
+def test_event_loads_move_a_session_and_leave_other_dates_alone(spark, tmp_path, out):
+    def at(day: int, hour: int) -> datetime:
+        return datetime(2017, 4, day, hour)
+
+    def load(name: str, by_day: dict[int, list[dict]]):
+        (tmp_path / name).mkdir()
+        for day, events in by_day.items():
+            pq.write_table(arrow_table("tag_events", events), tmp_path / name / f"events_201704{day:02}.parquet")
+        # A made-up corrupt shard outside the range, which must never be opened.
+        (tmp_path / name / "events_20170501.parquet").write_text("not parquet")
+        totals = load_event_shards(spark, str(tmp_path / name), output=out.root).collect()
+        return sorted((row.session_date.day, row.sessions, row.hit_count) for row in totals)
+
+    def files_of_ninth():
+        return set(Path(out.path("web_sessions.parquet/session_date=2017-04-09")).iterdir())
+
+    second = [event("a", at=at(2, 1), session_id=1), event("b", at=at(2, 5), session_id=1), event(None, at=at(2, 6))]
+    assert load("first", {2: second, 9: [event("c", at=at(9, 0), session_id=1)]}) == [(2, 2, 2), (9, 1, 1)]
+    untouched = files_of_ninth()
+    for name in ("late", "late again"):
+        assert load(name, {1: [event("a", at=at(1, 23), session_id=1)]}) == [(1, 1, 2), (2, 1, 1), (9, 1, 1)]
+    assert load("withdrawn", {1: []}) == [(2, 2, 2), (9, 1, 1)]
+    assert files_of_ninth() == untouched and spark.read.parquet(out.path("set_aside")).count() == 1
+
+
+def test_a_keyed_table_survives_replays_stops_and_compaction(spark, out):
     schema = struct(key=STRING, value=LONG)
-    table = KeyedTable(out, schema, ["key"], snapshot_every=2)
+    table = KeyedTable(out, schema, ["key"], partition=F.lit(0), max_pieces=2)
 
     def rows(*pairs):
         return spark.createDataFrame(pairs, schema)
@@ -118,14 +174,16 @@ def test_a_keyed_table_survives_replays_stops_and_snapshots(spark, out):
     table.apply(rows(("a", 2), (None, 2)), deletes=rows(("a", 1), ("b", 1)))
     table.apply(rows(("a", 99)), batch=1)
     # Stands for a write that stopped before it was marked complete.
-    Path(out.path("snapshot-2")).mkdir()
-    Path(out.path("snapshot-2/part-0.parquet")).write_text("half")
+    for name in ("batch-2/part=0/part-0.parquet", "manifest-2/pieces.json"):
+        Path(out.path(name)).parent.mkdir(parents=True)
+        Path(out.path(name)).write_text("half")
+    table = KeyedTable(out, schema, ["key"], partition=F.lit(0), max_pieces=2)
     assert dict(table.read().collect()) == {"a": 2, None: 2}
 
     for _ in range(4):
         table.merge(rows(("a", 10), ("c", 1)), lambda both: both.groupBy("key").agg(F.sum("value").alias("value")))
     assert dict(table.read().collect()) == {"a": 42, "c": 4, None: 2}
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot-4", "batch-5"}
+    assert {Path(file).parents[1].name for file in table.read().inputFiles()} == {"compacted-5", "batch-5"}
 
 
 @pytest.mark.parametrize("job", [delivery_ledger_merge, crm_score_sync])
@@ -135,6 +193,31 @@ def test_loads_may_come_out_of_order_and_twice(spark, awkward_data, out, job):
     assert_matches_sql(again, load_statement(job.__name__), awkward_data)
 
 
+def test_a_ledger_load_touches_only_its_own_conversion_dates(spark, tmp_path, out):
+    early, late = upload("a", NOON - timedelta(30)), upload("b", NOON, status="failed")
+    delivery_ledger_merge(spark, write_tables(tmp_path / "first", upload_log=[early, late]), output=out.root)
+    (untouched,) = Path(out.root).glob(f"ledger/*/part={epoch(early['conversion_time']) // 86_400}/*.parquet")
+    # Made-up damage, which any read of that date would trip over.
+    content = untouched.read_bytes()
+    untouched.write_text("not parquet")
+    retry = write_tables(tmp_path / "second", upload_log=[upload("b", NOON, upload_id=2)])
+    delivery_ledger_merge(spark, retry, output=out.root)
+    untouched.write_bytes(content)
+    ledger = delivery_ledger_merge(spark, retry, output=out.root)
+    assert dict(ledger.select("click_id", "delivered_upload_id").collect()) == {"a": 1, "b": 2}
+
+
+@pytest.mark.parametrize("since", [None, datetime(2017, 6, 1)])
+def test_crm_records_follow_reassigned_added_and_deleted_contacts(spark, tmp_path, out, since):
+    def sync(name: str, owners: dict[int, str | None], **settings):
+        contacts = [{"record_id": record, "fullvisitorid": visitor} for record, visitor in owners.items()]
+        data = write_tables(tmp_path / name, scored_leads=[lead("a", 10.0), lead("b", 90.0)], crm_contacts=contacts)
+        return sorted(row[:3] for row in crm_score_sync(spark, data, output=out.root, **settings).collect())
+
+    assert sync("before", {1: "a", 2: "a", 3: "b", 4: "b"}) == [(1, "a", 10), (2, "a", 10), (3, "b", 90), (4, "b", 90)]
+    assert sync("after", {1: "b", 3: "b", 4: None, 5: "a"}, since=since) == [(1, "b", 90), (3, "b", 90), (5, "a", 10)]
+
+
 def test_the_current_scores_equal_the_merged_run_however_often_it_is_merged(spark, awkward_data, out):
     run = lead_score_table(spark, awkward_data).select("fullvisitorid", "propensity_score", "activation_tier").collect()
 
