@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import astuple
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +52,7 @@ def with_eligibility(
 ) -> DataFrame:
     """Check each lead's last visit at its ``run_at`` by its account's lookback. Staleness only flags."""
     return (
-        join_lookup(leads, accounts.select("account_id", "lookback_days"), ["account_id"])
+        leads.join(accounts.select("account_id", "lookback_days"), "account_id", "left")
         .fillna(lookback_days, ["lookback_days"])
         .withColumn("age_seconds", visit_age(F.col("run_at")))
         .withColumn("time_status", time_status(F.col("age_seconds"), F.col("lookback_days"), fresh_hours))
@@ -127,6 +127,15 @@ def decide_outcomes(
         .drop("converted")
     )
     claims = checked.where(F.col("held_back").isNull()).groupBy("click_id", "last_visit_unixts")
-    sending = not_yet_delivered(claims.agg(F.min(VISITOR).alias(VISITOR)), uploads, settings.conversion_name)
+    # Older visits are held back as expired, so older deliveries cannot matter.
+    oldest = run_at.replace(microsecond=0) - timedelta(lookback_days)
+    recent = uploads.where(F.col("conversion_time").between(utc_literal(oldest), utc_literal(run_at)))
+    sending = not_yet_delivered(claims.agg(F.min(VISITOR).alias(VISITOR)), recent, settings.conversion_name)
     decided = checked.join(sending.select(VISITOR, F.lit(SEND).alias("outcome")), VISITOR, "left")
     return decided.withColumn("outcome", F.coalesce("held_back", "outcome", F.lit("duplicate"))).drop("held_back")
+
+
+def with_latest_account(audience: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Add the ``account_id`` of each visitor's latest session, under which their conversion is logged."""
+    latest = F.max(F.struct("visitstarttime", "account_id"))["account_id"].alias("account_id")
+    return audience.join(sessions.groupBy(VISITOR).agg(latest), VISITOR, "left")

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from funnelrank.functions.text import contact_hash, is_present, normalized_email, normalized_phone
 from funnelrank.functions.times import SECONDS_PER_DAY, epoch_seconds, is_upload_time
 from funnelrank.operators.components import connected_components
-from funnelrank.operators.features import visitor_features
+from funnelrank.operators.features import merge_visits, roll_up, viewed_products, visit_totals
 from funnelrank.operators.joins import aggregate_as_of, join_lookup
-from funnelrank.operators.sessions import SESSION_KEY
 from funnelrank.sources.schemas import VISITOR
 
 
@@ -21,7 +20,8 @@ def with_latest_click(leads: DataFrame, clicks: DataFrame) -> DataFrame:
         epoch_seconds(F.col("clicked_at")).alias("second"),
         F.struct("clicked_at", "gclid").alias("click"),
     )
-    matched = aggregate_as_of(visits, sightings, VISITOR, "second", {"click": F.max}, SECONDS_PER_DAY)
+    of_leads = join_lookup(sightings, leads.select(VISITOR).distinct(), [VISITOR], "left_semi", spread_by=["second"])
+    matched = aggregate_as_of(visits, of_leads, VISITOR, "second", {"click": F.max}, SECONDS_PER_DAY)
     return matched.select(*leads.columns, F.col("click.gclid").alias("click_id"))
 
 
@@ -81,11 +81,14 @@ def cluster_visitors(contacts: DataFrame) -> DataFrame:
 
 
 def person_features(sessions: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Visitor features with each cluster taken as one visitor, and the number of ``visitor_ids`` behind each."""
-    persons = clusters.select(VISITOR, "cluster_id")
-    clustered = join_lookup(sessions, persons, [VISITOR], spread_by=SESSION_KEY)
-    members = clustered.where(F.col("cluster_id").isNotNull()).groupBy("cluster_id")
-    merged = members.agg(F.count_distinct(VISITOR).alias("visitor_ids")).withColumnRenamed("cluster_id", VISITOR)
-    features = visitor_features(clustered.withColumn(VISITOR, F.coalesce("cluster_id", VISITOR)))
-    alone = F.col(VISITOR).isNotNull().cast("long")
+    """Visitor features with each cluster taken as one visitor, and the number of ``visitor_ids`` behind each.
+
+    Sessions are reduced to visits and distinct products before ids are mapped to persons, so no hit list is shuffled.
+    """
+    persons, person = clusters.select(VISITOR, "cluster_id"), F.coalesce("cluster_id", VISITOR)
+    visits = join_lookup(visit_totals(sessions), persons, [VISITOR]).withColumn(VISITOR, person)
+    products = join_lookup(viewed_products(sessions), persons, [VISITOR]).select(person.alias(VISITOR), "productsku")
+    members = persons.join(sessions.select(VISITOR).distinct(), VISITOR, "left_semi")
+    merged = members.groupBy(F.col("cluster_id").alias(VISITOR)).agg(F.count("*").alias("visitor_ids"))
+    features, alone = roll_up(merge_visits(visits), products.distinct()), F.col(VISITOR).isNotNull().cast("long")
     return features.join(merged, VISITOR, "left").withColumn("visitor_ids", F.coalesce("visitor_ids", alone))

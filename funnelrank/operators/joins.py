@@ -24,7 +24,7 @@ def join_lookup(
     how: str = "left",
     *,
     spread_by: Sequence[str] = (),
-    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    broadcast_limit: int | None = None,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be very uneven, to a ``lookup`` that has few rows per key.
 
@@ -34,9 +34,9 @@ def join_lookup(
     split. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     lookup, measured = materialize_and_measure(lookup, size=total(_row_bytes(lookup.schema)))
-    if measured["size"] <= broadcast_limit:
+    if measured["size"] <= (BROADCAST_LIMIT_BYTES if broadcast_limit is None else broadcast_limit):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(facts, lookup, on, how, spread_by or facts.columns)
+    return salted_join(facts, lookup, on, how, spread_by or facts.columns)
 
 
 def _row_bytes(schema: StructType) -> Column:
@@ -46,9 +46,10 @@ def _row_bytes(schema: StructType) -> Column:
     return sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(8 * len(schema) + 32))
 
 
-def _salted_join(
+def salted_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str]
 ) -> DataFrame:
+    """The shuffled form of ``join_lookup``, for a lookup that is known to grow with the facts."""
     salts = _salts_per_key(facts, on)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -45,7 +45,8 @@ def lead_spans(
 ) -> DataFrame:
     """The spans of runs in which a visitor is a lead with one unchanged ``exact_score``."""
     needed, daily = sessions.where(within(schedule.session_dates)), [*by, "session_date"]
-    return select_leads(feature_spans(visit_totals(needed, daily), viewed_products(needed, daily), schedule, by), model)
+    products = viewed_products(needed if model.uses_products else needed.limit(0), daily)
+    return select_leads(feature_spans(visit_totals(needed, daily), products, schedule, by), model)
 
 
 def feature_spans(visits: DataFrame, products: DataFrame, schedule: RunSchedule, by: Sequence[str] = ()) -> DataFrame:

@@ -67,5 +67,5 @@ def score_variants(features: DataFrame, models: Mapping[str, ScoreModel]) -> Dat
 
 def with_vertical(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add the ``vertical`` of each row's account, with a placeholder where it is unknown."""
-    joined = join_lookup(rows, accounts.select("account_id", "vertical"), ["account_id"])
+    joined = rows.join(accounts.select("account_id", "vertical"), "account_id", "left")
     return joined.withColumn("vertical", or_not_set(F.col("vertical")))

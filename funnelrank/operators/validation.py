@@ -1,12 +1,13 @@
 """Checks that a score ranks future buyers above everyone else."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelrank.config import SIGNALS, SLIM_MODEL, TIER_1, TIERS, HoldoutSplit, ScoreModel
+from funnelrank.config import SIGNALS, SLIM_MODEL, TIER_1, TIERS, DateRange, HoldoutSplit, ScoreModel
+from funnelrank.functions.constants import constant
 from funnelrank.functions.numbers import percent, rounded_ratio, total
 from funnelrank.functions.score import raw_score
 from funnelrank.functions.tiers import DECILES, tier_of, tier_size
@@ -16,7 +17,7 @@ from funnelrank.operators.frames import labels
 from funnelrank.operators.ranking import area_under_curve, assign_deciles
 from funnelrank.operators.scoring import model_features
 from funnelrank.operators.segments import score_variants
-from funnelrank.operators.sessions import FUNNEL_FEATURES, scoring_columns
+from funnelrank.operators.sessions import FUNNEL_FEATURES, scoring_columns, with_funnel_counts
 from funnelrank.sources.schemas import VISITOR
 
 # Uploads pause when the top decile converts at less than this multiple of the bottom decile.
@@ -115,8 +116,12 @@ def backtest(
     min_lift: float = MIN_LIFT,
 ) -> DataFrame:
     """The holdout test at every cut date, in one pass, with the correlation of decile and buying."""
-    narrow = scoring_columns(sessions, products=model.uses_products)
-    around_cuts = narrow.withColumn("cut_date", F.explode(F.lit(list(cuts))))
+    # A row's hits are counted once, and it is then repeated only for the cuts whose two windows hold its date.
+    days = DateRange(min(cuts) - timedelta(scoring_days), max(cuts) + timedelta(holdout_days - 1))
+    nearby = [[str(cut) for cut in cuts if -scoring_days <= (day - cut).days < holdout_days] for day in days.days()]
+    own_cuts = F.get(constant(nearby, "array<array<date>>"), F.datediff("session_date", F.lit(days.start)))
+    counted = with_funnel_counts(scoring_columns(sessions, products=model.uses_products))
+    around_cuts = counted.withColumn("cut_date", F.explode(own_cuts))
     offset = F.datediff("session_date", "cut_date")
     scoring = around_cuts.where(offset.between(-scoring_days, -1))
     holdout = around_cuts.where(offset.between(0, holdout_days - 1))

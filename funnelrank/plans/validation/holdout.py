@@ -29,6 +29,8 @@ from funnelrank.operators.validation import (
 )
 from funnelrank.sources.tables import scan_sessions
 
+DEFAULT_CUTS = DateRange(date(2017, 3, 20), date(2017, 5, 22))
+
 
 def top_engaged_non_buyers(
     spark: SparkSession, data_dir: str, *, window: DateRange = DEFAULT_WINDOW, limit: int = 10
@@ -69,7 +71,7 @@ def weekly_holdout_backtest(
     spark: SparkSession,
     data_dir: str,
     *,
-    cuts: DateRange = DateRange(date(2017, 3, 20), date(2017, 5, 22)),
+    cuts: DateRange = DEFAULT_CUTS,
     scoring_days: int = 20,
     holdout_days: int = 10,
     model: ScoreModel = SLIM_MODEL,

@@ -3,12 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from funnelrank.catalog import JOBS
 from funnelrank.config import DEFAULT_SCHEDULE, DEFAULT_WINDOW, EXPORT_MODEL
+from funnelrank.operators import joins
 from funnelrank.operators.features import visitor_engagement, visitor_features
 from funnelrank.operators.rolling import score_history
 from funnelrank.operators.scoring import model_features, score_sessions
+from funnelrank.session import materialize
 from funnelrank.sources.tables import scan_sessions
 from tests.comparing import plan_of
 
@@ -34,12 +38,66 @@ def test_the_date_range_prunes_row_groups_and_partitions(spark, awkward_data, tm
     assert len(re.findall(r"PartitionFilters: .*session_date#\d+ >= 2017-04-01", partitioned)) == 2
 
 
+@pytest.fixture
+def plans_of(many_slices, awkward_data, monkeypatch):
+    """All plans of a job: that of its result, and those that enter a checkpoint. Nothing is broadcast."""
+    plans, frame_type = [], type(many_slices.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def recording_checkpoint(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    def run(job) -> str:
+        plans.append(plan_of(job(many_slices, awkward_data)))
+        return "\n".join(plans)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording_checkpoint)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    return run
+
+
+def gathers_in_one_task(plans: str) -> bool:
+    windows = re.findall(r"^\(\d+\) Window\n.*\nArguments: (.*)", plans, re.MULTILINE)
+    unpartitioned = any(re.search(r"windowspecdefinition\((specified|[^,]* (ASC|DESC) )", window) for window in windows)
+    return unpartitioned or bool(re.search("BroadcastNestedLoopJoin|CartesianProduct", plans))
+
+
+def test_an_unpartitioned_window_is_noticed_before_a_checkpoint(plans_of):
+    def naive(spark, data_dir):
+        ranked = scan_sessions(spark, data_dir).select(F.ntile(10).over(Window.orderBy("visitid")))
+        return materialize(ranked)
+
+    assert gathers_in_one_task(plans_of(naive))
+
+
+@pytest.mark.parametrize("job", ["top_scored_leads", "holdout_validation", "account_scores", "tier_share_alerts"])
+def test_no_step_of_a_ranking_gathers_rows_in_one_task(plans_of, job):
+    plans = plans_of(JOBS[job])
+    assert "rangepartitioning" in plans and not gathers_in_one_task(plans)
+
+
 def test_ranked_rows_are_neither_sorted_nor_shuffled_again(spark, awkward_data):
     sessions = scan_sessions(spark, awkward_data)
     for ranked in (score_sessions(sessions), score_history(sessions, DEFAULT_SCHEDULE)):
         assert not re.search(r"\b(Window|Sort|Exchange|BroadcastNestedLoopJoin|CartesianProduct)\b", plan_of(ranked))
 
 
+@pytest.mark.parametrize("job", ["cross_device_scores", "weekly_holdout_backtest"])
+def test_no_hit_list_is_shuffled(plans_of, job):
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plans_of(JOBS[job]), re.MULTILINE)
+    assert shuffled and not re.search(r"hits#|_extract_|product#|_actions#", " ".join(shuffled))
+
+
+def test_the_live_feed_reads_only_the_lookback_of_the_upload_log(plans_of):
+    assert "GreaterThanOrEqual(conversion_time,2017-04-17T04:00)" in plans_of(JOBS["production_conversion_feed"])
+
+
+def test_the_backtest_repeats_a_row_only_for_the_cuts_around_its_date(plans_of):
+    generators = re.findall(r"Arguments: explode\((.*)cut_date", plans_of(JOBS["weekly_holdout_backtest"]))
+    assert generators and all("session_date" in generator for generator in generators)
+
+
 @pytest.mark.parametrize(
     "job", ["session_facts", "funnel_product_rows", "conversion_eligibility", "suppress_native_converters"]
 )
