@@ -7,24 +7,25 @@ click id, conversion name and time.
 import math
 import sys
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from funnelrank.config import DeliveryPolicy
 from funnelrank.functions.numbers import int_div, total
-from funnelrank.operators.conversions import INVALID, SKIPPED, UNKNOWN_TIER, status_counts
-from funnelrank.operators.joins import join_lookup
+from funnelrank.functions.times import epoch_micros
+from funnelrank.operators.conversions import INVALID, SKIPPED, TRANSFORMED, UNKNOWN_TIER, status_counts
 from funnelrank.operators.ledger import FAILED, UPLOAD, UPLOADED
 from funnelrank.operators.ranking import tell_copies_apart, with_positions
 from funnelrank.session import materialize_and_measure
+from funnelrank.sources.incremental import BatchLog
 from funnelrank.sources.schemas import LONG, STRING, TIMESTAMP, UPLOAD_LOG, struct
 from funnelrank.sources.upload_csv import CONVERSION_COLUMNS
 
@@ -33,20 +34,30 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REQUEST_KEY = ["batch_id", "request"]
 
+# Rows of a batch that agree in all cells are the same conversion. It is sent as often as the batch holds it.
+CONVERSION = ["batch_id", *CONVERSION_COLUMNS]
+
+# What the upload log needs to know of a conversion besides its cells. The sender does not get these.
+LOG_FIELDS = struct(account_id=LONG, run_at=TIMESTAMP)
+
 RECEIPTS = struct(
+    run_number=LONG,
     batch_id=LONG,
     request=LONG,
-    conversions=ArrayType(struct(**dict.fromkeys(CONVERSION_COLUMNS, STRING))),
-    digest=LONG,
-    row_count=LONG,
+    conversions=ArrayType(StructType([*struct(**dict.fromkeys(CONVERSION_COLUMNS, STRING)), *LOG_FIELDS])),
     status=STRING,
     attempts=LONG,
+    refusals=ArrayType(struct(attempt=LONG, error=STRING, wait_ms=LONG)),
     backoff_ms=LONG,
-    duration_ms=LONG,
+    started_at=TIMESTAMP,
     sent_at=TIMESTAMP,
-    error_text=STRING,
 )
 
+# Upload ids of this library lie from here on, far beyond those that any other exporter counts up to.
+FIRST_UPLOAD_ID = 2**62
+
+_COPIES_PER_ROW = 4096
+
 
 @dataclass(frozen=True)
 class Request:
@@ -62,24 +73,55 @@ class Request:
 Sender = Callable[[Request], None]
 
 
+def undelivered(conversions: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The conversions that no receipt of success covers. Of equal rows, as many are left out as were delivered."""
+    successes = receipts.where(F.col("status") == UPLOADED).select("batch_id", F.inline("conversions"))
+    delivered = successes.groupBy(CONVERSION).agg(F.count("*").alias("delivered"))
+    so_far = F.sum("count").over(Window.partitionBy(CONVERSION).orderBy(LOG_FIELDS.names))
+    owed, first = F.col("owed"), F.col("first")
+    return (
+        conversions.groupBy(*CONVERSION, *LOG_FIELDS.names)
+        .count()
+        .join(delivered, CONVERSION, "left")
+        .withColumn("owed", F.least("count", so_far - F.zeroifnull("delivered")))
+        .where(owed > 0)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), owed, F.lit(_COPIES_PER_ROW))))
+        .withColumn("copy", F.explode(F.sequence(first, F.least(first + _COPIES_PER_ROW - 1, owed))))
+        .select(conversions.columns)
+    )
+
+
 def pack_requests(conversions: DataFrame, policy: DeliveryPolicy) -> DataFrame:
-    """Cut each batch into requests of bounded size. The same batch always gives the same requests."""
+    """Cut each batch into requests of bounded size."""
     first, *others = CONVERSION_COLUMNS
     numbered = with_positions(tell_copies_apart(conversions), first, [*others, "copy"], ["batch_id"])
     requests = numbered.groupBy("batch_id", int_div(F.col("position"), policy.request_rows).alias("request"))
-    packed = requests.agg(F.sort_array(F.collect_list(F.struct(*CONVERSION_COLUMNS))).alias("conversions"))
-    return packed.withColumn("digest", F.xxhash64("conversions"))
+    rows = F.collect_list(F.struct(*CONVERSION_COLUMNS, *LOG_FIELDS.names))
+    return requests.agg(F.sort_array(rows).alias("conversions"))
 
 
-def pending_waves(requests: DataFrame, receipts: DataFrame, policy: DeliveryPolicy) -> list[DataFrame]:
-    """The requests without a receipt of success, in waves. Storing receipts after each limits what a stop repeats.
+def deliver_pending(
+    conversions: DataFrame,
+    receipts: BatchLog,
+    sender: Sender,
+    policy: DeliveryPolicy,
+    sleep: Callable[[float], None] = time.sleep,
+) -> None:
+    """Send, as one more run, the conversions that have no receipt of success, and store the new receipts.
 
-    A receipt covers only the very rows it was given for, so rows that join a batch later are not overlooked.
+    ``conversions`` has ``batch_id``, the five cells and the ``LOG_FIELDS``. Requests go out in waves, and storing
+    the receipts after each limits what a stop repeats.
     """
-    unsent = requests.join(receipts.where(F.col("status") == UPLOADED), [*REQUEST_KEY, "digest"], "left_anti")
-    pending, measured = materialize_and_measure(unsent, requests=F.count("*"))
+    run_number = 1
+    if receipts.next_batch():
+        conversions = undelivered(conversions, receipts.read())
+        run_number += receipts.read().agg(F.zeroifnull(F.max("run_number"))).first()[0]
+    requests = pack_requests(conversions, policy).withColumn("run_number", F.lit(run_number))
+    pending, measured = materialize_and_measure(requests, requests=F.count("*"))
     waves = math.ceil(measured["requests"] / policy.requests_per_wave)
-    return [pending.where(F.pmod(F.xxhash64(*REQUEST_KEY), waves) == wave) for wave in range(waves)]
+    for wave in range(waves):
+        due = pending.where(F.pmod(F.xxhash64(*REQUEST_KEY), waves) == wave)
+        receipts.append(send_requests(due, sender, policy, sleep), receipts.next_batch())
 
 
 def send_requests(
@@ -89,82 +131,117 @@ def send_requests(
     waits = [policy.base_backoff_ms * 2**retry for retry in range(policy.max_retries)]
     receipt_schema = to_arrow_schema(RECEIPTS)
 
+    def send(row: dict) -> dict:
+        cells = [{name: conversion[name] for name in CONVERSION_COLUMNS} for conversion in row["conversions"]]
+        return row | _deliver(Request(row["batch_id"], row["request"], cells), sender, waits, sleep)
+
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            receipts = [
-                row | _deliver(Request(row["batch_id"], row["request"], row["conversions"]), sender, waits, sleep)
-                for row in batch.to_pylist()
-            ]
-            yield pa.RecordBatch.from_pylist(receipts, receipt_schema)
+            yield pa.RecordBatch.from_pylist([send(row) for row in batch.to_pylist()], receipt_schema)
 
     senders = policy.senders or requests.sparkSession.sparkContext.defaultParallelism
     return requests.repartition(senders, *REQUEST_KEY).mapInArrow(send_all, RECEIPTS)
 
 
 def _deliver(request: Request, sender: Sender, waits_ms: list[int], sleep: Callable[[float], None]) -> dict:
-    started = time.monotonic()
-    pauses = [0, *waits_ms]
-    for attempt, pause_ms in enumerate(pauses, start=1):
-        if pause_ms:
-            sleep(pause_ms / 1000)
-        refusal = _try_once(sender, replace(request, attempt=attempt))
-        if refusal is None:
+    started_at, refusals = _now(), []
+    for attempt, wait_ms in enumerate([*waits_ms, 0], start=1):
+        error = _try_once(sender, replace(request, attempt=attempt))
+        if error is None:
             break
+        refusals.append({"attempt": attempt, "error": error, "wait_ms": wait_ms})
+        if wait_ms:
+            sleep(wait_ms / 1000)
     return {
-        "row_count": len(request.rows),
-        "status": UPLOADED if refusal is None else FAILED,
+        "status": UPLOADED if error is None else FAILED,
         "attempts": attempt,
-        "backoff_ms": sum(pauses[:attempt]),
-        "duration_ms": round((time.monotonic() - started) * 1000),
-        "sent_at": datetime.now(timezone.utc).replace(tzinfo=None),
-        "error_text": refusal,
+        "refusals": refusals,
+        "backoff_ms": sum(refusal["wait_ms"] for refusal in refusals),
+        "started_at": started_at,
+        "sent_at": _now(),
     }
 
 
+def _now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 def _try_once(sender: Sender, request: Request) -> str | None:
     try:
         sender(request)
     except Exception as error:
-        return f"{type(error).__name__}: {error}"
+        return str(error) or type(error).__name__
     return None
 
 
 def screen_batches(classified: DataFrame) -> DataFrame:
-    """The status counts of each batch, and whether an unknown tier has ``aborted`` it."""
+    """The status counts of each batch. One that an unknown tier has ``aborted`` transforms, skips and fails nothing."""
     aborted = F.bool_or(F.col("reject_reason").eqNullSafe(UNKNOWN_TIER))
-    return classified.groupBy("batch_id").agg(*status_counts(), aborted.alias("aborted"))
-
-
-def account_for_batches(screened: DataFrame, receipts: DataFrame) -> DataFrame:
-    """What became of every row of every batch. Of a request's receipts the latest counts."""
-    succeeded = F.col("status") == UPLOADED
-    outcome = F.struct("sent_at", succeeded.alias("succeeded"), "row_count", "attempts", "backoff_ms")
-    requests = receipts.groupBy(REQUEST_KEY).agg(F.max(outcome).alias("outcome")).select("batch_id", "outcome.*")
-    sent = requests.groupBy("batch_id").agg(
-        total(F.when(F.col("succeeded"), F.col("row_count"))).alias("uploaded"),
-        total(F.when(~F.col("succeeded"), F.col("row_count"))).alias("undelivered"),
-        F.max("attempts").alias("attempts"),
-        F.max("backoff_ms").alias("backoff_ms"),
+    batches = classified.groupBy("batch_id").agg(*status_counts(), aborted.alias("aborted"))
+    counts = (TRANSFORMED, SKIPPED, INVALID)
+    return batches.withColumns({name: F.when(F.col("aborted"), 0).otherwise(F.col(name)) for name in counts})
+
+
+def delivery_outcomes(conversions: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Each distinct conversion with its ``count``, how many of them are ``uploaded``, and its ``latest`` try."""
+    tries = receipts.select("*", F.inline("conversions")).groupBy(CONVERSION)
+    tried = tries.agg(
+        F.count_if(F.col("status") == UPLOADED).alias("uploaded"),
+        F.max(F.struct("run_number", "attempts", "backoff_ms")).alias("latest"),
+    )
+    outcomes = conversions.groupBy(CONVERSION).count().join(tried, CONVERSION, "left")
+    return outcomes.withColumn("uploaded", F.least("count", F.zeroifnull("uploaded")))
+
+
+def account_for_batches(screened: DataFrame, conversions: DataFrame, receipts: DataFrame) -> DataFrame:
+    """What became of every row that the batches hold now. Receipts of rows that have since left them do not count."""
+    sent = delivery_outcomes(conversions, receipts).groupBy("batch_id")
+    totals = sent.agg(
+        F.sum("uploaded").alias("uploaded"),
+        F.sum(F.col("count") - F.col("uploaded")).alias("undelivered"),
+        F.max("latest.attempts").alias("attempts"),
+        F.max("latest.backoff_ms").alias("backoff_ms"),
     )
     aborted = F.col("aborted")
     status = F.when(aborted, "aborted").when(F.col("undelivered") > 0, FAILED).when(F.col("uploaded") > 0, UPLOADED)
-    counts = (SKIPPED, "invalid", "uploaded", "undelivered", "attempts", "backoff_ms")
-    batches = screened.withColumnRenamed(INVALID, "invalid").join(sent, "batch_id", "left")
-    return batches.select(
+    return screened.join(totals, "batch_id", "left").select(
         "batch_id",
         status.otherwise("empty").alias("status"),
         F.col("input").alias("input_rows"),
-        *[F.zeroifnull(F.when(~aborted, F.col(name))).alias(name) for name in counts],
+        SKIPPED,
+        F.col(INVALID).alias("invalid"),
+        *[F.zeroifnull(name).alias(name) for name in ("uploaded", "undelivered", "attempts", "backoff_ms")],
+    )
+
+
+def run_summaries(receipts: DataFrame, by: Sequence[str] = ("run_number",)) -> DataFrame:
+    """Per run, the conversions that were uploaded and that failed, the refused attempts, and how long it took."""
+    rows = {status: F.when(F.col("status") == status, F.size("conversions")) for status in (UPLOADED, FAILED)}
+    micros = epoch_micros(F.max("sent_at")) - epoch_micros(F.min("started_at"))
+    return receipts.groupBy(*by).agg(
+        *[total(count).alias(status) for status, count in rows.items()],
+        total(F.size("refusals")).alias("refused_attempts"),
+        F.zeroifnull(int_div(micros, 1000)).alias("duration_ms"),
     )
 
 
-def receipts_as_upload_log(receipts: DataFrame, leads: DataFrame) -> DataFrame:
-    """Receipts as rows of the upload log, which the ledger, the replay and the upload monitors read."""
-    accounts = leads.groupBy("batch_id").agg(F.min("account_id").alias("account_id"))
-    requests = join_lookup(receipts, accounts, ["batch_id"], spread_by=["request"])
+def refused_attempts(receipts: DataFrame) -> DataFrame:
+    """Every refused attempt with its ``error`` and the wait that followed."""
+    return receipts.select("run_number", *REQUEST_KEY, F.inline("refusals"))
+
+
+def receipts_as_upload_log(receipts: DataFrame, sent_at: Column | None = None) -> DataFrame:
+    """Receipts as rows of the upload log, with their ``batch_id`` and ``run_number``, which make up an upload.
+
+    The error is that of the last refusal, even if a success followed. ``sent_at`` replaces the time of the receipt,
+    for a backfill that logs its uploads as of their ``run_at``.
+    """
     logged = {
-        "upload_id": F.col("batch_id"),
+        "upload_id": FIRST_UPLOAD_ID + F.pmod(F.xxhash64("batch_id", "run_number"), F.lit(FIRST_UPLOAD_ID)),
+        "sent_at": F.col("sent_at") if sent_at is None else sent_at,
         "run_mode": F.lit(UPLOAD),
         "conversion_time": F.col("conversion_time").cast(TIMESTAMP),
+        "error_text": F.try_element_at("refusals.error", F.lit(-1)),
     }
-    return requests.select("*", F.inline("conversions")).withColumns(logged).select(UPLOAD_LOG.names)
+    rows = receipts.select("*", F.inline("conversions")).withColumns(logged)
+    return rows.select(*UPLOAD_LOG.names, "batch_id", "run_number")

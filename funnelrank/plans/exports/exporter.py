@@ -3,11 +3,12 @@
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelrank.config import EXPORT_MODEL, DateRange, DeliveryPolicy, ExportSettings, require
 from funnelrank.functions.tiers import is_known_tier
+from funnelrank.operators.activation import with_latest_account
 from funnelrank.operators.conversions import (
     UNKNOWN_TIER,
     accepted,
@@ -17,30 +18,27 @@ from funnelrank.operators.conversions import (
     validate_leads,
 )
 from funnelrank.operators.delivery import (
+    LOG_FIELDS,
     RECEIPTS,
     Sender,
     account_for_batches,
-    pack_requests,
-    pending_waves,
+    deliver_pending,
     receipts_as_upload_log,
+    refused_attempts,
+    run_summaries,
     screen_batches,
-    send_requests,
 )
 from funnelrank.operators.joins import join_lookup
 from funnelrank.operators.ledger import DRY_RUN, UPLOAD
-from funnelrank.plans.exports.feeds import DEAD_LETTERS, daily_conversion_export, export_leads, window_audience
+from funnelrank.plans.exports.feeds import DEAD_LETTERS, daily_conversion_export, export_classified, window_audience
 from funnelrank.session import concurrently, materialize
 from funnelrank.sources.incremental import BatchLog
-from funnelrank.sources.lead_files import (
-    lead_field,
-    leads_in_files,
-    parse_lead_files,
-    scan_lead_files,
-    unreadable_files,
-)
+from funnelrank.sources.lead_files import scan_lead_files, store_typed_leads
 from funnelrank.sources.outputs import OutputFolder
-from funnelrank.sources.schemas import DOUBLE, LEAD, SCORED_LEADS, VISITOR, struct
-from funnelrank.sources.tables import read_catalog_table, read_table
+from funnelrank.sources.schemas import DOUBLE, LEAD, SCORED_LEADS, TIMESTAMP, VISITOR, struct
+from funnelrank.sources.tables import read_catalog_table, read_table, scan_sessions
+
+UPLOAD_LOG_TABLE = "upload_log.parquet"
 
 # For export any JSON number will do as the visit time; its fraction is dropped when the time is formatted.
 EXPORTABLE_LEAD = struct(**{field.name: field.dataType for field in LEAD} | {"last_visit_unixts": DOUBLE})
@@ -73,7 +71,8 @@ def export_conversions(
     require(sender is not None and output is not None, "an upload needs a sender, and an output for its receipts")
     if window:
         audience = window_audience(spark, data_dir, window, EXPORT_MODEL, settings)
-        leads = materialize(audience.withColumn("batch_id", F.lit(f"{window.end:%Y%m%d}").cast("long")))
+        batch = {"batch_id": F.lit(f"{window.end:%Y%m%d}").cast("long"), "run_at": F.lit(None).cast(TIMESTAMP)}
+        leads = materialize(with_latest_account(audience, scan_sessions(spark, data_dir, window)).withColumns(batch))
     elif table:
         leads = read_catalog_table(spark, table, SCORED_LEADS)
     else:
@@ -87,18 +86,16 @@ def conversion_csv_dry_run(
     """Turn JSON files of scored visitors into the upload CSV without sending it.
 
     Each file is a batch. One that cannot be read, or holds an unknown tier, gives no rows and is listed in
-    ``aborted_files``.
+    ``aborted_files``. Large hand-overs should be JSON Lines files, named ``*.jsonl``, which are read by many tasks.
     """
     out = OutputFolder(spark, output)
-    tiers_known = F.forall("elements", lambda element: is_known_tier(lead_field(element, LEAD["activation_tier"])))
-    parsed = parse_lead_files(scan_lead_files(spark, data_dir))
-    screened = parsed.withColumn("problem", F.coalesce("problem", F.when(~tiers_known, UNKNOWN_TIER)))
-    conversions, _ = concurrently(
-        spark,
-        lambda: export_leads(leads_in_files(screened, EXPORTABLE_LEAD), settings, out),
-        lambda: out.save_report("aborted_files", unreadable_files(screened)),
-    )
-    return conversions
+    pieces = scan_lead_files(spark, data_dir, lines=True)
+    leads = store_typed_leads(pieces, EXPORTABLE_LEAD)
+    problem = F.coalesce("problem", F.when(~is_known_tier(F.col("activation_tier")), UNKNOWN_TIER))
+    flawed = leads.where(problem.isNotNull()).groupBy("file_name").agg(F.min(problem).alias("reason"))
+    aborted = out.save_report("aborted_files", flawed).select("file_name")
+    sound = leads.drop("problem").join(aborted, "file_name", "left_anti")
+    return export_classified(classify_leads(sound, settings.minimum_tier), settings, out)
 
 
 def upload_batches(
@@ -112,32 +109,46 @@ def upload_batches(
     """Deliver the valid leads of every batch through ``sender``, and account for each batch from the receipts.
 
     A batch with an unknown tier is aborted, and one that the platform keeps refusing fails; neither stops another.
-    Run again with the same ``out``, only the requests without a receipt of success are sent.
+    Run again with the same ``out``, only the conversions without a receipt of success are sent, however their
+    batches have changed.
     """
-    out.pin_settings(settings, policy.request_rows)
+    out.pin_settings(settings)
     classified = classify_leads(leads, settings.minimum_tier)
     screened = materialize(screen_batches(classified))
     live = join_lookup(classified, screened.where("aborted").select("batch_id"), ["batch_id"], "left_anti")
-    receipts = _receipts(out)
+    conversions = to_conversions(accepted(live), settings, keep=["batch_id", *LOG_FIELDS.names])
+    concurrently(
+        out.spark,
+        lambda: deliver_pending(conversions, receipt_log(out), sender, policy, sleep),
+        lambda: out.save(DEAD_LETTERS, dead_letters(live)),
+    )
+    return account_for_batches(screened, conversions, receipt_log(out).read())
+
 
-    def send_pending() -> None:
-        requests = pack_requests(to_conversions(accepted(live), settings, keep=["batch_id"]), policy)
-        for wave in pending_waves(requests, receipts.read(), policy):
-            receipts.append(send_requests(wave, sender, policy, sleep), receipts.next_batch())
+def receipt_log(out: OutputFolder) -> BatchLog:
+    """The receipts of the uploads that were run with ``out``."""
+    return BatchLog(out.child("receipts"), RECEIPTS)
 
-    concurrently(out.spark, send_pending, lambda: out.save(DEAD_LETTERS, dead_letters(live)))
-    return account_for_batches(screened, receipts.read())
 
+def write_upload_log(receipts: DataFrame, out: OutputFolder, sent_at: Column | None = None) -> DataFrame:
+    """Store receipts as an upload log, with the reports ``upload_runs`` and ``refused_attempts``."""
+    log, *_ = concurrently(
+        out.spark,
+        lambda: out.save(UPLOAD_LOG_TABLE, receipts_as_upload_log(receipts, sent_at)),
+        lambda: out.save_report("upload_runs", run_summaries(receipts)),
+        lambda: out.save_report("refused_attempts", refused_attempts(receipts)),
+    )
+    return log
 
-def _receipts(out: OutputFolder) -> BatchLog:
-    return BatchLog(out.child("receipts"), RECEIPTS)
 
+def log_upload_receipts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Turn the receipts of uploads into an upload log for the ledger, the replay and the monitors.
 
-def log_upload_receipts(spark: SparkSession, data_dir: str, *, output: str) -> DataFrame:
-    """Turn the receipts that uploads left in ``output`` into an upload log there, for the ledger and monitors."""
-    out = OutputFolder(spark, output)
-    log = receipts_as_upload_log(_receipts(out).read(), read_table(spark, data_dir, "scored_leads"))
-    return out.save("upload_log.parquet", log)
+    ``data_dir`` is the output folder of the uploads, and by default takes the log too. The log is built anew from
+    all receipts, so logging again adds nothing.
+    """
+    uploads = OutputFolder(spark, data_dir)
+    return write_upload_log(receipt_log(uploads).read(), OutputFolder(spark, output) if output else uploads)
 
 
 def lead_batch_accounting(

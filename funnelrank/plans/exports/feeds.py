@@ -16,7 +16,7 @@ from funnelrank.config import (
     ExportSettings,
     ScoreModel,
 )
-from funnelrank.functions.times import within
+from funnelrank.functions.times import during
 from funnelrank.operators.activation import SEND, decide_outcomes
 from funnelrank.operators.conversions import (
     TRANSFORMED,
@@ -60,6 +60,11 @@ def write_feed(classified: DataFrame, cells: Sequence[Column], out: OutputFolder
 def export_leads(leads: DataFrame, settings: ExportSettings, out: OutputFolder) -> DataFrame:
     """Write the feed of one batch of scored leads, and return its conversions as read back from the files."""
     classified = materialize(classify_leads(require_known_tiers(leads), settings.minimum_tier))
+    return export_classified(classified, settings, out)
+
+
+def export_classified(classified: DataFrame, settings: ExportSettings, out: OutputFolder) -> DataFrame:
+    """``export_leads`` for leads that are classified already, and cheap to read several times."""
     cells = conversion_cells(settings.conversion_name, settings.currency, settings.multiplier)
     counts = write_feed(classified, cells, out)
     if logger.isEnabledFor(logging.INFO):
@@ -140,7 +145,7 @@ def production_conversion_feed(
         read_table(spark, data_dir, name) for name in ("tag_events", "native_conversions", "upload_log")
     )
     audience = window_audience(spark, data_dir, window, model, settings)
-    purchases = native.where(within(window, F.to_date("conversion_time")))
+    purchases = native.where(during(window, "conversion_time"))
     decided = materialize(
         decide_outcomes(audience, ad_clicks(events), purchases, uploads, run_at, settings, lookback_days)
     )

@@ -5,6 +5,7 @@ element is therefore parsed into a variant, and each declared field is taken onl
 """
 
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,16 +23,34 @@ _PAIR = "array<array<variant>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def scan_lead_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hand-over files: those in ``<data_dir>/lead_files/`` if that folder exists, else the table of them."""
+def scan_lead_files(spark: SparkSession, data_dir: str, *, lines: bool = False) -> DataFrame:
+    """The hand-over files: those in ``<data_dir>/lead_files/`` if that folder exists, else the table of them.
+
+    With ``lines``, every line of the folder's ``*.jsonl`` files is added as an array of its own, under its file's name.
+    """
     folder = f"{data_dir}/lead_files"
-    return read_lead_folder(spark, folder) if files.exists(spark, folder) else read_table(spark, data_dir, "lead_files")
+    if not files.exists(spark, folder):
+        return read_table(spark, data_dir, "lead_files")
+    arrays = read_lead_folder(spark, folder)
+    if not lines:
+        return arrays
+    records = spark.read.text(folder, pathGlobFilter="*.jsonl").where(F.col("value").rlike(r"\S"))
+    return arrays.union(records.select(_decoded("_metadata.file_name"), F.concat(F.lit("["), "value", F.lit("]"))))
 
 
 def read_lead_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.json`` files of a folder as rows of ``file_name`` and ``content``."""
     texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
-    return texts.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
+    contents = texts.select("_metadata.file_name", "value")
+    # A file without a single byte gives no row, so it is found by comparing with the listing.
+    listed = spark.createDataFrame([(path.rpartition("/")[2],) for path in texts.inputFiles()], "file_name string")
+    empty = listed.subtract(contents.select("file_name")).select("file_name", F.lit(""))
+    return contents.union(empty).select(_decoded("file_name"), F.col("value").alias("content"))
+
+
+def _decoded(name: str) -> Column:
+    """A file's own name, from the form that it has in a URI."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def read_lead_lines(spark: SparkSession, path: str, schema: StructType = LEAD) -> DataFrame:
@@ -46,11 +65,24 @@ def read_lead_lines(spark: SparkSession, path: str, schema: StructType = LEAD) -
 
 def parse_lead_files(lead_files: DataFrame) -> DataFrame:
     """Parse each file once, into its ``elements`` or else the ``problem`` that makes it unreadable."""
-    # With this setting the last of a repeated field counts. It must hold from planning to the last task.
-    with session_setting(lead_files.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+    with _last_repeated_field_counts(lead_files.sparkSession):
         return materialize(_parsed(lead_files))
 
 
+def store_typed_leads(lead_files: DataFrame, schema: StructType) -> DataFrame:
+    """Parse each file once, into a typed row per element, or else one row with its ``problem``."""
+    with _last_repeated_field_counts(lead_files.sparkSession):
+        # The outer explode makes a row for a file with a problem; that of an empty array is dropped again.
+        elements = _parsed(lead_files).select("*", F.posexplode_outer("elements").alias("index", "element"))
+        typed = materialize(elements.select(*_typed_element(schema), "problem"))
+    return typed.where(F.col("problem").isNotNull() | F.col("element_number").isNotNull())
+
+
+def _last_repeated_field_counts(spark: SparkSession) -> AbstractContextManager:
+    """The setting that has to hold from planning to the last task of a parse."""
+    return session_setting(spark, "spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _parsed(lead_files: DataFrame) -> DataFrame:
     # The parser stops after the first JSON value. To notice text behind it, the content is parsed as the first
     # item of a pair whose second item is a marker that no file can foresee.
@@ -78,12 +110,12 @@ def unreadable_files(parsed: DataFrame) -> DataFrame:
 def leads_in_files(parsed: DataFrame, schema: StructType = LEAD) -> DataFrame:
     """One typed row per element of every parsed file without a problem, numbered from 1 within its file."""
     readable = parsed.where(F.col("problem").isNull())
-    elements = readable.select("file_name", F.posexplode("elements").alias("index", "element"))
-    return elements.select(
-        "file_name",
-        (F.col("index") + 1).cast("long").alias("element_number"),
-        *[lead_field(F.col("element"), field) for field in schema],
-    )
+    return readable.select("*", F.posexplode("elements").alias("index", "element")).select(_typed_element(schema))
+
+
+def _typed_element(schema: StructType) -> list[Column]:
+    number = (F.col("index") + 1).cast("long").alias("element_number")
+    return [F.col("file_name"), number, *[lead_field(F.col("element"), field) for field in schema]]
 
 
 def lead_field(element: Column, field: StructField) -> Column:

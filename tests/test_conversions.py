@@ -193,3 +193,22 @@ def test_json_lines_are_typed_as_strictly_as_arrays(spark, tmp_path):
     leads = read_lead_lines(spark, str(tmp_path / "leads.jsonl"))
     found = leads.select("fullvisitorid", "propensity_score", "last_visit_unixts").collect()
     assert found == [("007", 1.005, None), (None, None, epoch(datetime(2017, 1, 1)))]
+
+
+def test_a_file_without_a_byte_is_reported(spark, tmp_path, out):
+    (tmp_path / "lead_files").mkdir()
+    for name, content in {"no bytes+100%.json": "", "one lead+100%.json": json.dumps([ELEMENT])}.items():
+        (tmp_path / "lead_files" / name).write_text(content)
+    assert scored_file_read(spark, str(tmp_path), output=out.root).first().file_name == "one lead+100%.json"
+    assert conversion_csv_dry_run(spark, str(tmp_path), output=out.root).count() == 1
+    for report in ("quarantine", "aborted_files"):
+        assert read_report(out.path(report)) == [{"file_name": "no bytes+100%.json", "reason": "blank"}]
+
+
+def test_the_exporter_takes_json_lines_and_aborts_a_file_for_one_bad_line(spark, tmp_path, out):
+    (tmp_path / "lead_files").mkdir()
+    line = json.dumps(ELEMENT)
+    for name, content in {"good.jsonl": f"{line}\n\n{line}\n", "cut off.jsonl": f"{line}\n{line[:-5]}"}.items():
+        (tmp_path / "lead_files" / name).write_text(content)
+    assert conversion_csv_dry_run(spark, str(tmp_path), output=out.root).count() == 2
+    assert read_report(out.path("aborted_files")) == [{"file_name": "cut off.jsonl", "reason": "malformed_json"}]

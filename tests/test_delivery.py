@@ -6,9 +6,16 @@ from pathlib import Path
 import pytest
 
 from funnelrank.config import DEFAULT_WINDOW, TIER_2, DeliveryPolicy, ExportSettings, SettingsError
-from funnelrank.plans.exports.exporter import export_conversions, log_upload_receipts, upload_batches
+from funnelrank.plans.exports.exporter import (
+    export_conversions,
+    lead_batch_accounting,
+    log_upload_receipts,
+    upload_batches,
+)
 from funnelrank.plans.exports.ledger import failed_upload_replay
+from funnelrank.plans.monitoring.uploads import delivery_failure_alerts
 from tests.builders import frame, lead, write_tables
+from tests.comparing import read_report
 
 
 def recorder(path: Path):
@@ -75,7 +82,7 @@ def test_a_restart_sends_only_what_failed_and_the_log_shows_both_runs(spark, tmp
     def run(log: str, refusals: dict[int, int], **settings):
         settings |= {"sender": receiver(tmp_path / log, refusals), "policy": DeliveryPolicy(base_backoff_ms=0)}
         result = export_conversions(spark, data, mode="upload", output=out.root, **settings)
-        log_upload_receipts(spark, data, output=out.root)
+        log_upload_receipts(spark, out.root)
         owed = [row.click_id for row in failed_upload_replay(spark, out.root).collect()]
         return dict(result.select("batch_id", "status").collect()), owed
 
@@ -86,13 +93,43 @@ def test_a_restart_sends_only_what_failed_and_the_log_shows_both_runs(spark, tmp
         run("third", {}, settings=ExportSettings(multiplier=2))
 
 
-def test_a_row_that_joins_a_delivered_batch_is_sent(spark, tmp_path, out):
-    for log, visitors in (("first", "ac"), ("second", "abc")):
+def test_a_changed_batch_sends_only_its_new_rows_and_its_counts_add_up(spark, tmp_path, out):
+    def run(visitors: str):
         frame(spark, "scored_leads", [lead(visitor) for visitor in visitors]).createOrReplaceTempView("handed_over")
-        settings = {"sender": receiver(tmp_path / log, {}), "policy": DeliveryPolicy(request_rows=1)}
-        summary = export_conversions(spark, "", mode="upload", table="handed_over", output=out.root, **settings)
-    assert sorted(recorded(tmp_path / "second")) == [[1, ["LEAD_SCORE_b"]], [1, ["LEAD_SCORE_c"]]]
-    assert summary.first().uploaded == 3
+        (tmp_path / visitors).touch()
+        settings = {"sender": receiver(tmp_path / visitors, {}), "policy": DeliveryPolicy(request_rows=2)}
+        row = export_conversions(spark, "", mode="upload", table="handed_over", output=out.root, **settings).first()
+        sent = sorted(click[-1] for _, clicks in recorded(tmp_path / visitors) for click in clicks)
+        return "".join(sent), row.input_rows, row.uploaded, row.undelivered
+
+    assert run("bcde") == ("bcde", 4, 4, 0)
+    assert run("abcde") == ("a", 5, 5, 0)
+    assert run("d") == ("", 1, 1, 0)
+    assert run("ddd") == ("dd", 3, 3, 0)
+
+
+def test_the_log_has_one_upload_per_batch_and_run_and_keeps_every_refusal(spark, tmp_path, out):
+    leads = frame(spark, "scored_leads", [lead("a", account_id=7), lead("b", batch_id=2, account_id=8)])
+    for refusals in ({1: 1, 2: 4}, {}):
+        upload_batches(leads, receiver(tmp_path / "sent", refusals), out, sleep=lambda seconds: None)
+        log_upload_receipts(spark, out.root)
+    log = log_upload_receipts(spark, out.root)
+    assert sorted(log.select("batch_id", "run_number", "account_id", "status", "attempts", "error_text").collect()) == [
+        (1, 1, 7, "uploaded", 2, "no answer"),
+        (2, 1, 8, "failed", 4, "no answer"),
+        (2, 2, 8, "uploaded", 1, None),
+    ]
+    assert sorted(row.failure_pct for row in delivery_failure_alerts(spark, out.root).collect()) == [0, 0, 100]
+    refused = read_report(out.path("refused_attempts"))
+    waits = sorted((row["batch_id"], row["attempt"], row["wait_ms"]) for row in refused)
+    assert waits == [(1, 1, 500), (2, 1, 500), (2, 2, 1000), (2, 3, 2000), (2, 4, 0)]
+    runs = sorted(tuple(row.values()) for row in read_report(out.path("upload_runs")))
+    assert [run[:4] for run in runs] == [(1, 1, 1, 5), (2, 1, 0, 0)] and all(run[4] >= 0 for run in runs)
+
+
+def test_an_aborted_batch_transforms_nothing(spark, tmp_path):
+    data = write_tables(tmp_path, scored_leads=[lead("a"), lead(""), lead(tier="TIER_X"), lead("b", batch_id=2)])
+    assert sorted(lead_batch_accounting(spark, data).collect()) == [(1, 3, 0, 0, 0, True), (2, 1, 1, 0, 0, False)]
 
 
 def test_an_upload_from_sessions_sends_what_its_dry_run_wrote(spark, awkward_data, tmp_path, out):
@@ -100,6 +137,7 @@ def test_an_upload_from_sessions_sends_what_its_dry_run_wrote(spark, awkward_dat
     sender = receiver(tmp_path / "sent", {})
     export_conversions(spark, awkward_data, window=DEFAULT_WINDOW, mode="upload", sender=sender, output=out.root)
     assert recorded(tmp_path / "sent") == [[20170430, sorted(row.click_id for row in rehearsed)]]
+    assert log_upload_receipts(spark, out.root).where("account_id IS NOT NULL").count() == len(rehearsed)
 
 
 def test_nothing_is_sent_unless_an_upload_is_asked_for(spark, awkward_data, tmp_path):
