@@ -7,10 +7,10 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from funnelrank.plans.activation import identities, rules
-from funnelrank.plans.exports import exporter, feeds, gated, ledger
+from funnelrank.plans.exports import exporter, feeds, gated, ledger, production
 from funnelrank.plans.ingest import jobs as ingest
 from funnelrank.plans.learning import expansion, propensity, weights
-from funnelrank.plans.monitoring import audience, inputs, uploads
+from funnelrank.plans.monitoring import alerts, audience, inputs, uploads
 from funnelrank.plans.reporting import bidding, tiers, traffic
 from funnelrank.plans.scoring import history, snapshot
 from funnelrank.plans.validation import audit, holdout
@@ -22,10 +22,10 @@ AREAS = {
     "ingest": (ingest,),
     "scoring": (snapshot, history),
     "validation": (holdout, audit),
-    "exports": (feeds, exporter, gated, ledger),
+    "exports": (feeds, exporter, gated, ledger, production),
     "activation": (rules, identities),
     "reporting": (traffic, tiers, bidding),
-    "monitoring": (inputs, audience, uploads),
+    "monitoring": (inputs, audience, uploads, alerts),
     "learning": (propensity, weights, expansion),
     "streaming": (streams,),
 }

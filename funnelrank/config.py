@@ -3,7 +3,8 @@
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 TIER_1 = "TIER_1_HIGH_INTENT"
 TIER_2 = "TIER_2_WARM"
@@ -96,6 +97,38 @@ class RunSchedule:
         return DateRange(self.window(self.runs.start).start, self.window(self.runs.end).end)
 
 
+@dataclass(frozen=True)
+class DailyTiming:
+    """What follows from a run date: the local ``hour`` of the run, its window, and the holdout at the window's end."""
+
+    hour: int = 6
+    time_zone: str = "Europe/Stockholm"
+    window_days: int = 30
+    lag_days: int = 2
+    holdout_days: int = 10
+
+    def __post_init__(self) -> None:
+        require(0 <= self.hour <= 23, "hour must be from 0 to 23")
+        require(self.lag_days >= 0, "lag_days must not be negative")
+        require(1 <= self.holdout_days < self.window_days, "the holdout must take some of the window's days, not all")
+
+    def run_at(self, run_date: date) -> datetime:
+        """When the run of a date takes place."""
+        try:
+            return datetime.combine(run_date, time(self.hour), ZoneInfo(self.time_zone))
+        except ZoneInfoNotFoundError as error:
+            raise SettingsError(f"unknown time zone {self.time_zone!r}") from error
+
+    def window(self, run_date: date) -> DateRange:
+        """The dates that the run scores."""
+        return RunSchedule(DateRange(run_date, run_date), self.window_days, self.lag_days).window(run_date)
+
+    def split(self, run_date: date) -> HoldoutSplit:
+        """The window's first days against its last ones."""
+        cut = self.window(run_date).end - timedelta(self.holdout_days - 1)
+        return HoldoutSplit.at(cut, self.window_days - self.holdout_days, self.holdout_days)
+
+
 @dataclass(frozen=True)
 class Signal:
     """One term of the score: a visitor feature, counted in steps of ``unit``."""
@@ -210,7 +243,7 @@ class DeliveryPolicy:
     request_rows: int = 2000
     max_retries: int = 3
     base_backoff_ms: int = 500
-    requests_per_wave: int = 50_000
+    requests_per_wave: int = 5_000
     senders: int | None = None
 
     def __post_init__(self) -> None:

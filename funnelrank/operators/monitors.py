@@ -139,3 +139,31 @@ def health_summary(coverage: DataFrame, gates: DataFrame, uploads: DataFrame) ->
         .join(successes, "account_id", "left")
         .fillna(0, ["live_uploads", "failing_uploads"])
     )
+
+
+def daily_upload_checks(uploads: DataFrame, max_pct: float = MAX_FAILED_ROWS) -> DataFrame:
+    """For each account and day with live uploads, whether any of them failed too many rows."""
+    sent = uploads.where(is_live_run()).select("account_id", F.to_date("sent_at").alias("day"), "upload_id").distinct()
+    judged = sent.join(upload_failures(uploads, max_pct).select("upload_id", "alert"), "upload_id")
+    return judged.groupBy("account_id", "day").agg(F.bool_or("alert").alias("alert"))
+
+
+def incidents(checks: DataFrame) -> DataFrame:
+    """The unbroken runs of alerts among dated checks of ``monitor``, ``account_id``, ``day`` and ``alert``.
+
+    Only a quiet check ends an incident, not a day without a check. The calendar bounds the checks of one series.
+    """
+    series, alert, day = ["monitor", "account_id"], F.col("alert").eqNullSafe(True), F.col("day")
+    earlier = Window.partitionBy(series).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        checks.withColumn("quiet_before", F.count_if(~alert).over(earlier))
+        .groupBy(*series, "quiet_before")
+        .agg(
+            F.min(F.when(alert, day)).alias("opened_on"),
+            F.max(F.when(alert, day)).alias("last_alert_on"),
+            F.count_if(alert).alias("alerting_checks"),
+            F.max(F.when(~alert, day)).alias("resolved_on"),
+        )
+        .where(F.col("alerting_checks") > 0)
+        .drop("quiet_before")
+    )
