@@ -1,16 +1,12 @@
-"""What the uploads caused, measured by the experiment that switches bid modifiers off for some campaigns."""
+"""The experiment that switches bid modifiers off for some campaigns."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelrank.config import LOOKBACK_DAYS
 from funnelrank.functions.numbers import MICROS_PER_UNIT, total
 from funnelrank.operators.joins import join_lookup
-from funnelrank.operators.ledger import is_delivery
-from funnelrank.session import materialize
 
 ARMS = ("on", "off")
-NORMAL_95 = 1.96
 
 
 def _in_arm(arm: str, column: str) -> Column:
@@ -42,12 +38,12 @@ def arm_comparison(costs: DataFrame) -> DataFrame:
     )
 
 
-def measured_lift(costs: DataFrame) -> DataFrame:
-    """Each tested account's ``log_lift`` and its ``variance``, by a difference in differences.
+def modifier_lift(costs: DataFrame) -> DataFrame:
+    """Each tested account's ``modifier_lift_pct``, by a difference in differences.
 
     Campaigns differ widely in size, so each arm is compared with its own conversions before the test, and the
-    lift is the ratio of the two arms' growth. The variance is the one seen between campaigns, but at least that
-    of Poisson counts. Campaigns that were in both arms, and accounts with an empty cell, are left out.
+    lift is the ratio of the two arms' growth. Campaigns that were in both arms, and accounts with an empty cell,
+    are left out.
     """
     in_test = F.col("experiment_arm").isin(*ARMS)
     day, conversions = F.col("report_date"), F.col("conversions").cast("double")
@@ -62,86 +58,7 @@ def measured_lift(costs: DataFrame) -> DataFrame:
         )
         .where(F.size("arms") == 1)
     )
-    before, during, count = F.nullifzero(F.sum("before")), F.nullifzero(F.sum("during")), F.count("*")
-    spread = (
-        F.sum(F.col("during") ** 2) / during**2
-        - 2 * F.sum(F.col("during") * F.col("before")) / (during * before)
-        + F.sum(F.col("before") ** 2) / before**2
-    )
-    arms = campaigns.groupBy("account_id", F.col("arms")[0].alias("experiment_arm")).agg(
-        (F.ln(during) - F.ln(before)).alias("growth"),
-        F.greatest(spread * F.try_divide(count, count - 1), 1 / during + 1 / before).alias("variance"),
-    )
-    accounts = arms.groupBy("account_id").agg(
-        (F.max(_in_arm("on", "growth")) - F.max(_in_arm("off", "growth"))).alias("log_lift"),
-        F.sum("variance").alias("variance"),
-    )
-    return accounts.where(F.col("log_lift").isNotNull())
-
-
-def _typical_lift(measured: DataFrame) -> tuple[float | None, float | None]:
-    """Mean and variance of the log lift to expect of an account, by DerSimonian and Laird's (1986) pooling."""
-    lift, weight = F.col("log_lift"), 1 / F.col("variance")
-    heterogeneity = F.sum(weight * lift**2) - F.sum(weight * lift) ** 2 / F.sum(weight)
-    excess = F.try_divide(heterogeneity - (F.count("*") - 1), F.sum(weight) - F.sum(weight**2) / F.sum(weight))
-    between = measured.agg(F.greatest(F.when(F.count("*") > 1, excess), F.lit(0.0))).first()[0]
-    weight = 1 / (F.col("variance") + between)
-    return tuple(measured.agg(F.sum(weight * lift) / F.sum(weight), 1 / F.sum(weight) + between).first())
-
-
-def incremental_value(
-    uploads: DataFrame, native: DataFrame, costs: DataFrame, lookback_days: int = LOOKBACK_DAYS
-) -> DataFrame:
-    """Per account, the conversions and revenue that bidding without the uploads would not have won.
-
-    Conversions are *exposed* if their campaign was not held out and a delivered upload was at most
-    ``lookback_days`` old. Of those, the share ``1 - 1 / lift`` is incremental and valued at the account's mean
-    native order. A noisy lift is drawn toward that of all accounts, which also stands in where an account ran
-    no test (``evidence``). The ``_low`` and ``_high`` columns span a 95% interval.
-    """
-    measured = materialize(measured_lift(costs))
-    typical, uncertainty = (F.lit(value).cast("double") for value in _typical_lift(measured))
-    trust = F.zeroifnull(uncertainty / (uncertainty + F.col("variance")))
-    log_lift = typical + trust * F.zeroifnull(F.col("log_lift") - typical)
-    margin = NORMAL_95 * F.sqrt(F.least(uncertainty, F.col("variance")))
-
-    orders = native.select("conversion_id", "account_id", "value_micros").distinct().groupBy("account_id")
-    order_values = orders.agg((F.avg("value_micros") / MICROS_PER_UNIT).alias("order_value_usd"))
-    accounts = (
-        _exposure(uploads, costs, lookback_days)
-        .join(measured, "account_id", "left")
-        .join(order_values, "account_id", "left")
-    )
-
-    def caused(lift: Column) -> Column:
-        exposed = F.col("exposed_conversions")
-        return F.when(exposed == 0, 0.0).otherwise(exposed * (1 - F.exp(-lift)))
-
-    evidence = F.when(F.col("log_lift").isNotNull(), "own_experiment").when(typical.isNotNull(), "other_accounts")
-    extra = {"": caused(log_lift), "_low": caused(log_lift - margin), "_high": caused(log_lift + margin)}
-    return accounts.select(
-        "account_id",
-        evidence.otherwise("none").alias("evidence"),
-        "conversions",
-        "exposed_conversions",
-        (100 * F.expm1(log_lift)).alias("lift_pct"),
-        (F.col("conversions") - caused(log_lift)).alias("conversions_without_uploads"),
-        *[count.alias(f"incremental_conversions{end}") for end, count in extra.items()],
-        "order_value_usd",
-        *[(count * F.col("order_value_usd")).alias(f"incremental_revenue_usd{end}") for end, count in extra.items()],
-    )
-
-
-def _exposure(uploads: DataFrame, costs: DataFrame, lookback_days: int) -> DataFrame:
-    sent = uploads.where(is_delivery()).select("account_id", F.to_date("sent_at").alias("day")).distinct()
-    reach = F.explode(F.sequence("day", F.date_add("day", lookback_days)))
-    fed = sent.select("account_id", reach.alias("report_date"), F.lit(True).alias("fed")).distinct()
-    daily = costs.groupBy("account_id", "report_date").agg(
-        F.sum("conversions").alias("conversions"),
-        F.sum(F.when(~F.col("experiment_arm").eqNullSafe("off"), F.col("conversions"))).alias("not_held_out"),
-    )
-    days = daily.join(fed, ["account_id", "report_date"], "full")
-    return days.groupBy("account_id").agg(
-        total("conversions").alias("conversions"),
-        total(F.when(F.col("fed"), F.col("not_held_out"))).alias("exposed_conversions"),
-    )
+    growth = (F.ln(F.sum("during")) - F.ln(F.sum("before"))).alias("growth")
+    arms = campaigns.groupBy("account_id", F.col("arms")[0].alias("experiment_arm")).agg(growth)
+    lift = 100 * F.expm1(F.max(_in_arm("on", "growth")) - F.max(_in_arm("off", "growth")))
+    return arms.groupBy("account_id").agg(lift.alias("modifier_lift_pct")).dropna()

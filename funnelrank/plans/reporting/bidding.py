@@ -1,16 +1,24 @@
-"""Reports on paid search: keywords, click-to-purchase times and the bid experiment."""
+"""Reports on paid search: keywords, click-to-purchase times, the bid experiment and the effect of uploads."""
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from funnelrank.config import FULL_MODEL, LOOKBACK_DAYS, ScoreModel
+from funnelrank.config import FULL_MODEL, LOOKBACK_DAYS, ScoreModel, require
+from funnelrank.functions.numbers import MICROS_PER_UNIT
 from funnelrank.functions.times import month_start
 from funnelrank.operators.attribution import conversion_lag
 from funnelrank.operators.events import ad_clicks
-from funnelrank.operators.experiments import arm_comparison, incremental_value
+from funnelrank.operators.experiments import arm_comparison, modifier_lift
 from funnelrank.operators.keywords import MIN_CONVERSIONS, convergence, cost_per_click_change, signal_coverage
+from funnelrank.operators.ledger import is_delivery, is_live_run
+from funnelrank.operators.rollout import account_effects, attribute, daily_effects, weekly_payback
 from funnelrank.operators.scoring import score_sessions
+from funnelrank.session import concurrently
+from funnelrank.sources import files
+from funnelrank.sources.outputs import OutputFolder
 from funnelrank.sources.tables import read_table, scan_sessions
 
 
@@ -44,11 +52,52 @@ def bid_experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     return arm_comparison(read_table(spark, data_dir, "keyword_costs"))
 
 
-def incremental_revenue_attribution(
-    spark: SparkSession, data_dir: str, *, lookback_days: int = LOOKBACK_DAYS
+def incremental_revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate, with an interval, the conversions and revenue that the uploads caused in each account.
+
+    An account launches with its first delivered upload, and is then compared with those that have not launched yet.
+    The accounts of the rollout tables are included where the data folder has them, as a market of their own.
+    """
+    costs = read_table(spark, data_dir, "keyword_costs")
+    markets = [partial(_shop_effects, spark, data_dir, costs)]
+    if files.exists(spark, f"{data_dir}/rollout_uploads.parquet"):
+        markets.append(partial(_rollout_effects, spark, data_dir))
+    accounts = reduce(DataFrame.union, map(account_effects, concurrently(spark, *markets)))
+    return attribute(accounts, modifier_lift(costs))
+
+
+def payback_tracker(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    setup_cost_usd: float = 3000.0,
+    monthly_cost_usd: float = 765.0,
+    output: str | None = None,
 ) -> DataFrame:
-    """Estimate, with an interval, the conversions and revenue that the uploads caused in each account."""
-    uploads, native, costs = (
-        read_table(spark, data_dir, name) for name in ("upload_log", "native_conversions", "keyword_costs")
-    )
-    return incremental_value(uploads, native, costs, lookback_days)
+    """Track week by week whether each rollout account's extra revenue has repaid the cost of its uploads.
+
+    An account's weeks add up to its figure in ``incremental_revenue_attribution``. A part week costs in full, and
+    ``payback_week`` is the first with a balance of at least 0, even if that falls again.
+    """
+    require(setup_cost_usd >= 0 and monthly_cost_usd >= 0, "costs must not be negative")
+    weeks = weekly_payback(_rollout_effects(spark, data_dir), setup_cost_usd, monthly_cost_usd)
+    return OutputFolder(spark, output).save("payback_tracker", weeks)
+
+
+def _launches(deliveries: DataFrame) -> DataFrame:
+    return deliveries.groupBy("account_id").agg(F.min(F.to_date("sent_at")).alias("launch_date"))
+
+
+def _shop_effects(spark: SparkSession, data_dir: str, costs: DataFrame) -> DataFrame:
+    """The shops' report has no revenue, so a conversion is valued at the shop's mean native order."""
+    orders = read_table(spark, data_dir, "native_conversions").select("conversion_id", "account_id", "value_micros")
+    values = orders.distinct().groupBy("account_id").agg((F.avg("value_micros") / MICROS_PER_UNIT).alias("order_usd"))
+    daily = costs.groupBy("account_id", "report_date").agg(F.sum("conversions").alias("conversions"))
+    valued = daily.join(values, "account_id", "left").withColumn("revenue_usd", F.expr("conversions * order_usd"))
+    return daily_effects(valued, _launches(read_table(spark, data_dir, "upload_log").where(is_delivery())))
+
+
+def _rollout_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    uploads, reports = (read_table(spark, data_dir, name) for name in ("rollout_uploads", "rollout_keyword_costs"))
+    valued = reports.withColumn("revenue_usd", F.col("revenue_micros") / MICROS_PER_UNIT)
+    return daily_effects(valued, _launches(uploads.where(is_live_run() & (F.col("uploaded_rows") > 0))))
