@@ -1,6 +1,8 @@
 """Gradient-boosted trees as a learned alternative to the hand-made score."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -10,23 +12,29 @@ from pyspark.sql import functions as F
 from funnelrank.config import FULL_MODEL, SIGNALS, require
 from funnelrank.functions.numbers import total
 from funnelrank.functions.score import capped_value, raw_score
-from funnelrank.session import materialize
+from funnelrank.operators.ranking import area_under_curve, with_positions
+from funnelrank.session import concurrently, materialize
+from funnelrank.sources.schemas import VISITOR
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The size of the ensemble. Buyers are rare, so trees are shallow and each leaf must hold a share of the data."""
+    """The size of the ensemble, and the share of the data that each leaf must hold."""
 
-    trees: int = 8
-    depth: int = 2
+    trees: int = 10
+    depth: int = 3
     learning_rate: float = 0.1
-    min_leaf_share: float = 0.1
+    min_leaf_share: float = 0.0
     seed: int = 17
 
     def __post_init__(self) -> None:
         require(self.trees >= 1 and self.depth >= 1, "trees and depth must be at least 1")
 
 
+# From stumps to trees of eight leaves, in which a leaf must hold a quarter of an even share.
+CANDIDATES = tuple(TreeSettings(depth=depth, min_leaf_share=0.25 / 2**depth) for depth in (1, 2, 3))
+
+
 def _inputs() -> Column:
     """The capped signals, and the hand-made score so that the trees start from what it already knows."""
     return F.array(raw_score(FULL_MODEL), *[capped_value(name, FULL_MODEL.caps) for name in SIGNALS])
@@ -56,6 +64,23 @@ def fit_trees(examples: DataFrame, settings: TreeSettings) -> GBTClassificationM
     return trainer.fit(profiles.select(array_to_vector("inputs").alias("features"), "label", weight.alias("weight")))
 
 
+def choose_settings(examples: DataFrame, candidates: Sequence[TreeSettings] = CANDIDATES) -> TreeSettings:
+    """The candidate that, trained on two thirds of ``examples``, ranks the last third best; of equal ones the first."""
+    require(bool(candidates), "give at least one candidate")
+    if len(candidates) == 1:
+        return candidates[0]
+    held_out = F.pmod(F.xxhash64(VISITOR), F.lit(3)) == 0
+
+    def try_out(number: int) -> DataFrame:
+        scored = with_tree_score(examples.where(held_out), fit_trees(examples.where(~held_out), candidates[number]))
+        return scored.select(F.lit(number).alias("candidate"), VISITOR, "model_score", "bought")
+
+    scores = concurrently(examples.sparkSession, *[partial(try_out, number) for number in range(len(candidates))])
+    ranked = with_positions(reduce(DataFrame.union, scores), "model_score", [VISITOR], ["candidate"])
+    quality = dict(area_under_curve(ranked, "model_score", "bought", ["candidate"]).collect())
+    return candidates[max(range(len(candidates)), key=lambda number: quality.get(number) or 0)]
+
+
 def with_tree_score(features: DataFrame, trees: GBTClassificationModel | None) -> DataFrame:
     """Add ``model_score`` from 0 to 1. It ranks visitors; with balanced classes it is not a probability."""
     if trees is None:

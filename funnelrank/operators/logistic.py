@@ -1,7 +1,9 @@
 """Ridge logistic regression on the score's signals, for many groups at once."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -9,14 +11,17 @@ from pyspark.sql import functions as F
 
 from funnelrank.config import FULL_MODEL, SIGNALS, ScoreModel, require
 from funnelrank.functions.constants import constant
+from funnelrank.functions.numbers import total
 from funnelrank.functions.score import capped_value
 from funnelrank.session import materialize
+from funnelrank.sources.schemas import VISITOR
 
 WEIGHT_COLUMNS = tuple(f"{signal.label}_weight" for signal in SIGNALS.values())
 COEFFICIENT_COLUMNS = (*WEIGHT_COLUMNS, "intercept")
 
 DEFAULT_PENALTY = 0.0001
-MAX_GROUPS = 10_000
+PENALTIES = (0.00001, 0.0001, 0.001, 0.01, 0.1, 1.0)
+GROUPS_PER_PASS = 2_000
 MAX_PASSES = 200
 TOLERANCE = 1e-9
 
@@ -47,26 +52,57 @@ def probability(coefficients: Row, model: ScoreModel = FULL_MODEL) -> Column:
 
 
 def fit_logistic(
-    examples: DataFrame, group: str, model: ScoreModel = FULL_MODEL, penalty: float = DEFAULT_PENALTY
+    examples: DataFrame,
+    group: str,
+    model: ScoreModel = FULL_MODEL,
+    penalty: float = DEFAULT_PENALTY,
+    groups_per_pass: int = GROUPS_PER_PASS,
 ) -> DataFrame:
     """Per value of the text column ``group``, minimize mean log loss plus ``penalty`` times the squared weights.
 
     Returns ``examples``, ``buyers`` and ``COEFFICIENT_COLUMNS``, which are null for a group with one class only.
-    Every Newton step of all groups together is one Spark aggregation, so a large group is spread like any
-    other; only each group's gradient and Hessian are collected.
+    Every Newton step of about ``groups_per_pass`` groups together is one Spark aggregation, so a large group is
+    spread like any other; only each group's gradient and Hessian are collected.
     """
     require(penalty > 0, "penalty must be above 0")
-    profiles = signal_profiles(examples, model, [group])
-    totals = profiles.groupBy(group).agg(F.sum("examples").alias("examples"), F.sum("buyers").alias("buyers"))
-    groups = totals.take(MAX_GROUPS + 1)
-    require(len(groups) <= MAX_GROUPS, f"cannot fit more than {MAX_GROUPS} groups at once")
+    profiles = signal_profiles(examples, model, [group]).withColumn("penalty", F.lit(penalty))
+    chunks = math.ceil(profiles.agg(F.count_distinct(group)).first()[0] / groups_per_pass)
+    if chunks <= 1:
+        return _fit_groups(profiles, group)
+    parts = (profiles.where(F.pmod(F.xxhash64(group), chunks) == chunk) for chunk in range(chunks))
+    return reduce(DataFrame.union, [materialize(_fit_groups(part, group)) for part in parts])
+
+
+def choose_penalty(
+    examples: DataFrame, penalties: Sequence[float] = PENALTIES, folds: int = 5, model: ScoreModel = FULL_MODEL
+) -> float:
+    """The penalty with the lowest log loss on held-out folds of ``examples``; of equal ones the strongest.
+
+    All penalties and folds are fitted at once, as groups.
+    """
+    require(min(penalties, default=0) > 0, "give one or more penalties above 0")
+    profiles = signal_profiles(examples.withColumn("fold", F.pmod(F.xxhash64(VISITOR), folds)), model, ["fold"])
+    grid = [{"name": f"{p}/{fold}", "penalty": p, "held_out": fold} for p in penalties for fold in range(folds)]
+    trials = profiles.select("*", F.inline(constant(grid, "array<struct<name string, penalty double, held_out long>>")))
+    fits = _fit_groups(trials.where("fold != held_out"), "name").drop("examples", "buyers")
+    log_odds = sum((F.col(name) * F.col(weight) for name, weight in zip(SIGNALS, WEIGHT_COLUMNS)), F.col("intercept"))
+    losses = trials.where("fold = held_out").join(fits, "name").groupBy("penalty").agg(total(_log_loss(log_odds)))
+    return min(losses.collect(), key=lambda row: (row[1], -row[0]), default=[max(penalties)])[0]
 
+
+def _log_loss(log_odds: Column) -> Column:
+    softplus = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
+    return F.col("examples") * softplus - F.col("buyers") * log_odds
+
+
+def _fit_groups(profiles: DataFrame, group: str) -> DataFrame:
+    totals = profiles.groupBy(group).agg(F.sum("examples").alias("examples"), F.sum("buyers").alias("buyers"))
     searches = {
         row[group]: _NewtonSearch.from_base_rate(row["buyers"] / row["examples"])
-        for row in groups
+        for row in totals.collect()
         if 0 < row["buyers"] < row["examples"]
     }
-    derivatives = _Derivatives(penalty)
+    derivatives = _Derivatives()
     for _ in range(MAX_PASSES):
         trials = {name: search.trial for name, search in searches.items() if not search.finished}
         if not trials:
@@ -106,19 +142,19 @@ class _NewtonSearch:
 class _Derivatives:
     """The aggregation that yields each group's penalized loss, gradient and Hessian."""
 
-    def __init__(self, penalty: float):
+    def __init__(self) -> None:
         inputs = [*map(F.col, SIGNALS), F.lit(1.0)]
         examples, buyers, log_odds = F.col("examples"), F.col("buyers"), F.col("log_odds")
         residual, curvature = F.col("residual"), F.col("curvature")
         chance = 1 / (1 + F.exp(-log_odds))
-        softplus = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
-        self._ridge = np.diag([2 * penalty] * len(SIGNALS) + [0.0])
+        self._ridge = np.diag([2.0] * len(SIGNALS) + [0.0])
         self._upper = np.triu_indices(len(inputs))
         self._log_odds = sum(value * F.col("trial")[index] for index, value in enumerate(inputs))
         self._terms = {"residual": examples * chance - buyers, "curvature": examples * chance * (1 - chance)}
         self._sums = [
             F.sum(examples).alias("examples"),
-            F.sum(examples * softplus - buyers * log_odds).alias("loss"),
+            F.max("penalty").alias("penalty"),
+            F.sum(_log_loss(log_odds)).alias("loss"),
             F.array(*[F.sum(residual * value) for value in inputs]).alias("gradient"),
             F.array(*[F.sum(curvature * inputs[i] * inputs[j]) for i, j in zip(*self._upper)]).alias("upper"),
         ]
@@ -132,6 +168,7 @@ class _Derivatives:
     def _penalized(self, sums: Row, trial: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         hessian = np.zeros_like(self._ridge)
         hessian[self._upper] = hessian.T[self._upper] = sums["upper"]
-        count, pull = sums["examples"], self._ridge @ trial
+        ridge = sums["penalty"] * self._ridge
+        count, pull = sums["examples"], ridge @ trial
         loss = sums["loss"] / count + trial @ pull / 2
-        return loss, np.array(sums["gradient"]) / count + pull, hessian / count + self._ridge
+        return loss, np.array(sums["gradient"]) / count + pull, hessian / count + ridge

@@ -30,7 +30,7 @@ def similar_audience_expansion(
     """Grow a tier by the share ``growth`` with the non-buyers below it who resemble it most.
 
     By default this widens the browser tier, the upper-funnel audience, with visitors who are otherwise never
-    activated. Each comes with their similarity by products, channels and behaviour, and their most telling trait.
+    activated. Each comes with their similarity by products, channels and behaviour.
     """
     require(seed_tier in TIERS, f"unknown seed tier {seed_tier!r}")
     require(growth > 0, "growth must be above 0")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from funnelrank.config import DEFAULT_SPLIT, FULL_MODEL, HoldoutSplit, require
 from funnelrank.functions.score import raw_score
 from funnelrank.functions.tiers import tier_of
-from funnelrank.operators.boosting import TreeSettings, fit_trees, with_tree_score
-from funnelrank.operators.logistic import fit_logistic, probability
+from funnelrank.operators.boosting import CANDIDATES, TreeSettings, choose_settings, fit_trees, with_tree_score
+from funnelrank.operators.logistic import PENALTIES, choose_penalty, fit_logistic, probability
 from funnelrank.operators.ranking import assign_deciles
 from funnelrank.operators.validation import holdout_population, ranking_quality
 from funnelrank.session import concurrently, materialize
@@ -23,9 +23,6 @@ logger = logging.getLogger(__name__)
 
 DEFAULT_TEST_SPLIT = HoldoutSplit.at(date(2017, 5, 21))
 
-# With a few dozen buyers a weaker penalty fits their quirks, and the next month ranks worse than by hand.
-PREDICTION_PENALTY = 0.01
-
 
 def _populations(sessions: DataFrame, train: HoldoutSplit, test: HoldoutSplit) -> tuple[DataFrame, DataFrame]:
     """The training population, and both populations with their first day as ``month_start``."""
@@ -44,16 +41,18 @@ def logistic_propensity(
     *,
     train: HoldoutSplit = DEFAULT_SPLIT,
     test: HoldoutSplit = DEFAULT_TEST_SPLIT,
-    penalty: float = PREDICTION_PENALTY,
+    penalties: tuple[float, ...] = PENALTIES,
     output: str | None = None,
 ) -> DataFrame:
     """Learn purchase probabilities by logistic regression on the score's signals.
 
-    The model is stored as a readable JSON line of its weights, and both populations are scored from that copy.
+    One of the ``penalties`` is chosen by cross-validation within the training split. The model is stored as a
+    readable JSON line of its weights, and both populations are scored from that copy.
     """
     examples, everyone = _populations(scan_sessions(spark, data_dir), train, test)
     named = examples.withColumn("trained_on", F.col("month_start").cast("string"))
-    fitted = fit_logistic(named, "trained_on", penalty=penalty)
+    penalty = choose_penalty(examples, penalties)
+    fitted = fit_logistic(named, "trained_on", penalty=penalty).withColumn("penalty", F.lit(penalty))
     saved = OutputFolder(spark, output).save_report("logistic_model", fitted).first()
     logger.info("learned weights: %s", saved)
     chance = F.lit(0.0) if saved is None else probability(saved)
@@ -66,16 +65,17 @@ def boosted_tree_propensity(
     *,
     train: HoldoutSplit = DEFAULT_SPLIT,
     test: HoldoutSplit = DEFAULT_TEST_SPLIT,
-    settings: TreeSettings = TreeSettings(),
+    candidates: tuple[TreeSettings, ...] = CANDIDATES,
     output: str | None = None,
 ) -> DataFrame:
     """Rank and tier visitors with gradient-boosted trees.
 
-    Both populations are scored by the saved model, and ``holdout_quality`` sets it beside the hand-made score.
+    One of the ``candidates`` is chosen on a held-out part of the training split. Both populations are scored by the
+    saved model, and ``holdout_quality`` sets it beside the hand-made score.
     """
     examples, everyone = _populations(scan_sessions(spark, data_dir), train, test)
     out = OutputFolder(spark, output)
-    trees = fit_trees(examples, settings)
+    trees = fit_trees(examples, choose_settings(examples, candidates))
     if trees is not None:
         trees.write().overwrite().save(out.path("tree_model"))
         trees = GBTClassificationModel.load(out.path("tree_model"))

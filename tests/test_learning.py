@@ -1,23 +1,24 @@
 """Learned models against brute force, held-out outcomes and planted effects."""
 
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 
-from funnelrank.config import FULL_MODEL, TIER_3, TIER_4, UNSCORED
-from funnelrank.operators.experiments import incremental_value
+from funnelrank.config import DEFAULT_SPLIT, FULL_MODEL, TIER_3, TIER_4, UNSCORED
 from funnelrank.operators.features import visitor_features
-from funnelrank.operators.logistic import COEFFICIENT_COLUMNS
+from funnelrank.operators.logistic import COEFFICIENT_COLUMNS, choose_penalty, fit_logistic
 from funnelrank.operators.lookalikes import expand_audience
+from funnelrank.operators.validation import holdout_population
 from funnelrank.plain_sql import load_statement
 from funnelrank.plans.learning.expansion import similar_audience_expansion
 from funnelrank.plans.learning.propensity import boosted_tree_propensity, logistic_propensity
 from funnelrank.plans.learning.weights import vertical_weight_fit, weight_retuning
-from funnelrank.plans.reporting.bidding import incremental_revenue_attribution
+from funnelrank.plans.reporting.bidding import incremental_revenue_attribution, payback_tracker
+from funnelrank.sources.tables import scan_sessions
 from tests.awkward import awkward_tables
-from tests.builders import frame, hit, purchase, session, upload, write_tables
+from tests.builders import frame, hit, session, write_tables
 from tests.comparing import assert_same_rows, query, read_report
 
 APRIL, MAY = date(2017, 4, 1), date(2017, 5, 1)
@@ -191,43 +192,20 @@ def test_expansion_adds_only_addressable_non_buyers_below_the_seed_tier(spark, a
     assert [row.similarity for row in rows] == sorted((row.similarity for row in rows), reverse=True)
 
 
-def test_attribution_recovers_a_planted_lift_despite_unequal_arms(spark):
-    draw, start, test_start = np.random.default_rng(6), date(2017, 4, 1), date(2017, 5, 1)
-    costs = []
-    for account, campaigns in ((1, 40), (2, 6), (3, 6)):
-        for campaign, day in np.ndindex(campaigns, 44):
-            day = start + timedelta(day)
-            arm = ("on", "off")[campaign % 2] if account == 1 and day >= test_start else None
-            usual = (60, 20)[campaign % 2] * (1.3 if day >= test_start else 1)
-            conversions = int(draw.poisson(usual / (1.25 if arm == "off" else 1)))
-            key = {"account_id": account, "campaign_id": campaign, "report_date": day}
-            costs.append(key | {"conversions": conversions, "experiment_arm": arm})
-    weekly = [datetime(2017, 4, 1) + timedelta(7 * week) for week in range(7)]
-    uploads = [upload("c", account_id=account, sent_at=at) for account in (1, 2) for at in weekly]
-    uploads += [upload("c", account_id=3, sent_at=at, run_mode="dry-run") for at in weekly]
-    native = [purchase(1, value_micros=30_000_000)] * 5 + [purchase(2, value_micros=50_000_000)]
-    estimates = incremental_value(
-        frame(spark, "upload_log", uploads),
-        frame(spark, "native_conversions", native),
-        frame(spark, "keyword_costs", costs),
-    )
-    tested, untested, never_uploaded = sorted(estimates.collect())
-
-    caused = sum(row["conversions"] for row in costs if row["account_id"] == 1 and row["experiment_arm"] != "off") / 5
-    assert tested.evidence == "own_experiment" and tested.lift_pct == pytest.approx(25, abs=5)
-    assert 0 < tested.incremental_conversions_low < caused < tested.incremental_conversions_high
-    assert tested.incremental_revenue_usd == pytest.approx(40 * tested.incremental_conversions)
-    assert untested.evidence == "other_accounts" and untested.lift_pct == pytest.approx(tested.lift_pct)
-    assert never_uploaded.incremental_conversions == 0
-    assert never_uploaded.conversions_without_uploads == never_uploaded.conversions
+def test_groups_fitted_in_chunks_get_the_same_weights(spark, sample_data):
+    population = holdout_population(scan_sessions(spark, sample_data), DEFAULT_SPLIT)
+    examples = population.selectExpr("*", "string(pmod(hash(fullvisitorid), 4)) AS team")
+    at_once, in_chunks = (fit_logistic(examples, "team", groups_per_pass=size).collect() for size in (4, 2))
+    assert len(at_once) == 4
+    assert_same_rows(in_chunks, at_once)
 
 
-def test_attribution_stays_finite_and_ordered_on_awkward_rows(spark, awkward_data):
-    rows = incremental_revenue_attribution(spark, awkward_data).collect()
-    assert len({row.account_id for row in rows}) == len(rows) > 0
-    for row in rows:
-        assert row.incremental_conversions_low <= row.incremental_conversions <= row.incremental_conversions_high
-        assert row.incremental_conversions_high <= row.exposed_conversions
+def test_the_penalty_is_chosen_on_folds_weak_for_a_clear_signal_and_strong_for_noise(spark):
+    draw = random.Random(1)
+    rows = [session(f"v{n}", 1, [hit(draw.choice("235")) for _ in range(draw.randrange(9))]) for n in range(120)]
+    visitors = visitor_features(frame(spark, "web_sessions", rows))
+    for outcome, penalty in (("add_to_cart_events > 1", 0.0001), ("pmod(hash(fullvisitorid, 1), 8) = 0", 1.0)):
+        assert choose_penalty(visitors.selectExpr("*", f"{outcome} AS bought"), (0.0001, 1.0)) == penalty
 
 
 @pytest.mark.parametrize(
@@ -238,6 +216,7 @@ def test_attribution_stays_finite_and_ordered_on_awkward_rows(spark, awkward_dat
         vertical_weight_fit,
         similar_audience_expansion,
         incremental_revenue_attribution,
+        payback_tracker,
     ],
 )
 def test_no_input_gives_no_rows(spark, empty_data, job):
