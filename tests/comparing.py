@@ -12,8 +12,6 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from funnelrank.sources.schemas import TABLES
-
 SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -27,10 +25,8 @@ SPARK_TYPES = {
 def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each input table in ``data_dir``."""
     database = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            database.read_parquet(str(path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        database.read_parquet(str(path)).create_view(path.stem)
     return database
 
 
