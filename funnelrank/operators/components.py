@@ -32,17 +32,17 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     while True:
         edges, measured = materialize_and_measure(edges.toDF("node", "root"), count=F.count("*"))
         slices = math.ceil(measured["count"] / edges_per_task)
-        favoured_end = F.least(*[F.xxhash64(end, F.lit(len(passes))) for end in edges.columns])
-        dealt = edges.repartitionByRange(max(slices, 1), favoured_end, *edges.columns)
-        local_roots = dealt.mapInArrow(_label_slice, edges.schema)
         if slices <= 1:
             break
+        favoured_end = F.least(*[F.xxhash64(end, F.lit(len(passes))) for end in edges.columns])
+        dealt = edges.repartitionByRange(slices, favoured_end, *edges.columns)
+        local_roots = dealt.mapInArrow(_label_slice, edges.schema)
         # A node has at most one row per slice here, which bounds the window.
         met = materialize(local_roots.withColumn("least", F.min("root").over(Window.partitionBy("node"))))
         passes.append(met.select("node", F.col("least").alias("root")).distinct())
         edges = met.where(F.col("root") != F.col("least")).select("root", "least").distinct()
 
-    roots = local_roots
+    roots = edges.repartition(1).mapInArrow(_label_slice, edges.schema)
     for earlier in reversed(passes):
         resolved = join_lookup(earlier, roots.toDF("root", "final_root"), ["root"])
         roots = resolved.select("node", F.coalesce("final_root", "root").alias("root"))
