@@ -118,9 +118,19 @@ def _per_run(spans: DataFrame) -> DataFrame:
     return spans.withColumn("run", F.explode(F.sequence("first_run", "last_run")))
 
 
+def _leads_per_run(spans: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``leads`` of each group in each ``run`` that has any, from a +1 where a span starts and a -1 after it."""
+    ends = spans.select(*by, F.stack(F.lit(2), "first_run", F.lit(1), F.col("last_run") + 1, F.lit(-1)))
+    changes = ends.toDF(*by, "first_run", "change").groupBy(*by, "first_run").agg(*sums("change"))
+    timeline = Window.partitionBy(*by).orderBy("first_run")
+    level = {"last_run": F.lead("first_run").over(timeline) - 1, "leads": F.sum("change").over(timeline)}
+    return _per_run(changes.withColumns(level).where(F.col("leads") > 0)).select(*by, "run", "leads")
+
+
 def run_sizes(spans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``scored_visitors`` of each run date that has any."""
-    sizes = _per_run(spans).groupBy(*by, "run").agg(F.count("*").alias("scored_visitors"))
+    alike = spans.groupBy(*by, "first_run", "last_run").count()
+    sizes = _per_run(alike).groupBy(*by, "run").agg(F.sum("count").alias("scored_visitors"))
     return sizes.select(*by, F.date_from_unix_date("run").alias("as_of"), "scored_visitors")
 
 
@@ -136,45 +146,35 @@ def rank_runs(spans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     rows, run = _per_run(ordered), [*by, "run"]
     decile = F.coalesce(*[F.when(F.col("position") >= F.get("starts", d - 1), d) for d in range(DECILES, 0, -1)])
     return (
-        join_lookup(rows, _decile_starts(rows, run), run, "inner", spread_by=["position"])
+        join_lookup(rows, _decile_starts(ordered, by), run, "inner", spread_by=["position"])
         .withColumn("score_decile", decile.cast("long"))
         .withColumns({"as_of": F.date_from_unix_date("run"), **published_scores()})
         .select(*by, *HISTORY.names)
     )
 
 
-def _decile_starts(rows: DataFrame, run: Sequence[str]) -> DataFrame:
+def _decile_starts(spans: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per run, its score bounds and, as ``starts``, the position at which each decile begins.
 
-    Counting a run's leads per block of positions shows the few blocks in which a decile begins, and only
-    their rows are numbered. With blocks of the square root of the span count, both windows stay that small.
+    Counting a run's leads per block of positions shows the few blocks in which a decile begins or the run ends, and
+    only their rows are numbered. With blocks of the square root of the span count, both windows stay that small.
     """
-    rows = rows.withColumn("block", int_div(F.col("position"), F.ceil(F.sqrt("group_size"))))
-    whole_run = Window.partitionBy(*run)
-    blocks = (
-        rows.groupBy(*run, "block")
-        .agg(F.count("*").alias("leads"), F.min("exact_score").alias("low"), F.max("exact_score").alias("high"))
-        .select(
-            *run,
-            "block",
-            "leads",
-            (F.sum("leads").over(whole_run.orderBy("block")) - F.col("leads")).alias("below"),
-            F.sum("leads").over(whole_run).alias("run_size"),
-            F.min("low").over(whole_run).alias("lowest"),
-            F.max("high").over(whole_run).alias("highest"),
-        )
+    run, spans = [*by, "run"], spans.withColumn("block", int_div(F.col("position"), F.ceil(F.sqrt("group_size"))))
+    whole_run, leads, below, place = Window.partitionBy(run), F.col("leads"), F.col("below"), F.col("place_in_run")
+    blocks = _leads_per_run(spans, [*by, "block"]).withColumns(
+        {"below": F.sum(leads).over(whole_run.orderBy("block")) - leads, "run_size": F.sum(leads).over(whole_run)}
     )
 
     def opens_decile(first: Column, last: Column) -> Column:
         return (first == 0) | (tile_at(first - 1, F.col("run_size")) < tile_at(last, F.col("run_size")))
 
-    below, place = F.col("below"), F.col("place_in_run")
-    edge_blocks = blocks.where(opens_decile(below, below + F.col("leads") - 1))
+    edge_blocks = blocks.where(opens_decile(below, below + leads - 1) | (below + leads == F.col("run_size")))
     in_block = Window.partitionBy(*run, "block").orderBy("position")
+    starts = F.sort_array(F.collect_list(F.when(opens_decile(place, place), F.col("position"))))
     return (
-        join_lookup(rows, edge_blocks, [*run, "block"], "inner", spread_by=["position"])
+        join_lookup(spans, edge_blocks, [*by, "block"], "inner", spread_by=["position"])
+        .where(F.col("run").between(F.col("first_run"), F.col("last_run")))
         .withColumn("place_in_run", below + F.row_number().over(in_block) - 1)
-        .where(opens_decile(place, place))
-        .groupBy(*run, "lowest", "highest")
-        .agg(F.sort_array(F.collect_list("position")).alias("starts"))
+        .groupBy(run)
+        .agg(F.min("exact_score").alias("lowest"), F.max("exact_score").alias("highest"), starts.alias("starts"))
     )
