@@ -27,6 +27,9 @@ MIN_RELATIVE_SPREAD = 0.04
 
 _SYMBOLS = byte_class(b"#*$%&|<>")
 
+# A verdict depends on the language too, so that is part of the key.
+_IDENTITY = ("doc_id", "lang")
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -59,7 +62,7 @@ def assess_quality(
     """
     require(rules.fence >= 0 and all(low <= high for low, high in rules.bands.values()), "a band must ascend")
     measures = per_text(_measure, ", ".join(f"{name} long" for name in MEASURES), "text").alias("measures")
-    carry = ["doc_id", "lang", F.xxhash64("lang").alias("language"), *row_key(), measures]
+    carry = ["doc_id", "lang", F.xxhash64("lang").alias("language"), *row_key(_IDENTITY), measures]
     scored = code_lengths(documents, model or estimate_model(documents), carry=carry).select("*", "measures.*")
     words, log_perplexity = F.col("n_words"), F.col("log_perplexity")
     base_failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
@@ -86,10 +89,8 @@ def drop_low_quality(
     documents: DataFrame, rules: QualityRules = QualityRules(), model: NgramModel | None = None
 ) -> DataFrame:
     """The documents, unchanged, that ``assess_quality`` keeps."""
-    # The verdict depends on the language too, so that has to be part of the key.
-    keyed = documents.select(F.struct("doc_id", "lang").alias("doc_id"), "text", "lang")
-    rejected = assess_quality(keyed, rules, model).where("NOT kept").select(*KEY).distinct()
-    return join_results(documents, rejected, "left_anti", id_columns=("doc_id", "lang")).select("document.*")
+    rejected = assess_quality(documents, rules, model).where("NOT kept").select(*KEY).distinct()
+    return join_results(documents, rejected, "left_anti", _IDENTITY).select("document.*")
 
 
 def _band(rules: QualityRules) -> tuple[Column, Column]:
