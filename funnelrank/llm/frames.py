@@ -11,7 +11,6 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from funnelrank.operators.joins import join_lookup
 from funnelrank.session import materialize, session_setting
 from funnelrank.sources.files import scratch_folder
 
@@ -36,7 +35,7 @@ def join_results(
 ) -> DataFrame:
     """Join ``results``, one row per ``KEY``, to the documents, whose own columns are kept apart in ``document``."""
     keyed = documents.select(F.struct("*").alias("document"), *row_key(id_columns))
-    return join_lookup(keyed, results, KEY, how, spread_by=KEY)
+    return keyed.join(results, KEY, how)
 
 
 def add_fields(rows: DataFrame, struct: Column, keep: str = "*") -> DataFrame:

@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 
 from funnelrank.config import require
 from funnelrank.llm.arrays import LOW_BYTES, PRIME_1, eight_bytes, merge_spans, owners_of, ranges, starts_run
-from funnelrank.llm.blocks import TextBlock, per_block, per_text, text_bytes, whole_groups
+from funnelrank.llm.blocks import TextBlock, per_block, per_text, whole_groups
 from funnelrank.llm.frames import KEY, add_fields, join_results, row_key, scratch_table, settle, settle_and_measure
 from funnelrank.llm.suffix_array import Repeats, maximal_repeats
-from funnelrank.operators.joins import join_lookup
+from funnelrank.operators.joins import salted_join
 
 MIN_REPEAT_BYTES = 400
 
@@ -40,6 +40,7 @@ MAX_ANCHOR_BYTES = 2 * 2**20
 _SMALL_BLOCK_BYTES = 2**17
 
 _SEGMENT = ["anchor", "digest"]
+_PLACE = [*KEY, "start"]
 
 # Turns the repeats of a block into arrays of starts in the block, lengths and ids.
 Report = Callable[[TextBlock, Repeats], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -102,7 +103,7 @@ def repeat_groups(
     found = settle(found.distinct())
     firsts = found.groupBy("repeat").agg(F.min(F.struct(*KEY, "start")).alias("first"))
     parts = (
-        join_lookup(found, firsts, ["repeat"], spread_by=[*KEY, "start"])
+        salted_join(found, firsts, ["repeat"], "inner", _PLACE)
         .groupBy("repeat", F.col("first.start").alias("start"), "length")
         .agg(F.bit_xor(F.xxhash64(*KEY, found["start"] - F.col("first.start"))).alias("layout"))
     )
@@ -112,10 +113,10 @@ def repeat_groups(
         (F.col("start") == F.min("start").over(whole)).alias("opens"),
         (F.max(F.col("start") + F.col("length")).over(whole) - F.col("start")).alias("length"),
     )
-    places = join_lookup(found.drop("length"), joined.where("opens"), ["repeat"], "inner", spread_by=[*KEY, "start"])
+    places = salted_join(found.drop("length"), joined.where("opens"), ["repeat"], "inner", _PLACE)
     named = settle(places.join(documents.select(*row_key(), "doc_id"), KEY))
     sizes = named.groupBy("repeat").agg(F.count("*").alias("occurrences"))
-    counted = join_lookup(named, sizes, ["repeat"], spread_by=[*KEY, "start"])
+    counted = salted_join(named, sizes, ["repeat"], "inner", _PLACE)
     return counted.select(F.col("repeat").alias("repeat_id"), "length", "occurrences", "doc_id", "start")
 
 
@@ -128,13 +129,13 @@ def _find(texts: DataFrame, min_length: int, report: Report, max_anchor_bytes: i
     fields = "id_hash long, text_hash long, start long, size long, anchor long, digest long"
     with scratch_table(per_block(texts, cut, fields, *KEY, block_bytes=_SMALL_BLOCK_BYTES)) as everywhere:
         shared = settle(everywhere.groupBy("anchor").count().where("count > 1").select("anchor"))
-        placed = settle(join_lookup(everywhere, shared, ["anchor"], "left_semi", spread_by=[*KEY, "start"]))
+        placed = settle(salted_join(everywhere, shared, ["anchor"], "left_semi", _PLACE))
 
     sample = F.min(F.struct(*KEY, "start", "size")).alias("sample")
     segments = settle(placed.groupBy(*_SEGMENT).agg(F.count("*").alias("copies"), sample))
     mixed = segments.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("sample.size").alias("volume"))
     wanted, measured = settle_and_measure(
-        join_lookup(segments, mixed.where("kinds > 1"), ["anchor"], "inner", spread_by=["digest"]),
+        salted_join(segments, mixed.where("kinds > 1"), ["anchor"], "inner", ["digest"]),
         largest=F.max("volume"),
     )
 
@@ -154,7 +155,7 @@ def _find(texts: DataFrame, min_length: int, report: Report, max_anchor_bytes: i
         again = settle(_fetch(texts, wanted.where(crowded)).select(*_SEGMENT, "text").toDF(*KEY, "text"))
         repeats = repeats.union(_find(again, min_length, report, max_anchor_bytes, level + 1))
 
-    found = join_lookup(placed, settle(repeats), _SEGMENT, "inner", spread_by=[*KEY, "start"])
+    found = salted_join(placed, settle(repeats), _SEGMENT, "inner", _PLACE)
     return found.select(*KEY, (F.col("start") + F.col("offset")).alias("start"), "length", "repeat")
 
 
@@ -192,7 +193,7 @@ def _fetch(texts: DataFrame, segments: DataFrame) -> DataFrame:
 
     request = F.struct(*_SEGMENT, "start", "size")
     requests = segments.select(*_SEGMENT, "sample.*").groupBy(*KEY).agg(F.collect_list(request).alias("requests"))
-    asked = join_lookup(texts.withColumn("text", text_bytes()), requests, KEY, "inner", spread_by=KEY)
+    asked = texts.join(requests, KEY)
     # A repeated row answers once for each of its copies.
     return per_block(asked, slice_out, "anchor long, digest long, size long, text binary", "requests").distinct()
 
