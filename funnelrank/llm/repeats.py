@@ -15,8 +15,9 @@ segments are recognized by two 64-bit hashes; all other comparisons are of the b
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -95,17 +96,34 @@ def repeat_groups(
 ) -> DataFrame:
     """The maximal repeats of at least ``min_length`` bytes, with a row for each of their occurrences.
 
-    Returns ``repeat_id``, ``length``, ``occurrences``, ``doc_id`` and ``start``, in bytes. A repeat is found in
-    overlapping parts, one per segment, and parts with the same occurrences are joined again. So a long repeat stays
-    in several parts only around a whole segment of it that has further occurrences, or where it overlaps itself.
+    Returns ``repeat_id``, ``length``, ``occurrences``, ``doc_id`` and ``start``, in bytes. No group can be extended
+    to either side, each has all occurrences in the corpus, and together they cover every repeated window. A repeat is
+    not listed by itself only if every one of its segments also occurs somewhere else, and so lies in a group of more
+    occurrences. Odd rows are treated as in ``cut_repeats``.
     """
-    found = _find(documents.select(*row_key(), "text"), min_length, _all_occurrences, max_anchor_bytes)
-    found = settle(found.distinct())
-    firsts = found.groupBy("repeat").agg(F.min(F.struct(*KEY, "start")).alias("first"))
+    texts = documents.select(*row_key(), "text")
+    parts = settle(_find(texts, min_length, _all_occurrences, max_anchor_bytes).distinct())
+    whole = _with_first_place(_extend(_join_parts(parts, min_length), texts, 2 * min_length))
+    places = whole.select(F.xxhash64("first", "length").alias("repeat_id"), "length", *_PLACE).distinct()
+    named = settle(places.join(documents.select(*row_key(), "doc_id"), KEY))
+    sizes = named.groupBy("repeat_id").agg(F.count("*").alias("occurrences"))
+    counted = salted_join(named, sizes, ["repeat_id"], "inner", _PLACE)
+    return counted.select("repeat_id", "length", "occurrences", "doc_id", "start")
+
+
+def _with_first_place(places: DataFrame) -> DataFrame:
+    firsts = places.groupBy("repeat").agg(F.min(F.struct(*_PLACE)).alias("first"))
+    return salted_join(places, firsts, ["repeat"], "inner", _PLACE)
+
+
+def _join_parts(places: DataFrame, min_length: int) -> DataFrame:
+    """Join the repeats of consecutive segments that have the same occurrences, and so are parts of one."""
+    shift = F.col("start") - F.col("first.start")
     parts = (
-        salted_join(found, firsts, ["repeat"], "inner", _PLACE)
-        .groupBy("repeat", F.col("first.start").alias("start"), "length")
-        .agg(F.bit_xor(F.xxhash64(*KEY, found["start"] - F.col("first.start"))).alias("layout"))
+        _with_first_place(places)
+        .select("repeat", "first.start", "length", F.xxhash64(*KEY, shift).alias("layout"))
+        .groupBy("repeat", "start", "length")
+        .agg(F.bit_xor("layout").alias("layout"))
     )
     whole = Window.partitionBy("layout", "island")
     joined = _number_islands(parts, ["layout"], overlap=min_length - 1).select(
@@ -113,11 +131,40 @@ def repeat_groups(
         (F.col("start") == F.min("start").over(whole)).alias("opens"),
         (F.max(F.col("start") + F.col("length")).over(whole) - F.col("start")).alias("length"),
     )
-    places = salted_join(found.drop("length"), joined.where("opens"), ["repeat"], "inner", _PLACE)
-    named = settle(places.join(documents.select(*row_key(), "doc_id"), KEY))
-    sizes = named.groupBy("repeat").agg(F.count("*").alias("occurrences"))
-    counted = salted_join(named, sizes, ["repeat"], "inner", _PLACE)
-    return counted.select(F.col("repeat").alias("repeat_id"), "length", "occurrences", "doc_id", "start")
+    return settle(salted_join(places.drop("length"), joined.where("opens").drop("opens"), ["repeat"], "inner", _PLACE))
+
+
+def _extend(places: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
+    """Grow repeats past the edges of their segments, for as long as all occurrences agree.
+
+    What many strings have in common is what the least and the greatest of them have, so this is an aggregation.
+    """
+
+    def surroundings(block: TextBlock, requests: pa.Array) -> Iterable:
+        rows = [
+            (repeat, text[max(start - reach, 0) : start][::-1], text[end : end + reach])
+            for text, wanted in zip(block.texts(), requests.to_pylist())
+            for repeat, start, end in map(dict.values, wanted)
+        ]
+        return zip(*rows)
+
+    @F.arrow_udf("long")
+    def common(least: pa.Array, greatest: pa.Array) -> pa.Array:
+        return pa.array([len(commonprefix(pair)) for pair in zip(least.to_pylist(), greatest.to_pylist())])
+
+    request = F.struct("repeat", "start", (F.col("start") + F.col("length")).alias("end"))
+    asked = texts.join(places.groupBy(*KEY).agg(F.collect_list(request).alias("requests")), KEY)
+    around = per_block(asked, surroundings, "repeat long, before binary, after binary", "requests").groupBy("repeat")
+    gains = around.agg(*[common(F.min(side), F.max(side)).alias(side) for side in ("before", "after")])
+    grown = {"start": F.expr("start - before"), "length": F.expr("before + length + after")}
+    unfinished = F.greatest("before", "after") == reach
+    extended, measured = settle_and_measure(
+        salted_join(places, gains, ["repeat"], "inner", _PLACE).withColumns(grown), unfinished=F.count_if(unfinished)
+    )
+    finished = extended.where(~unfinished).select(places.columns)
+    if not measured["unfinished"]:
+        return finished
+    return finished.union(_extend(extended.where(unfinished).select(places.columns), texts, 8 * reach))
 
 
 def _find(texts: DataFrame, min_length: int, report: Report, max_anchor_bytes: int, level: int = 0) -> DataFrame:
@@ -228,5 +275,7 @@ def _cut_out(block: TextBlock, spans: pa.Array, *, whole_characters: bool) -> tu
         bounds = [0, *(bound for span in spans[number].as_py() for bound in span.values()), len(kept[number])]
         pieces = [kept[number][start:end] for start, end in zip(bounds[::2], bounds[1::2])]
         removed[number] = len(kept[number]) - sum(map(len, pieces))
-        kept[number] = b"".join(piece.decode(errors="ignore").encode() if whole_characters else piece for piece in pieces)
+        if whole_characters:
+            pieces = [piece.decode(errors="ignore").encode() for piece in pieces]
+        kept[number] = b"".join(pieces)
     return block.sizes, removed, kept

@@ -98,6 +98,21 @@ def test_a_group_lists_all_occurrences_of_a_whole_repeat(spark):
     }
 
 
+def test_every_group_is_a_true_maximal_repeat_and_together_they_cover_all_repeats(spark):
+    original = prose(1, 40)
+    texts = [original, original[60:150], "abc" * 20, *(edited(original, seed, 2) for seed in range(3))]
+    groups = defaultdict(set)
+    for row in repeat_groups(table_of(spark, numbered(texts)), min_length=12).collect():
+        groups[row.repeat_id, row.length].add((row.doc_id, row.start))
+    found = {(length, frozenset(places)) for (_, length), places in groups.items()}
+    expected = all_maximal_repeats([text.encode() for text in texts], 12)
+
+    def windows(repeats: set) -> set:
+        return {(text, start + n) for length, places in repeats for text, start in places for n in range(length - 11)}
+
+    assert len(found) == len(groups) and found <= expected and windows(found) == windows(expected)
+
+
 def test_removal_leaves_whole_characters_and_drops_emptied_documents(spark):
     passage, clean = prose(1, 100), prose(2, 100)
     # "é" and "è" share their first byte, and "é" and "ũ" their last.
