@@ -142,7 +142,8 @@ def training_order_index(
     order = write_corpus(read_corpus_table(spark, data_dir), output_dir, key=key, tokenizer_file=tokenizer_file)
     checksums = read_records(spark, order).select("slot", F.crc32("ids").alias("record_crc32"))
     slot, layout = F.col("slot"), order.format
-    return checksums.join(read_index(spark, order), "slot").select(
+    # Spark would size the records by their few shard numbers, and broadcast them.
+    return checksums.hint("merge").join(read_index(spark, order), "slot").select(
         "slot",
         floor_div(slot, layout.records_per_shard).alias("shard"),
         (slot % layout.records_per_shard * layout.stride).alias("byte_offset"),
