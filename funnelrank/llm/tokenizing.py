@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from funnelrank.llm.arrays import binary_array, offsets_of, ranges, sum_runs
@@ -13,6 +14,9 @@ from funnelrank.llm.blocks import TextBlock, byte_class
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 WORDS_PER_CALL = 256
 
+# How many bytes of distinct words an encoder remembers the ids of.
+REMEMBERED_BYTES = 12 * 2**20
+
 # First bytes of characters that are never white space: visible ASCII, and the UTF-8 lead bytes but for those of
 # the Unicode spaces.
 _NEVER_SPACE = {*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)}
@@ -28,7 +32,7 @@ class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times as fast.
 
     A byte-level BPE never merges across the space or line feed that precedes a word. So texts are cut there, and
-    each distinct word of a block is encoded only once. Any other kind of tokenizer gets the whole texts.
+    only words that are new to the encoder are encoded. Any other kind of tokenizer gets the whole texts.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -42,6 +46,7 @@ class TextEncoder:
         self._token_bytes = np.zeros(self.id_count, np.int64)
         for token, number in vocabulary.items():
             self._token_bytes[number] = len(token.encode() if number in added else token)
+        self._remembered = pa.array([], pa.binary()), np.empty(0, np.uint32), np.empty(0, np.int64)
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has. The texts must be valid UTF-8."""
@@ -59,14 +64,29 @@ class TextEncoder:
         is_head = np.zeros(len(chunks), bool)
         is_head[firsts[:-1][block.sizes > 0]] = True
         words = chunks.filter(~is_head).dictionary_encode()
-        word_ids, word_counts = self._encode_words(words.dictionary)
+        word_entry, word_ids, word_counts = self._look_up(words.dictionary)
         head_ids, head_counts = self._encode_each(chunks.filter(is_head).to_pylist())
 
         entry = np.empty(len(chunks), np.int64)
-        entry[~is_head], entry[is_head] = words.indices.to_numpy(), len(word_counts) + np.arange(len(head_counts))
+        entry[~is_head] = word_entry[words.indices.to_numpy()]
+        entry[is_head] = len(word_counts) + np.arange(len(head_counts))
         ids, counts = np.concatenate([word_ids, head_ids]), np.concatenate([word_counts, head_counts])
         return ids[ranges(offsets_of(counts)[entry], counts[entry])], sum_runs(counts[entry], firsts)
 
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each distinct word's entry in a table of remembered and new words, and that table's ids and their counts."""
+        known, ids, counts = self._remembered
+        wanted = pc.index_in(known, words).fill_null(-1).to_numpy()
+        entry = np.full(len(words), -1)
+        entry[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = words.filter(entry < 0)
+        entry[entry < 0] = len(known) + np.arange(len(new))
+        new_ids, new_counts = self._encode_words(new)
+        ids, counts = np.concatenate([ids, new_ids]), np.concatenate([counts, new_counts])
+        if known.nbytes + new.nbytes <= REMEMBERED_BYTES:
+            self._remembered = pa.concat_arrays([known, new]), ids, counts
+        return entry, ids, counts
+
     def _encode_each(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         encode = self.tokenizer.encode_batch_fast
         ids = [np.array(encode([text.decode()], add_special_tokens=False)[0].ids, np.uint32) for text in texts]
