@@ -32,12 +32,13 @@ AREAS = {
 
 
 def jobs_in(*modules: ModuleType) -> dict[str, Job]:
-    """The functions that the modules define in the shape of a job: ``(spark, data_dir, *, settings...)``."""
+    """The public functions that the modules define in the shape of a job: ``(spark, data_dir, *, settings...)``."""
     return {
         name: member
         for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
+        and not name.startswith("_")
         and member.__module__ == module.__name__
         and inspect.getfullargspec(member).args == ["spark", "data_dir"]
     }

@@ -19,13 +19,15 @@ from funnelrank.session import build_session
 from funnelrank.sources.outputs import OutputFolder
 from funnelrank.sources.schemas import SchemaError
 
+ABOUT = "Purchase-intent scoring and conversion feeds."
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. Returns 2 for bad settings or input schemas; any other failure raises."""
-    arguments = _parser().parse_args(argv)
+
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS, about: str = ABOUT) -> int:
+    """Run one of the ``jobs``. Returns 2 for bad settings or input schemas; any other failure raises."""
+    arguments = _parser(jobs, about).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("funnelrank").setLevel(logging.INFO)
-    job = JOBS[arguments.job]
+    job = jobs[arguments.job]
     own_output = inspect.signature(job).parameters.get("output")
     try:
         settings = job_settings(job, _given_settings(arguments))
@@ -114,7 +116,7 @@ def _assignments(value: Any, *path: str) -> Iterator[str]:
         yield f"{'.'.join(path)}={','.join(map(str, items))}"
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job], about: str) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data", required=True, metavar="DIR", help="folder of the input tables")
     common.add_argument("--output", metavar="DIR", help="folder for the results; reuse it to resume or rerun a job")
@@ -124,15 +126,15 @@ def _parser() -> argparse.ArgumentParser:
     )
     common.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print (default: 20)")
 
-    parser = argparse.ArgumentParser(prog="funnelrank", description="Purchase-intent scoring and conversion feeds.")
+    parser = argparse.ArgumentParser(prog="funnelrank", description=about)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         defaults = "".join(f"\n  {assignment}" for assignment in _assignments(_defaults(job)))
         commands.add_parser(
             name,
             parents=[common],
-            help=description.splitlines()[0],
+            help=description.splitlines()[0].replace("%", "%%"),
             description=description,
             epilog=f"settings:{defaults or ' none'}",
             formatter_class=argparse.RawDescriptionHelpFormatter,

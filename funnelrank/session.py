@@ -1,5 +1,6 @@
 """Starting a Spark session, and the few services that jobs need from it."""
 
+import logging
 import tempfile
 import threading
 import uuid
@@ -16,6 +17,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from funnelrank.config import require
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -46,12 +49,14 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    single_machine = context.master == "local" or context.master.startswith("local[")
     if configured is None and current is None:
-        single_machine = context.master == "local" or context.master.startswith("local[")
         require(single_machine, f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="funnelrank-"))
     elif configured is not None and (current is None or urlparse(configured).path not in current):
         context.setCheckpointDir(configured)
+        if not single_machine and context.getCheckpointDir().startswith("file:"):
+            logger.warning("%s is a local path, which must be the same mount on every machine", SHARED_FOLDER_SETTING)
     return context.getCheckpointDir()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from funnelrank.config import SettingsError
 from funnelrank.session import concurrently, materialize_and_measure, new_folder, shared_folder
+from funnelrank.sources import files
 
 
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
@@ -21,6 +22,20 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
         shared_folder(cluster)
 
 
+def test_a_cluster_with_a_local_path_is_warned(caplog):
+    folders = [None]
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "file:///scratch"}, sparkContext=context))
+    assert "same mount on every machine" in caplog.text
+
+
+def test_a_scratch_folder_is_gone_after_its_block(spark):
+    with files.scratch_folder(spark) as folder:
+        files.write_text(spark, f"{folder}/note", "é")
+        assert files.read_text(spark, f"{folder}/note") == "é"
+    assert not files.exists(spark, folder) and files.exists(spark, shared_folder(spark))
+
+
 def test_rows_are_stored_and_measured_once_although_every_task_fails_halfway(spark):
     def flaky(batches):
         for number, batch in enumerate(batches):
