@@ -3,8 +3,6 @@
 The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as ``<name>.parquet``.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,12 +77,12 @@ def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess_quality(read_corpus_table(spark, data_dir)).drop(*KEY)
 
 
-def shuffled_shards(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, seed: int = 0) -> DataFrame:
+def shuffled_shards(spark: SparkSession, data_dir: str, *, output: str | None = None, seed: int = 0) -> DataFrame:
     """Shuffle the documents into 16 shards of equal row counts, and list what the written shards hold.
 
     ``law`` names what is balanced. ``grown_shard`` is null, since under this law another shard count moves rows.
     """
-    stored = shuffle_into_shards(read_corpus_table(spark, data_dir), output_dir, shards=16, seed=seed)
+    stored = shuffle_into_shards(read_corpus_table(spark, data_dir), output, shards=16, seed=seed)
     text = F.coalesce(text_bytes(), F.lit(b""))
     return stored.select(
         "doc_id",
@@ -97,7 +95,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str, *, output_dir: str | Non
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str, *, rules: Sequence[tuple[str, str, str]] = URL_RULES) -> DataFrame:
+def url_verdicts(spark: SparkSession, data_dir: str, *, rules: tuple[tuple[str, ...], ...] = URL_RULES) -> DataFrame:
     """Allow or block every page: by the longest rule that fits it, or else by the words in the name of its host."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, rule_table(spark, rules), hosts_named(pages)).drop("url")
@@ -131,15 +129,10 @@ def list_pieces(sequences: DataFrame, id_bytes: int = PackingSettings.id_bytes)
 
 
 def training_order_index(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output_dir: str | None = None,
-    key: int = 0,
-    tokenizer_file: str | None = None,
+    spark: SparkSession, data_dir: str, *, output: str | None = None, key: int = 0, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Write the corpus as binary shards in training order, and list every slot with the checksum of its record."""
-    order = write_corpus(read_corpus_table(spark, data_dir), output_dir, key=key, tokenizer_file=tokenizer_file)
+    order = write_corpus(read_corpus_table(spark, data_dir), output, key=key, tokenizer_file=tokenizer_file)
     checksums = read_records(spark, order).select("slot", F.crc32("ids").alias("record_crc32"))
     slot, layout = F.col("slot"), order.format
     # Spark would size the records by their few shard numbers, and broadcast them.

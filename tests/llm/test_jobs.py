@@ -1,11 +1,18 @@
-"""Every corpus job on a folder of odd tables and on one of empty tables."""
+"""Every corpus job on odd and on empty tables, from the command line, and under failing tasks."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from funnelrank import cli
 from funnelrank.llm import jobs
+from funnelrank.llm.__main__ import main
+from funnelrank.llm.minhash import near_duplicate_groups
+from funnelrank.llm.packing import pack_documents
+from funnelrank.llm.repeats import cut_repeats
+from funnelrank.llm.shuffle import shuffle_into_shards
 from tests.comparing import run_selected_cases
-from tests.llm.corpora import odd_rows
+from tests.llm.corpora import edited, in_any_order, numbered, odd_rows, prose, table_of
 
 PER_ROW = """suffix_array_dedup context_mixing_scores deobfuscated_toxicity minhash_near_dedup shuffled_shards
 perplexity_quality url_verdicts benchmark_contamination""".split()
@@ -36,3 +43,26 @@ def row_counts(request, spark, odd_documents, tmp_path_factory):
 def test_no_row_is_lost_and_none_is_invented(row_counts, job, data):
     count, expected = row_counts(job=job, data=data), len(odd_rows()) if data == "odd" else 0
     assert count == expected if job in PER_ROW or not expected else count > expected
+
+
+def test_the_command_line_lists_the_jobs_and_writes_shards(spark, sample_data, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    assert set(PER_ROW) <= set(capsys.readouterr().out.split())
+    assert main(["shuffled_shards", "--data", sample_data, "--output", f"{tmp_path}/shards", "--set", "seed=3"]) == 0
+    assert len(list(tmp_path.glob("shards/shard=*"))) == 16
+
+
+@pytest.mark.parametrize("operator", [shuffle_into_shards, pack_documents, near_duplicate_groups, cut_repeats])
+def test_results_are_the_same_when_every_scan_fails_halfway_and_returns_in_another_order(spark, operator):
+    def flaky(batches):
+        for batch in batches:
+            if TaskContext.get().attemptNumber() == 0:
+                yield batch[: len(batch) // 2]
+                raise OSError("the executor is gone")
+            yield batch[::-1]
+
+    documents = table_of(spark, numbered(edited(prose(seed % 20, 200), seed, 1) for seed in range(30)))
+    retried = documents.mapInArrow(flaky, documents.schema)
+    assert in_any_order(operator(retried).collect()) == in_any_order(operator(documents).collect())
