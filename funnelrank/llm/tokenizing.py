@@ -2,10 +2,12 @@
 
 import json
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 from funnelrank.llm.arrays import binary_array, offsets_of, ranges, sum_runs
@@ -14,12 +16,20 @@ from funnelrank.llm.blocks import TextBlock, byte_class
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 WORDS_PER_CALL = 256
 
-# How many bytes of distinct words an encoder remembers the ids of.
-REMEMBERED_BYTES = 12 * 2**20
+# Longer words are left to the tokenizer itself, whose merging does not slow down on them.
+MAX_PLAIN_WORD_BYTES = 64
+
+# How a byte-level BPE splits text before it merges, and the bytes that stand for themselves in its vocabulary.
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 # First bytes of characters that are never white space: visible ASCII, and the UTF-8 lead bytes but for those of
 # the Unicode spaces.
 _NEVER_SPACE = {*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)}
+
+# The bytes of ASCII text and of accented Latin letters, on whose classes all versions of Unicode agree.
+_LATIN = {*b" \n", *range(0x21, 0x7F), *range(0x80, 0xC0), 0xC3, 0xC4, 0xC5}
+
 _SPACE_OR_LINE_FEED = byte_class(b" \n")
 
 
@@ -32,83 +42,101 @@ class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times as fast.
 
     A byte-level BPE never merges across the space or line feed that precedes a word. So texts are cut there, and
-    only words that are new to the encoder are encoded. Any other kind of tokenizer gets the whole texts.
+    each distinct word of a block is encoded only once: a plain Latin one by ``tiktoken``, with the merges of the same
+    file, and any other by the tokenizer itself. Other kinds of tokenizer get the whole texts.
     """
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        vocabulary, added = self.tokenizer.get_vocab(), self.tokenizer.get_added_tokens_decoder()
-        self.id_count = max(vocabulary.values()) + 1
-        self._by_words = _splits_before_words(json.loads(self.tokenizer.to_str()))
-        self._word_openers = byte_class(_NEVER_SPACE - {token.content.encode()[0] for token in added.values()})
-        self._token_bytes = np.zeros(self.id_count, np.int64)
-        for token, number in vocabulary.items():
-            self._token_bytes[number] = len(token.encode() if number in added else token)
-        self._remembered = pa.array([], pa.binary()), np.empty(0, np.uint32), np.empty(0, np.int64)
+        self.id_count = max(self.tokenizer.get_vocab().values()) + 1
+        definition = json.loads(self.tokenizer.to_str())
+        self._merger = None
+        if _is_plain_byte_level_bpe(definition):
+            added = {token["content"].encode(): token["id"] for token in definition["added_tokens"]}
+            ranks = _ranks(definition["model"])
+            self._merger = tiktoken.Encoding("", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+            self._word_openers = byte_class(_NEVER_SPACE - {token[0] for token in added})
+            self._plain_bytes = byte_class(_LATIN - {token[0] for token in added})
+            self._token_bytes = np.zeros(self.id_count, np.int64)
+            for token, number in (*ranks.items(), *added.items()):
+                self._token_bytes[number] = len(token)
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has. The texts must be valid UTF-8."""
-        if not self._by_words:
-            return self._encode_each(block.texts())
+        if self._merger is None:
+            return _encode_each(block.texts(), self._by_tokenizer)
         opens_word = np.zeros(len(block.data) + 1, bool)
         opens_word[:-2] = block.matches(_SPACE_OR_LINE_FEED)[:-1] & block.matches(self._word_openers)[1:]
         opens_word[block.offsets - 1] = False
         opens_word[block.offsets] = True
         cuts = np.flatnonzero(opens_word)
-        firsts = np.searchsorted(cuts, block.offsets)
-        chunks = binary_array(cuts, block.data)
-
-        # The chunk that opens a text has no space in front, and would fuse with a word put before it.
-        is_head = np.zeros(len(chunks), bool)
-        is_head[firsts[:-1][block.sizes > 0]] = True
-        words = chunks.filter(~is_head).dictionary_encode()
-        word_entry, word_ids, word_counts = self._look_up(words.dictionary)
-        head_ids, head_counts = self._encode_each(chunks.filter(is_head).to_pylist())
-
-        entry = np.empty(len(chunks), np.int64)
-        entry[~is_head] = word_entry[words.indices.to_numpy()]
-        entry[is_head] = len(word_counts) + np.arange(len(head_counts))
-        ids, counts = np.concatenate([word_ids, head_ids]), np.concatenate([word_counts, head_counts])
-        return ids[ranges(offsets_of(counts)[entry], counts[entry])], sum_runs(counts[entry], firsts)
-
-    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each distinct word's entry in a table of remembered and new words, and that table's ids and their counts."""
-        known, ids, counts = self._remembered
-        wanted = pc.index_in(known, words).fill_null(-1).to_numpy()
-        entry = np.full(len(words), -1)
-        entry[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = words.filter(entry < 0)
-        entry[entry < 0] = len(known) + np.arange(len(new))
-        new_ids, new_counts = self._encode_words(new)
-        ids, counts = np.concatenate([ids, new_ids]), np.concatenate([counts, new_counts])
-        if known.nbytes + new.nbytes <= REMEMBERED_BYTES:
-            self._remembered = pa.concat_arrays([known, new]), ids, counts
-        return entry, ids, counts
-
-    def _encode_each(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        encode = self.tokenizer.encode_batch_fast
-        ids = [np.array(encode([text.decode()], add_special_tokens=False)[0].ids, np.uint32) for text in texts]
-        return np.concatenate([np.empty(0, np.uint32), *ids]), np.array([len(part) for part in ids], np.int64)
-
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        chunks = binary_array(cuts, block.data).dictionary_encode()
+        ids, firsts, counts = self._encode_chunks(chunks.dictionary)
+        firsts, counts = (values.take(chunks.indices.to_numpy()) for values in (firsts, counts))
+        return ids.take(ranges(firsts, counts)), sum_runs(counts, np.searchsorted(cuts, block.offsets))
+
+    def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of some distinct chunks, with the place of each one's first id and their count."""
+        joined = _joined(chunks)
+        starts, seconds = joined.offsets[:-1], joined.offsets[:-1] + (joined.sizes > 1)
+        is_word = joined.matches(_SPACE_OR_LINE_FEED)[starts] & joined.matches(self._word_openers)[seconds]
+        is_latin = np.logical_and.reduceat(joined.matches(self._plain_bytes), starts)
+        is_plain = is_word & is_latin & (joined.sizes <= MAX_PLAIN_WORD_BYTES)
+        plain, others, heads = (np.flatnonzero(kind) for kind in (is_plain, is_word & ~is_plain, ~is_word))
+        encoded = (
+            self._encode_words(chunks.take(plain), self._merger.encode_to_numpy),
+            self._encode_words(chunks.take(others), self._by_tokenizer),
+            # The chunk that opens a text has no space in front, and would fuse with a word put before it.
+            _encode_each(chunks.take(heads).to_pylist(), self._by_tokenizer),
+        )
+        ids, counts = map(np.concatenate, zip(*encoded))
+        entry = np.argsort(np.concatenate([plain, others, heads]), kind="stable")
+        return ids, offsets_of(counts)[entry], counts[entry]
+
+    def _encode_words(self, words: pa.Array, encode: Callable[[str], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Encode many words per call, and find where each one ends from the byte lengths of the tokens."""
-        joined = TextBlock.of(words.to_pylist())
+        joined = _joined(words)
         calls = TextBlock(joined.raw, np.append(joined.offsets[:-1:WORDS_PER_CALL], len(joined.raw)))
-        ids, _ = self._encode_each(calls.texts())
+        ids, _ = _encode_each(calls.texts(), encode)
         return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), joined.offsets))
 
+    def _by_tokenizer(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
 
-def _splits_before_words(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+def _joined(chunks: pa.Array) -> TextBlock:
+    raw = pc.binary_join(pa.ListArray.from_arrays([0, len(chunks)], chunks), b"")[0].as_py()
+    return TextBlock(raw, offsets_of(pc.binary_length(chunks).to_numpy()))
+
+
+def _encode_each(texts: list[bytes], encode: Callable[[str], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    ids = [encode(text.decode()) for text in texts]
+    return np.concatenate([np.empty(0, np.uint32), *ids]), np.array([len(part) for part in ids], np.int64)
+
+
+def _is_plain_byte_level_bpe(definition: dict) -> bool:
+    """Whether text reaches the usual split unchanged, no added token spans words, and ids follow the merges."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    if definition["normalizer"] or (splitter.get("type"), model["type"]) != ("ByteLevel", "BPE"):
+        return False
+    merged = [model["vocab"].get("".join(pair), -1) for pair in model["merges"]]
     return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter["use_regex"]
+        splitter["use_regex"]
         and not splitter["add_prefix_space"]
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
+        and merged == list(range(256, 256 + len(merged)))
         and not any(
             token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
             for token in definition["added_tokens"]
         )
     )
+
+
+def _ranks(model: dict) -> dict[bytes, int]:
+    """The id of every byte and merged token. The vocabulary writes invisible bytes as the characters from U+0100."""
+    invisible = sorted(set(range(256)).difference(_VISIBLE))
+    to_bytes = dict(enumerate(invisible, start=0x100))
+    tokens = ((token, number) for token, number in model["vocab"].items() if number < 256 + len(model["merges"]))
+    return {token.translate(to_bytes).encode("latin-1"): number for token, number in tokens}
