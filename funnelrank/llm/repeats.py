@@ -181,10 +181,9 @@ def _find(texts: DataFrame, min_length: int, report: Report, max_anchor_bytes: i
     sample = F.min(F.struct(*KEY, "start", "size")).alias("sample")
     segments = settle(placed.groupBy(*_SEGMENT).agg(F.count("*").alias("copies"), sample))
     mixed = segments.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("sample.size").alias("volume"))
-    wanted, measured = settle_and_measure(
-        salted_join(segments, mixed.where("kinds > 1"), ["anchor"], "inner", ["digest"]),
-        largest=F.max("volume"),
-    )
+    wanted = salted_join(segments, mixed.where("kinds > 1"), ["anchor"], "inner", ["digest"])
+    wanted = wanted.withColumn("crowded", F.col("volume") > max_anchor_bytes)
+    fetched, measured = settle_and_measure(_fetch(texts, wanted), crowded=F.count_if("crowded"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "anchor", "size", _SMALL_BLOCK_BYTES):
@@ -194,12 +193,11 @@ def _find(texts: DataFrame, min_length: int, report: Report, max_anchor_bytes: i
             columns = [*rows.select(_SEGMENT).take(owner).columns, starts - block.offsets[owner], lengths, ids]
             yield pa.record_batch(columns, names=[*_SEGMENT, "offset", "length", "repeat"])
 
-    crowded = (F.col("volume") > max_anchor_bytes) & F.lit(choices > 1)
-    by_anchor = _fetch(texts, wanted.where(~crowded)).repartition("anchor").sortWithinPartitions("anchor")
+    by_anchor = fetched.where("NOT crowded").repartition("anchor").sortWithinPartitions("anchor")
     repeats = by_anchor.mapInArrow(scan, "anchor long, digest long, offset long, length long, repeat long")
     repeats = repeats.union(segments.where("copies > 1").select(*_SEGMENT, F.lit(0), "sample.size", "digest"))
-    if choices > 1 and (measured["largest"] or 0) > max_anchor_bytes:
-        again = settle(_fetch(texts, wanted.where(crowded)).select(*_SEGMENT, "text").toDF(*KEY, "text"))
+    if measured["crowded"]:
+        again = fetched.where("crowded").select(*_SEGMENT, "text").toDF(*KEY, "text")
         repeats = repeats.union(_find(again, min_length, report, max_anchor_bytes, level + 1))
 
     found = salted_join(placed, settle(repeats), _SEGMENT, "inner", _PLACE)
@@ -233,16 +231,16 @@ def _fetch(texts: DataFrame, segments: DataFrame) -> DataFrame:
     """The ``text`` of each segment, read where its ``sample`` lies."""
 
     def slice_out(block: TextBlock, requests: pa.Array) -> tuple:
-        anchors, digests, starts, sizes = requests.flatten().flatten()
+        *labels, starts, sizes = requests.flatten().flatten()
         starts = block.offsets[owners_of(requests.value_lengths().to_numpy())] + starts.to_numpy()
         bounds = zip(starts.tolist(), (starts + sizes.to_numpy()).tolist())
-        return anchors, digests, sizes, [block.raw[start:end] for start, end in bounds]
+        return *labels, sizes, [block.raw[start:end] for start, end in bounds]
 
-    request = F.struct(*_SEGMENT, "start", "size")
-    requests = segments.select(*_SEGMENT, "sample.*").groupBy(*KEY).agg(F.collect_list(request).alias("requests"))
-    asked = texts.join(requests, KEY)
+    request = F.struct(*_SEGMENT, "crowded", "start", "size")
+    requests = segments.select("*", "sample.*").groupBy(*KEY).agg(F.collect_list(request).alias("requests"))
+    fields = "anchor long, digest long, crowded boolean, size long, text binary"
     # A repeated row answers once for each of its copies.
-    return per_block(asked, slice_out, "anchor long, digest long, size long, text binary", "requests").distinct()
+    return per_block(texts.join(requests, KEY), slice_out, fields, "requests").distinct()
 
 
 def _covered_ranges(block: TextBlock, repeats: Repeats) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
