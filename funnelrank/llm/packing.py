@@ -83,7 +83,10 @@ def pack_documents(
     def pack_pool(pool: pa.Table) -> pa.Table:
         return _pack_pool(pool.sort_by("draw").flatten(), pools, shared_encoder.value, settings)
 
-    return rows.groupBy("bucket").applyInArrow(pack_pool, SEQUENCE_SCHEMA)
+    # Pools are dealt to the tasks in turn. Hashing so few keys would give some tasks several times their share.
+    tasks = min(pools, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = rows.withColumn("bucket", F.col("bucket").cast("int")).repartitionById(tasks, "bucket")
+    return dealt.groupBy("bucket").applyInArrow(pack_pool, SEQUENCE_SCHEMA)
 
 
 def plan_sequences(lengths: Sequence[int], windows: Sequence[int]) -> dict[int, list[list[Piece]]]:
