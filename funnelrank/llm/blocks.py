@@ -120,6 +120,8 @@ def split_blocks(texts: pa.Array, *others: pa.Array, block_bytes: int = BLOCK_BY
     firsts = np.flatnonzero(starts_run(offsets_of(sizes)[:-1] // block_bytes)).tolist()
     for first, end in zip(firsts, [*firsts[1:], len(texts)]):
         yield TextBlock.of(texts[first:end].to_pylist()), *(other[first:end] for other in others)
+    # A worker outlives its task, and would keep whatever Arrow has ever allocated in it.
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(text: Column | str = "text") -> Column:

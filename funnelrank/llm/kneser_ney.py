@@ -19,10 +19,11 @@ from funnelrank.config import require
 from funnelrank.llm.arrays import distinct, eight_bytes, offsets_of, ranges, xxhash64
 from funnelrank.llm.blocks import TextBlock, per_block
 from funnelrank.llm.frames import settle
-from funnelrank.llm.weight_tables import LOOKUP_BLOCK_BYTES, MAX_BROADCAST_ENTRIES, Lookups, sum_weights
+from funnelrank.llm.weight_tables import MAX_BROADCAST_ENTRIES, Lookups, sum_weights
 from funnelrank.operators.joins import join_lookup
 
 ORDER = 5
+COUNT_BLOCK_BYTES = 2 * 2**20
 
 # An n-gram is a number with its last byte lowest. The bits above the longest one hold a tag.
 MAX_ORDER = 5
@@ -117,7 +118,7 @@ def _adjusted_counts(documents: DataFrame, order: int) -> DataFrame:
         return language, grams, np.bincount(tokens)
 
     fields = "language long, gram long, seen long"
-    counted = per_block(documents, count, fields, F.xxhash64("lang"), block_bytes=LOOKUP_BLOCK_BYTES)
+    counted = per_block(documents, count, fields, F.xxhash64("lang"), block_bytes=COUNT_BLOCK_BYTES)
     longest = settle(counted.groupBy("language", "gram").agg(F.sum("seen").alias("seen")))
     levels = [longest.withColumns({"count": F.col("seen"), "n": F.lit(order)})]
     for n in reversed(range(1, order)):

@@ -23,7 +23,7 @@ from funnelrank.llm.arrays import binary_array, list_array, offsets_of, ranges
 from funnelrank.llm.blocks import TextBlock, text_bytes
 from funnelrank.llm.frames import share
 from funnelrank.llm.shuffle import scatter
-from funnelrank.llm.tokenizing import TextEncoder, default_tokenizer_file
+from funnelrank.llm.tokenizing import TextEncoder, TokenizerFile, default_tokenizer_file
 
 SEQUENCE_SCHEMA = """
     sequence_id long, pool long, place long, window long, step long, rank long, n_tokens long, ids binary,
@@ -70,18 +70,18 @@ def pack_documents(
     An empty or null text consists of the end id alone, and a repeated row is packed as often as it occurs. Bytes
     that are not valid UTF-8 count as U+FFFD.
     """
-    windows, encoder = settings.windows, TextEncoder(tokenizer_file or default_tokenizer_file())
+    windows, tokenizer = settings.windows, TokenizerFile(tokenizer_file or default_tokenizer_file())
     require(min(windows, default=0) >= 1 and list(windows) == sorted(set(windows)), "windows must ascend from 1")
     require(settings.ranks >= 1 and settings.tokens_per_rank >= windows[-1], "a rank must hold the longest window")
     require(settings.id_bytes in (2, 4), "id_bytes must be 2 or 4")
-    require(max(encoder.id_count - 1, settings.end_id) < 256**settings.id_bytes, "the ids do not fit into id_bytes")
+    require(max(tokenizer.id_count() - 1, settings.end_id) < 256**settings.id_bytes, "the ids do not fit into id_bytes")
 
     texts = documents.select(F.col("doc_id").cast("long"), text_bytes(F.make_valid_utf8("text")).alias("text"))
     rows, pools, _ = scatter(texts, settings.pool_bytes, settings.seed)
-    shared_encoder = share(documents.sparkSession, encoder)
+    shared = share(documents.sparkSession, tokenizer)
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        return _pack_pool(pool.sort_by("draw").flatten(), pools, shared_encoder.value, settings)
+        return _pack_pool(pool.sort_by("draw").flatten(), pools, shared.value.encoder(), settings)
 
     # Pools are dealt to the tasks in turn. Hashing so few keys would give some tasks several times their share.
     tasks = min(pools, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Callable
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,24 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
+class TokenizerFile:
+    """The content of a tokenizer's file. It is small to send, and only the processes that encode build an encoder."""
+
+    def __init__(self, path: str):
+        self.content = Path(path).read_text("utf-8")
+        self._encoder: TextEncoder | None = None
+
+    def id_count(self) -> int:
+        """One more than the highest id."""
+        definition = json.loads(self.content)
+        return max([len(definition["model"]["vocab"]), *(token["id"] + 1 for token in definition["added_tokens"])])
+
+    def encoder(self) -> "TextEncoder":
+        """The encoder, which is built once per process."""
+        self._encoder = self._encoder or TextEncoder(self.content)
+        return self._encoder
+
+
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times as fast.
 
@@ -46,11 +65,10 @@ class TextEncoder:
     file, and any other by the tokenizer itself. Other kinds of tokenizer get the whole texts.
     """
 
-    def __init__(self, tokenizer_file: str):
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+    def __init__(self, content: str):
+        self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.id_count = max(self.tokenizer.get_vocab().values()) + 1
         definition = json.loads(self.tokenizer.to_str())
         self._merger = None
         if _is_plain_byte_level_bpe(definition):
@@ -59,7 +77,7 @@ class TextEncoder:
             self._merger = tiktoken.Encoding("", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
             self._word_openers = byte_class(_NEVER_SPACE - {token[0] for token in added})
             self._plain_bytes = byte_class(_LATIN - {token[0] for token in added})
-            self._token_bytes = np.zeros(self.id_count, np.int64)
+            self._token_bytes = np.zeros(max(*ranks.values(), *added.values()) + 1, np.int64)
             for token, number in (*ranks.items(), *added.items()):
                 self._token_bytes[number] = len(token)
 

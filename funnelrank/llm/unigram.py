@@ -13,7 +13,7 @@ from funnelrank.llm.frames import settle_and_measure
 from funnelrank.llm.weight_tables import MAX_BROADCAST_ENTRIES, Lookups, sum_weights
 
 ADDED_COUNT = 0.1
-COUNT_BLOCK_BYTES = 8 * 2**20
+COUNT_BLOCK_BYTES, LOOKUP_BLOCK_BYTES = 8 * 2**20, 2 * 2**20
 
 # The token that ends every text. No word equals it, since words are in lower case.
 _END = b" END"
@@ -45,7 +45,8 @@ def unigram_scores(
     # A weight is how much likelier than an unknown token a word is, so unknown tokens need no entry.
     table = counts.withColumn("weight", F.log10(1 + F.col("seen") / ADDED_COUNT))
     unknown = F.log10(F.lit(ADDED_COUNT / (corpus["tokens"] + ADDED_COUNT * (corpus["types"] + 1))))
-    sums = sum_weights(documents, table, _tokens, carry=carry, max_broadcast_entries=max_broadcast_entries)
+    limits = {"max_broadcast_entries": max_broadcast_entries, "block_bytes": LOOKUP_BLOCK_BYTES}
+    sums = sum_weights(documents, table, _tokens, carry=carry, **limits)
     scores = {
         "n_known": F.col("n_found"),
         "train_tokens": F.lit(corpus["tokens"]).cast("long"),

@@ -15,14 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelrank.llm.arrays import distinct, list_array, sum_runs
-from funnelrank.llm.blocks import TextBlock, per_text
+from funnelrank.llm.blocks import BLOCK_BYTES, TextBlock, per_text
 from funnelrank.llm.frames import settle, share
 
 # At sixteen bytes each, 32 MB.
 MAX_BROADCAST_ENTRIES = 2**21
 
-LOOKUP_BLOCK_BYTES = 2 * 2**20
-
 
 class SortedHashArrays(NamedTuple):
     """Weights by 64-bit key, found by binary search."""
@@ -62,6 +60,7 @@ def sum_weights(
     *inputs: Column,
     carry: Sequence[Column | str],
     max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Per document, the columns to ``carry``, its ``n_tokens``, the ``n_found`` keys and their ``total`` weight.
 
@@ -72,8 +71,8 @@ def sum_weights(
     sizes = sorted(table.groupBy(grade).count().collect(), reverse=True)
     too_many = (row[0] for row, size in zip(sizes, accumulate(row[1] for row in sizes)) if size > max_broadcast_entries)
     rare_grade = next(too_many, -1)
-    frequent = table.where(grade > rare_grade).select("key", "weight").toArrow()
-    shared = share(documents.sparkSession, SortedHashArrays.of(*(column.to_numpy() for column in frequent.columns)))
+    shared = share(documents.sparkSession, _collect(table.where(grade > rare_grade)))
+    pa.default_memory_pool().release_unused()
 
     def look_up(block: TextBlock, *others: pa.Array) -> tuple:
         keys, tokens, offsets = lookups_of(block, *others)
@@ -86,7 +85,7 @@ def sum_weights(
         return np.diff(offsets), *sums, missed
 
     fields = "n_tokens long, n_found long, total double, missed array<long>"
-    answer = per_text(look_up, fields, "text", *inputs, block_bytes=LOOKUP_BLOCK_BYTES)
+    answer = per_text(look_up, fields, "text", *inputs, block_bytes=block_bytes)
     answered = documents.select(F.struct(*carry).alias("carried"), answer.alias("answer")).select("carried", "answer.*")
     answered = settle(answered.withColumn("serial", F.monotonically_increasing_id()))
     if rare_grade >= 0:
@@ -96,3 +95,7 @@ def sum_weights(
         answered = answered.drop("missed").join(more, "serial", "left")
         answered = settle(answered.withColumns({name: F.col(name) + value for name, value in added.items()}))
     return answered.select("carried.*", "n_tokens", "n_found", "total")
+
+
+def _collect(entries: DataFrame) -> SortedHashArrays:
+    return SortedHashArrays.of(*(column.to_numpy() for column in entries.select("key", "weight").toArrow().columns))

@@ -16,7 +16,7 @@ from funnelrank.config import SettingsError
 from funnelrank.llm.blocks import TextBlock
 from funnelrank.llm.jobs import list_pieces
 from funnelrank.llm.packing import PackingSettings, balance_steps, pack_documents, plan_sequences
-from funnelrank.llm.tokenizing import TextEncoder, default_tokenizer_file
+from funnelrank.llm.tokenizing import TokenizerFile, default_tokenizer_file
 from funnelrank.llm.training_order import (
     FeistelPermutation,
     ShardFormat,
@@ -40,7 +40,7 @@ def tokenizer():
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoder(request):
-    return TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], request.param))
+    return TokenizerFile(os.path.join(os.environ["TOKENIZER_DIR"], request.param)).encoder()
 
 
 def every_token(tokenizer, rows) -> Counter:
