@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelrank.config import require
-from funnelrank.llm.arrays import binary_array, list_array, offsets_of, ranges
+from funnelrank.llm.arrays import binary_array, list_array, offsets_of
 from funnelrank.llm.blocks import TextBlock, text_bytes
 from funnelrank.llm.frames import share
 from funnelrank.llm.shuffle import scatter
@@ -181,7 +181,8 @@ def _pack_pool(pool: pa.Table, pools: int, encoder: TextEncoder, settings: Packi
         "doc_tokens": doc_tokens[document],
         "offset": piece_offsets[:-1] - np.repeat(bounds[:-1], piece_counts),
     }
-    packed_ids = ids[ranges(offsets_of(doc_tokens)[document] + start, length)].astype(f"<u{settings.id_bytes}")
+    origins = zip((offsets_of(doc_tokens)[document] + start).tolist(), length.tolist())
+    packed_ids = np.concatenate([ids[first : first + size] for first, size in origins], dtype=f"<u{settings.id_bytes}")
     number, place = pool["bucket"][0].as_py(), np.arange(len(sequences))
     return pa.table(
         {

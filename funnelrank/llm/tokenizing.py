@@ -20,16 +20,18 @@ WORDS_PER_CALL = 256
 # Longer words are left to the tokenizer itself, whose merging does not slow down on them.
 MAX_PLAIN_WORD_BYTES = 64
 
-# How a byte-level BPE splits text before it merges, and the bytes that stand for themselves in its vocabulary.
-BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How a byte-level BPE splits single-spaced text before it merges. Runs of white space would need a slow look-ahead.
+PLAIN_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"""
+
+# The bytes that stand for themselves in a byte-level vocabulary.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 # First bytes of characters that are never white space: visible ASCII, and the UTF-8 lead bytes but for those of
 # the Unicode spaces.
 _NEVER_SPACE = {*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)}
 
-# The bytes of ASCII text and of accented Latin letters, on whose classes all versions of Unicode agree.
-_LATIN = {*b" \n", *range(0x21, 0x7F), *range(0x80, 0xC0), 0xC3, 0xC4, 0xC5}
+# The bytes of visible ASCII and of accented Latin letters, on whose classes all versions of Unicode agree.
+_LATIN = {*range(0x21, 0x7F), *range(0x80, 0xC0), 0xC3, 0xC4, 0xC5}
 
 _SPACE_OR_LINE_FEED = byte_class(b" \n")
 
@@ -74,7 +76,7 @@ class TextEncoder:
         if _is_plain_byte_level_bpe(definition):
             added = {token["content"].encode(): token["id"] for token in definition["added_tokens"]}
             ranks = _ranks(definition["model"])
-            self._merger = tiktoken.Encoding("", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+            self._merger = tiktoken.Encoding("", pat_str=PLAIN_SPLIT, mergeable_ranks=ranks, special_tokens={})
             self._word_openers = byte_class(_NEVER_SPACE - {token[0] for token in added})
             self._plain_bytes = byte_class(_LATIN - {token[0] for token in added})
             self._token_bytes = np.zeros(max(*ranks.values(), *added.values()) + 1, np.int64)
@@ -89,6 +91,9 @@ class TextEncoder:
         opens_word[:-2] = block.matches(_SPACE_OR_LINE_FEED)[:-1] & block.matches(self._word_openers)[1:]
         opens_word[block.offsets - 1] = False
         opens_word[block.offsets] = True
+        # A closing mark never merges with the letter before it, and cutting it off leaves fewer distinct words.
+        marks = np.flatnonzero(((block.data == ord(".")) | (block.data == ord(","))) & opens_word[1:])
+        opens_word[marks[block.data[marks - 1] - np.uint8(ord("a")) < 26]] = True
         cuts = np.flatnonzero(opens_word)
         chunks = binary_array(cuts, block.data).dictionary_encode()
         ids, firsts, counts = self._encode_chunks(chunks.dictionary)
@@ -100,8 +105,9 @@ class TextEncoder:
         joined = _joined(chunks)
         starts, seconds = joined.offsets[:-1], joined.offsets[:-1] + (joined.sizes > 1)
         is_word = joined.matches(_SPACE_OR_LINE_FEED)[starts] & joined.matches(self._word_openers)[seconds]
-        is_latin = np.logical_and.reduceat(joined.matches(self._plain_bytes), starts)
-        is_plain = is_word & is_latin & (joined.sizes <= MAX_PLAIN_WORD_BYTES)
+        allowed = joined.matches(self._plain_bytes).copy()
+        allowed[starts] = is_word
+        is_plain = np.logical_and.reduceat(allowed, starts) & (joined.sizes <= MAX_PLAIN_WORD_BYTES)
         plain, others, heads = (np.flatnonzero(kind) for kind in (is_plain, is_word & ~is_plain, ~is_word))
         encoded = (
             self._encode_words(chunks.take(plain), self._merger.encode_to_numpy),
@@ -145,6 +151,7 @@ def _is_plain_byte_level_bpe(definition: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
         and merged == list(range(256, 256 + len(merged)))
+        and not any(token["content"].strip(".,") != token["content"] for token in definition["added_tokens"])
         and not any(
             token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
             for token in definition["added_tokens"]

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelrank.config import require
-from funnelrank.functions.numbers import floor_div
+from funnelrank.functions.numbers import floor_div, int_div
 from funnelrank.llm.arrays import binary_array, xxhash64
 from funnelrank.llm.frames import add_fields, scratch_table, settle
 from funnelrank.llm.packing import PackingSettings, pack_documents
@@ -40,31 +40,43 @@ RECORDS_PER_READ = 1024
 class FeistelPermutation:
     """A pseudo-random permutation of ``range(size)``, chosen by ``key``.
 
-    A Feistel network permutes the numbers of an even count of bits. A result beyond ``size`` is put through it
-    again until it falls inside, which takes under four passes on average (Black and Rogaway 2002).
+    A Feistel network permutes the numbers below the next square, as pairs of digits. The rare result beyond ``size``
+    is put through it again until it falls inside (Black and Rogaway 2002).
     """
 
     size: int
     key: int
 
-    def forward(self, numbers: np.ndarray) -> np.ndarray:
-        """Where each number goes."""
-        return self._walk(numbers, range(FEISTEL_ROUNDS))
+    @property
+    def _side(self) -> int:
+        return math.isqrt(max(self.size - 1, 0)) + 1
+
+    def slot(self, number: Column) -> Column:
+        """Where a number goes. No walk has more steps than there are numbers beyond ``size``."""
+
+        def one_round(value: Column, step: Column) -> Column:
+            left, right = int_div(value, self._side), value % self._side
+            noise = F.pmod(F.xxhash64(F.lit(self.key).cast("long"), step.cast("long"), right), F.lit(self._side))
+            return right * self._side + (left + noise) % self._side
+
+        def network(value: Column) -> Column:
+            return F.aggregate(F.sequence(F.lit(0), F.lit(FEISTEL_ROUNDS - 1)), value, one_round)
 
-    def backward(self, numbers: np.ndarray) -> np.ndarray:
-        """Where each number came from."""
-        return self._walk(numbers, range(FEISTEL_ROUNDS)[::-1])
+        def walk(start: Column) -> Column:
+            steps = F.array_repeat(F.lit(0), F.when(start < self.size, 0).otherwise(self._side**2 - self.size))
+            return F.aggregate(steps, start, lambda at, _: F.when(at < self.size, at).otherwise(network(at)))
 
-    def _walk(self, numbers: np.ndarray, rounds: range) -> np.ndarray:
-        half = math.ceil((self.size - 1).bit_length() / 2)
-        mask = 2**half - 1
-        numbers, outside = numbers.astype(np.int64), np.arange(len(numbers))
+        return F.transform(F.array(network(number.cast("long"))), walk)[0]
+
+    def backward(self, slots: np.ndarray) -> np.ndarray:
+        """The number that went to each slot, for a reader without Spark."""
+        numbers, outside = slots.astype(np.int64), np.arange(len(slots))
         while len(outside):
-            left, right = numbers[outside] >> half, numbers[outside] & mask
-            for number in rounds:
-                noise = xxhash64(np.full(len(right), self.key), np.full(len(right), number), right)
-                left, right = right, left ^ (noise & mask)
-            numbers[outside] = right << half | left
+            left, right = np.divmod(numbers[outside], self._side)
+            for step in reversed(range(FEISTEL_ROUNDS)):
+                noise = xxhash64(np.full(len(left), self.key), np.full(len(left), step), left) % self._side
+                left, right = (right - noise) % self._side, left
+            numbers[outside] = left * self._side + right
             outside = outside[numbers[outside] >= self.size]
         return numbers
 
@@ -167,13 +179,10 @@ def write_training_order(
     out = OutputFolder(spark, folder)
     out.pin_settings(count, digest, key, layout)
     order, permutation = TrainingOrder(out.root, count, key, layout), FeistelPermutation(count, key)
-
-    @F.arrow_udf("long")
-    def slot_of(numbers: pa.Array) -> pa.Array:
-        return pa.array(permutation.forward(numbers.to_numpy()))
-
-    slotted = add_fields(sequences, F.struct(slot_of.asNondeterministic()("sequence_number").alias("slot")))
-    records = slotted.select(floor_div(F.col("slot"), layout.records_per_shard).alias("shard"), "slot", _padded(layout))
+    slotted = add_fields(sequences, F.struct(permutation.slot(F.col("sequence_number")).alias("slot")))
+    # Exploding keeps the optimizer from copying the permutation into each test of the slot.
+    records = slotted.select(F.explode(F.array("slot")).alias("slot"), "ids")
+    records = records.select(floor_div(F.col("slot"), layout.records_per_shard).alias("shard"), "slot", _padded(layout))
     present, per_wave = set(files.list_names(spark, out.root)), max(math.ceil(order.shards / waves), 1)
     for first in range(0, order.shards, per_wave):
         wave = range(first, min(first + per_wave, order.shards))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from funnelrank.config import SettingsError
@@ -102,12 +103,12 @@ def test_packing_does_not_depend_on_the_partitioning(spark):
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 16, 17, 1000, 4097])
-def test_the_feistel_network_is_a_permutation_with_an_inverse(size):
+def test_the_feistel_network_is_a_permutation_with_an_inverse(spark, size):
     numbers, permutation = np.arange(size), FeistelPermutation(size, key=5)
-    slots = permutation.forward(numbers)
+    slots = spark.range(size).select(permutation.slot(F.col("id"))).toArrow()[0].to_numpy()
     assert (np.sort(slots) == numbers).all() and (permutation.backward(slots) == numbers).all()
     if size >= 1000:
-        unrelated = (numbers, np.roll(slots, 1), FeistelPermutation(size, key=6).forward(numbers))
+        unrelated = (numbers, np.roll(slots, 1), FeistelPermutation(size, key=6).backward(numbers).argsort())
         assert all(abs(np.corrcoef(slots, other)[0, 1]) < 0.1 for other in unrelated)
 
 
