@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the folder that holds the
-``documents`` and ``benchmark`` tables. All but the last return the columns that they were given. Null, empty, very
-long and repeated rows are treated as each operator describes, and an empty table gives an empty result.
+``documents`` and ``benchmark`` tables. All but the last return the columns that they were given, whatever their names.
+Any column may be null, a text of any length is processed whole, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,27 +20,45 @@ REPEATED_PASSAGE_BYTES = 200
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or outside their language's perplexity band."""
+    """Drop documents that are short, repetitive or outside their language's perplexity band.
+
+    A null or empty text is too short. A null ``lang`` has a band of its own, and repeated rows stay or go together.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is chained by an 80% overlap of five-word shingles."""
+    """Keep one document of each group that is chained by an 80% overlap of five-word shingles.
+
+    It is the one with the smallest id, null ids last, and stays once even if its row repeats. Texts without words
+    are in no group, and all stay.
+    """
     return drop_near_duplicates(docs, MinHash(shingle_words=5, min_percent=80))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every long passage that occurs more than once, and drop documents of which nothing else is left."""
+    """Cut out every long passage that occurs more than once, and drop documents of which nothing else is left.
+
+    Texts that are too short to hold such a passage stay as they are, null and empty ones too. Of a longer text in a
+    repeated row, no copy stays.
+    """
     return remove_repeats(docs, REPEATED_PASSAGE_BYTES)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that quote ten words of a benchmark item, or the whole of a shorter one."""
+    """Drop documents that quote ten words of a benchmark item, or the whole of a shorter one.
+
+    A null or empty text quotes nothing and stays, a null or empty item matches nothing, and repeated rows stay or
+    go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack the documents. Returns each piece with its ``ids`` and its place in a sequence."""
+    """Tokenize and pack the documents. Returns each piece with its ``ids`` and its place in a sequence.
+
+    A null or empty text is one piece that holds only the end id. A repeated row is packed as often as it occurs.
+    """
     return list_pieces(pack_documents(docs))
 
 
