@@ -36,6 +36,11 @@ def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     return numbers
 
 
+def gather(values: np.ndarray, places: np.ndarray | int) -> np.ndarray:
+    """``values[..., places]`` for places that are known to be in range, which is about twice as fast."""
+    return values.take(places, axis=-1, mode="wrap")
+
+
 def sum_runs(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each run of ``values``; 0 for an empty one."""
     sums = np.zeros(len(offsets) - 1, np.float64 if values.dtype.kind == "f" else np.int64)
@@ -57,6 +62,14 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
 
+def is_repeated(values: np.ndarray) -> np.ndarray:
+    """Whether each value occurs more than once."""
+    order, repeated = np.argsort(values), np.empty(len(values), bool)
+    first = starts_run(values[order])
+    repeated[order] = ~(first & np.roll(first, -1))
+    return repeated
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray, *, touching: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """The union of half-open spans, in order. Spans that merely meet are joined only with ``touching``."""
     order = np.argsort(starts)

@@ -2,7 +2,8 @@
 
 Its n-grams are of UTF-8 bytes, so it needs no tokenizer and serves any script. The model is a table of hashed keys
 whose weights simply add up to a log probability. Starting from the uniform distribution, every order whose context is
-known adds that context's backoff weight, and every known n-gram adds what it gains over backing off.
+known adds that context's backoff weight, and every known n-gram adds what it gains over backing off. A context is
+the n-gram that ended one byte earlier, so both of its weights share one entry (Heafield, Koehn and Lavie 2012).
 """
 
 import math
@@ -60,13 +61,17 @@ def estimate_model(documents: DataFrame, order: int = ORDER) -> NgramModel:
             level = level.withColumn("lower", F.lit(UNIFORM))
         levels.append(level.withColumn("chance", F.col("own") + F.col("backoff") * F.col("lower")))
 
-    def entry(key: Column, weight: Column, seen: str) -> list[Column]:
-        return [F.xxhash64("language", key).alias("key"), F.log2(weight).alias("weight"), F.col(seen).alias("seen")]
+    def entry(tagged: Column, weight: Column, seen: str) -> list[Column]:
+        key = F.xxhash64(tagged).bitwiseXOR(F.col("language"))
+        return [key.alias("key"), F.log2(weight).alias("weight"), F.col(seen).alias("seen")]
 
-    tag, gain = F.col("n") * _TAG, F.col("chance") / (F.col("backoff") * F.col("lower"))
-    gains = reduce(DataFrame.unionByName, levels).select(entry(tag + F.col("gram"), gain, "seen"))
-    backoffs = grams.where("first_of_context").select(entry(-tag - F.col("context"), F.col("backoff"), "context_seen"))
-    return NgramModel(settle(gains.union(backoffs)), order)
+    length, context, gain = F.col("n"), F.col("context"), F.col("chance") / (F.col("backoff") * F.col("lower"))
+    gains = reduce(DataFrame.unionByName, levels).select(entry(length * _TAG + F.col("gram"), gain, "seen"))
+    # No n-gram ends before the first byte of a text, so that byte's contexts are charged to the text's one end.
+    payer = F.when(context % 256 == ord(START), _TAG + ord(END)).otherwise((length - 1) * _TAG + context)
+    backoffs = grams.where("first_of_context").select(entry(payer, F.col("backoff"), "context_seen"))
+    table = gains.union(backoffs).groupBy("key").agg(F.sum("weight").alias("weight"), F.max("seen").alias("seen"))
+    return NgramModel(settle(table), order)
 
 
 def code_lengths(
@@ -84,12 +89,10 @@ def code_lengths(
     order = model.order
 
     def lookups_of(block: TextBlock, languages: pa.Array) -> Lookups:
-        language, grams, tokens = _longest_grams(block, languages, order)
-        keys = []
-        for n in range(1, order + 1):
-            suffix = grams % 256**n
-            keys += [xxhash64(language, n * _TAG + suffix), xxhash64(language, -n * _TAG - suffix // 256)]
-        return Lookups(np.stack(keys, axis=1), tokens, offsets_of(block.sizes + 1))
+        names, everywhere = _longest_grams(block, languages, order)
+        grams, tokens = distinct(everywhere)
+        keys = np.stack([xxhash64(n * _TAG + (grams & (256**n - 1))) for n in range(order + 1)], axis=1)
+        return Lookups(keys ^ names[grams // _TAG, None], tokens, offsets_of(block.sizes + 1))
 
     sums = sum_weights(
         documents, model.table, lookups_of, F.xxhash64("lang"), carry=carry, max_broadcast_entries=max_broadcast_entries
@@ -98,13 +101,13 @@ def code_lengths(
     return sums.withColumn("bits", bits).drop("n_tokens", "n_found", "total")
 
 
-def _longest_grams(block: TextBlock, languages: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The language and the bytes of a block's distinct n-grams, and which of them ends at each byte."""
+def _longest_grams(block: TextBlock, languages: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct languages, and the n-gram that ends at each byte, tagged with the number of its language."""
     framed, (names, numbers) = block.framed(START * (order - 1), END), distinct(languages.to_numpy())
     grams = eight_bytes(framed.raw, ">").astype(np.uint64) >> (64 - 8 * order)
     grams = grams.view(np.int64)[ranges(framed.offsets[:-1], block.sizes + 1)]
-    tagged, tokens = distinct(grams + np.repeat(numbers.astype(np.int64) * _TAG, block.sizes + 1))
-    return names[tagged // _TAG], tagged % _TAG, tokens
+    grams += np.repeat(numbers.astype(np.int64) * _TAG, block.sizes + 1)
+    return names, grams
 
 
 def _adjusted_counts(documents: DataFrame, order: int) -> DataFrame:
@@ -114,8 +117,9 @@ def _adjusted_counts(documents: DataFrame, order: int) -> DataFrame:
     """
 
     def count(block: TextBlock, languages: pa.Array) -> tuple:
-        language, grams, tokens = _longest_grams(block, languages, order)
-        return language, grams, np.bincount(tokens)
+        names, everywhere = _longest_grams(block, languages, order)
+        grams, seen = np.unique(everywhere, return_counts=True)
+        return names[grams // _TAG], grams % _TAG, seen
 
     fields = "language long, gram long, seen long"
     counted = per_block(documents, count, fields, F.xxhash64("lang"), block_bytes=COUNT_BLOCK_BYTES)

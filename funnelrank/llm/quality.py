@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from funnelrank.config import require
 from funnelrank.functions.constants import constant
-from funnelrank.llm.arrays import distinct, mix, owners_of, ranges, sum_runs
+from funnelrank.llm.arrays import is_repeated, mix, owners_of, ranges, sum_runs
 from funnelrank.llm.blocks import NON_SPACE, UTF8_CONTINUATION, TextBlock, byte_class, per_text, window_hashes
 from funnelrank.llm.frames import KEY, join_results, row_key
 from funnelrank.llm.kneser_ney import NgramModel, code_lengths, estimate_model
@@ -105,9 +105,8 @@ def _measure(block: TextBlock) -> tuple:
     windows = np.maximum(words.counts() - REPEAT_WINDOW_WORDS + 1, 0)
     firsts = ranges(words.offsets[:-1], windows)
     hashes = window_hashes(block.hashes(words.starts, words.ends), firsts, REPEAT_WINDOW_WORDS)
-    _, kinds = distinct(hashes + mix(owners_of(windows)))
     repeated = np.zeros(len(words.starts), bool)
-    repeated[firsts[np.bincount(kinds)[kinds] > 1, None] + np.arange(REPEAT_WINDOW_WORDS)] = True
+    repeated[firsts[is_repeated(hashes + mix(owners_of(windows))), None] + np.arange(REPEAT_WINDOW_WORDS)] = True
 
     lines = (list(filter(bytes.strip, text.split(b"\n"))) for text in block.texts())
     return (

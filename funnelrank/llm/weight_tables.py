@@ -14,35 +14,50 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelrank.llm.arrays import distinct, list_array, sum_runs
+from funnelrank.llm.arrays import gather, list_array, offsets_of, sum_runs
 from funnelrank.llm.blocks import BLOCK_BYTES, TextBlock, per_text
 from funnelrank.llm.frames import settle, share
 
-# At sixteen bytes each, 32 MB.
+# At twenty bytes each, 40 MB.
 MAX_BROADCAST_ENTRIES = 2**21
 
 
 class SortedHashArrays(NamedTuple):
-    """Weights by 64-bit key, found by binary search."""
+    """Weights by 64-bit hash, in the order of the ``keys``.
+
+    Hashes are evenly spread, so of as many equal ranges as there are keys, each holds about one. ``starts`` says
+    where each range begins, and a search takes a step or two from there.
+    """
 
     keys: np.ndarray
     weights: np.ndarray
+    starts: np.ndarray
 
     @classmethod
     def of(cls, keys: np.ndarray, weights: np.ndarray) -> "SortedHashArrays":
         """The table of some distinct keys in any order."""
+        starts = offsets_of(np.bincount(_range_of(keys, len(keys)))).astype(np.int32)
         order = np.argsort(keys)
-        return cls(keys[order], weights[order])
+        return cls(keys[order], weights[order], starts)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weight of each key, or 0, and whether the table has it."""
         if not len(self.keys):
             return np.zeros(keys.shape, self.weights.dtype), np.zeros(keys.shape, bool)
-        wanted, index = distinct(keys.ravel())
-        order, places = np.argsort(wanted), np.empty(len(wanted), np.int64)
-        places[order] = np.searchsorted(self.keys[:-1], wanted[order])
-        found = self.keys[places] == wanted
-        return (self.weights[places] * found)[index].reshape(keys.shape), found[index].reshape(keys.shape)
+        wanted = np.minimum(keys.ravel(), self.keys[-1])
+        places = gather(self.starts, _range_of(wanted, len(self.keys))).astype(np.int64)
+        behind = np.flatnonzero(gather(self.keys, places) < wanted)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[gather(self.keys, places[behind]) < wanted[behind]]
+        places = places.reshape(keys.shape)
+        found = gather(self.keys, places) == keys
+        return gather(self.weights, places) * found, found
+
+
+def _range_of(keys: np.ndarray, count: int) -> np.ndarray:
+    """In which of ``count`` equal ranges of the signed 64-bit numbers each key lies."""
+    return ((keys >> 32) + 2**31) * count >> 32
 
 
 class Lookups(NamedTuple):
@@ -78,10 +93,10 @@ def sum_weights(
         keys, tokens, offsets = lookups_of(block, *others)
         weights, found = shared.value.find(keys)
         pending = ~found & (rare_grade >= 0)
-        unanswered = np.flatnonzero(pending.any(axis=1)[tokens])
+        unanswered = np.flatnonzero(gather(pending.any(axis=1), tokens))
         row, column = np.nonzero(pending[tokens[unanswered]])
         missed = list_array(np.searchsorted(unanswered[row], offsets), keys[tokens[unanswered[row]], column])
-        sums = (sum_runs(values.sum(axis=1)[tokens], offsets) for values in (found, weights))
+        sums = (sum_runs(gather(values.sum(axis=1), tokens), offsets) for values in (found, weights))
         return np.diff(offsets), *sums, missed
 
     fields = "n_tokens long, n_found long, total double, missed array<long>"
