@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from funnelrank.config import require
 from funnelrank.functions.numbers import floor_div
-from funnelrank.llm.arrays import LOW_BYTES, PRIME_1, eight_bytes, ranges, starts_run
+from funnelrank.llm.arrays import LOW_BYTES, PRIME_1, eight_bytes, gather, ranges, starts_run
 from funnelrank.llm.blocks import WHITE_SPACE, TextBlock, byte_class, per_block, per_text, split_blocks, text_bytes
 from funnelrank.llm.frames import add_fields, share
 
@@ -79,7 +79,7 @@ class DigitCode(NamedTuple):
         """The digits of each lower-cased text and of its end, after ``_HISTORY`` digits that stand for its start."""
 
         def digits_of(text: bytes) -> bytes:
-            return self.spellings.take(np.frombuffer(text, np.uint8)).tobytes().translate(None, _NO_DIGIT)
+            return gather(self.spellings, np.frombuffer(text, np.uint8)).tobytes().translate(None, _NO_DIGIT)
 
         start = digits_of(_HISTORY * _EDGE)[-_HISTORY:]
         return TextBlock.of([start + digits_of(text + _EDGE) for text in block.lower().texts()])
@@ -101,12 +101,14 @@ class Predictors:
             unbroken = unbroken & inside[_HISTORY - back : -back]
             word_so_far += unbroken
 
-        cells, digits = [], spelled.data[_HISTORY:] & (DIGITS - 1)
-        for number, mask in enumerate([*LOW_BYTES[list(self.orders)], LOW_BYTES.take(word_so_far)], start=1):
-            context = history | ~mask
+        cells, digits = [], (spelled.data[_HISTORY:] & (DIGITS - 1)).astype(np.uint64)
+        for number, length in enumerate([*self.orders, word_so_far], start=1):
+            context = history | gather(~LOW_BYTES, length)
             context *= np.uint64(pow(int(PRIME_1), number, 2**64))
             context >>= 64 - self.table_bits + DIGIT_BITS
-            cells.append(context.astype(np.uint32) << DIGIT_BITS | digits)
+            context <<= DIGIT_BITS
+            context |= digits
+            cells.append(context.view(np.int64))
         return np.minimum(word_so_far, GATES - 1), cells
 
 
@@ -124,18 +126,18 @@ class ContextMixer:
         """How many bits it takes to encode each text and its end. All texts of the block advance side by side."""
         spelled = self.code.spell(block)
         gates, cells = self.predictors.locate(spelled, self.code)
-        predictions = [self.log_odds.take(cell) for cell in cells]
+        predictions = np.array([gather(self.log_odds, cell) for cell in cells])
         sizes, learner, done = spelled.sizes - _HISTORY, _OnlineLearner(len(block), len(cells)), 0
         while len(texts := np.flatnonzero(sizes > done)):
             stretch = min(max(done, FIRST_STRETCH), LONGEST_STRETCH)
             taken = np.minimum(sizes[texts] - done, stretch)
             places = ranges(spelled.offsets[texts] + done, taken)
             # Nothing is learned within a stretch, so its digits can be taken in runs that share their weights.
-            gate = gates.take(places)
+            gate = gather(gates, places)
             order = np.argsort(gate, kind="stable")
-            places, sets = places.take(order), (np.repeat(GATES * texts, taken) + gate).take(order)
+            places, sets = gather(places, order), gather(np.repeat(GATES * texts, taken) + gate, order)
             firsts = np.flatnonzero(starts_run(sets))
-            inputs = np.array([packed.take(places) for packed in predictions]).view(np.int8).astype(np.float32)
+            inputs = gather(predictions, places).view(np.int8).astype(np.float32)
             learner.read(inputs, sets[firsts], DIGIT_BITS * firsts)
             done += stretch
         return learner.nats.reshape(-1, GATES).sum(axis=1) / math.log(2)
@@ -170,7 +172,7 @@ class _OnlineLearner:
         mixed = np.einsum("ij,ij->j", weights, inputs).clip(-MAP_RANGE, MAP_RANGE)
         cells = np.repeat(sets // GATES * _MAP_CELLS + MAP_RANGE, sizes)
         cells += np.rint(mixed).astype(np.int32)
-        inverse_chances = 1 + np.exp(-mixed - self.corrections.take(cells))
+        inverse_chances = 1 + np.exp(-mixed - gather(self.corrections.ravel(), cells))
         self.nats[sets] += np.add.reduceat(np.log(inverse_chances), firsts)
 
         errors = 1 - 1 / inverse_chances
@@ -230,7 +232,8 @@ def _count(batches: Iterator[pa.RecordBatch], predictors: Predictors, code: Digi
         for spelled in blocks:
             between_texts = (spelled.offsets[1:-1, None] - np.arange(1, _HISTORY + 1)).ravel()
             for cells in predictors.locate(spelled, code)[1]:
-                np.add.at(counts, np.delete(cells, between_texts), np.uint32(1))
+                np.add.at(counts, cells, np.uint32(1))
+                np.subtract.at(counts, cells[between_texts], np.uint32(1))
                 counted += len(cells)
             # The table is handed on before a 32-bit count could overflow.
             if counted >= 2**31:
