@@ -10,7 +10,6 @@ from funnelrank.config import FULL_MODEL, SIGNALS, ScoreModel
 from funnelrank.functions.numbers import is_finite
 from funnelrank.functions.score import raw_score, weighted_score
 from funnelrank.functions.text import or_not_set
-from funnelrank.operators.joins import join_lookup
 
 # The bounce rate is a share already, so the registry cannot cap it.
 CAPPABLE = tuple(name for name in SIGNALS if name != "bounce_penalty")
@@ -53,7 +52,7 @@ def score_by_segment(
     """Add ``exact_score`` under each segment's ``overrides``; what they leave null comes from ``base``."""
     weights = {name: F.coalesce(f"weight_{name}", F.lit(weight)) for name, weight in base.weights.items()}
     caps = {name: F.coalesce(f"cap_{name}", F.lit(base.caps.get(name))) for name in CAPPABLE}
-    scored = join_lookup(features, overrides, by).withColumn("exact_score", weighted_score(weights, caps))
+    scored = features.join(overrides, list(by), "left").withColumn("exact_score", weighted_score(weights, caps))
     return scored.select(*features.columns, "exact_score")
 
 

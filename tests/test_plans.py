@@ -7,11 +7,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from funnelrank.catalog import JOBS
-from funnelrank.config import DEFAULT_SCHEDULE, DEFAULT_WINDOW, EXPORT_MODEL
+from funnelrank.config import DEFAULT_SCHEDULE, DEFAULT_WINDOW, EXPORT_MODEL, FULL_MODEL
 from funnelrank.operators import joins
 from funnelrank.operators.features import visitor_engagement, visitor_features
 from funnelrank.operators.rolling import score_history
 from funnelrank.operators.scoring import model_features, score_sessions
+from funnelrank.plans.scoring.snapshot import scored_account_visitors
 from funnelrank.session import materialize
 from funnelrank.sources.tables import scan_sessions
 from tests.comparing import plan_of
@@ -83,6 +84,11 @@ def test_ranked_rows_are_neither_sorted_nor_shuffled_again(spark, awkward_data):
         assert not re.search(r"\b(Window|Sort|Exchange|BroadcastNestedLoopJoin|CartesianProduct)\b", plan_of(ranked))
 
 
+def test_account_settings_reach_the_visitors_without_a_checkpoint_or_a_shuffled_join(spark, sample_data):
+    plan = plan_of(scored_account_visitors(spark, sample_data, scan_sessions(spark, sample_data), FULL_MODEL))
+    assert "BroadcastHashJoin LeftOuter" in plan and not re.search("SortMergeJoin|ExistingRDD", plan)
+
+
 @pytest.mark.parametrize("job", ["cross_device_scores", "weekly_holdout_backtest"])
 def test_no_hit_list_is_shuffled(plans_of, job):
     shuffled = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plans_of(JOBS[job]), re.MULTILINE)
