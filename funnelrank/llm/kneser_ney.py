@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from funnelrank.config import require
 from funnelrank.llm.arrays import distinct, eight_bytes, offsets_of, ranges, xxhash64
 from funnelrank.llm.blocks import TextBlock, per_block
+from funnelrank.llm.copies import find_copies, mark_copies, text_key
 from funnelrank.llm.frames import settle
 from funnelrank.llm.weight_tables import MAX_BROADCAST_ENTRIES, Lookups, sum_weights
 from funnelrank.operators.joins import join_lookup
@@ -46,10 +47,15 @@ class NgramModel(NamedTuple):
     order: int
 
 
-def estimate_model(documents: DataFrame, order: int = ORDER) -> NgramModel:
-    """The model of all n-grams of all texts, for each value of ``lang``, null included. Nothing is pruned."""
+def estimate_model(documents: DataFrame, order: int = ORDER, *, copies: DataFrame | None = None) -> NgramModel:
+    """The model of all n-grams of all texts, for each value of ``lang``, null included. Nothing is pruned.
+
+    A group of exact or near copies counts as its original alone, or the model would learn that text by heart. An
+    n-gram that no original holds counts once. ``copies`` defaults to what ``find_copies`` finds in the documents.
+    """
     require(1 <= order <= MAX_ORDER, f"order must be from 1 to {MAX_ORDER}")
-    grams = _discount(_adjusted_counts(documents, order))
+    copies = find_copies(documents) if copies is None else copies
+    grams = _discount(_adjusted_counts(mark_copies(documents.select("doc_id", "text", *text_key()), copies), order))
 
     levels: list[DataFrame] = []
     for n in range(1, order + 1):
@@ -113,23 +119,27 @@ def _longest_grams(block: TextBlock, languages: pa.Array, order: int) -> tuple[n
 def _adjusted_counts(documents: DataFrame, order: int) -> DataFrame:
     """Every ``gram`` of every length ``n``, with how often it was ``seen`` and the ``count`` that estimates use.
 
-    That is the number of different bytes seen before it, but for the longest n-grams and those that open a text.
+    That is the number of different bytes seen before it. For the longest n-grams and those that open a text it is how
+    often they occur ``uncopied``. ``seen`` includes the copies, since it tells how often a key will be looked up.
     """
 
-    def count(block: TextBlock, languages: pa.Array) -> tuple:
+    def count(block: TextBlock, languages: pa.Array, shares: pa.Array) -> tuple:
         names, everywhere = _longest_grams(block, languages, order)
-        grams, seen = np.unique(everywhere, return_counts=True)
-        return names[grams // _TAG], grams % _TAG, seen
-
-    fields = "language long, gram long, seen long"
-    counted = per_block(documents, count, fields, F.xxhash64("lang"), block_bytes=COUNT_BLOCK_BYTES)
-    longest = settle(counted.groupBy("language", "gram").agg(F.sum("seen").alias("seen")))
-    levels = [longest.withColumns({"count": F.col("seen"), "n": F.lit(order)})]
+        grams, tokens = distinct(everywhere)
+        uncopied = np.bincount(tokens, np.repeat(shares.to_numpy(), block.sizes + 1))
+        return names[grams // _TAG], grams % _TAG, np.bincount(tokens), uncopied
+
+    fields = "language long, gram long, seen long, uncopied double"
+    counted = per_block(documents, count, fields, "language", "share", block_bytes=COUNT_BLOCK_BYTES)
+    # The shares of a text add up to one, so rounding takes away only the error of floating point.
+    sums = F.sum("seen").alias("seen"), F.greatest(F.round(F.sum("uncopied")).cast("long"), F.lit(1)).alias("uncopied")
+    longest = settle(counted.groupBy("language", "gram").agg(*sums))
+    levels = [longest.withColumns({"count": F.col("uncopied"), "n": F.lit(order)})]
     for n in reversed(range(1, order)):
         suffixes = levels[-1].groupBy("language", (F.col("gram") % 256**n).alias("gram"))
-        level = suffixes.agg(F.sum("seen").alias("seen"), F.count("*").alias("count"))
+        level = suffixes.agg(*sums, F.count("*").alias("count"))
         opens_text = F.shiftright("gram", 8 * (n - 1)) == ord(START)
-        adjusted = F.when(opens_text, F.col("seen")).otherwise(F.col("count"))
+        adjusted = F.when(opens_text, F.col("uncopied")).otherwise(F.col("count"))
         levels.append(level.withColumns({"count": adjusted, "n": F.lit(n)}))
     return settle(reduce(DataFrame.unionByName, levels))
 

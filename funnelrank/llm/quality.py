@@ -15,6 +15,7 @@ from funnelrank.config import require
 from funnelrank.functions.constants import constant
 from funnelrank.llm.arrays import is_repeated, mix, owners_of, ranges, sum_runs
 from funnelrank.llm.blocks import NON_SPACE, UTF8_CONTINUATION, TextBlock, byte_class, per_text, window_hashes
+from funnelrank.llm.copies import find_copies, mark_copies
 from funnelrank.llm.frames import KEY, join_results, row_key
 from funnelrank.llm.kneser_ney import NgramModel, code_lengths, estimate_model
 from funnelrank.operators.joins import join_lookup
@@ -37,8 +38,8 @@ class QualityRules:
 
     The base rules ask for ``min_words`` words, of which at most ``max_repeat_percent`` lie in repeated windows. The
     log2 of the perplexity per word must lie within the band of the language. That is ``bands[lang]`` if given.
-    Otherwise it reaches ``fence`` interquartile ranges beyond the quartiles of the language's distinct texts that
-    pass the base rules; three is Tukey's mark for values that are far out.
+    Otherwise it reaches ``fence`` interquartile ranges beyond the quartiles of the language's texts that pass the
+    base rules, one for each group of exact or near copies; three is Tukey's mark for values that are far out.
     """
 
     min_words: int = 50
@@ -56,21 +57,25 @@ def assess_quality(
     characters ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words``
     the words in any three-word window that the text holds more than once.
 
-    The ``model`` defaults to that of all the documents themselves. A null or empty text has no words and fails, a
-    null ``lang`` is a language of its own, a repeated row gets the same verdict each time, and a perplexity right on
-    the edge of its band passes.
+    The ``model`` defaults to that of all the documents themselves, in which a group of copies counts once. A null or
+    empty text has no words and fails, a null ``lang`` is a language of its own, a repeated row gets the same verdict
+    each time, and a perplexity right on the edge of its band passes.
     """
     require(rules.fence >= 0 and all(low <= high for low, high in rules.bands.values()), "a band must ascend")
     measures = per_text(_measure, ", ".join(f"{name} long" for name in MEASURES), "text").alias("measures")
     carry = ["doc_id", "lang", F.xxhash64("lang").alias("language"), *row_key(_IDENTITY), measures]
-    scored = code_lengths(documents, model or estimate_model(documents), carry=carry).select("*", "measures.*")
+    copies = find_copies(documents)
+    model = model or estimate_model(documents, copies=copies)
+    scored = code_lengths(documents, model, carry=carry).select("*", "measures.*")
     words, log_perplexity = F.col("n_words"), F.col("log_perplexity")
     base_failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
     scored = scored.withColumns({"base_failed": base_failed, "log_perplexity": F.col("bits") / (words + 1)})
 
     # Rounding to a tenth of a percent leaves few distinct values, so the quartiles come from a small histogram.
     rounded = F.exp(F.round(F.log(log_perplexity), 3)).alias("rounded")
-    texts = scored.where("NOT base_failed").select("language", "text_hash", rounded).distinct()
+    # A copy speaks for its group only if the original fails the base rules.
+    speaker = F.max(F.struct("share", rounded))["rounded"].alias("rounded")
+    texts = mark_copies(scored.where("NOT base_failed"), copies).groupBy("language", "original").agg(speaker)
     quartiles = texts.groupBy("language").agg(F.percentile("rounded", [0.25, 0.75]).alias("quartiles"))
     low, high = _band(rules)
     return join_lookup(scored, quartiles, ["language"], spread_by=KEY).select(

@@ -41,6 +41,13 @@ def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, data_
     assert {row.doc_id for row in corpus_pipeline.pack(spark, docs, data_dir).collect()} == {*range(40), 105, 106}
 
 
+def test_one_of_thousands_of_exact_and_near_copies_stays(spark, data_dir):
+    clean = [prose(seed, 200) for seed in range(60)]
+    copies = [clean[0]] * 1000 + [edited(clean[seed % 2], seed, 1) for seed in range(2000)]
+    passed = corpus_pipeline.filter_quality(spark, table_of(spark, numbered(clean + copies)), data_dir).checkpoint()
+    assert sorted(row.doc_id for row in corpus_pipeline.deduplicate(spark, passed, data_dir).collect()) == [*range(60)]
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
 def test_a_stage_keeps_the_columns_of_odd_rows(spark, odd_documents, data_dir, stage):
     kept = stage(spark, odd_documents, data_dir)

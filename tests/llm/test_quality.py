@@ -9,6 +9,7 @@ import pytest
 
 from funnelrank.llm.kneser_ney import END, FALLBACK_DISCOUNTS, START, code_lengths, estimate_model
 from funnelrank.llm.quality import MEASURES, QualityRules, assess_quality, drop_low_quality
+from tests.comparing import assert_same_rows
 from tests.llm.corpora import in_any_order, numbered, odd_rows, prose, table_of
 
 GERMAN_LIKE = ("sch", "ung", "ei", "ber", "zu", "lich", "ä", "heit", "pf", "ge")
@@ -87,6 +88,17 @@ def test_both_ends_of_each_languages_band_reject(spark):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(60))
 
 
+def test_exact_copies_change_no_score_or_band_in_any_language(spark):
+    rows = [*numbered(prose(seed, 150) for seed in range(30)), (30, prose(0, 150), "de")]
+    copies = [(doc_id, prose(0, 150), "en") for doc_id in (0, None, *range(100, 1100))]
+    alone, copied = (
+        assess_quality(table_of(spark, table)).where("doc_id < 100").distinct().collect()
+        for table in (rows, rows + copies)
+    )
+    assert all(row.kept for row in copied)
+    assert_same_rows(copied, alone)
+
+
 def test_odd_rows_and_an_empty_table(odd_documents, no_documents):
     found = assess_quality(odd_documents).collect()
     words = in_any_order((doc_id, len((text or "").encode().split())) for doc_id, text, _ in odd_rows())
