@@ -2,7 +2,8 @@
 
 * Bytes are spelled in four-bit digits, the most frequent in a single one, so a byte is about five binary decisions.
 * Each predictor looks at one context: the last few digits, or the word so far. Spark counts, over all training texts,
-  which digits followed each context, in a hash table of fixed size. That gives the odds of each of their bits.
+  which digits followed each context, in a table with a row per context. That gives the odds of each of their bits.
+  The most frequent contexts are broadcast, and all others are joined to the texts that hold them.
 * A mixer adds up the predictors' log-odds with one of several sets of weights, chosen by a gate: how far into a word
   the digit lies. An adaptive probability map then corrects the mixer wherever it has been over- or underconfident.
 * Mixer and map learn online as a text is read, from the bits already scored, so the result is a true probability.
@@ -12,7 +13,7 @@
 import math
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -21,10 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelrank.config import require
-from funnelrank.functions.numbers import floor_div
-from funnelrank.llm.arrays import LOW_BYTES, PRIME_1, eight_bytes, gather, ranges, starts_run
+from funnelrank.llm.arrays import LOW_BYTES, PRIME_1, distinct, eight_bytes, gather, list_array, ranges, starts_run
 from funnelrank.llm.blocks import WHITE_SPACE, TextBlock, byte_class, per_block, per_text, split_blocks, text_bytes
-from funnelrank.llm.frames import add_fields, share
+from funnelrank.llm.frames import KEY, add_fields, join_results, row_key, settle, share
+from funnelrank.llm.weight_tables import SortedHashArrays, split_rare
 
 DIGIT_BITS, DIGITS = 4, 16
 GATES = 8
@@ -41,13 +42,13 @@ PRIOR_SQUARED_GRADIENT = 40.0
 # The probability map has a cell for every whole log-odds from minus this to plus this.
 MAP_RANGE = 12
 
-TABLE_SLICES = 64
-TASKS_PER_SUM = 1024
+# A task adds up its counts whenever it holds this many, and hands them on if half as many remain.
+HELD_CELLS = 2**21
 
 _MAP_CELLS = 2 * MAP_RANGE + 1
 _HISTORY = 8
-_BLOCK_BYTES = 2**17
-_COUNTS = "slice long, tasks long, counts binary"
+_BLOCK_BYTES, _COUNT_BYTES = 2**17, 2**19
+_COUNTS = "array<struct<cell: long, n: long>>"
 
 # Texts are in lower case, so a capital can stand for what precedes a text and for its end.
 _EDGE = b"E"
@@ -87,7 +88,10 @@ class DigitCode(NamedTuple):
 
 @dataclass(frozen=True)
 class Predictors:
-    """One predictor for each of the ``orders``, in digits, and one for the word, in ``2 ** table_bits`` cells."""
+    """One predictor for each of the ``orders``, in digits, and one for the word.
+
+    Up to ``2 ** table_bits`` cells are broadcast. That decides how many contexts are joined, and changes no score.
+    """
 
     orders: tuple[int, ...] = (1, 3, 5)
     table_bits: int = 23
@@ -105,28 +109,57 @@ class Predictors:
         for number, length in enumerate([*self.orders, word_so_far], start=1):
             context = history | gather(~LOW_BYTES, length)
             context *= np.uint64(pow(int(PRIME_1), number, 2**64))
-            context >>= 64 - self.table_bits + DIGIT_BITS
-            context <<= DIGIT_BITS
+            context &= ~np.uint64(DIGITS - 1)
             context |= digits
             cells.append(context.view(np.int64))
         return np.minimum(word_so_far, GATES - 1), cells
 
 
+class OddsTable(NamedTuple):
+    """Each cell of ``log_odds`` packs, for the four bits of its digit, how much its context favours the value that the
+    bit has. For the other value the log-odds are the negative, so the two chances add up to one.
+
+    ``firsts`` says where the cells of each context begin. Those from 0 on hold the even odds of an unknown context.
+    """
+
+    firsts: SortedHashArrays
+    log_odds: np.ndarray
+
+    @classmethod
+    def of(cls, counts: pa.Array) -> "OddsTable":
+        """The table of some lists of cells and their counts, in which a cell may be listed more than once."""
+        cells, times = (field.to_numpy() for field in counts.flatten().flatten())
+        contexts, numbers = np.unique(cells & -DIGITS, return_inverse=True)
+        table = np.zeros((len(contexts) + 1, DIGITS), np.min_scalar_type(times.max(initial=0)))
+        table[numbers + 1, cells & (DIGITS - 1)] = times
+        log_odds = np.concatenate([_bit_odds(part.ravel()) for part in np.array_split(table, 1 + len(table) // 2**13)])
+        return cls(SortedHashArrays.of(contexts, np.arange(DIGITS, table.size, DIGITS, dtype=np.int32)), log_odds)
+
+    def find(self, cells: np.ndarray) -> np.ndarray:
+        """The packed log-odds of each cell."""
+        return gather(self.log_odds, self.firsts.find(cells & -DIGITS)[0] + (cells & (DIGITS - 1)))
+
+
 @dataclass(frozen=True)
 class ContextMixer:
-    """A trained model. Each cell of ``log_odds`` packs, for the four bits of its digit, how much its context favours
-    the value that the bit has. For the other value the log-odds are the negative, so the two chances add up to one.
-    """
+    """A trained model: the ``OddsTable`` of the frequent contexts, and the stored counts of any ``rare`` ones."""
 
     predictors: Predictors
     code: DigitCode
+    firsts: SortedHashArrays
     log_odds: np.ndarray
+    rare: DataFrame | None
+
+    def bits(self, block: TextBlock, rare_counts: pa.Array | None = None) -> np.ndarray:
+        """How many bits it takes to encode each text and its end. All texts of the block advance side by side.
 
-    def bits(self, block: TextBlock) -> np.ndarray:
-        """How many bits it takes to encode each text and its end. All texts of the block advance side by side."""
+        A task passes the ``rare_counts`` that were joined to its texts. Without them, Spark is asked for them.
+        """
+        frequent = OddsTable(self.firsts, self.log_odds)
+        rare = OddsTable.of(self._ask_for(block) if rare_counts is None else rare_counts)
         spelled = self.code.spell(block)
         gates, cells = self.predictors.locate(spelled, self.code)
-        predictions = np.array([gather(self.log_odds, cell) for cell in cells])
+        predictions = np.array([gather(frequent.find(keys) | rare.find(keys), at) for keys, at in map(distinct, cells)])
         sizes, learner, done = spelled.sizes - _HISTORY, _OnlineLearner(len(block), len(cells)), 0
         while len(texts := np.flatnonzero(sizes > done)):
             stretch = min(max(done, FIRST_STRETCH), LONGEST_STRETCH)
@@ -142,15 +175,50 @@ class ContextMixer:
             done += stretch
         return learner.nats.reshape(-1, GATES).sum(axis=1) / math.log(2)
 
+    def with_rare_counts(self, documents: DataFrame) -> DataFrame:
+        """Each ``document`` as a struct, with its ``text`` and the ``rare_counts`` of the contexts in it."""
+        if self.rare is None:
+            no_counts = F.array().cast(_COUNTS).alias("rare_counts")
+            return documents.select(F.struct("*").alias("document"), "text", no_counts)
+        # Only the keys are needed to tell which contexts are missing.
+        shared = share(documents.sparkSession, replace(self, log_odds=self.log_odds[:0], rare=None))
+        fields = "keys array<long>"
+        missed = per_text(lambda block: [shared.value.missed(block)], fields, "text", block_bytes=_BLOCK_BYTES)
+        asked = documents.select(*row_key(), missed.alias("missed")).select(*KEY, F.explode("missed.keys").alias("key"))
+        found = asked.join(self.rare.hint("merge"), "key").groupBy(*KEY)
+        counts = found.agg(F.flatten(F.collect_set("counts")).alias("rare_counts"))
+        return join_results(documents, counts).select("document", "document.text", "rare_counts")
+
     def scores(self, spark: SparkSession) -> Column:
-        """A struct of the ``text``'s log10 probability as ``score``, its ``bits`` and its ``bits_per_byte``."""
-        shared = share(spark, self)
+        """For rows ``with_rare_counts``, a struct of ``score`` (log10 probability), ``bits``, ``bits_per_byte``."""
+        shared = share(spark, replace(self, rare=None))
 
-        def measure(block: TextBlock) -> tuple:
-            bits = shared.value.bits(block)
+        def measure(block: TextBlock, rare_counts: pa.Array) -> tuple:
+            bits = shared.value.bits(block, rare_counts)
             return -bits * math.log10(2), bits, bits / (block.sizes + 1)
 
-        return per_text(measure, "score double, bits double, bits_per_byte double", "text", block_bytes=_BLOCK_BYTES)
+        fields = "score double, bits double, bits_per_byte double"
+        return per_text(measure, fields, "text", F.col("rare_counts"), block_bytes=_BLOCK_BYTES)
+
+    def missed(self, block: TextBlock) -> pa.Array:
+        """For each text, the list of its distinct contexts that are not among the frequent ones."""
+        spelled, keys, texts = self.code.spell(block), [], []
+        inside = _within_texts(spelled)
+        for cells in self.predictors.locate(spelled, self.code)[1]:
+            contexts, at = distinct(cells & -DIGITS)
+            places = np.flatnonzero(gather(~self.firsts.find(contexts)[1], at) & inside)
+            keys.append(contexts[at[places]])
+            texts.append(np.searchsorted(spelled.offsets, places, "right") - 1)
+        pairs = np.array([np.concatenate(keys), np.concatenate(texts)])
+        pairs = pairs[:, np.lexsort(pairs)]
+        keys, texts = pairs[:, starts_run(*pairs)]
+        return list_array(np.searchsorted(texts, np.arange(len(block) + 1)), keys)
+
+    def _ask_for(self, block: TextBlock) -> pa.Array:
+        if self.rare is None:
+            return pa.array([], pa.list_(pa.struct({"cell": pa.int64(), "n": pa.int64()})))
+        asked = self.rare.sparkSession.createDataFrame(pa.table({"key": self.missed(block).flatten()}))
+        return _collect(self.rare.join(asked, "key", "left_semi"))
 
 
 class _OnlineLearner:
@@ -187,7 +255,7 @@ class _OnlineLearner:
 
 
 def train_mixer(training: DataFrame, predictors: Predictors = Predictors()) -> ContextMixer:
-    """Count every digit of every text of ``training``. The model takes four bytes a cell, whatever the corpus.
+    """Count every digit of every text of ``training``. Every context, told by a 60-bit hash, has its own counts.
 
     A null text is empty, and a repeated row counts as often as it occurs. Without any text, all odds are even.
     """
@@ -198,22 +266,12 @@ def train_mixer(training: DataFrame, predictors: Predictors = Predictors()) -> C
         return np.arange(256), np.bincount(block.lower().data, minlength=256)
 
     code = DigitCode.of(dict(per_block(training, count_bytes, "byte long, n long").groupBy("byte").sum("n").collect()))
-    slice_cells = 2**predictors.table_bits // TABLE_SLICES
-
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = sum(_unpack(packed, slice_cells) for batch in batches for packed in batch["counts"].to_pylist())
-        yield pa.record_batch({"slice": [key[0].as_py()], "tasks": [0], "counts": [_pack(counts)]})
-
-    parts = training.select(text_bytes()).mapInArrow(lambda batches: _count(batches, predictors, code), _COUNTS)
-    # Tables are added up in two levels, so that no task reads a slice from every task of a large job.
-    parts = parts.withColumn("tasks", floor_div(F.spark_partition_id(), TASKS_PER_SUM))
-    for keys in (["slice", "tasks"], ["slice"]):
-        parts = parts.groupBy(*keys).applyInArrow(add_up, _COUNTS)
-
-    log_odds = np.zeros((TABLE_SLICES, slice_cells), np.uint32)
-    for part in parts.collect():
-        log_odds[part.slice] = _bit_odds(_unpack(part.counts, slice_cells))
-    return ContextMixer(predictors, code, log_odds.ravel())
+    counted = training.select(text_bytes()).mapInArrow(lambda rows: _count(rows, predictors, code), "cell long, n long")
+    cells = counted.groupBy("cell").agg(F.sum("n").alias("n"))
+    contexts = cells.groupBy(F.col("cell").bitwiseAND(-DIGITS).alias("key"))
+    table = settle(contexts.agg(F.sum("n").alias("seen"), F.collect_list(F.struct("cell", "n")).alias("counts")))
+    frequent, rare = split_rare(table, 2**predictors.table_bits // DIGITS)
+    return ContextMixer(predictors, code, *OddsTable.of(_collect(frequent)), rare)
 
 
 def score_documents(documents: DataFrame, model: ContextMixer) -> DataFrame:
@@ -221,27 +279,36 @@ def score_documents(documents: DataFrame, model: ContextMixer) -> DataFrame:
 
     The end of a text counts as one byte, so a null or empty text is scored on that alone.
     """
-    return add_fields(documents, model.scores(documents.sparkSession))
+    return add_fields(model.with_rare_counts(documents), model.scores(documents.sparkSession), "document.*")
 
 
 def _count(batches: Iterator[pa.RecordBatch], predictors: Predictors, code: DigitCode) -> Iterator[pa.RecordBatch]:
-    """One task's table of how often each cell was met, in compressed slices."""
-    blocks = (code.spell(block) for batch in batches for (block,) in split_blocks(batch[0], block_bytes=_BLOCK_BYTES))
-    while True:
-        counts, counted = np.zeros(2**predictors.table_bits, np.uint32), 0
-        for spelled in blocks:
-            between_texts = (spelled.offsets[1:-1, None] - np.arange(1, _HISTORY + 1)).ravel()
-            for cells in predictors.locate(spelled, code)[1]:
-                np.add.at(counts, cells, np.uint32(1))
-                np.subtract.at(counts, cells[between_texts], np.uint32(1))
-                counted += len(cells)
-            # The table is handed on before a 32-bit count could overflow.
-            if counted >= 2**31:
-                break
-        if not counted:
-            return
-        for number, part in enumerate(np.split(counts, TABLE_SLICES)):
-            yield pa.record_batch({"slice": [number], "tasks": [0], "counts": [_pack(part)]})
+    """How often one task met each cell. A cell may come in several rows."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    blocks = (code.spell(block) for batch in batches for (block,) in split_blocks(batch[0], block_bytes=_COUNT_BYTES))
+    for spelled in blocks:
+        inside = _within_texts(spelled)
+        held += [np.unique(cells[inside], return_counts=True) for cells in predictors.locate(spelled, code)[1]]
+        if sum(len(cells) for cells, _ in held) >= HELD_CELLS:
+            held = [_add_up(held)]
+            if 2 * len(held[0][0]) >= HELD_CELLS:
+                yield pa.record_batch(list(held.pop()), ["cell", "n"])
+    if held:
+        yield pa.record_batch(list(_add_up(held)), ["cell", "n"])
+
+
+def _add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    cells, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(cells, kind="stable")
+    firsts = np.flatnonzero(starts_run(gather(cells, order)))
+    return cells[order[firsts]], np.add.reduceat(gather(counts, order), firsts)
+
+
+def _within_texts(spelled: TextBlock) -> np.ndarray:
+    """For each digit from the ninth on, whether it belongs to a text and not to the start of the next."""
+    inside = np.ones(len(spelled.data) - _HISTORY, bool)
+    inside[spelled.offsets[1:-1, None] - np.arange(1, _HISTORY + 1)] = False
+    return inside
 
 
 def _bit_odds(counts: np.ndarray) -> np.ndarray:
@@ -254,9 +321,5 @@ def _bit_odds(counts: np.ndarray) -> np.ndarray:
     return steps.view(np.uint32).ravel()
 
 
-def _pack(counts: np.ndarray) -> bytes:
-    return pa.compress(counts.astype("<u8").tobytes(), "zstd", asbytes=True)
-
-
-def _unpack(packed: bytes, cells: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed, 8 * cells, "zstd"), "<u8")
+def _collect(contexts: DataFrame) -> pa.Array:
+    return contexts.select("counts").toArrow()["counts"].combine_chunks()

@@ -56,8 +56,10 @@ def context_mixing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by context mixing and by a unigram baseline, both learned without a held-out tenth."""
     documents, held_out = read_corpus_table(spark, data_dir), in_fold(0, 10)
     training = documents.where(~held_out)
-    carry = ["doc_id", held_out.alias("held_out"), train_mixer(training).scores(spark).alias("mixed")]
-    return unigram_scores(documents, training, carry=carry).select("*", "mixed.*").drop("mixed", "bits")
+    model = train_mixer(training)
+    texts = model.with_rare_counts(documents.select("doc_id", "text")).select("document.doc_id", "text", "rare_counts")
+    carry = ["doc_id", held_out.alias("held_out"), model.scores(spark).alias("mixed")]
+    return unigram_scores(texts, training, carry=carry).select("*", "mixed.*").drop("mixed", "bits")
 
 
 def deobfuscated_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

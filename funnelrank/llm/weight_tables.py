@@ -82,17 +82,14 @@ def sum_weights(
     ``table`` is stored and has a distinct ``key``, a ``weight`` and how often the key was ``seen``.
     ``lookups_of(block, *inputs)`` says which keys the texts look up.
     """
-    grade = F.floor(8 * F.log2("seen"))
-    sizes = sorted(table.groupBy(grade).count().collect(), reverse=True)
-    too_many = (row[0] for row, size in zip(sizes, accumulate(row[1] for row in sizes)) if size > max_broadcast_entries)
-    rare_grade = next(too_many, -1)
-    shared = share(documents.sparkSession, _collect(table.where(grade > rare_grade)))
+    frequent, rare_entries = split_rare(table, max_broadcast_entries)
+    shared, has_rare = share(documents.sparkSession, _collect(frequent)), rare_entries is not None
     pa.default_memory_pool().release_unused()
 
     def look_up(block: TextBlock, *others: pa.Array) -> tuple:
         keys, tokens, offsets = lookups_of(block, *others)
         weights, found = shared.value.find(keys)
-        pending = ~found & (rare_grade >= 0)
+        pending = ~found & has_rare
         unanswered = np.flatnonzero(gather(pending.any(axis=1), tokens))
         row, column = np.nonzero(pending[tokens[unanswered]])
         missed = list_array(np.searchsorted(unanswered[row], offsets), keys[tokens[unanswered[row]], column])
@@ -103,8 +100,8 @@ def sum_weights(
     answer = per_text(look_up, fields, "text", *inputs, block_bytes=block_bytes)
     answered = documents.select(F.struct(*carry).alias("carried"), answer.alias("answer")).select("carried", "answer.*")
     answered = settle(answered.withColumn("serial", F.monotonically_increasing_id()))
-    if rare_grade >= 0:
-        rare = answered.select("serial", F.explode("missed").alias("key")).join(table.where(grade <= rare_grade), "key")
+    if has_rare:
+        rare = answered.select("serial", F.explode("missed").alias("key")).join(rare_entries, "key")
         more = rare.groupBy("serial").agg(F.count("*").alias("more_found"), F.sum("weight").alias("more_weight"))
         added = {"n_found": F.zeroifnull("more_found"), "total": F.zeroifnull("more_weight")}
         answered = answered.drop("missed").join(more, "serial", "left")
@@ -112,5 +109,14 @@ def sum_weights(
     return answered.select("carried.*", "n_tokens", "n_found", "total")
 
 
+def split_rare(table: DataFrame, max_frequent: int) -> tuple[DataFrame, DataFrame | None]:
+    """Up to ``max_frequent`` entries that were ``seen`` most often, and all others if there are any."""
+    grade = F.floor(8 * F.log2("seen"))
+    sizes = sorted(table.groupBy(grade).count().collect(), reverse=True)
+    too_many = (row[0] for row, size in zip(sizes, accumulate(row[1] for row in sizes)) if size > max_frequent)
+    rare_grade = next(too_many, -1)
+    return table.where(grade > rare_grade), table.where(grade <= rare_grade) if rare_grade >= 0 else None
+
+
 def _collect(entries: DataFrame) -> SortedHashArrays:
     return SortedHashArrays.of(*(column.to_numpy() for column in entries.select("key", "weight").toArrow().columns))

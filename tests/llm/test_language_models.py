@@ -67,6 +67,14 @@ def test_neither_model_nor_score_depends_on_the_partitioning(spark, model):
     assert bits_of(model, *texts) == pytest.approx([bits_of(model, text)[0] for text in texts], rel=1e-9)
 
 
+def test_scores_are_the_same_however_few_contexts_are_broadcast(spark):
+    training = table_of(spark, TRAINING)
+    documents = table_of(spark, [*TRAINING[:5], TRAINING[0], (None, prose(500, 300), "en"), (500, None, "en")])
+    joined, broadcast = (train_mixer(training, Predictors(table_bits=bits)) for bits in (10, 23))
+    assert_same_rows(*(score_documents(documents, model).collect() for model in (joined, broadcast)))
+    assert len(joined.firsts.keys) + joined.rare.count() == len(broadcast.firsts.keys) and broadcast.rare is None
+
+
 @pytest.mark.parametrize("entries", [2**21, 50])
 def test_the_baseline_equals_its_formula_however_few_words_are_broadcast(odd_documents, entries):
     tokens = [(doc_id, [*(text or "").encode().lower().split(), None]) for doc_id, text, _ in odd_rows()]
