@@ -5,6 +5,7 @@ visitor's features change only when one of their days enters or leaves the windo
 the stretches of runs between two such changes, and rows are multiplied out to runs only once they are ranked.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,6 +20,7 @@ from funnelrank.operators.features import viewed_products, visit_totals
 from funnelrank.operators.joins import join_lookup
 from funnelrank.operators.ranking import with_positions
 from funnelrank.operators.scoring import published_scores, select_leads
+from funnelrank.operators.sessions import explode_products
 from funnelrank.session import materialize
 from funnelrank.sources.schemas import DATE, DOUBLE, LONG, STRING, VISITOR, struct
 
@@ -32,6 +34,9 @@ HISTORY = struct(
     last_visit_unixts=LONG,
 )
 
+# A task sorts two changes for each of these visits and product views, which takes about 100 MB.
+ACTIVITY_PER_TASK = 400_000
+
 
 def score_history(
     sessions: DataFrame, schedule: RunSchedule, model: ScoreModel = FULL_MODEL, by: Sequence[str] = ()
@@ -45,21 +50,37 @@ def lead_spans(
 ) -> DataFrame:
     """The spans of runs in which a visitor is a lead with one unchanged ``exact_score``."""
     needed, daily = sessions.where(within(schedule.session_dates)), [*by, "session_date"]
-    products = viewed_products(needed if model.uses_products else needed.limit(0), daily)
-    return select_leads(feature_spans(visit_totals(needed, daily), products, schedule, by), model)
-
-
-def feature_spans(visits: DataFrame, products: DataFrame, schedule: RunSchedule, by: Sequence[str] = ()) -> DataFrame:
+    shopping = needed if model.uses_products else needed.limit(0)
+    activity_rows = needed.select().union(explode_products(shopping).select()).count()
+    spans = feature_spans(visit_totals(needed, daily), viewed_products(shopping, daily), schedule, by, activity_rows)
+    return select_leads(spans, model)
+
+
+def feature_spans(
+    visits: DataFrame,
+    products: DataFrame,
+    schedule: RunSchedule,
+    by: Sequence[str] = (),
+    activity_rows: int | None = None,
+) -> DataFrame:
     """Visitor features that hold from ``first_run`` to ``last_run``, which count days since 1970.
 
-    ``visits`` and ``products`` are the visit totals and viewed products per ``session_date``.
+    ``visits`` and ``products`` are the visit totals and viewed products per ``session_date``. Their rows decide
+    how many tasks share the work: Spark would go by shuffled bytes, of which counters that are mostly 0 have very
+    few. ``activity_rows``, any upper bound on the rows of both, saves counting them.
     """
+    if activity_rows is None:
+        activity_rows = visits.count() + products.count()
+    tasks = max(visits.sparkSession.sparkContext.defaultParallelism, math.ceil(activity_rows / ACTIVITY_PER_TASK))
     first_run, last_run = F.unix_date(F.lit(schedule.runs.start)), F.unix_date(F.lit(schedule.runs.end))
+    # Changes are added up per run before they meet per visitor, so that a crawler's are spread over many tasks.
     changes = (
-        _visit_changes(visits, schedule, by)
-        .unionByName(_product_changes(products, schedule, by), allowMissingColumns=True)
+        _visit_changes(visits, schedule, by, tasks)
+        .unionByName(_product_changes(products, schedule, by, tasks), allowMissingColumns=True)
+        .repartition(tasks, *by, VISITOR, "run")
         .groupBy(*by, VISITOR, "run")
         .agg(*sums(*COUNTERS), F.max("visitstarttime").alias("visitstarttime"))
+        .repartition(tasks, *by, VISITOR)
     )
     timeline = Window.partitionBy(*by, VISITOR).orderBy("run")
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -75,14 +96,16 @@ def feature_spans(visits: DataFrame, products: DataFrame, schedule: RunSchedule,
     return features_from_counters(spans.where((F.col("session_rows") > 0) & (F.col("first_run") <= F.col("last_run"))))
 
 
-def _entering_and_leaving(days: DataFrame, item: Sequence[str], schedule: RunSchedule) -> tuple[DataFrame, WindowSpec]:
+def _entering_and_leaving(
+    days: DataFrame, item: Sequence[str], schedule: RunSchedule, tasks: int
+) -> tuple[DataFrame, WindowSpec]:
     """Each day of an item twice, and the window that runs through the changes of one item up to the current one.
 
     ``sign`` is 1 at the first ``run`` whose window holds the day, and -1 at the first that no longer does.
     """
     entry = F.unix_date("session_date") + schedule.lag_days
     changes = (
-        days.repartition(*item)
+        days.repartition(tasks, *item)
         .withColumn("sign", F.explode(F.lit([1, -1])))
         .withColumn("run", F.when(F.col("sign") > 0, entry).otherwise(entry + schedule.window_days))
         .where(F.col("run") <= F.unix_date(F.lit(schedule.runs.end)))
@@ -92,9 +115,9 @@ def _entering_and_leaving(days: DataFrame, item: Sequence[str], schedule: RunSch
     return changes, in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _visit_changes(visits: DataFrame, schedule: RunSchedule, by: Sequence[str]) -> DataFrame:
+def _visit_changes(visits: DataFrame, schedule: RunSchedule, by: Sequence[str], tasks: int) -> DataFrame:
     """How each day of a visit changes the counters, given the other days of that visit in the window."""
-    changes, so_far = _entering_and_leaving(visits, [*by, VISITOR, "visitid"], schedule)
+    changes, so_far = _entering_and_leaving(visits, [*by, VISITOR, "visitid"], schedule, tasks)
     sign = F.col("sign")
     step = {name: sign * F.col(name) for name in VISIT_MEASURES}
     running = changes.withColumns({f"{name}_inside": F.sum(step[name]).over(so_far) for name in VISIT_STATE})
@@ -103,9 +126,9 @@ def _visit_changes(visits: DataFrame, schedule: RunSchedule, by: Sequence[str])
     return running.select(*by, VISITOR, "run", *moved, start)
 
 
-def _product_changes(products: DataFrame, schedule: RunSchedule, by: Sequence[str]) -> DataFrame:
+def _product_changes(products: DataFrame, schedule: RunSchedule, by: Sequence[str], tasks: int) -> DataFrame:
     """Product breadth moves only when a product's first sighting enters the window or its last one leaves."""
-    changes, so_far = _entering_and_leaving(products, [*by, VISITOR, "productsku"], schedule)
+    changes, so_far = _entering_and_leaving(products, [*by, VISITOR, "productsku"], schedule, tasks)
     sign, sightings = F.col("sign"), F.col("sightings")
     return (
         changes.withColumn("sightings", F.sum(sign).over(so_far))
