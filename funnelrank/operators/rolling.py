@@ -8,7 +8,7 @@ the stretches of runs between two such changes, and rows are multiplied out to r
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from funnelrank.config import FULL_MODEL, RunSchedule, ScoreModel
@@ -37,6 +37,9 @@ HISTORY = struct(
 # A task sorts two changes for each of these visits and product views, which takes about 100 MB.
 ACTIVITY_PER_TASK = 400_000
 
+# A task that stores part of a history first sorts its rows by run date.
+STORED_ROWS_PER_TASK = 1_000_000
+
 
 def score_history(
     sessions: DataFrame, schedule: RunSchedule, model: ScoreModel = FULL_MODEL, by: Sequence[str] = ()
@@ -45,6 +48,16 @@ def score_history(
     return rank_runs(lead_spans(sessions, schedule, model, by), by)
 
 
+def spread_for_storing(history: DataFrame) -> DataFrame:
+    """A score history in even parts of bounded size, each of which holds few run dates."""
+    tasks = _task_count(history.sparkSession, history.count(), STORED_ROWS_PER_TASK)
+    return history.repartitionByRange(tasks, "as_of", VISITOR)
+
+
+def _task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
+
+
 def lead_spans(
     sessions: DataFrame, schedule: RunSchedule, model: ScoreModel = FULL_MODEL, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -71,7 +84,7 @@ def feature_spans(
     """
     if activity_rows is None:
         activity_rows = visits.count() + products.count()
-    tasks = max(visits.sparkSession.sparkContext.defaultParallelism, math.ceil(activity_rows / ACTIVITY_PER_TASK))
+    tasks = _task_count(visits.sparkSession, activity_rows, ACTIVITY_PER_TASK)
     first_run, last_run = F.unix_date(F.lit(schedule.runs.start)), F.unix_date(F.lit(schedule.runs.end))
     # Changes are added up per run before they meet per visitor, so that a crawler's are spread over many tasks.
     changes = (

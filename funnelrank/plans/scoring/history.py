@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from funnelrank.config import DEFAULT_SCHEDULE, FULL_MODEL, DateRange, RunSchedule, ScoreModel
 from funnelrank.functions.times import month_start, within
 from funnelrank.operators.drift import MONTH, apply_previous_calibration, calibration
-from funnelrank.operators.rolling import HISTORY, score_history
+from funnelrank.operators.rolling import HISTORY, score_history, spread_for_storing
 from funnelrank.operators.scoring import score_sessions
 from funnelrank.operators.sync import DELETE, SAME, score_changes
 from funnelrank.session import concurrently
@@ -32,7 +32,7 @@ def rolling_scores(
     """Backfill the daily scoring runs, each over its own trailing window, into a history kept by run date."""
     table = DatedTable(OutputFolder(spark, output).child(HISTORY_TABLE), HISTORY, "as_of")
     history = score_history(scan_sessions(spark, data_dir), schedule, model)
-    table.replace(history.hint("rebalance", "as_of"), schedule.runs.days())
+    table.replace(spread_for_storing(history), schedule.runs.days())
     return table.read(schedule.runs)
 
 

@@ -44,3 +44,9 @@ def run_in_small_tasks(spark, leads, tmp_path, monkeypatch):
 def test_the_overview(run_in_small_tasks, leads):
     (row,) = run_in_small_tasks("daily_overview")
     assert row.tier_1 == row.new_tier_1 == leads // 5
+
+
+def test_the_backfill(run_in_small_tasks, leads, spark, out, monkeypatch):
+    monkeypatch.setattr(rolling, "STORED_ROWS_PER_TASK", 5)
+    assert len(run_in_small_tasks("rolling_scores", output=out.root)) == leads
+    assert len(spark.read.parquet(out.path("score_history")).inputFiles()) == leads // 5
