@@ -50,3 +50,8 @@ def test_the_backfill(run_in_small_tasks, leads, spark, out, monkeypatch):
     monkeypatch.setattr(rolling, "STORED_ROWS_PER_TASK", 5)
     assert len(run_in_small_tasks("rolling_scores", output=out.root)) == leads
     assert len(spark.read.parquet(out.path("score_history")).inputFiles()) == leads // 5
+
+
+def test_the_share_monitor(run_in_small_tasks, leads):
+    (row,) = run_in_small_tasks("tier_share_alerts")
+    assert (row.scored_visitors, row.ranked_share_pct, row.frozen_share_pct) == (leads, 20, 100)
