@@ -55,3 +55,8 @@ def test_the_backfill(run_in_small_tasks, leads, spark, out, monkeypatch):
 def test_the_share_monitor(run_in_small_tasks, leads):
     (row,) = run_in_small_tasks("tier_share_alerts")
     assert (row.scored_visitors, row.ranked_share_pct, row.frozen_share_pct) == (leads, 20, 100)
+
+
+def test_the_volume_monitor(run_in_small_tasks, leads):
+    (row,) = run_in_small_tasks("audience_volume_alerts")
+    assert row.tier_1_count == leads // 5
