@@ -14,6 +14,8 @@ import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelrank.config import require
-from funnelrank.llm.arrays import LOW_BYTES, PRIME_1, distinct, eight_bytes, gather, list_array, ranges, starts_run
+from funnelrank.llm.arrays import LOW_BYTES, PRIME_1, eight_bytes, gather, list_array, ranges, starts_run, sum_runs
 from funnelrank.llm.blocks import WHITE_SPACE, TextBlock, byte_class, per_block, per_text, split_blocks, text_bytes
 from funnelrank.llm.frames import KEY, add_fields, join_results, row_key, settle, share
 from funnelrank.llm.weight_tables import SortedHashArrays, split_rare
@@ -45,10 +47,17 @@ MAP_RANGE = 12
 # A task adds up its counts whenever it holds this many, and hands them on if half as many remain.
 HELD_CELLS = 2**21
 
+# Counts are shuffled in lists, one for each value of this many leading bits of their cells.
+RANGE_BITS = 14
+
 _MAP_CELLS = 2 * MAP_RANGE + 1
 _HISTORY = 8
 _BLOCK_BYTES, _COUNT_BYTES = 2**17, 2**19
 _COUNTS = "array<struct<cell: long, n: long>>"
+_RANGES = "range long, cells array<long>, n array<long>"
+
+# The mixer takes this many digits at once, so that its arrays stay in the processor's cache.
+_STEP_DIGITS = 2**14
 
 # Texts are in lower case, so a capital can stand for what precedes a text and for its end.
 _EDGE = b"E"
@@ -86,6 +95,30 @@ class DigitCode(NamedTuple):
         return TextBlock.of([start + digits_of(text + _EDGE) for text in block.lower().texts()])
 
 
+class Digits(NamedTuple):
+    """The digits of a block from the ninth on, the eight before each, and how many of those belong to its word."""
+
+    values: np.ndarray
+    history: np.ndarray
+    word_so_far: np.ndarray
+
+    @classmethod
+    def of(cls, spelled: TextBlock, code: DigitCode) -> "Digits":
+        """The digits of texts that are spelled in ``code``."""
+        size = len(spelled.data) - _HISTORY
+        inside = (~spelled.matches(code.word_breaks)).view(np.uint8)
+        unbroken, word_so_far = np.ones(size, np.uint8), np.zeros(size, np.uint8)
+        for back in range(1, _HISTORY + 1):
+            unbroken &= inside[_HISTORY - back : -back]
+            word_so_far += unbroken
+        history = eight_bytes(spelled.raw, ">")[:size].astype(np.uint64)
+        return cls(spelled.data[_HISTORY:] & (DIGITS - 1), history, word_so_far)
+
+    def at(self, places: np.ndarray) -> "Digits":
+        """Some of the digits, chosen by index or by a mask."""
+        return Digits(*(field[places] for field in self))
+
+
 @dataclass(frozen=True)
 class Predictors:
     """One predictor for each of the ``orders``, in digits, and one for the word.
@@ -96,23 +129,19 @@ class Predictors:
     orders: tuple[int, ...] = (1, 3, 5)
     table_bits: int = 23
 
-    def locate(self, spelled: TextBlock, code: DigitCode) -> tuple[np.ndarray, list[np.ndarray]]:
-        """For each digit from the ninth on, its gate and each predictor's cell: a hashed context, and the digit."""
-        size = len(spelled.data) - _HISTORY
-        history = eight_bytes(spelled.raw, ">")[:size].astype(np.uint64)
-        inside, unbroken, word_so_far = ~spelled.matches(code.word_breaks), True, np.zeros(size, np.uint8)
-        for back in range(1, _HISTORY + 1):
-            unbroken = unbroken & inside[_HISTORY - back : -back]
-            word_so_far += unbroken
+    def contexts(self, digits: Digits) -> Iterator[np.ndarray]:
+        """For each predictor, the hashed context of every digit. Adding the digit to it gives the digit's cell."""
+        for length, factor in zip([*self.orders, digits.word_so_far], self._factors()):
+            yield _hash_contexts(digits.history, length, factor)
 
-        cells, digits = [], (spelled.data[_HISTORY:] & (DIGITS - 1)).astype(np.uint64)
-        for number, length in enumerate([*self.orders, word_so_far], start=1):
-            context = history | gather(~LOW_BYTES, length)
-            context *= np.uint64(pow(int(PRIME_1), number, 2**64))
-            context &= ~np.uint64(DIGITS - 1)
-            context |= digits
-            cells.append(context.view(np.int64))
-        return np.minimum(word_so_far, GATES - 1), cells
+    def longest_contexts(self, digits: Digits) -> np.ndarray:
+        """Of each digit's ``contexts``, the longest. It implies the others, so none of them is rarer than it."""
+        order, factors = max(self.orders), self._factors()
+        by_word = np.where(np.arange(_HISTORY + 1) < order, factors[self.orders.index(order)], factors[-1])
+        return _hash_contexts(digits.history, digits.word_so_far.clip(order), gather(by_word, digits.word_so_far))
+
+    def _factors(self) -> list[np.uint64]:
+        return [np.uint64(pow(int(PRIME_1), number + 1, 2**64)) for number in range(len(self.orders) + 1)]
 
 
 class OddsTable(NamedTuple):
@@ -135,9 +164,29 @@ class OddsTable(NamedTuple):
         log_odds = np.concatenate([_bit_odds(part.ravel()) for part in np.array_split(table, 1 + len(table) // 2**13)])
         return cls(SortedHashArrays.of(contexts, np.arange(DIGITS, table.size, DIGITS, dtype=np.int32)), log_odds)
 
-    def find(self, cells: np.ndarray) -> np.ndarray:
-        """The packed log-odds of each cell."""
-        return gather(self.log_odds, self.firsts.find(cells & -DIGITS)[0] + (cells & (DIGITS - 1)))
+
+class _ContextFinder:
+    """Finds most contexts among the ``firsts`` of an ``OddsTable`` with one read, and searches only for the rest.
+
+    The leading bits of a context choose a slot. A slot holds the other bits of one context, and below them its first
+    cell, which is all that remains when the same context is taken out again.
+    """
+
+    def __init__(self, firsts: SortedHashArrays):
+        self.firsts, self.bits = firsts, len(firsts.keys).bit_length() + 2
+        keys = firsts.keys.view(np.uint64)
+        self.slots = np.zeros(2**self.bits, np.uint64)
+        self.slots[keys >> (64 - self.bits)] = keys << self.bits | firsts.weights.astype(np.uint64)
+
+    def find(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first cell of each context, and the places of the unknown ones, for which that is 0."""
+        keys = contexts.view(np.uint64)
+        part = keys >> (64 - self.bits)
+        cells = gather(self.slots, part.view(np.int64))
+        cells ^= np.left_shift(keys, self.bits, out=part)
+        rest = np.flatnonzero((cells >= DIGITS << self.bits) | (cells == 0))
+        cells[rest], known = self.firsts.find(gather(contexts, rest))
+        return cells.view(np.int64), rest[~known]
 
 
 @dataclass(frozen=True)
@@ -155,15 +204,12 @@ class ContextMixer:
 
         A task passes the ``rare_counts`` that were joined to its texts. Without them, Spark is asked for them.
         """
-        frequent = OddsTable(self.firsts, self.log_odds)
         rare = OddsTable.of(self._ask_for(block) if rare_counts is None else rare_counts)
         spelled = self.code.spell(block)
-        gates, cells = self.predictors.locate(spelled, self.code)
-        predictions = np.array([gather(frequent.find(keys) | rare.find(keys), at) for keys, at in map(distinct, cells)])
-        sizes, learner, done = spelled.sizes - _HISTORY, _OnlineLearner(len(block), len(cells)), 0
-        while len(texts := np.flatnonzero(sizes > done)):
-            stretch = min(max(done, FIRST_STRETCH), LONGEST_STRETCH)
-            taken = np.minimum(sizes[texts] - done, stretch)
+        digits = Digits.of(spelled, self.code)
+        gates, predictions = np.minimum(digits.word_so_far, GATES - 1), self._predict(digits, rare)
+        learner = _OnlineLearner(len(block), len(predictions))
+        for texts, done, taken in _stretches(spelled.sizes - _HISTORY):
             places = ranges(spelled.offsets[texts] + done, taken)
             # Nothing is learned within a stretch, so its digits can be taken in runs that share their weights.
             gate = gather(gates, places)
@@ -172,7 +218,6 @@ class ContextMixer:
             firsts = np.flatnonzero(starts_run(sets))
             inputs = gather(predictions, places).view(np.int8).astype(np.float32)
             learner.read(inputs, sets[firsts], DIGIT_BITS * firsts)
-            done += stretch
         return learner.nats.reshape(-1, GATES).sum(axis=1) / math.log(2)
 
     def with_rare_counts(self, documents: DataFrame) -> DataFrame:
@@ -203,17 +248,33 @@ class ContextMixer:
     def missed(self, block: TextBlock) -> pa.Array:
         """For each text, the list of its distinct contexts that are not among the frequent ones."""
         spelled, keys, texts = self.code.spell(block), [], []
-        inside = _within_texts(spelled)
-        for cells in self.predictors.locate(spelled, self.code)[1]:
-            contexts, at = distinct(cells & -DIGITS)
-            places = np.flatnonzero(gather(~self.firsts.find(contexts)[1], at) & inside)
-            keys.append(contexts[at[places]])
-            texts.append(np.searchsorted(spelled.offsets, places, "right") - 1)
+        digits = Digits.of(spelled, self.code)
+        _, places = self._frequent.find(self.predictors.longest_contexts(digits))
+        places = places[_within_texts(spelled)[places]]
+        owners = np.searchsorted(spelled.offsets, places, "right") - 1
+        for contexts in self.predictors.contexts(digits.at(places)):
+            _, unknown = self._frequent.find(contexts)
+            keys.append(contexts[unknown])
+            texts.append(owners[unknown])
         pairs = np.array([np.concatenate(keys), np.concatenate(texts)])
         pairs = pairs[:, np.lexsort(pairs)]
         keys, texts = pairs[:, starts_run(*pairs)]
         return list_array(np.searchsorted(texts, np.arange(len(block) + 1)), keys)
 
+    @cached_property
+    def _frequent(self) -> _ContextFinder:
+        return _ContextFinder(self.firsts)
+
+    def _predict(self, digits: Digits, rare: OddsTable) -> np.ndarray:
+        """Each predictor's packed log-odds of each digit."""
+        predictions = np.empty((len(self.predictors.orders) + 1, len(digits.values)), np.uint32)
+        for row, contexts in zip(predictions, self.predictors.contexts(digits)):
+            cells, unknown = self._frequent.find(contexts)
+            cells += digits.values
+            row[:] = gather(self.log_odds, cells)
+            row[unknown] = gather(rare.log_odds, rare.firsts.find(contexts[unknown])[0] + digits.values[unknown])
+        return predictions
+
     def _ask_for(self, block: TextBlock) -> pa.Array:
         if self.rare is None:
             return pa.array([], pa.list_(pa.struct({"cell": pa.int64(), "n": pa.int64()})))
@@ -234,17 +295,23 @@ class _OnlineLearner:
         self.nats = np.zeros(texts * GATES)
 
     def read(self, inputs: np.ndarray, sets: np.ndarray, firsts: np.ndarray) -> None:
-        """Score some bits, and only then learn from them. Those from ``firsts[i]`` on use weight set ``sets[i]``."""
+        """Score some bits, and only then learn from them. Those from ``firsts[i]`` on use weight set ``sets[i]``.
+
+        The ``inputs`` are overwritten.
+        """
         sizes = np.append(firsts[1:], inputs.shape[1]) - firsts
         weights = np.repeat(self.weights[:, sets] * LOG_ODDS_STEP, sizes, axis=1)
-        mixed = np.einsum("ij,ij->j", weights, inputs).clip(-MAP_RANGE, MAP_RANGE)
-        cells = np.repeat(sets // GATES * _MAP_CELLS + MAP_RANGE, sizes)
-        cells += np.rint(mixed).astype(np.int32)
-        inverse_chances = 1 + np.exp(-mixed - gather(self.corrections.ravel(), cells))
+        mixed = np.einsum("ij,ij->j", weights, inputs)
+        mixed.clip(-MAP_RANGE, MAP_RANGE, out=mixed)
+        cells = np.rint(mixed).astype(np.intp)
+        cells += np.repeat(sets // GATES * _MAP_CELLS + MAP_RANGE, sizes)
+        mixed += gather(self.corrections.ravel(), cells)
+        inverse_chances = np.exp(np.negative(mixed, out=mixed), out=mixed)
+        inverse_chances += 1
         self.nats[sets] += np.add.reduceat(np.log(inverse_chances), firsts)
 
-        errors = 1 - 1 / inverse_chances
-        gradients = np.add.reduceat(np.multiply(inputs, errors, out=weights), firsts, axis=1) * LOG_ODDS_STEP
+        errors = np.subtract(1, np.divide(1, inverse_chances, out=mixed), out=mixed)
+        gradients = np.add.reduceat(np.multiply(inputs, errors, out=inputs), firsts, axis=1) * LOG_ODDS_STEP
         self.weight_squares[:, sets] += gradients**2
         self.weights[:, sets] += MIXER_RATE * gradients / np.sqrt(self.weight_squares[:, sets])
         # What a correction adds to one value of a bit, it takes from the other, whose cell is the mirror image.
@@ -266,10 +333,9 @@ def train_mixer(training: DataFrame, predictors: Predictors = Predictors()) -> C
         return np.arange(256), np.bincount(block.lower().data, minlength=256)
 
     code = DigitCode.of(dict(per_block(training, count_bytes, "byte long, n long").groupBy("byte").sum("n").collect()))
-    counted = training.select(text_bytes()).mapInArrow(lambda rows: _count(rows, predictors, code), "cell long, n long")
-    cells = counted.groupBy("cell").agg(F.sum("n").alias("n"))
-    contexts = cells.groupBy(F.col("cell").bitwiseAND(-DIGITS).alias("key"))
-    table = settle(contexts.agg(F.sum("n").alias("seen"), F.collect_list(F.struct("cell", "n")).alias("counts")))
+    counted = training.select(text_bytes()).mapInArrow(lambda rows: _count(rows, predictors, code), _RANGES)
+    in_order = counted.repartition("range").sortWithinPartitions("range")
+    table = settle(in_order.mapInArrow(_total_by_context, f"key long, seen long, counts {_COUNTS}"))
     frequent, rare = split_rare(table, 2**predictors.table_bits // DIGITS)
     return ContextMixer(predictors, code, *OddsTable.of(_collect(frequent)), rare)
 
@@ -283,18 +349,50 @@ def score_documents(documents: DataFrame, model: ContextMixer) -> DataFrame:
 
 
 def _count(batches: Iterator[pa.RecordBatch], predictors: Predictors, code: DigitCode) -> Iterator[pa.RecordBatch]:
-    """How often one task met each cell. A cell may come in several rows."""
+    """How often one task met each cell, in lists by range. A cell may come in several lists."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
     blocks = (code.spell(block) for batch in batches for (block,) in split_blocks(batch[0], block_bytes=_COUNT_BYTES))
     for spelled in blocks:
-        inside = _within_texts(spelled)
-        held += [np.unique(cells[inside], return_counts=True) for cells in predictors.locate(spelled, code)[1]]
+        digits = Digits.of(spelled, code).at(_within_texts(spelled))
+        for cells in predictors.contexts(digits):
+            cells += digits.values
+            cells.sort()
+            met, offsets = _runs(cells)
+            held.append((met, np.diff(offsets)))
         if sum(len(cells) for cells, _ in held) >= HELD_CELLS:
             held = [_add_up(held)]
             if 2 * len(held[0][0]) >= HELD_CELLS:
-                yield pa.record_batch(list(held.pop()), ["cell", "n"])
+                yield _by_range(*held.pop())
     if held:
-        yield pa.record_batch(list(_add_up(held)), ["cell", "n"])
+        yield _by_range(*_add_up(held))
+
+
+def _total_by_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up lists of counts that are sorted by range. Only the totals of the last range outlast a batch."""
+    unfinished: list[tuple[np.ndarray, np.ndarray]] = []
+    for batch in batches:
+        cells, counts = _add_up([*unfinished, (batch["cells"].flatten().to_numpy(), batch["n"].flatten().to_numpy())])
+        done = np.searchsorted(cells, batch["range"][-1].as_py() << (64 - RANGE_BITS))
+        yield _by_context(cells[:done], counts[:done])
+        unfinished = [(cells[done:], counts[done:])]
+    yield from starmap(_by_context, unfinished)
+
+
+def _by_range(cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    numbers, offsets = _runs(cells >> (64 - RANGE_BITS))
+    return pa.record_batch([numbers, list_array(offsets, cells), list_array(offsets, counts)], ["range", "cells", "n"])
+
+
+def _by_context(cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    contexts, offsets = _runs(cells & -DIGITS)
+    listed = list_array(offsets, pa.StructArray.from_arrays([cells, counts], ["cell", "n"]))
+    return pa.record_batch([contexts, sum_runs(counts, offsets), listed], ["key", "seen", "counts"])
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some sorted values, and where each begins, followed by their total number."""
+    firsts = np.flatnonzero(starts_run(values))
+    return gather(values, firsts), np.append(firsts, len(values))
 
 
 def _add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -304,6 +402,26 @@ def _add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return cells[order[firsts]], np.add.reduceat(gather(counts, order), firsts)
 
 
+def _stretches(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """Steps through texts of these sizes: which texts advance, how many digits they have behind them, and how far."""
+    done = 0
+    while len(unfinished := np.flatnonzero(sizes > done)):
+        stretch = min(max(done, FIRST_STRETCH), LONGEST_STRETCH)
+        at_once = math.ceil(_STEP_DIGITS / stretch)
+        for first in range(0, len(unfinished), at_once):
+            texts = unfinished[first : first + at_once]
+            yield texts, done, np.minimum(sizes[texts] - done, stretch)
+        done += stretch
+
+
+def _hash_contexts(history: np.ndarray, lengths: np.ndarray | int, factors: np.ndarray | np.uint64) -> np.ndarray:
+    """A 60-bit hash of the last ``lengths`` digits of each history, with room for one digit below it."""
+    contexts = history | gather(~LOW_BYTES, lengths)
+    contexts *= factors
+    contexts &= ~np.uint64(DIGITS - 1)
+    return contexts.view(np.int64)
+
+
 def _within_texts(spelled: TextBlock) -> np.ndarray:
     """For each digit from the ninth on, whether it belongs to a text and not to the start of the next."""
     inside = np.ones(len(spelled.data) - _HISTORY, bool)

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from funnelrank.llm.blocks import TextBlock
 from funnelrank.llm.context_mixing import Predictors, score_documents, train_mixer
 from funnelrank.llm.jobs import context_mixing_scores
 from funnelrank.llm.unigram import unigram_scores
+from funnelrank.session import session_setting
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import numbered, odd_rows, prose, table_of
 
@@ -75,6 +77,24 @@ def test_scores_are_the_same_however_few_contexts_are_broadcast(spark):
     assert len(joined.firsts.keys) + joined.rare.count() == len(broadcast.firsts.keys) and broadcast.rare is None
 
 
+def test_counts_are_shuffled_in_lists_and_add_up_across_batches(spark, model):
+    texts = pa.record_batch({"text": [text.encode() for _, text, _ in TRAINING]})
+    (lists,) = context_mixing._count(iter([texts]), SMALL, model.code)
+    assert len(lists) < len(lists["cells"].flatten())
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        again = train_mixer(table_of(spark, TRAINING).repartition(5), SMALL)
+    assert np.array_equal(again.firsts.keys, model.firsts.keys) and np.array_equal(again.log_odds, model.log_odds)
+
+
+@pytest.mark.parametrize("orders", [(1, 3, 5), (8, 2), (0,)])
+def test_the_longest_context_leads_to_every_rare_one(spark, orders):
+    model = train_mixer(table_of(spark, TRAINING), Predictors(orders, table_bits=14))
+    texts = [prose(600, 300).encode(), b"", b"a" * 40, b"unseen words"]
+    for text, missed in zip(texts, model.missed(TextBlock.of(texts)).to_pylist(), strict=True):
+        digits = context_mixing.Digits.of(model.code.spell(TextBlock.of([text])), model.code)
+        assert missed == np.setdiff1d(list(model.predictors.contexts(digits)), model.firsts.keys).tolist()
+
+
 @pytest.mark.parametrize("entries", [2**21, 50])
 def test_the_baseline_equals_its_formula_however_few_words_are_broadcast(odd_documents, entries):
     tokens = [(doc_id, [*(text or "").encode().lower().split(), None]) for doc_id, text, _ in odd_rows()]
