@@ -23,7 +23,7 @@ from funnelrank.operators.activity import (
     merge_activity,
     partial_activity,
 )
-from funnelrank.operators.rolling import HISTORY, feature_spans, rank_runs
+from funnelrank.operators.rolling import HISTORY, feature_spans, rank_runs, spread_for_storing
 from funnelrank.operators.scoring import select_leads
 from funnelrank.operators.sessions import scoring_columns
 from funnelrank.session import concurrently
@@ -96,9 +96,10 @@ def keep_score_history(
     def rescore(runs: list[date], touched: set[int]) -> None:
         for stretch in _stretches([run for run in runs if not touched.isdisjoint(_epoch_days(schedule.window(run)))]):
             due = replace(schedule, runs=stretch)
-            visits, products = merge_activity(activity.read(_epoch_days(due.session_dates)), daily)
-            rescored = rank_runs(select_leads(feature_spans(visits, products, due), model))
-            history.replace(rescored.hint("rebalance", "as_of"), stretch.days())
+            stored = activity.read(_epoch_days(due.session_dates))
+            spans = feature_spans(*merge_activity(stored, daily), due, activity_rows=stored.count())
+            rescored = rank_runs(select_leads(spans, model))
+            history.replace(spread_for_storing(rescored), stretch.days())
 
     def handle(rows: DataFrame, batch: int) -> None:
         arrived, touched = activity.locate(partial_activity(rows, daily))

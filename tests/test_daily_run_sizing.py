@@ -60,3 +60,7 @@ def test_the_share_monitor(run_in_small_tasks, leads):
 def test_the_volume_monitor(run_in_small_tasks, leads):
     (row,) = run_in_small_tasks("audience_volume_alerts")
     assert row.tier_1_count == leads // 5
+
+
+def test_the_refresh(run_in_small_tasks, leads, out):
+    assert sum(row.visitors for row in run_in_small_tasks("daily_score_refresh", output=out.root)) == leads
