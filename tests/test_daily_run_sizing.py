@@ -64,3 +64,10 @@ def test_the_volume_monitor(run_in_small_tasks, leads):
 
 def test_the_refresh(run_in_small_tasks, leads, out):
     assert sum(row.visitors for row in run_in_small_tasks("daily_score_refresh", output=out.root)) == leads
+
+
+def test_the_alert_history(run_in_small_tasks):
+    share, backtest = sorted(run_in_small_tasks("alert_history", passes=2))
+    assert (share.monitor, share.opened_on) == ("tier_share_alerts", ONE_RUN.runs.start)
+    # Nobody buys, so the backtest finds no lift.
+    assert (backtest.monitor, backtest.resolved_on) == ("weekly_holdout_backtest", None)
