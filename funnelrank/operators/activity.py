@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelrank.functions.numbers import sums
-from funnelrank.operators.features import VISIT_TOTALS, is_identified_visit, merge_visits, viewed_products, visit_totals
+from funnelrank.operators.features import (
+    VISIT_TOTALS,
+    is_identified_visit,
+    merge_visits,
+    spread_items,
+    viewed_products,
+    visit_totals,
+)
 from funnelrank.operators.joins import join_matching_nulls
 from funnelrank.operators.sessions import FUNNEL_FEATURES
 from funnelrank.sources.schemas import LONG, STRING, VISITOR, struct
@@ -34,11 +41,13 @@ def partial_activity(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return visit_totals(sessions, by).unionByName(viewed_products(sessions, by), allowMissingColumns=True)
 
 
-def merge_activity(activity: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+def merge_activity(
+    activity: DataFrame, by: Sequence[str] = (), tasks: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The visit totals and viewed products of all sessions behind several ``partial_activity`` results."""
     is_product = F.col("productsku").isNotNull()
-    products = activity.where(is_product).select(*by, VISITOR, "productsku").distinct()
-    return merge_visits(activity.where(~is_product), by), products
+    products = spread_items(activity.where(is_product).select(*by, VISITOR, "productsku"), "productsku", tasks)
+    return merge_visits(activity.where(~is_product), by, tasks=tasks), products.distinct()
 
 
 def fold_activity(activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:

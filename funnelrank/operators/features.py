@@ -42,23 +42,35 @@ def visitor_features(sessions: DataFrame, by: Sequence[str] = (), *, products: b
     return roll_up(visit_totals(sessions, by), viewed_products(sessions, by) if products else None, by)
 
 
-def visit_totals(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def spread_items(rows: DataFrame, item: str, tasks: int | None) -> DataFrame:
+    """Deal rows out to ``tasks`` by visitor and ``item``, a visit id or a product; ``None`` leaves that to Spark.
+
+    Any grouping or window whose keys include these two then runs in those tasks, without another shuffle.
+    """
+    return rows if tasks is None else rows.repartition(tasks, VISITOR, item)
+
+
+def visit_totals(sessions: DataFrame, by: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
     """One row per visitor and visit id, with the sums over the session rows that share them."""
     rows = with_funnel_counts(with_totals(sessions))
-    return merge_visits(rows.withColumn("session_rows", opens_session(sessions).cast("int")), by)
+    return merge_visits(rows.withColumn("session_rows", opens_session(sessions).cast("int")), by, tasks=tasks)
 
 
-def merge_visits(visits: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
+def merge_visits(
+    visits: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = (), tasks: int | None = None
+) -> DataFrame:
     """Add up partial totals of the same visit, such as those of separate deliveries."""
-    return visits.groupBy(*by, VISITOR, "visitid").agg(
+    parts = spread_items(visits, "visitid", tasks)
+    return parts.groupBy(*by, VISITOR, "visitid").agg(
         *sums(*VISIT_TOTALS, *FUNNEL_FEATURES), F.max("visitstarttime").alias("visitstarttime"), *also
     )
 
 
-def viewed_products(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def viewed_products(sessions: DataFrame, by: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
     """The distinct products that each known visitor viewed, carted or took to checkout."""
     products = explode_products(sessions, [*by, VISITOR]).select(*by, VISITOR, "productsku")
-    return products.where(F.col(VISITOR).isNotNull() & F.col("productsku").isNotNull()).distinct()
+    known = products.where(F.col(VISITOR).isNotNull() & F.col("productsku").isNotNull())
+    return spread_items(known, "productsku", tasks).distinct()
 
 
 def is_identified_visit() -> Column:

@@ -16,7 +16,7 @@ from funnelrank.functions.numbers import int_div, sums
 from funnelrank.functions.tiers import DECILES, tile_at
 from funnelrank.functions.times import within
 from funnelrank.operators.activity import COUNTERS, VISIT_MEASURES, VISIT_STATE, features_from_counters, visit_change
-from funnelrank.operators.features import viewed_products, visit_totals
+from funnelrank.operators.features import spread_items, viewed_products, visit_totals
 from funnelrank.operators.joins import join_lookup
 from funnelrank.operators.ranking import with_positions
 from funnelrank.operators.scoring import published_scores, select_leads
@@ -58,6 +58,11 @@ def _task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
 
 
+def activity_tasks(spark: SparkSession, activity_rows: int) -> int:
+    """How many tasks share the work on that many visits and product views."""
+    return _task_count(spark, activity_rows, ACTIVITY_PER_TASK)
+
+
 def lead_spans(
     sessions: DataFrame, schedule: RunSchedule, model: ScoreModel = FULL_MODEL, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -65,8 +70,9 @@ def lead_spans(
     needed, daily = sessions.where(within(schedule.session_dates)), [*by, "session_date"]
     shopping = needed if model.uses_products else needed.limit(0)
     activity_rows = needed.select().union(explode_products(shopping).select()).count()
-    spans = feature_spans(visit_totals(needed, daily), viewed_products(shopping, daily), schedule, by, activity_rows)
-    return select_leads(spans, model)
+    tasks = activity_tasks(sessions.sparkSession, activity_rows)
+    visits, products = visit_totals(needed, daily, tasks), viewed_products(shopping, daily, tasks)
+    return select_leads(feature_spans(visits, products, schedule, by, activity_rows), model)
 
 
 def feature_spans(
@@ -80,11 +86,12 @@ def feature_spans(
 
     ``visits`` and ``products`` are the visit totals and viewed products per ``session_date``. Their rows decide
     how many tasks share the work: Spark would go by shuffled bytes, of which counters that are mostly 0 have very
-    few. ``activity_rows``, any upper bound on the rows of both, saves counting them.
+    few. ``activity_rows``, any upper bound on the rows of both, saves counting them. Inputs that were added up in
+    the ``activity_tasks`` for that bound stay in those tasks.
     """
     if activity_rows is None:
         activity_rows = visits.count() + products.count()
-    tasks = _task_count(visits.sparkSession, activity_rows, ACTIVITY_PER_TASK)
+    tasks = activity_tasks(visits.sparkSession, activity_rows)
     first_run, last_run = F.unix_date(F.lit(schedule.runs.start)), F.unix_date(F.lit(schedule.runs.end))
     # Changes are added up per run before they meet per visitor, so that a crawler's are spread over many tasks.
     changes = (
@@ -110,7 +117,7 @@ def feature_spans(
 
 
 def _entering_and_leaving(
-    days: DataFrame, item: Sequence[str], schedule: RunSchedule, tasks: int
+    days: DataFrame, item: str, schedule: RunSchedule, by: Sequence[str], tasks: int
 ) -> tuple[DataFrame, WindowSpec]:
     """Each day of an item twice, and the window that runs through the changes of one item up to the current one.
 
@@ -118,19 +125,19 @@ def _entering_and_leaving(
     """
     entry = F.unix_date("session_date") + schedule.lag_days
     changes = (
-        days.repartition(tasks, *item)
+        spread_items(days, item, tasks)
         .withColumn("sign", F.explode(F.lit([1, -1])))
         .withColumn("run", F.when(F.col("sign") > 0, entry).otherwise(entry + schedule.window_days))
         .where(F.col("run") <= F.unix_date(F.lit(schedule.runs.end)))
     )
     # Leading with a hash lets the sort tell items apart by one number instead of comparing their ids.
-    in_order = Window.partitionBy(F.xxhash64(*item), *item).orderBy("run", "sign")
+    in_order = Window.partitionBy(F.xxhash64(*by, VISITOR, item), *by, VISITOR, item).orderBy("run", "sign")
     return changes, in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _visit_changes(visits: DataFrame, schedule: RunSchedule, by: Sequence[str], tasks: int) -> DataFrame:
     """How each day of a visit changes the counters, given the other days of that visit in the window."""
-    changes, so_far = _entering_and_leaving(visits, [*by, VISITOR, "visitid"], schedule, tasks)
+    changes, so_far = _entering_and_leaving(visits, "visitid", schedule, by, tasks)
     sign = F.col("sign")
     step = {name: sign * F.col(name) for name in VISIT_MEASURES}
     running = changes.withColumns({f"{name}_inside": F.sum(step[name]).over(so_far) for name in VISIT_STATE})
@@ -141,7 +148,7 @@ def _visit_changes(visits: DataFrame, schedule: RunSchedule, by: Sequence[str],
 
 def _product_changes(products: DataFrame, schedule: RunSchedule, by: Sequence[str], tasks: int) -> DataFrame:
     """Product breadth moves only when a product's first sighting enters the window or its last one leaves."""
-    changes, so_far = _entering_and_leaving(products, [*by, VISITOR, "productsku"], schedule, tasks)
+    changes, so_far = _entering_and_leaving(products, "productsku", schedule, by, tasks)
     sign, sightings = F.col("sign"), F.col("sightings")
     return (
         changes.withColumn("sightings", F.sum(sign).over(so_far))

@@ -23,7 +23,7 @@ from funnelrank.operators.activity import (
     merge_activity,
     partial_activity,
 )
-from funnelrank.operators.rolling import HISTORY, feature_spans, rank_runs, spread_for_storing
+from funnelrank.operators.rolling import HISTORY, activity_tasks, feature_spans, rank_runs, spread_for_storing
 from funnelrank.operators.scoring import select_leads
 from funnelrank.operators.sessions import scoring_columns
 from funnelrank.session import concurrently
@@ -97,7 +97,9 @@ def keep_score_history(
         for stretch in _stretches([run for run in runs if not touched.isdisjoint(_epoch_days(schedule.window(run)))]):
             due = replace(schedule, runs=stretch)
             stored = activity.read(_epoch_days(due.session_dates))
-            spans = feature_spans(*merge_activity(stored, daily), due, activity_rows=stored.count())
+            stored_rows = stored.count()
+            visits, products = merge_activity(stored, daily, activity_tasks(out.spark, stored_rows))
+            spans = feature_spans(visits, products, due, activity_rows=stored_rows)
             rescored = rank_runs(select_leads(spans, model))
             history.replace(spread_for_storing(rescored), stretch.days())
 

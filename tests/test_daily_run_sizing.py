@@ -71,3 +71,28 @@ def test_the_alert_history(run_in_small_tasks):
     assert (share.monitor, share.opened_on) == ("tier_share_alerts", ONE_RUN.runs.start)
     # Nobody buys, so the backtest finds no lift.
     assert (backtest.monitor, backtest.resolved_on) == ("weekly_holdout_backtest", None)
+
+
+@pytest.fixture
+def record_plans(monkeypatch):
+    """Collect the plan of every frame that is handed to a function of a module."""
+
+    def record(module, name: str) -> list[str]:
+        plans, function = [], getattr(module, name)
+
+        def recording(rows, **settings):
+            plans.append(plan_of(rows))
+            return function(rows, **settings)
+
+        monkeypatch.setattr(module, name, recording)
+        return plans
+
+    return record
+
+
+@pytest.mark.parametrize("job", ["audience_volume_alerts", "daily_score_refresh"])
+def test_visits_and_products_are_added_up_in_the_small_tasks_too(run_in_small_tasks, record_plans, out, job):
+    plans = record_plans(rolling, "features_from_counters")
+    run_in_small_tasks(job, **({"output": out.root} if job == "daily_score_refresh" else {}))
+    (plan,) = plans
+    assert "ENSURE_REQUIREMENTS" not in plan
