@@ -20,16 +20,20 @@ _SLICE_BINS = 2**24
 _ROW_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], slices: int | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Add ``position``, each row's place from 0 in ascending ``order``, and take ``aggregates`` on the way.
 
     A window would send all rows to one task. Here one range shuffle cuts them into even slices, each slice numbers
     its own rows, and the sizes of the slices, one number per task, say where each one starts. The slices are
-    checkpointed, because range boundaries are sampled and would move if the plan ran again.
+    checkpointed, because range boundaries are sampled and would move if the plan ran again. Spark chooses their
+    number unless ``slices`` is given.
     """
     serial = F.col("_serial")
     slice_number, place_in_slice = F.shiftright(serial, _ROW_BITS).cast("int"), serial % 2**_ROW_BITS
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = rows.repartitionByRange(*order) if slices is None else rows.repartitionByRange(slices, *order)
+    ordered = ranges.sortWithinPartitions(*order)
     sliced, measured = materialize_and_measure(
         ordered.withColumn("_serial", F.monotonically_increasing_id()),
         slice_sizes=F.histogram_numeric(slice_number, F.lit(_SLICE_BINS)),
@@ -41,7 +45,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], **aggregates: Column) ->
     return sliced.select(*rows.columns, position.alias("position")), measured
 
 
-def with_positions(rows: DataFrame, value: str, tiebreak: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def with_positions(
+    rows: DataFrame, value: str, tiebreak: Sequence[str], by: Sequence[str] = (), slices: int | None = None
+) -> DataFrame:
     """Number the rows of each ``by`` group from 0, ascending by ``value`` and ``tiebreak``, nulls first.
 
     Adds ``position``, ``group_size``, and the ``lowest`` and ``highest`` value of the group. Group, value and
@@ -50,11 +56,11 @@ def with_positions(rows: DataFrame, value: str, tiebreak: Sequence[str], by: Seq
     order = [*by, value, *tiebreak]
     summary = {"group_size": F.count("*"), "lowest": F.min(value), "highest": F.max(value)}
     if not by:
-        numbered, measured = number_rows(rows, order, **summary)
+        numbered, measured = number_rows(rows, order, slices, **summary)
         kinds = dict.fromkeys(summary, rows.schema[value].dataType) | {"group_size": "long"}
         return numbered.withColumns({name: F.lit(measured[name]).cast(kind) for name, kind in kinds.items()})
 
-    numbered, _ = number_rows(rows, order)
+    numbered, _ = number_rows(rows, order, slices)
     # Unlike the columns themselves, a struct of them matches where they are null.
     keyed = numbered.withColumn("_group", F.struct(*by))
     groups = keyed.groupBy("_group").agg(

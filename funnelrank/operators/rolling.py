@@ -21,7 +21,7 @@ from funnelrank.operators.joins import join_lookup
 from funnelrank.operators.ranking import with_positions
 from funnelrank.operators.scoring import published_scores, select_leads
 from funnelrank.operators.sessions import explode_products
-from funnelrank.session import materialize
+from funnelrank.session import materialize_and_measure
 from funnelrank.sources.schemas import DATE, DOUBLE, LONG, STRING, VISITOR, struct
 
 HISTORY = struct(
@@ -37,6 +37,9 @@ HISTORY = struct(
 # A task sorts two changes for each of these visits and product views, which takes about 100 MB.
 ACTIVITY_PER_TASK = 400_000
 
+# A task that ranks spans sorts its slice of them, which takes about 100 bytes for each.
+SPANS_PER_TASK = 400_000
+
 # A task that stores part of a history first sorts its rows by run date.
 STORED_ROWS_PER_TASK = 1_000_000
 
@@ -183,9 +186,11 @@ def rank_runs(spans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The spans are sorted once. Every run sees its leads in that same order, so the ten places in it where a run's
     deciles begin are enough to give each row its decile, without sorting the rows of any run.
     """
+    narrow = spans.select(*by, VISITOR, "first_run", "last_run", "exact_score", "last_visit_unixts")
     # Sorting samples its input first, which would run the windows behind the spans a second time.
-    narrow = materialize(spans.select(*by, VISITOR, "first_run", "last_run", "exact_score", "last_visit_unixts"))
-    ordered = with_positions(narrow, "exact_score", [VISITOR], by).drop("lowest", "highest")
+    stored, measured = materialize_and_measure(narrow, spans=F.count("*"))
+    slices = _task_count(spans.sparkSession, measured["spans"], SPANS_PER_TASK)
+    ordered = with_positions(stored, "exact_score", [VISITOR], by, slices).drop("lowest", "highest")
     rows, run = _per_run(ordered), [*by, "run"]
     decile = F.coalesce(*[F.when(F.col("position") >= F.get("starts", d - 1), d) for d in range(DECILES, 0, -1)])
     return (

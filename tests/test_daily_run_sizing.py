@@ -7,7 +7,7 @@ import pytest
 
 from funnelrank.catalog import JOBS
 from funnelrank.config import DateRange, RunSchedule
-from funnelrank.operators import rolling
+from funnelrank.operators import ranking, rolling
 from tests.builders import DAY, deliver, hit, session, write_tables
 from tests.comparing import plan_of
 
@@ -96,3 +96,12 @@ def test_visits_and_products_are_added_up_in_the_small_tasks_too(run_in_small_ta
     run_in_small_tasks(job, **({"output": out.root} if job == "daily_score_refresh" else {}))
     (plan,) = plans
     assert "ENSURE_REQUIREMENTS" not in plan
+
+
+def test_the_share_monitor_ranks_more_leads_in_more_slices(run_in_small_tasks, record_plans, leads, monkeypatch):
+    monkeypatch.setattr(rolling, "SPANS_PER_TASK", 2)
+    plans = record_plans(ranking, "materialize_and_measure")
+    (row,) = run_in_small_tasks("tier_share_alerts")
+    (plan,) = plans
+    assert re.findall(r"rangepartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan) == [str(leads // 2)]
+    assert (row.scored_visitors, row.ranked_share_pct) == (leads, 20)
