@@ -42,6 +42,12 @@ def visitor_features(sessions: DataFrame, by: Sequence[str] = (), *, products: b
     return roll_up(visit_totals(sessions, by), viewed_products(sessions, by) if products else None, by)
 
 
+def count_activity(sessions: DataFrame, *, products: bool = True) -> int:
+    """The session rows and product views that features are built from, which bound the rows of every later step."""
+    rows = sessions.select()
+    return (rows.union(explode_products(sessions, keep=()).select()) if products else rows).count()
+
+
 def spread_items(rows: DataFrame, item: str, tasks: int | None) -> DataFrame:
     """Deal rows out to ``tasks`` by visitor and ``item``, a visit id or a product; ``None`` leaves that to Spark.
 

@@ -5,7 +5,6 @@ visitor's features change only when one of their days enters or leaves the windo
 the stretches of runs between two such changes, and rows are multiplied out to runs only once they are ranked.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -16,12 +15,11 @@ from funnelrank.functions.numbers import int_div, sums
 from funnelrank.functions.tiers import DECILES, tile_at
 from funnelrank.functions.times import within
 from funnelrank.operators.activity import COUNTERS, VISIT_MEASURES, VISIT_STATE, features_from_counters, visit_change
-from funnelrank.operators.features import spread_items, viewed_products, visit_totals
+from funnelrank.operators.features import count_activity, spread_items, viewed_products, visit_totals
 from funnelrank.operators.joins import join_lookup
 from funnelrank.operators.ranking import with_positions
 from funnelrank.operators.scoring import published_scores, select_leads
-from funnelrank.operators.sessions import explode_products
-from funnelrank.session import materialize_and_measure
+from funnelrank.session import materialize_and_measure, task_count
 from funnelrank.sources.schemas import DATE, DOUBLE, LONG, STRING, VISITOR, struct
 
 HISTORY = struct(
@@ -53,17 +51,13 @@ def score_history(
 
 def spread_for_storing(history: DataFrame) -> DataFrame:
     """A score history in even parts of bounded size, each of which holds few run dates."""
-    tasks = _task_count(history.sparkSession, history.count(), STORED_ROWS_PER_TASK)
+    tasks = task_count(history.sparkSession, history.count(), STORED_ROWS_PER_TASK)
     return history.repartitionByRange(tasks, "as_of", VISITOR)
 
 
-def _task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
-    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
-
-
 def activity_tasks(spark: SparkSession, activity_rows: int) -> int:
     """How many tasks share the work on that many visits and product views."""
-    return _task_count(spark, activity_rows, ACTIVITY_PER_TASK)
+    return task_count(spark, activity_rows, ACTIVITY_PER_TASK)
 
 
 def lead_spans(
@@ -72,7 +66,7 @@ def lead_spans(
     """The spans of runs in which a visitor is a lead with one unchanged ``exact_score``."""
     needed, daily = sessions.where(within(schedule.session_dates)), [*by, "session_date"]
     shopping = needed if model.uses_products else needed.limit(0)
-    activity_rows = needed.select().union(explode_products(shopping).select()).count()
+    activity_rows = count_activity(needed, products=model.uses_products)
     tasks = activity_tasks(sessions.sparkSession, activity_rows)
     visits, products = visit_totals(needed, daily, tasks), viewed_products(shopping, daily, tasks)
     return select_leads(feature_spans(visits, products, schedule, by, activity_rows), model)
@@ -189,7 +183,7 @@ def rank_runs(spans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     narrow = spans.select(*by, VISITOR, "first_run", "last_run", "exact_score", "last_visit_unixts")
     # Sorting samples its input first, which would run the windows behind the spans a second time.
     stored, measured = materialize_and_measure(narrow, spans=F.count("*"))
-    slices = _task_count(spans.sparkSession, measured["spans"], SPANS_PER_TASK)
+    slices = task_count(spans.sparkSession, measured["spans"], SPANS_PER_TASK)
     ordered = with_positions(stored, "exact_score", [VISITOR], by, slices).drop("lowest", "highest")
     rows, run = _per_run(ordered), [*by, "run"]
     decile = F.coalesce(*[F.when(F.col("position") >= F.get("starts", d - 1), d) for d in range(DECILES, 0, -1)])

@@ -12,12 +12,13 @@ from funnelrank.functions.numbers import percent, rounded_ratio, total
 from funnelrank.functions.score import raw_score
 from funnelrank.functions.tiers import DECILES, tier_of, tier_size
 from funnelrank.functions.times import within
-from funnelrank.operators.features import visitor_engagement, visitor_features, visitor_funnel
+from funnelrank.operators.features import count_activity, visitor_engagement, visitor_features, visitor_funnel
 from funnelrank.operators.frames import labels
 from funnelrank.operators.ranking import area_under_curve, assign_deciles
 from funnelrank.operators.scoring import model_features
 from funnelrank.operators.segments import score_variants
 from funnelrank.operators.sessions import FUNNEL_FEATURES, scoring_columns, with_funnel_counts
+from funnelrank.session import shuffles_sized_for
 from funnelrank.sources.schemas import VISITOR
 
 # Uploads pause when the top decile converts at less than this multiple of the bottom decile.
@@ -125,7 +126,8 @@ def backtest(
     offset = F.datediff("session_date", "cut_date")
     scoring = around_cuts.where(offset.between(-scoring_days, -1))
     holdout = around_cuts.where(offset.between(0, holdout_days - 1))
-    deciles = decile_conversion(scoring, holdout, model, ["cut_date"])
+    with shuffles_sized_for(sessions.sparkSession, count_activity(around_cuts, products=model.uses_products)):
+        deciles = decile_conversion(scoring, holdout, model, ["cut_date"])
 
     decile, users, converters = F.col("decile").cast("double"), F.sum("scored_users"), F.sum("converters")
     mean_decile, rate = F.sum(decile * F.col("scored_users")) / users, converters / users

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from funnelrank.config import DEFAULT_SCHEDULE, FULL_MODEL, RunSchedule, ScoreModel
 from funnelrank.functions.times import month_start
 from funnelrank.operators.drift import MONTH, feature_stability
+from funnelrank.operators.features import count_activity
 from funnelrank.operators.monitors import (
     MAX_SHRINKAGE,
     VOLUME_TOLERANCE,
@@ -15,6 +16,7 @@ from funnelrank.operators.monitors import (
 )
 from funnelrank.operators.rolling import lead_spans, run_sizes, score_history
 from funnelrank.operators.scoring import model_features
+from funnelrank.session import shuffles_sized_for
 from funnelrank.sources.tables import read_table, scan_sessions
 
 
@@ -45,7 +47,8 @@ def tier_shrinkage_alerts(
 ) -> DataFrame:
     """Flag the months in which an account's browser tier shrank, a sign that bidding starves the upper funnel."""
     sessions = scan_sessions(spark, data_dir).select("*", month_start())
-    return browser_tier_shrinkage(model_features(sessions, model, ["account_id", MONTH]), model, max_pct)
+    with shuffles_sized_for(spark, count_activity(sessions, products=model.uses_products)):
+        return browser_tier_shrinkage(model_features(sessions, model, ["account_id", MONTH]), model, max_pct)
 
 
 def feature_drift(spark: SparkSession, data_dir: str, *, model: ScoreModel = FULL_MODEL) -> DataFrame:

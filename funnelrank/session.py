@@ -1,6 +1,7 @@
 """Starting a Spark session, and the few services that jobs need from it."""
 
 import logging
+import math
 import tempfile
 import threading
 import uuid
@@ -22,6 +23,9 @@ logger = logging.getLogger(__name__)
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+# Grouping or sorting this many narrow rows takes a task about 100 MB.
+SHUFFLED_ROWS_PER_TASK = 400_000
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -103,3 +107,26 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             yield
         finally:
             spark.conf.set(key, previous)
+
+
+def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks to give each at most ``rows_per_task`` on average, and to keep every core busy."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
+
+
+@contextmanager
+def shuffles_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Size the shuffles that run inside a block by their ``rows``, unless one task can hold them all.
+
+    Spark would merge partitions by their compressed bytes, which say little about the memory of a grouping. Unlike
+    ``repartition``, a setting lets each task add up a very frequent key before it is shuffled. It also holds for
+    other queries that the session runs meanwhile.
+    """
+    if rows <= SHUFFLED_ROWS_PER_TASK:
+        yield
+        return
+    with (
+        session_setting(spark, "spark.sql.shuffle.partitions", str(task_count(spark, rows, SHUFFLED_ROWS_PER_TASK))),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        yield

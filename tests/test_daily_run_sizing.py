@@ -7,7 +7,7 @@ import pytest
 
 from funnelrank.catalog import JOBS
 from funnelrank.config import DateRange, RunSchedule
-from funnelrank.operators import ranking, rolling
+from funnelrank.operators import monitors, ranking, rolling, validation
 from tests.builders import DAY, deliver, hit, session, write_tables
 from tests.comparing import plan_of
 
@@ -105,3 +105,27 @@ def test_the_share_monitor_ranks_more_leads_in_more_slices(run_in_small_tasks, r
     (plan,) = plans
     assert re.findall(r"rangepartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan) == [str(leads // 2)]
     assert (row.scored_visitors, row.ranked_share_pct) == (leads, 20)
+
+
+def test_the_alert_history_sizes_its_monthly_and_weekly_checks(run_in_small_tasks, spark, leads, monkeypatch):
+    sizes, deciles = [], []
+
+    def record_parts(module, name: str, parts: list[int]) -> None:
+        function = getattr(module, name)
+
+        def recording(*arguments):
+            rows = function(*arguments)
+            parts.append(rows.rdd.getNumPartitions())
+            return rows
+
+        monkeypatch.setattr(module, name, recording)
+
+    record_parts(monitors, "materialize", sizes)
+    record_parts(validation, "assign_deciles", deciles)
+    monkeypatch.setattr("funnelrank.session.SHUFFLED_ROWS_PER_TASK", 5)
+    keys = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled"]
+    settings = [spark.conf.get(key) for key in keys]
+    found = run_in_small_tasks("alert_history", passes=2, cuts=ONE_RUN.runs)
+    assert sorted(row.monitor for row in found) == ["tier_share_alerts", "weekly_holdout_backtest"]
+    assert (sizes, deciles) == ([3 * leads // 5], [leads // 5])
+    assert [spark.conf.get(key) for key in keys] == settings
