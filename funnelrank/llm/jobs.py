@@ -14,7 +14,7 @@ from funnelrank.llm.frames import KEY
 from funnelrank.llm.minhash import MinHash, near_duplicate_groups
 from funnelrank.llm.packing import PackingSettings, pack_documents
 from funnelrank.llm.quality import assess_quality
-from funnelrank.llm.repeats import cut_repeats
+from funnelrank.llm.repeats import MIN_PASSAGE_WORDS, cut_repeats
 from funnelrank.llm.shuffle import shuffle_into_shards
 from funnelrank.llm.toxicity import score_toxicity, train_toxicity_model
 from funnelrank.llm.training_order import read_index, read_records, write_corpus
@@ -42,13 +42,20 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how much lies in repeats of 400 bytes or more, and a digest of what remains."""
-    return cut_repeats(read_corpus_table(spark, data_dir).select("doc_id", "text")).select(
+    """Per document, how much lies in repeats of 400 bytes or more, and a digest of what remains.
+
+    Repeated passages of more than fifty words are counted too, including those with too few bytes to be removed.
+    """
+    documents = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    words = F.aggregate("repeated_passages", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return cut_repeats(documents, passage_words=MIN_PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        words.alias("n_repeated_words"),
+        F.size("repeated_passages").cast("long").alias("n_repeated_passages"),
     )
 
 

@@ -12,12 +12,15 @@ No machine holds the suffix array of a large corpus, so it is built in independe
 
 An anchor with too many different segments for one task is split by cutting those again, with longer anchors. Equal
 segments are recognized by two 64-bit hashes; all other comparisons are of the bytes.
+
+Passages that are measured in words are found in the same way, with a 64-bit hash of each word in place of a byte.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,22 +32,49 @@ from funnelrank.config import require
 from funnelrank.llm.arrays import LOW_BYTES, PRIME_1, eight_bytes, merge_spans, owners_of, ranges, starts_run
 from funnelrank.llm.blocks import TextBlock, per_block, per_text, whole_groups
 from funnelrank.llm.frames import KEY, add_fields, join_results, row_key, scratch_table, settle, settle_and_measure
-from funnelrank.llm.suffix_array import Repeats, maximal_repeats
+from funnelrank.llm.suffix_array import Repeats, Symbols, WordBlock, maximal_repeats
 from funnelrank.operators.joins import salted_join
 
 MIN_REPEAT_BYTES = 400
 
+# A passage of more than fifty words, which in prose often has fewer bytes than ``MIN_REPEAT_BYTES``.
+MIN_PASSAGE_WORDS = 51
+
 # The most text of one anchor that is sorted at once; sorting takes about sixty bytes of memory for each byte.
 MAX_ANCHOR_BYTES = 2 * 2**20
 
 # Blocks of this size keep the arrays of a step in the processor's cache.
 _SMALL_BLOCK_BYTES = 2**17
 
+_WORD_HASH_BYTES = 8
+
 _SEGMENT = ["anchor", "digest"]
 _PLACE = [*KEY, "start"]
 
 # Turns the repeats of a block into arrays of starts in the block, lengths and ids.
-Report = Callable[[TextBlock, Repeats], tuple[np.ndarray, np.ndarray, np.ndarray]]
+Report = Callable[[Symbols, Repeats], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+Reader = Callable[[TextBlock], Symbols]
+
+
+class _Unit(NamedTuple):
+    """What repeats are measured in: how its symbols are read from texts, and from the segments fetched of them."""
+
+    of_texts: Reader
+    of_segments: Reader
+
+
+def _hash_words(block: TextBlock) -> WordBlock:
+    words = block.runs()
+    return WordBlock(block.hashes(words.starts, words.ends), words.offsets)
+
+
+def _read_hashes(block: TextBlock) -> WordBlock:
+    return WordBlock(block.data.view(np.uint64), block.offsets // _WORD_HASH_BYTES)
+
+
+_BYTES = _Unit(lambda block: block, lambda block: block)
+_WORDS = _Unit(_hash_words, _read_hashes)
 
 
 def cut_repeats(
@@ -52,6 +82,7 @@ def cut_repeats(
     min_length: int = MIN_REPEAT_BYTES,
     *,
     whole_characters: bool = False,
+    passage_words: int | None = None,
     max_anchor_bytes: int = MAX_ANCHOR_BYTES,
 ) -> DataFrame:
     """Cut out every byte covered by a string of ``min_length`` bytes that also starts anywhere else.
@@ -60,17 +91,25 @@ def cut_repeats(
     Every occurrence goes, in the same or another document, overlapping or not; a match never crosses documents. A
     repeated row thus loses all of a text that is long enough, and a null text has no bytes. With
     ``whole_characters``, ``kept_bytes`` also lacks the rest of any character that a cut goes through.
+
+    ``passage_words`` changes no cut, but adds ``repeated_passages``: the maximal half-open ranges of words covered by
+    that many consecutive words that also start anywhere else, however few bytes they have. Words are the runs between
+    ASCII white space, whose kind and amount do not matter.
     """
-    covered = _find(documents.select(*row_key(), "text"), min_length, _covered_ranges, max_anchor_bytes)
-    islands = _number_islands(covered, KEY, overlap=0).groupBy(*KEY, "island")
-    spans = islands.agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end"))
-    listed = spans.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    require(passage_words is None or passage_words >= 2, "passage_words must be at least 2")
+    texts = documents.select(*row_key(), "text")
+    listed = _list_spans(_find(texts, min_length, _covered_ranges, max_anchor_bytes), "removed_spans")
+    if passage_words is not None:
+        covered = _find(texts, passage_words, _covered_ranges, max_anchor_bytes // _WORD_HASH_BYTES, _WORDS)
+        listed = listed.join(_list_spans(covered, "repeated_passages"), KEY, "full")
 
-    removed = F.coalesce("spans", F.array().cast(listed.schema["spans"].dataType)).alias("removed_spans")
+    empty = F.array().cast(listed.schema["removed_spans"].dataType)
+    spans = {name: F.coalesce(name, empty).alias(name) for name in listed.drop(*KEY).columns}
     fields = "n_bytes long, n_removed long, kept_bytes binary"
-    cut = per_text(partial(_cut_out, whole_characters=whole_characters), fields, "document.text", removed)
-    done = join_results(documents, settle(listed)).select("document", removed, cut.alias("cut"))
-    return add_fields(done, F.struct("cut.*", "removed_spans"), keep="document.*")
+    cut_out = partial(_cut_out, whole_characters=whole_characters)
+    cut = per_text(cut_out, fields, "document.text", spans["removed_spans"])
+    done = join_results(documents, listed).select("document", *spans.values(), cut.alias("cut"))
+    return add_fields(done, F.struct("cut.*", *spans), keep="document.*")
 
 
 def remove_repeats(documents: DataFrame, min_length: int = MIN_REPEAT_BYTES) -> DataFrame:
@@ -111,6 +150,13 @@ def repeat_groups(
     return counted.select("repeat_id", "length", "occurrences", "doc_id", "start")
 
 
+def _list_spans(covered: DataFrame, name: str) -> DataFrame:
+    """Per ``KEY``, the union of the ``covered`` ranges as an ordered list with the given name."""
+    islands = _number_islands(covered, KEY, overlap=0).groupBy(*KEY, "island")
+    spans = islands.agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end"))
+    return settle(spans.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(name)))
+
+
 def _with_first_place(places: DataFrame) -> DataFrame:
     firsts = places.groupBy("repeat").agg(F.min(F.struct(*_PLACE)).alias("first"))
     return salted_join(places, firsts, ["repeat"], "inner", _PLACE)
@@ -167,12 +213,14 @@ def _extend(places: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
     return finished.union(_extend(extended.where(unfinished).select(places.columns), texts, 8 * reach))
 
 
-def _find(texts: DataFrame, min_length: int, report: Report, max_anchor_bytes: int, level: int = 0) -> DataFrame:
+def _find(
+    texts: DataFrame, min_length: int, report: Report, max_anchor_size: int, unit: _Unit = _BYTES, level: int = 0
+) -> DataFrame:
     """The ``KEY``, ``start``, ``length`` and ``repeat`` of what ``report`` makes of the repeats in ``texts``."""
     require(min_length >= 2, "min_length must be at least 2")
     # With one choice left the anchor is the window itself, no segments differ, and the recursion ends.
     choices = math.ceil(0.75 * min_length / 8**level)
-    cut = partial(_cut_segments, window=min_length, choices=choices)
+    cut = partial(_cut_segments, read=unit.of_texts, window=min_length, choices=choices)
     fields = "id_hash long, text_hash long, start long, size long, anchor long, digest long"
     with scratch_table(per_block(texts, cut, fields, *KEY, block_bytes=_SMALL_BLOCK_BYTES)) as everywhere:
         shared = settle(everywhere.groupBy("anchor").count().where("count > 1").select("anchor"))
@@ -182,12 +230,12 @@ def _find(texts: DataFrame, min_length: int, report: Report, max_anchor_bytes: i
     segments = settle(placed.groupBy(*_SEGMENT).agg(F.count("*").alias("copies"), sample))
     mixed = segments.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("sample.size").alias("volume"))
     wanted = salted_join(segments, mixed.where("kinds > 1"), ["anchor"], "inner", ["digest"])
-    wanted = wanted.withColumn("crowded", F.col("volume") > max_anchor_bytes)
-    fetched, measured = settle_and_measure(_fetch(texts, wanted), crowded=F.count_if("crowded"))
+    wanted = wanted.withColumn("crowded", F.col("volume") > max_anchor_size)
+    fetched, measured = settle_and_measure(_fetch(texts, wanted, unit.of_texts), crowded=F.count_if("crowded"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "anchor", "size", _SMALL_BLOCK_BYTES):
-            block = TextBlock.of(rows["text"].to_pylist())
+            block = unit.of_segments(TextBlock.of(rows["text"].to_pylist()))
             starts, lengths, ids = report(block, maximal_repeats(block, min_length))
             owner = np.searchsorted(block.offsets, starts, side="right") - 1
             columns = [*rows.select(_SEGMENT).take(owner).columns, starts - block.offsets[owner], lengths, ids]
@@ -198,16 +246,18 @@ def _find(texts: DataFrame, min_length: int, report: Report, max_anchor_bytes: i
     repeats = repeats.union(segments.where("copies > 1").select(*_SEGMENT, F.lit(0), "sample.size", "digest"))
     if measured["crowded"]:
         again = fetched.where("crowded").select(*_SEGMENT, "text").toDF(*KEY, "text")
-        repeats = repeats.union(_find(again, min_length, report, max_anchor_bytes, level + 1))
+        as_fetched = unit._replace(of_texts=unit.of_segments)
+        repeats = repeats.union(_find(again, min_length, report, max_anchor_size, as_fetched, level + 1))
 
     found = salted_join(placed, settle(repeats), _SEGMENT, "inner", _PLACE)
     return found.select(*KEY, (F.col("start") + F.col("offset")).alias("start"), "length", "repeat")
 
 
-def _cut_segments(block: TextBlock, *keys: pa.Array, window: int, choices: int) -> tuple:
-    """The segments of some texts. An anchor starts at that one of a window's first bytes which hashes lowest."""
-    size, anchor_length = len(block.data), window - choices + 1
-    grams = eight_bytes(block.raw)[:size] & LOW_BYTES[min(anchor_length, 8)]
+def _cut_segments(texts: TextBlock, *keys: pa.Array, read: Reader, window: int, choices: int) -> tuple:
+    """The segments of some texts. An anchor starts at that one of a window's first symbols which hashes lowest."""
+    block = read(texts)
+    size, width, anchor_length = len(block.data), block.data.itemsize, window - choices + 1
+    grams = eight_bytes(block.raw)[: size * width : width] & LOW_BYTES[min(anchor_length * width, 8)]
     lowest, reach = (grams + 1) * PRIME_1 & ~LOW_BYTES[4] | np.arange(size, dtype=np.uint64), 1
     while step := min(reach, choices - reach):
         lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step
@@ -222,18 +272,24 @@ def _cut_segments(block: TextBlock, *keys: pa.Array, window: int, choices: int)
     return *(key.take(owner) for key in keys), starts - block.offsets[owner], sizes, *hashes
 
 
-def _digests(block: TextBlock, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
-    raw, bounds = block.raw, zip(starts.tolist(), (starts + sizes).tolist())
+def _raw_bounds(block: Symbols, starts: np.ndarray, sizes: np.ndarray | int) -> Iterator[tuple[int, int]]:
+    width = block.data.itemsize
+    return zip((starts * width).tolist(), ((starts + sizes) * width).tolist())
+
+
+def _digests(block: Symbols, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+    raw, bounds = block.raw, _raw_bounds(block, starts, sizes)
     return np.array([xxhash.xxh3_64_intdigest(raw[start:end]) for start, end in bounds], np.uint64).view(np.int64)
 
 
-def _fetch(texts: DataFrame, segments: DataFrame) -> DataFrame:
+def _fetch(texts: DataFrame, segments: DataFrame, read: Reader) -> DataFrame:
     """The ``text`` of each segment, read where its ``sample`` lies."""
 
-    def slice_out(block: TextBlock, requests: pa.Array) -> tuple:
+    def slice_out(sources: TextBlock, requests: pa.Array) -> tuple:
+        block = read(sources)
         *labels, starts, sizes = requests.flatten().flatten()
         starts = block.offsets[owners_of(requests.value_lengths().to_numpy())] + starts.to_numpy()
-        bounds = zip(starts.tolist(), (starts + sizes.to_numpy()).tolist())
+        bounds = _raw_bounds(block, starts, sizes.to_numpy())
         return *labels, sizes, [block.raw[start:end] for start, end in bounds]
 
     request = F.struct(*_SEGMENT, "crowded", "start", "size")
@@ -243,7 +299,7 @@ def _fetch(texts: DataFrame, segments: DataFrame) -> DataFrame:
     return per_block(texts.join(requests, KEY), slice_out, fields, "requests").distinct()
 
 
-def _covered_ranges(block: TextBlock, repeats: Repeats) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _covered_ranges(block: Symbols, repeats: Repeats) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The union of all occurrences. Nested repeats are not listed, since only the longest at a place matters."""
     longest = np.zeros(len(repeats.suffixes), np.int64)
     for length, first, end in reversed(repeats.intervals):
@@ -252,7 +308,7 @@ def _covered_ranges(block: TextBlock, repeats: Repeats) -> tuple[np.ndarray, np.
     return starts, ends - starts, np.zeros(len(starts), np.int64)
 
 
-def _all_occurrences(block: TextBlock, repeats: Repeats) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _all_occurrences(block: Symbols, repeats: Repeats) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every occurrence of every repeat, with the hash of the repeated bytes as its id."""
     lengths, firsts, ends = np.array(repeats.intervals, np.int64).reshape(-1, 3).T
     ids, repeat = _digests(block, repeats.suffixes[firsts], lengths), owners_of(ends - firsts)

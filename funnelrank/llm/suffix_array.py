@@ -8,10 +8,23 @@ import numpy as np
 from funnelrank.llm.arrays import LOW_BYTES, eight_bytes, starts_run
 from funnelrank.llm.blocks import TextBlock
 
-# The left context of suffixes that are not all preceded by the same byte, or of one that starts its text.
+# The left context of suffixes that are not all preceded by the same symbol, or of one that starts its text.
 DIVERSE = -1
 
 
+class WordBlock:
+    """Several texts end to end, with a 64-bit hash for each word. Text ``i`` starts at word ``offsets[i]``."""
+
+    def __init__(self, hashes: np.ndarray, offsets: np.ndarray):
+        self.data, self.offsets = hashes, offsets
+        self.raw = hashes.tobytes()
+        self.sizes = np.diff(offsets)
+
+
+# Positions and lengths count the symbols of a block, which are its bytes or its words.
+Symbols = TextBlock | WordBlock
+
+
 class Repeats(NamedTuple):
     """Each of the ``intervals`` ``(length, first, end)`` is a repeat that occurs at ``suffixes[first:end]``.
 
@@ -22,13 +35,13 @@ class Repeats(NamedTuple):
     intervals: list[tuple[int, int, int]]
 
 
-def maximal_repeats(block: TextBlock, min_length: int) -> Repeats:
-    """The strings of at least ``min_length`` bytes that occur twice or more, and less often when extended."""
+def maximal_repeats(block: Symbols, min_length: int) -> Repeats:
+    """The strings of at least ``min_length`` symbols that occur twice or more, and less often when extended."""
     remaining = np.repeat(block.offsets[1:], block.sizes) - np.arange(len(block.data))
     suffixes = _sort_suffixes(block, remaining, min_length)
     common = _common_prefixes(block, suffixes, remaining)
     common[common < min_length] = 0
-    preceding = np.append(DIVERSE, block.data.astype(np.int16))
+    preceding = np.append(DIVERSE, block.data.astype(np.int64))
     preceding[block.offsets] = DIVERSE
     left = preceding[suffixes]
 
@@ -59,15 +72,17 @@ def _left_diverse_intervals(common: list[int], left: list[int]) -> Iterator[tupl
             stack[-1][2] = DIVERSE
 
 
-def _sort_suffixes(block: TextBlock, remaining: np.ndarray, min_length: int) -> np.ndarray:
-    """The starts of the suffixes of at least ``min_length`` bytes, in order. A suffix ends with its text.
+def _sort_suffixes(block: Symbols, remaining: np.ndarray, min_length: int) -> np.ndarray:
+    """The starts of the suffixes of at least ``min_length`` symbols, in order. A suffix ends with its text.
 
-    Suffixes are ranked by their first bytes, and then by ever longer prefixes, each of which is keyed by the ranks
+    Suffixes are ranked by their first symbols, and then by ever longer prefixes, each of which is keyed by the ranks
     of as many shorter ones as fit into 64 bits.
     """
-    size, depth = len(block.data), 7
-    present = np.minimum(remaining, depth)
-    keys = eight_bytes(block.raw, ">")[:size] & ~LOW_BYTES[8 - present] | present.astype(np.uint64)
+    size, depth, keys = len(block.data), 1, block.data
+    if keys.itemsize == 1:
+        depth = 7
+        present = np.minimum(remaining, depth)
+        keys = eight_bytes(block.raw, ">")[:size] & ~LOW_BYTES[8 - present] | present.astype(np.uint64)
     while depth < block.sizes.max(initial=0):
         order, ranks = np.argsort(keys), np.empty(size, np.uint64)
         ranks[order] = np.cumsum(starts_run(keys[order]))
@@ -80,10 +95,10 @@ def _sort_suffixes(block: TextBlock, remaining: np.ndarray, min_length: int) ->
     return long[np.argsort(keys[long], kind="stable")]
 
 
-def _common_prefixes(block: TextBlock, suffixes: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-    """How many bytes each suffix shares with the one before it.
+def _common_prefixes(block: Symbols, suffixes: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+    """How many symbols each suffix shares with the one before it.
 
-    Where two neighbours are the previous two of the text moved on by one byte, they share one byte less. Only the
+    Where two neighbours are the previous two of the text moved on by one symbol, they share one symbol less. Only the
     other pairs are compared (Kärkkäinen, Manzini and Puglisi 2009).
     """
     by_position = np.argsort(suffixes[1:])
@@ -96,11 +111,12 @@ def _common_prefixes(block: TextBlock, suffixes: np.ndarray, remaining: np.ndarr
     return common
 
 
-def _match_lengths(block: TextBlock, first: np.ndarray, second: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-    limbs, limit = eight_bytes(block.raw), np.minimum(remaining[first], remaining[second])
+def _match_lengths(block: Symbols, first: np.ndarray, second: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+    width = block.data.itemsize
+    limbs, limit = eight_bytes(block.raw)[::width], np.minimum(remaining[first], remaining[second])
     lengths, matching = np.zeros(len(first), np.int64), np.arange(len(first))
     while len(matching):
         difference = limbs[first[matching] + lengths[matching]] ^ limbs[second[matching] + lengths[matching]]
-        lengths[matching] += np.bitwise_count(~difference & (difference - 1)) // 8
+        lengths[matching] += np.bitwise_count(~difference & (difference - 1)) // (8 * width)
         matching = matching[(difference == 0) & (lengths[matching] < limit[matching])]
     return np.minimum(lengths, limit)

@@ -1,5 +1,7 @@
 """Every corpus job on odd and on empty tables, from the command line, and under failing tasks."""
 
+from hashlib import sha256
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -45,6 +47,18 @@ def test_no_row_is_lost_and_none_is_invented(row_counts, job, data):
     assert count == expected if job in PER_ROW or not expected else count > expected
 
 
+def test_a_shared_passage_of_over_fifty_words_is_counted_even_if_too_short_to_be_removed(spark, tmp_path):
+    shared = [prose(1, 51, "abc"), prose(2, 50, "abc")]
+    texts = [f"{prose(10 + seed, 30)} {shared[seed // 2]} {prose(20 + seed, 30)}" for seed in range(4)]
+    table_of(spark, numbered(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    result = jobs.suffix_array_dedup(spark, str(tmp_path))
+    assert result.columns[5:] == ["n_repeated_words", "n_repeated_passages"]
+    assert in_any_order(result.collect()) == [
+        (doc_id, len(text), 0, 0, sha256(text).hexdigest(), *found)
+        for doc_id, (text, found) in enumerate(zip(map(str.encode, texts), [(51, 1), (51, 1), (0, 0), (0, 0)]))
+    ]
+
+
 def test_the_command_line_lists_the_jobs_and_writes_shards(spark, sample_data, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     with pytest.raises(SystemExit):

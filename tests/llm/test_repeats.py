@@ -46,6 +46,25 @@ def cut_by_brute_force(rows: list[tuple], length: int) -> list[tuple]:
     return in_any_order(results)
 
 
+def passages_by_brute_force(rows: list[tuple], length: int) -> list[tuple]:
+    texts = [tuple((text or "").encode().split()) for _, text, _ in rows]
+    windows = Counter(text[start : start + length] for text in texts for start in range(len(text) - length + 1))
+    results = []
+    for (doc_id, _, _), text in zip(rows, texts):
+        spans = []
+        for start in range(len(text) - length + 1):
+            if windows[text[start : start + length]] > 1:
+                first = spans.pop()[0] if spans and spans[-1][1] >= start else start
+                spans.append((first, start + length))
+        results.append((doc_id, spans))
+    return in_any_order(results)
+
+
+def passages(cut) -> list[tuple]:
+    rows = cut.select("doc_id", "repeated_passages").collect()
+    return in_any_order((doc_id, list(map(tuple, spans))) for doc_id, spans in rows)
+
+
 def summary(cut) -> list[tuple]:
     return in_any_order(cut.select("doc_id", "n_bytes", "n_removed", F.size("removed_spans"), "kept_bytes").collect())
 
@@ -84,6 +103,31 @@ def test_odd_rows_and_an_empty_table(odd_documents, no_documents):
     assert cut_repeats(no_documents).count() == repeat_groups(no_documents).count() == 0
 
 
+@pytest.mark.parametrize("words, max_anchor_bytes", [(51, 2**21), (8, 300)])
+def test_passages_equal_brute_force_and_change_no_cut(many_slices, words, max_anchor_bytes):
+    passage, original = prose(1, 60, "abc"), prose(2, 300)
+    rows = numbered(
+        [
+            *(f"{prose(10 + seed, 60)} {passage} {prose(50 + seed, seed)}" for seed in range(25)),
+            *(edited(original, seed, 3) for seed in range(8)),
+            *(f"{mark} {prose(3, words)} {mark}" for mark in "12"),
+            *(f"{mark} {prose(4, words - 1)} {mark}" for mark in "34"),
+            *(f"{mark}{prose(5, words)}" for mark in "56"),
+            passage.replace(" ", " \n\t"),
+            "tick tock " * 150,
+            passage[: len(passage) // 2],
+            passage[len(passage) // 2 :],
+        ]
+    )
+    cut = cut_repeats(table_of(many_slices, rows), passage_words=words, max_anchor_bytes=max_anchor_bytes)
+    assert passages(cut) == passages_by_brute_force(rows, words)
+    assert summary(cut) == cut_by_brute_force(rows, 400)
+
+
+def test_passages_of_odd_rows(odd_documents):
+    assert passages(cut_repeats(odd_documents, passage_words=51)) == passages_by_brute_force(odd_rows(), 51)
+
+
 def test_a_group_lists_all_occurrences_of_a_whole_repeat(spark):
     long, short = (prose(seed, words).replace("é", "e") for seed, words in ((1, 500), (2, 80)))
     texts = [f"1{long}1", f"22{long}2{short}2", f"333{short}3", f"{long}4{short}4{short}", prose(3, 300)]
