@@ -56,19 +56,20 @@ def fold_activity(activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return visits.unionByName(products, allowMissingColumns=True)
 
 
-def visit_change(step: Mapping[str, Column], after: Mapping[str, Column]) -> list[Column]:
+def visit_change(step: Mapping[str, Column], after: Mapping[str, Column], suffix: str = "") -> list[Column]:
     """How a visitor's counters move when a visit's measures move by ``step``, leaving it in the state ``after``.
 
     A visit adds ``rows * hits`` to a funnel feature, so that feature moves by the new product less the old one.
+    Each change is named after its counter, followed by ``suffix``.
     """
     rows, identified = after["session_rows"], is_identified_visit()
     rows_before = rows - step["session_rows"]
     moved = {name: rows * after[name] - rows_before * (after[name] - step[name]) for name in FUNNEL_FEATURES}
     presence = (rows > 0).cast("long") - (rows_before > 0).cast("long")
     return [
-        *[step[name].alias(name) for name in VISIT_TOTALS],
-        *[F.when(identified, change).otherwise(0).alias(name) for name, change in moved.items()],
-        F.when(F.col("visitid").isNotNull(), presence).otherwise(0).alias("session_count"),
+        *[step[name].alias(f"{name}{suffix}") for name in VISIT_TOTALS],
+        *[F.when(identified, change).otherwise(0).alias(f"{name}{suffix}") for name, change in moved.items()],
+        F.when(F.col("visitid").isNotNull(), presence).otherwise(0).alias(f"session_count{suffix}"),
     ]
 
 

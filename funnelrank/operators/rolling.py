@@ -32,7 +32,7 @@ HISTORY = struct(
     last_visit_unixts=LONG,
 )
 
-# A task sorts two changes for each of these visits and product views, which takes about 100 MB.
+# A task adds up and sorts this many visits and product views, which takes about 100 MB.
 ACTIVITY_PER_TASK = 400_000
 
 # A task that ranks spans sorts its slice of them, which takes about 100 bytes for each.
@@ -41,12 +41,22 @@ SPANS_PER_TASK = 400_000
 # A task that stores part of a history first sorts its rows by run date.
 STORED_ROWS_PER_TASK = 1_000_000
 
+_GAINS_AND_LOSSES = tuple(f"{name}_{move}" for move in ("gained", "lost") for name in COUNTERS)
+
 
 def score_history(
-    sessions: DataFrame, schedule: RunSchedule, model: ScoreModel = FULL_MODEL, by: Sequence[str] = ()
+    sessions: DataFrame,
+    schedule: RunSchedule,
+    model: ScoreModel = FULL_MODEL,
+    by: Sequence[str] = (),
+    *,
+    last_visit: bool = True,
 ) -> DataFrame:
-    """One row per run date and lead, with buyers, bounds and deciles settled within each run's window."""
-    return rank_runs(lead_spans(sessions, schedule, model, by), by)
+    """One row per run date and lead, with buyers, bounds and deciles settled within each run's window.
+
+    Callers with no use for ``last_visit_unixts`` pass ``last_visit=False``, which keeps it out of every shuffle.
+    """
+    return rank_runs(lead_spans(sessions, schedule, model, by), by, last_visit=last_visit)
 
 
 def spread_for_storing(history: DataFrame) -> DataFrame:
@@ -90,15 +100,17 @@ def feature_spans(
         activity_rows = visits.count() + products.count()
     tasks = activity_tasks(visits.sparkSession, activity_rows)
     first_run, last_run = F.unix_date(F.lit(schedule.runs.start)), F.unix_date(F.lit(schedule.runs.end))
-    # Changes are added up per run before they meet per visitor, so that a crawler's are spread over many tasks.
-    changes = (
+    # Changes are added up per day before they meet per visitor, so that a crawler's are spread over many tasks.
+    # A day is shuffled as one row with its gains and losses, and becomes two changes only after the last shuffle.
+    days = (
         _visit_changes(visits, schedule, by, tasks)
         .unionByName(_product_changes(products, schedule, by, tasks), allowMissingColumns=True)
-        .repartition(tasks, *by, VISITOR, "run")
-        .groupBy(*by, VISITOR, "run")
-        .agg(*sums(*COUNTERS), F.max("visitstarttime").alias("visitstarttime"))
+        .repartition(tasks, *by, VISITOR, "session_date")
+        .groupBy(*by, VISITOR, "session_date")
+        .agg(*sums(*_GAINS_AND_LOSSES), F.max("visitstarttime").alias("visitstarttime"))
         .repartition(tasks, *by, VISITOR)
     )
+    changes = _entering_and_leaving(days, schedule, by)
     timeline = Window.partitionBy(*by, VISITOR).orderBy("run")
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     still_inside = timeline.rangeBetween(1 - schedule.window_days, Window.currentRow)
@@ -113,45 +125,53 @@ def feature_spans(
     return features_from_counters(spans.where((F.col("session_rows") > 0) & (F.col("first_run") <= F.col("last_run"))))
 
 
-def _entering_and_leaving(
-    days: DataFrame, item: str, schedule: RunSchedule, by: Sequence[str], tasks: int
-) -> tuple[DataFrame, WindowSpec]:
-    """Each day of an item twice, and the window that runs through the changes of one item up to the current one.
-
-    ``sign`` is 1 at the first ``run`` whose window holds the day, and -1 at the first that no longer does.
-    """
-    entry = F.unix_date("session_date") + schedule.lag_days
-    changes = (
-        spread_items(days, item, tasks)
-        .withColumn("sign", F.explode(F.lit([1, -1])))
-        .withColumn("run", F.when(F.col("sign") > 0, entry).otherwise(entry + schedule.window_days))
+def _entering_and_leaving(days: DataFrame, schedule: RunSchedule, by: Sequence[str]) -> DataFrame:
+    """Each day twice: its gains at the first ``run`` whose window holds it, its losses at the first that doesn't."""
+    enters, entry = F.col("enters"), F.unix_date("session_date") + schedule.lag_days
+    run = F.when(enters, entry).otherwise(entry + schedule.window_days).alias("run")
+    moved = [F.when(enters, F.col(f"{name}_gained")).otherwise(-F.col(f"{name}_lost")).alias(name) for name in COUNTERS]
+    start = F.when(enters, F.col("visitstarttime")).alias("visitstarttime")
+    return (
+        days.withColumn("enters", F.explode(F.lit([True, False])))
+        .select(*by, VISITOR, run, *moved, start)
         .where(F.col("run") <= F.unix_date(F.lit(schedule.runs.end)))
     )
+
+
+def _days_of(item: str, by: Sequence[str]) -> WindowSpec:
+    """The window that runs through the days of one visit or product."""
     # Leading with a hash lets the sort tell items apart by one number instead of comparing their ids.
-    in_order = Window.partitionBy(F.xxhash64(*by, VISITOR, item), *by, VISITOR, item).orderBy("run", "sign")
-    return changes, in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return Window.partitionBy(F.xxhash64(*by, VISITOR, item), *by, VISITOR, item).orderBy(F.unix_date("session_date"))
 
 
 def _visit_changes(visits: DataFrame, schedule: RunSchedule, by: Sequence[str], tasks: int) -> DataFrame:
-    """How each day of a visit changes the counters, given the other days of that visit in the window."""
-    changes, so_far = _entering_and_leaving(visits, "visitid", schedule, by, tasks)
-    sign = F.col("sign")
-    step = {name: sign * F.col(name) for name in VISIT_MEASURES}
-    running = changes.withColumns({f"{name}_inside": F.sum(step[name]).over(so_far) for name in VISIT_STATE})
-    moved = visit_change(step, after={name: F.col(f"{name}_inside") for name in VISIT_STATE})
-    start = F.when(sign > 0, F.col("visitstarttime")).alias("visitstarttime")
-    return running.select(*by, VISITOR, "run", *moved, start)
+    """What the counters gain when a day of a visit enters the window, and what they lose when it leaves.
+
+    The day joins the earlier days of that visit in the window, and leaves the later ones behind.
+    """
+    days, reach = _days_of("visitid", by), schedule.window_days - 1
+    frames = {"entering": days.rangeBetween(-reach, 0), "leaving": days.rangeBetween(0, reach)}
+    inside = spread_items(visits, "visitid", tasks).withColumns(
+        {f"{name}_on_{move}": F.sum(name).over(frame) for move, frame in frames.items() for name in VISIT_STATE}
+    )
+    step = {name: F.col(name) for name in VISIT_MEASURES}
+    gains = visit_change(step, {name: F.col(f"{name}_on_entering") for name in VISIT_STATE}, suffix="_gained")
+    losses = visit_change(step, {name: F.col(f"{name}_on_leaving") for name in VISIT_STATE}, suffix="_lost")
+    return inside.select(*by, VISITOR, "session_date", "visitstarttime", *gains, *losses)
 
 
 def _product_changes(products: DataFrame, schedule: RunSchedule, by: Sequence[str], tasks: int) -> DataFrame:
     """Product breadth moves only when a product's first sighting enters the window or its last one leaves."""
-    changes, so_far = _entering_and_leaving(products, "productsku", schedule, by, tasks)
-    sign, sightings = F.col("sign"), F.col("sightings")
-    return (
-        changes.withColumn("sightings", F.sum(sign).over(so_far))
-        .where(F.least(sightings, sightings - sign) == 0)
-        .select(*by, VISITOR, "run", sign.alias("unique_products_viewed"))
-    )
+    days, day = _days_of("productsku", by), F.col("session_date")
+
+    def shares_no_window(other_day: Column) -> Column:
+        return F.coalesce(F.abs(F.datediff(day, other_day)) >= schedule.window_days, F.lit(True))
+
+    ends = {"first": shares_no_window(F.lag(day).over(days)), "last": shares_no_window(F.lead(day).over(days))}
+    gain = F.col("first").cast("long").alias("unique_products_viewed_gained")
+    loss = F.col("last").cast("long").alias("unique_products_viewed_lost")
+    sightings = spread_items(products, "productsku", tasks).withColumns(ends)
+    return sightings.where(F.col("first") | F.col("last")).select(*by, VISITOR, day, gain, loss)
 
 
 def _per_run(spans: DataFrame) -> DataFrame:
@@ -174,13 +194,14 @@ def run_sizes(spans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return sizes.select(*by, F.date_from_unix_date("run").alias("as_of"), "scored_visitors")
 
 
-def rank_runs(spans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Turn lead spans into the score history.
+def rank_runs(spans: DataFrame, by: Sequence[str] = (), *, last_visit: bool = True) -> DataFrame:
+    """Turn lead spans into the score history, with or without the time of each lead's ``last_visit``.
 
     The spans are sorted once. Every run sees its leads in that same order, so the ten places in it where a run's
     deciles begin are enough to give each row its decile, without sorting the rows of any run.
     """
-    narrow = spans.select(*by, VISITOR, "first_run", "last_run", "exact_score", "last_visit_unixts")
+    unused = [] if last_visit else ["last_visit_unixts"]
+    narrow = spans.select(*by, VISITOR, "first_run", "last_run", "exact_score", "last_visit_unixts").drop(*unused)
     # Sorting samples its input first, which would run the windows behind the spans a second time.
     stored, measured = materialize_and_measure(narrow, spans=F.count("*"))
     slices = task_count(spans.sparkSession, measured["spans"], SPANS_PER_TASK)
@@ -191,7 +212,7 @@ def rank_runs(spans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         join_lookup(rows, _decile_starts(ordered, by), run, "inner", spread_by=["position"])
         .withColumn("score_decile", decile.cast("long"))
         .withColumns({"as_of": F.date_from_unix_date("run"), **published_scores()})
-        .select(*by, *HISTORY.names)
+        .select(*by, *[name for name in HISTORY.names if name not in unused])
     )
 
 

@@ -24,7 +24,7 @@ def tier_share_alerts(
     spark: SparkSession, data_dir: str, *, schedule: RunSchedule = DEFAULT_SCHEDULE, model: ScoreModel = FULL_MODEL
 ) -> DataFrame:
     """Flag the daily runs in which an account's top tier is too small or too large a share of its leads."""
-    history = score_history(scan_sessions(spark, data_dir), schedule, model, ["account_id"])
+    history = score_history(scan_sessions(spark, data_dir), schedule, model, ["account_id"], last_visit=False)
     return top_tier_share(history, read_table(spark, data_dir, "ad_accounts"))
 
 
