Size the tasks of rolling_scores without repeating passes

Symptom: rolling_scores scanned its sessions four times and expanded the score history three times to write it once.
Evidence: On 1.4 million sessions, two of the scans only counted rows and product views to choose a number of tasks (5.5 CPU s). The 11.3 million rows of history were counted, computed in full for the range shuffle's sample, and computed again to be shuffled (21.3 CPU s).
Fix: Take each size in one pass. One scan counts sessions and product views together, and the history is cut into even parts by its count per run date, so nothing is sampled. The numbers of tasks are the same as before and grow with the rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1614 -> 1142 s, shuffle 6.28 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 3.11 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 7290 -> 5575 s, shuffle 37.26 -> 33.44 GB, spill 3.70 -> 4.05 GB, read 18.07 -> 18.59 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1716 -> 1530 s, shuffle 6.28 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 3.11 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelrank.functions.numbers import sums
+from funnelrank.functions.funnel import SHOPPING_STEPS
+from funnelrank.functions.numbers import sums, total
 from funnelrank.operators.sessions import (
     FUNNEL_FEATURES,
     explode_products,
@@ -44,8 +45,14 @@ def visitor_features(sessions: DataFrame, by: Sequence[str] = (), *, products: b
 
 def count_activity(sessions: DataFrame, *, products: bool = True) -> int:
     """The session rows and product views that features are built from, which bound the rows of every later step."""
-    rows = sessions.select()
-    return (rows.union(explode_products(sessions, keep=()).select()) if products else rows).count()
+    if not products:
+        return sessions.count()
+    fields = F.col("hits.ecommerceaction.action_type").alias("action_type"), F.col("hits.product").alias("product")
+    hits = sessions.select(F.posexplode_outer(F.arrays_zip(*fields)).alias("index", "hit"))
+    is_shopping = F.col("hit.action_type").isin([step.action for step in SHOPPING_STEPS])
+    # One scan gives both counts: a row counts at its first hit, or by the null index that it gets if it has none.
+    rows, views = F.count_if(F.zeroifnull("index") == 0), total(F.when(is_shopping, F.array_size("hit.product")))
+    return hits.agg(rows + views).first()[0]
 
 
 def spread_items(rows: DataFrame, item: str, tasks: int | None) -> DataFrame:

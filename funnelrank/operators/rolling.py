@@ -6,11 +6,13 @@ the stretches of runs between two such changes, and rows are multiplied out to r
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from funnelrank.config import FULL_MODEL, RunSchedule, ScoreModel
+from funnelrank.functions.constants import constant
 from funnelrank.functions.numbers import int_div, sums
 from funnelrank.functions.tiers import DECILES, tile_at
 from funnelrank.functions.times import within
@@ -60,9 +62,20 @@ def score_history(
 
 
 def spread_for_storing(history: DataFrame) -> DataFrame:
-    """A score history in even parts of bounded size, each of which holds few run dates."""
-    tasks = task_count(history.sparkSession, history.count(), STORED_ROWS_PER_TASK)
-    return history.repartitionByRange(tasks, "as_of", VISITOR)
+    """A score history in even parts of bounded size, each of which holds few run dates.
+
+    The runs are laid end to end by their sizes and cut into equal parts, with each lead hashed to a place in its run.
+    A range shuffle would compute the whole history once more, only to sample it.
+    """
+    run = F.unix_date("as_of")
+    counts = dict(history.groupBy(run).count().collect())
+    first_run, last_run, rows = min(counts, default=0), max(counts, default=0), sum(counts.values())
+    sizes = [counts.get(day, 0) for day in range(first_run, last_run + 1)]
+    start = F.get(constant(list(accumulate(sizes, initial=0)), "array<long>"), run - first_run)
+    size = F.get(constant(sizes, "array<long>"), run - first_run)
+    place = start + F.pmod(F.xxhash64(VISITOR), size)
+    tasks = task_count(history.sparkSession, rows, STORED_ROWS_PER_TASK)
+    return history.repartitionById(tasks, int_div(place * tasks, max(rows, 1)).cast("int"))
 
 
 def activity_tasks(spark: SparkSession, activity_rows: int) -> int:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from funnelrank.catalog import JOBS
 from funnelrank.config import DEFAULT_SCHEDULE, DateRange, RunSchedule
 from funnelrank.operators import rolling
+from funnelrank.operators.features import count_activity
 from funnelrank.operators.scoring import score_sessions
+from funnelrank.operators.sessions import explode_products
 from funnelrank.sources.tables import scan_sessions
 from tests.builders import DAY, frame, hit, session
 from tests.comparing import assert_same_rows, plan_of
@@ -52,3 +54,36 @@ def test_visits_and_products_that_recur_around_the_window_length_count_as_in_sin
     expected = score_sessions(in_window, by=[*by, "as_of"], keep=["last_visit_unixts"])
     found = rolling.score_history(sessions, schedule, by=by)
     assert_same_rows(found.collect(), expected.select(*by, *rolling.HISTORY.names).collect())
+
+
+def test_activity_is_counted_in_one_pass_over_the_sessions(spark):
+    shopping = [hit("2", "boots", "boots", None), hit("3"), hit("5", "hat"), hit("2") | {"product": None}]
+    others = [hit("6", "hat"), hit(None, "hat"), {"product": [None]}, None]
+    rows = [session("a", hits=shopping + others)] * 2 + [session(None, None), session("b") | {"hits": None}]
+    stored, rows_read = frame(spark, "web_sessions", rows), spark.sparkContext.accumulator(0)
+
+    def counting_read(row):
+        rows_read.add(1)
+        return row
+
+    sessions = spark.createDataFrame(stored.rdd.map(counting_read), stored.schema)
+    assert count_activity(sessions) == len(rows) + explode_products(stored).count() == 12
+    assert rows_read.value == len(rows)
+    assert count_activity(stored, products=False) == len(rows)
+    assert count_activity(stored.limit(0)) == 0
+
+
+def test_uneven_runs_are_stored_in_even_parts_without_being_sampled(spark, monkeypatch):
+    parts = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(rolling, "STORED_ROWS_PER_TASK", 1000)
+    # One run holds most of the rows, every other date has none, and some rows repeat the null visitor.
+    number = F.col("id").cast("int")
+    as_of = F.date_add(F.lit(DAY), 2 * F.least(number % 10, F.lit(3)))
+    visitor = F.when(number >= 20, number.cast("string"))
+    rows = spark.range(1000 * parts).select(as_of.alias("as_of"), visitor.alias("fullvisitorid"))
+    spread = rolling.spread_for_storing(rows)
+    assert "rangepartitioning" not in plan_of(spread)
+    sizes = [size for _, size in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == parts and max(sizes) < 1200
+    assert_same_rows(spread.collect(), rows.collect())
+    assert rolling.spread_for_storing(rows.limit(0)).isEmpty()
